@@ -21,7 +21,7 @@ SIDE_COLUMNS = {
     "rating": "{own}_team_rating",
     "opponent_rating": "{other}_team_rating",
     "hosting": "int(location_country_id <=> {own}_team_id)",
-    "visiting": "int(location_country_id <=> {other}_team_id)",
+    "advantage": "int(location_country_id <=> {own}_team_id) - int(location_country_id <=> {other}_team_id)",
 }
 
 

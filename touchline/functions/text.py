@@ -13,6 +13,8 @@ from touchline.config import MAX_NAME_LENGTH, MISSING_MARKERS, TEAM_ALIASES
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
+
 _NUMBER = r"[+-]?\d+(\.\d+)?"
 
 # The years 1678 to 2261; anything outside is a typing error or a placeholder such as 9999.
@@ -29,17 +31,13 @@ _DATE_FORMS = {
 }
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _spelled(column: str, pattern: str) -> str:
     return rf"{column} RLIKE r'\A *{pattern} *\z'"
 
 
 def is_missing(column: str) -> Column:
     """True for null, empty text and the exact missing markers."""
-    return F.expr(f"{column} IS NULL OR {column} IN ({', '.join(map(_literal, MISSING_MARKERS))})")
+    return F.expr(f"{column} IS NULL OR {column} IN ({_MARKER_LIST})")
 
 
 def null_if_missing(column: str) -> Column:
@@ -53,11 +51,11 @@ def is_too_long(column: str) -> Column:
 
 def clean_name(column: str, aliases: Mapping[str, str] = TEAM_ALIASES) -> Column:
     """Turn no-break spaces into spaces, then replace the name if the whole of it is an alias."""
-    spaced = f"replace({column}, '{NO_BREAK_SPACE}', ' ')"
+    spaced = F.expr(f"replace({column}, '{NO_BREAK_SPACE}', ' ')")
     if not aliases:
-        return F.expr(spaced)
-    pairs = ", ".join(f"{_literal(alias)}, {_literal(name)}" for alias, name in aliases.items())
-    return F.expr(f"coalesce(try_element_at(map({pairs}), {spaced}), {spaced})")
+        return spaced
+    names = F.create_map(*(F.lit(text) for pair in aliases.items() for text in pair))
+    return F.coalesce(F.try_element_at(names, spaced), spaced)
 
 
 def read_number(column: str) -> Column:

@@ -36,4 +36,5 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _undirected(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
-    return edges.select(F.least(one_end, other_end).alias("low"), F.greatest(one_end, other_end).alias("high")).distinct()
+    low, high = F.least(one_end, other_end), F.greatest(one_end, other_end)
+    return edges.select(low.alias("low"), high.alias("high")).distinct()

@@ -1,4 +1,4 @@
-"""Solving ``value = update(value)`` for one unknown per node of a network too large for one machine."""
+"""Solving ``values = step(values)`` for one unknown per node of a network of any size."""
 
 from collections.abc import Callable
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from touchline.runtime import materialize
 
+# An extrapolation that leaves values moving this much more than the best pass so far is abandoned.
+_SETBACK = 4
+
 
 class NotConverged(RuntimeError):
     """An iteration used up its passes before it reached the tolerance."""
@@ -15,39 +18,53 @@ class NotConverged(RuntimeError):
 
 def solve_fixed_point(
     start: DataFrame,
-    messages: Callable[[DataFrame], DataFrame],
-    update: Column,
-    tolerance: float = 1e-9,
+    step: Callable[[DataFrame], DataFrame],
+    tolerance: float = 1e-8,
     memory: int = 12,
     max_passes: int = 500,
 ) -> DataFrame:
-    """Return the ``node`` and ``value`` at which one more update would move no value by ``tolerance``."""
+    """Iterate until ``step`` moves no value by more than ``tolerance``, relative to the value or to 1.
+
+    ``start``, the result, and what ``step`` takes and returns all hold one ``node`` and ``value`` per
+    node. ``step`` must be a contraction.
+
+    A pass is a Spark job, and plain iteration can need hundreds. So each pass starts from the mix of
+    the last ``memory`` outcomes whose changes cancel best (Anderson, 1965). Those outcomes stay with
+    their nodes in a written table; only the inner products of their changes leave the cluster.
+    """
     if start.isEmpty():
         return start
-    state, gram, best = start, np.zeros((0, 0)), np.inf
+    state = start.selectExpr("node", "value", "array_repeat(0D, 0) AS outcomes", "array_repeat(0D, 0) AS changes")
+    latest_first = [
+        F.expr(f"slice(concat(array(outcome), outcomes), 1, {memory}) AS outcomes"),
+        F.expr(f"slice(concat(array(outcome - value), changes), 1, {memory}) AS changes"),
+    ]
+    measures = [
+        F.expr("max(abs(changes[0]) / greatest(abs(outcomes[0]), 1)) AS movement"),
+        *(F.expr(f"sum(changes[0] * get(changes, {age})) AS product_{age}") for age in range(memory)),
+    ]
+
+    products, least_movement = np.zeros((0, 0)), np.inf
     for _ in range(max_passes):
-        kept = len(gram)
-        sent = messages(state.select("node", "value"))
-        rows = sent.unionByName(state, allowMissingColumns=True)
-        summed = rows.groupBy("node").agg(*(F.expr(f"coalesce(sum({c}), 0) AS {c}") for c in rows.columns if c != "node"))
-        checks = Observation()
-        stepped = summed.withColumn("image_0", update).selectExpr(
-            "node", "image_0", "image_0 - value AS residual_0", *(f"{n}_{i}" for i in range(1, kept + 1) for n in ("image", "residual"))
-        ).observe(checks, F.expr("max(abs(residual_0) / greatest(abs(image_0), 1)) AS change"),
-            F.expr(f"array({', '.join(f'sum(residual_0 * residual_{i})' for i in range(kept + 1))}) AS products"))
-        history = materialize(stepped, "iterate")
-        change, products = checks.get["change"], list(checks.get["products"])
-        if change < tolerance:
-            return history.selectExpr("node", "image_0 AS value")
-        gram = np.pad(gram, (1, 0))
-        gram[0] = gram[:, 0] = products
-        if change > 4 * best:
-            gram = gram[:1, :1]
-        best = min(best, change)
-        scale = 1 / np.sqrt(np.diag(gram))
-        weights = scale * np.linalg.solve(gram * np.outer(scale, scale) + 1e-12 * np.eye(len(gram)), scale)
-        weights /= weights.sum()
-        gram = gram[:memory, :memory]
-        state = history.selectExpr("node", "image_0" + "".join(f" + {float(w)!r}D * (image_{i} - image_0)" for i, w in enumerate(weights)) + " AS value",
-            *(f"{n}_{i} AS {n}_{i + 1}" for i in range(len(gram)) for n in ("image", "residual")))
-    raise NotConverged(f"Values still move by {change:.3g} after {max_passes} passes")
+        observed = Observation()
+        stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome").join(state, "node")
+        history = materialize(stepped.select("node", *latest_first).observe(observed, *measures), "iterate")
+        measured = observed.get
+        if measured["movement"] <= tolerance:
+            return history.selectExpr("node", "outcomes[0] AS value")
+
+        usable = min(len(products), memory - 1) if measured["movement"] < _SETBACK * least_movement else 0
+        products = np.pad(products[:usable, :usable], (1, 0))
+        products[0] = products[:, 0] = [measured[f"product_{age}"] for age in range(usable + 1)]
+        least_movement = min(least_movement, measured["movement"]) if usable else measured["movement"]
+        state = history.withColumn("value", _best_mix(products))
+    raise NotConverged(f"Values still move by {least_movement:.3g} after {max_passes} passes")
+
+
+def _best_mix(products: np.ndarray) -> Column:
+    """Mix the outcomes by the weights, summing to 1, under which the mixed changes are smallest."""
+    scale = 1 / np.sqrt(np.diag(products))
+    weights = scale * np.linalg.solve(products * np.outer(scale, scale) + 1e-12 * np.eye(len(scale)), scale)
+    shares = ", ".join(f"{share!r}D" for share in (weights / weights.sum()).tolist())
+    offsets = f"transform(array({shares}), (share, age) -> share * (outcomes[age] - outcomes[0]))"
+    return F.expr(f"outcomes[0] + aggregate({offsets}, 0D, (total, part) -> total + part)")

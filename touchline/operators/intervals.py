@@ -21,15 +21,17 @@ def highest_in_force(spans: DataFrame, start: str, end: str, value: str) -> Data
     sizes = f"explode(sequence(0, {days.bit_length() - 1})) AS _level"
 
     offsets = spans.selectExpr(
-        value, f"unix_date({start}) - ({first}) AS _from", f"coalesce(unix_date({end}) - ({first}), {days}) AS _to"
+        value, f"unix_date({start}) - ({first}) AS _from", f"least(unix_date({end}) - ({first}), {days}) AS _to"
     )
     # Blocks _low to _high lie wholly inside the span. Those that no larger block inside it contains
     # are an odd one at the low end and an even one at the high end.
+    inside = ["shiftright(_from - 1, _level) + 1 AS _low", "shiftright(_to, _level) - 1 AS _high"]
+    ends = "stack(2, IF(_low % 2 = 1, _low, NULL), IF(_high % 2 = 0, _high, NULL)) AS _block"
     best_per_block = (
         offsets.selectExpr("*", sizes)
-        .selectExpr(value, "_level", "shiftright(_from - 1, _level) + 1 AS _low", "shiftright(_to, _level) - 1 AS _high")
+        .selectExpr(value, "_level", *inside)
         .where("_low <= _high")
-        .selectExpr(value, "_level", "stack(2, IF(_low % 2 = 1, _low, NULL), IF(_high % 2 = 0, _high, NULL)) AS _block")
+        .selectExpr(value, "_level", ends)
         .where("_block IS NOT NULL")
         .groupBy("_level", "_block")
         .agg(F.max(value).alias(value))

@@ -54,7 +54,7 @@ class Fit:
 
     def linear_predictor(self, decimals: int = 6) -> Column:
         """Apply the fit. Rounding hides the order of summation, so that a rerun predicts the same."""
-        return F.expr(" + ".join(f"{round(self.coefficients[name], decimals)!r}D * ({term})" for name, term in self.terms.items()))
+        return sum(round(self.coefficients[name], decimals) * F.expr(term) for name, term in self.terms.items())
 
 
 def fit_glm(rows: DataFrame, family: Family, outcome: Column, terms: Mapping[str, str], penalty: float = 0.0) -> Fit:
@@ -64,13 +64,15 @@ def fit_glm(rows: DataFrame, family: Family, outcome: Column, terms: Mapping[str
     positive ridge ``penalty`` guarantees that a best fit exists.
     """
     features = [F.expr(f"double({term})").alias(f"x{index}") for index, term in enumerate(terms.values())]
-    cells = materialize(rows.groupBy(*features).agg(F.count("*").alias("trials"), F.sum(outcome).alias("total")), "cells")
+    counts = F.count("*").alias("trials"), F.sum(outcome).alias("total")
+    cells = materialize(rows.groupBy(*features).agg(*counts), "cells")
 
     accepted, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
     for _ in range(_MAX_STEPS):
         trial = accepted + step
         observations, likelihood, gradient, hessian = _evaluate(cells, family, trial, penalty)
         if not likelihood >= best - 1e-10 * abs(best):
+            # The step overshot, or the likelihood is not a number.
             step = step / 4
             continue
         if not _is_well_determined(hessian):
@@ -81,7 +83,10 @@ def fit_glm(rows: DataFrame, family: Family, outcome: Column, terms: Mapping[str
     return Fit(terms, None, observations)
 
 
-def _evaluate(cells: DataFrame, family: Family, at: np.ndarray, penalty: float) -> tuple[int, float, np.ndarray, np.ndarray]:
+def _evaluate(
+    cells: DataFrame, family: Family, at: np.ndarray, penalty: float
+) -> tuple[int, float, np.ndarray, np.ndarray]:
+    """Return the number of observations, and the log-likelihood, its gradient and its negated Hessian."""
     size = len(at)
     eta = " + ".join(f"{coefficient!r}D * x{index}" for index, coefficient in enumerate(at.tolist()))
     gradient = [f"sum(slope * x{i})" for i in range(size)]

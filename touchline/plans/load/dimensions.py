@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.matches import of_winner
 from touchline.operators.joins import lookup
-from touchline.operators.numbering import highest_number, number_rows
+from touchline.operators.numbering import number_rows
 from touchline.runtime import materialize
 from touchline.schemas import COUNTRIES, TOURNAMENTS, TableSpec
 
@@ -26,18 +26,16 @@ def delivered_names(results: DataFrame | None = None, ratings: DataFrame | None
     return materialize(reduce(DataFrame.unionByName, mentions).distinct(), "names")
 
 
-def new_members(names: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
+def new_members(names: DataFrame, spec: TableSpec, existing: DataFrame | None = None, after: int = 0) -> DataFrame:
     """Return dimension rows for the delivered names that ``existing`` lacks, or for all of them.
 
-    Ids continue after the highest existing one in order of name, so they don't depend on how the
-    delivery was split or ordered.
+    Ids run from ``after + 1`` in order of name, so they don't depend on how the delivery was split
+    or ordered.
     """
     members = names.where(F.col("dimension") == spec.name).select(F.col("name").alias(spec.label))
-    highest = 0
     if existing is not None:
         members = members.join(existing, spec.label, "left_anti")
-        highest = highest_number(existing, spec.key)
-    return number_rows(members, [spec.label], spec.key, after=highest).select(*spec.columns)
+    return number_rows(members, [spec.label], spec.key, after).select(*spec.columns)
 
 
 def with_ids(rows: DataFrame, dimension: DataFrame, spec: TableSpec, **roles: str) -> DataFrame:
@@ -51,13 +49,15 @@ def with_names(rows: DataFrame, dimension: DataFrame, spec: TableSpec, how: str
     return lookup(rows, dimension, spec.key, spec.label, how, **roles)
 
 
+def with_team_names(matches: DataFrame, countries: DataFrame, how: str = "left") -> DataFrame:
+    return with_names(matches, countries, COUNTRIES, how, home_team="home_team_id", away_team="away_team_id")
+
+
 def keyed_results(results: DataFrame, countries: DataFrame, tournaments: DataFrame) -> DataFrame:
     """Replace the five names of each clean result by ids. A draw or an unknown name gives null."""
     keyed = with_ids(results, tournaments, TOURNAMENTS, tournament_id="tournament")
-    keyed = with_ids(
-        keyed, countries, COUNTRIES, home_team_id="home_team", away_team_id="away_team", location_country_id="match_location"
-    )
-    return keyed.select(
+    roles = {"home_team_id": "home_team", "away_team_id": "away_team", "location_country_id": "match_location"}
+    return with_ids(keyed, countries, COUNTRIES, **roles).select(
         "src_seq",
         "match_date",
         "home_team_id",

@@ -10,7 +10,7 @@ from touchline.plans.load.dimensions import delivered_names, keyed_ratings, keye
 from touchline.plans.load.enrichment import enriched_results, ratings_before_kickoff
 from touchline.plans.load.facts import delivered_history, match_facts, named_matches, rating_facts
 from touchline.plans.load.totals import control_totals, tournament_totals
-from touchline.plans.load.warehouse import FullLoad, load, stage_dimensions
+from touchline.plans.load.warehouse import FullLoad, load, publish_rebuilt, stage_dimensions
 from touchline.schemas import (
     COUNTRIES,
     DIMENSIONS,
@@ -66,7 +66,7 @@ def build_countries(spark: SparkSession, data_dir: str, target: str | None = Non
     """Write the country dimension: every name that plays, hosts or is rated, numbered in name order."""
     names = delivered_names(clean_results(spark, data_dir), clean_ratings(spark, data_dir))
     store = Store(spark, target)
-    store.overwrite({COUNTRIES.name: new_members(names, COUNTRIES)})
+    publish_rebuilt(store, {COUNTRIES.name: store.stage(COUNTRIES.name, new_members(names, COUNTRIES))})
     return store.read(COUNTRIES.name)
 
 
@@ -74,7 +74,7 @@ def build_tournaments(spark: SparkSession, data_dir: str, target: str | None = N
     """Write the tournament dimension: every tournament of a usable result, numbered in name order."""
     names = delivered_names(clean_results(spark, data_dir))
     store = Store(spark, target)
-    store.overwrite({TOURNAMENTS.name: new_members(names, TOURNAMENTS)})
+    publish_rebuilt(store, {TOURNAMENTS.name: store.stage(TOURNAMENTS.name, new_members(names, TOURNAMENTS))})
     return store.read(TOURNAMENTS.name)
 
 
@@ -85,7 +85,7 @@ def build_ratings(spark: SparkSession, data_dir: str, target: str | None = None)
     store = Store(spark, target)
     countries = store.stage(COUNTRIES.name, new_members(names, COUNTRIES))
     facts = store.stage(RATINGS.name, rating_facts(keyed_ratings(ratings, countries.read(spark))))
-    store.publish({COUNTRIES.name: countries, RATINGS.name: facts})
+    publish_rebuilt(store, {COUNTRIES.name: countries, RATINGS.name: facts})
     named = with_names(store.read(RATINGS.name), store.read(COUNTRIES.name), COUNTRIES, country_name="country_id")
     return named.select("rating_id", "country_name", "rating_date", "rating")
 
@@ -98,7 +98,7 @@ def build_matches(spark: SparkSession, data_dir: str, target: str | None = None)
     countries, tournaments = (dimensions[spec.name].read(spark) for spec in DIMENSIONS)
     history = delivered_history(keyed_ratings(ratings, countries))
     facts = store.stage(MATCHES.name, match_facts(keyed_results(results, countries, tournaments), history))
-    store.publish({**dimensions, MATCHES.name: facts})
+    publish_rebuilt(store, {**dimensions, MATCHES.name: facts})
     return store.read(MATCHES.name)
 
 
@@ -121,11 +121,12 @@ def refresh_after_stop(spark: SparkSession, data_dir: str, target: str | None =
     return control_totals(load(spark, *_inputs(data_dir), store.root.uri))
 
 
-def publish_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+def publish_to_database(spark: SparkSession, data_dir: str, database: Database | str | None = None) -> DataFrame:
     """Load the warehouse into a database that enforces its keys; return its totals per tournament.
 
-    The tables are built and checked in Spark first, so bad input never costs the published ones.
+    ``database`` may be a JDBC URL. The tables are built and checked in Spark first, so bad input
+    never costs the published ones.
     """
-    database = database or default_database(spark)
+    database = Database(database) if isinstance(database, str) else database or default_database(spark)
     write_warehouse(load(spark, *_inputs(data_dir)), database)
     return tournament_totals(spark, database)

@@ -6,7 +6,7 @@ target first becomes a copy of the warehouse in ``data_dir``, which itself is ne
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.load.dimensions import keyed_results, with_names
+from touchline.plans.load.dimensions import keyed_results, with_names, with_team_names
 from touchline.plans.load.jobs import clean_ratings, clean_results
 from touchline.plans.maintenance.append import append_staged
 from touchline.plans.maintenance.merge import merge_names, merge_ratings, merge_results
@@ -38,8 +38,9 @@ def merge_new_results(spark: SparkSession, data_dir: str, target: str | None = N
     """Correct known scores and insert unknown matches; list all as ``kept``, ``updated`` or ``inserted``."""
     store = working_copy(spark, data_dir, target)
     merged = merge_results(store, clean_results(spark, data_dir))
-    named = with_names(merged, store.read(COUNTRIES.name), COUNTRIES, home_team="home_team_id", away_team="away_team_id")
-    return named.select("match_id", "match_date", "home_team", "away_team", "home_team_score", "away_team_score", "action")
+    return with_team_names(merged, store.read(COUNTRIES.name)).select(
+        "match_id", "match_date", "home_team", "away_team", "home_team_score", "away_team_score", "action"
+    )
 
 
 def merge_new_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

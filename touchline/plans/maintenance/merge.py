@@ -4,7 +4,8 @@ A merge first works out, and writes down, what changes. New rows are appended; a
 rewritten only if some stored row must change; and everything is published in one step.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,18 +17,19 @@ from touchline.plans.load.dimensions import delivered_names, keyed_ratings, keye
 from touchline.plans.load.enrichment import history_by_id
 from touchline.plans.load.facts import match_facts, rating_facts
 from touchline.runtime import in_parallel, materialize
-from touchline.schemas import COUNTRIES, DIMENSIONS, MATCHES, RATINGS, TOURNAMENTS, TableSpec
+from touchline.schemas import COUNTRIES, DIMENSIONS, FACTS, MATCHES, RATINGS, TOURNAMENTS, TableSpec
 from touchline.sources.store import Store, Table
 
 
-def stage_extended(store: Store, names: DataFrame, specs: Sequence[TableSpec] = DIMENSIONS) -> dict[str, Table]:
-    """Stage each dimension with the delivered names that it lacks appended; existing ids don't move."""
+def stage_extended(store: Store, names: DataFrame, highest_ids: Mapping[str, int]) -> dict[str, Table]:
+    """Stage the dimensions named in ``highest_ids`` with their new names appended after those ids."""
 
     def extend(spec: TableSpec) -> Table:
-        return store.extended(spec.name, store.stage(spec.name, new_members(names, spec, store.read(spec.name))))
+        members = new_members(names, spec, store.read(spec.name), after=highest_ids[spec.name])
+        return store.extended(spec.name, store.stage(spec.name, members))
 
-    extended = in_parallel(store.spark, *(lambda spec=spec: extend(spec) for spec in specs))
-    return {spec.name: table for spec, table in zip(specs, extended)}
+    steps = {spec.name: partial(extend, spec) for spec in DIMENSIONS if spec.name in highest_ids}
+    return dict(zip(steps, in_parallel(store.spark, *steps.values())))
 
 
 def stage_updated(store: Store, spec: TableSpec, updates: DataFrame) -> Table:
@@ -39,13 +41,16 @@ def stage_updated(store: Store, spec: TableSpec, updates: DataFrame) -> Table:
 
 def merge_names(store: Store, results: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add a delivery's new names to both dimensions; return ``dimension``, ``id``, ``name`` and ``is_new``."""
-    earlier = dict(store.tables)
-    store.publish(stage_extended(store, delivered_names(results, ratings)))
+    highest_ids = {spec.name: highest_number(store.read(spec.name), spec.key) for spec in DIMENSIONS}
+    store.publish(stage_extended(store, delivered_names(results, ratings), highest_ids))
 
     def members(spec: TableSpec) -> DataFrame:
-        highest = earlier[spec.name].read(store.spark).agg(F.coalesce(F.max(spec.key), F.lit(0))).scalar()
-        named = store.read(spec.name).selectExpr(f"'{spec.name}' AS dimension", f"{spec.key} AS id", f"{spec.label} AS name")
-        return named.withColumn("is_new", F.col("id") > highest)
+        return store.read(spec.name).selectExpr(
+            f"'{spec.name}' AS dimension",
+            f"{spec.key} AS id",
+            f"{spec.label} AS name",
+            f"{spec.key} > {highest_ids[spec.name]} AS is_new",
+        )
 
     return members(COUNTRIES).unionByName(members(TOURNAMENTS))
 
@@ -57,7 +62,7 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     Unknown ones are inserted with the stored ratings in force on their date.
     """
     spark = store.spark
-    dimensions = stage_extended(store, delivered_names(results))
+    dimensions = _stage_dimensions(store, partial(delivered_names, results), DIMENSIONS)
     countries, tournaments = dimensions[COUNTRIES.name].read(spark), dimensions[TOURNAMENTS.name].read(spark)
     identity = ["match_date", "home_team_id", "away_team_id"]
     delivered = _last_delivered(keyed_results(results, countries, tournaments), identity)
@@ -72,10 +77,11 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     )
     stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), "home_team_id", "away_team_id")
 
+    winner = of_winner("stored_home_id", "stored_away_id")
     updates = (
         stored.join(delivered, identity)
         .where("home_team_score <> stored_home_score OR away_team_score <> stored_away_score")
-        .select("match_id", "home_team_score", "away_team_score", of_winner("stored_home_id", "stored_away_id").alias("winner_id"))
+        .select("match_id", "home_team_score", "away_team_score", winner.alias("winner_id"))
     )
     unknown, history = _not_stored(delivered, stored, identity), history_by_id(store.read(RATINGS.name))
     return _publish_merge(store, MATCHES, dimensions, updates, lambda after: match_facts(unknown, history, after))
@@ -87,7 +93,7 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
     Only the last delivered rating of a team and date counts, and it revises all stored copies.
     """
     spark = store.spark
-    dimensions = stage_extended(store, delivered_names(ratings=ratings), [COUNTRIES])
+    dimensions = _stage_dimensions(store, partial(delivered_names, ratings=ratings), [COUNTRIES])
     identity = ["country_id", "rating_date"]
     delivered = _last_delivered(keyed_ratings(ratings, dimensions[COUNTRIES.name].read(spark)), identity)
 
@@ -99,6 +105,22 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
     return _publish_merge(store, RATINGS, dimensions, updates, lambda after: rating_facts(unknown, after))
 
 
+def _stage_dimensions(
+    store: Store, find_names: Callable[[], DataFrame], specs: Sequence[TableSpec]
+) -> dict[str, Table]:
+    names, *highest = in_parallel(store.spark, find_names, *(partial(_highest_in_use, store, spec) for spec in specs))
+    return stage_extended(store, names, {spec.name: number for spec, number in zip(specs, highest)})
+
+
+def _highest_in_use(store: Store, dimension: TableSpec) -> int:
+    """Look at the facts too, or a new name could inherit the rows that refer to an unknown id."""
+    ids = [store.read(dimension.name).select(dimension.key)]
+    for facts in FACTS:
+        if columns := [column for column, parent in facts.references.items() if parent == dimension]:
+            ids.append(store.read(facts.name).select(F.greatest(F.lit(0), *columns)))
+    return highest_number(reduce(DataFrame.union, ids), dimension.key)
+
+
 def _publish_merge(
     store: Store,
     spec: TableSpec,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.matches import SIDES
 from touchline.plans.load.enrichment import attach_ratings, history_by_id
 from touchline.plans.maintenance.merge import stage_updated
 from touchline.schemas import MATCHES, RATINGS
@@ -38,6 +39,7 @@ def restate(store: Store) -> DataFrame:
     """Correct the outdated ratings in ``matches``, log them in ``restatements``, and return them."""
     logged = store.stage(RESTATEMENTS, outdated_ratings(store.read(MATCHES.name), store.read(RATINGS.name)))
     changes = logged.read(store.spark)
-    updates = changes.selectExpr("match_id", "new_home_rating AS home_team_rating", "new_away_rating AS away_team_rating")
-    store.publish({MATCHES.name: stage_updated(store, MATCHES, updates), RESTATEMENTS: store.extended(RESTATEMENTS, logged)})
+    corrections = changes.selectExpr("match_id", *(f"new_{side}_rating AS {side}_team_rating" for side in SIDES))
+    matches = stage_updated(store, MATCHES, corrections)
+    store.publish({MATCHES.name: matches, RESTATEMENTS: store.extended(RESTATEMENTS, logged)})
     return changes

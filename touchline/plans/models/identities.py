@@ -11,11 +11,11 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.matches import both_sides
 from touchline.operators.components import connected_components
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_n
 from touchline.operators.similarity import edit_distance_join
+from touchline.plans.quality.names import name_mentions
 from touchline.runtime import in_parallel, materialize
 
 MAX_EDITS = 2
@@ -41,21 +41,22 @@ def learned_aliases(results: DataFrame, ratings: DataFrame) -> DataFrame:
     ``evidence`` is ``calendar`` or ``spelling``; ``shared_days`` counts the orphan days that a
     calendar link explains. The inputs are clean rows to which no aliases were applied.
     """
-    spark = results.sparkSession
-    played = results.select(both_sides("team"), F.col("match_date").alias("day"), F.lit(True).alias("plays"))
-    mentions = played.unionByName(ratings.selectExpr("country AS team", "rating_date AS day", "false AS plays"))
     # One row per name and day, so that every window over a name is bounded by the calendar.
-    diary = materialize(
-        mentions.groupBy(F.col("team").alias("name"), "day").agg(F.bool_or("plays").alias("plays"), F.expr("bool_or(NOT plays) AS rated")),
-        "diary",
+    diary = (
+        name_mentions(results, ratings)
+        .groupBy(F.col("team").alias("name"), "day")
+        .agg(F.expr("bool_or(plays) AS plays"), F.expr("bool_or(NOT plays) AS rated"))
+        .transform(materialize, "diary")
     )
-    usage = materialize(
-        diary.groupBy("name").agg(F.count("*").alias("days"), F.count_if("plays").alias("match_days"), F.count_if("rated").alias("rating_days")),
-        "usage",
+    usage = (
+        diary.groupBy("name")
+        .agg(F.expr("count(*) AS days"), F.expr("count_if(plays) AS match_days"), F.expr("bool_or(rated) AS rated"))
+        .transform(materialize, "usage")
     )
-    match_days, orphans = diary.where("plays").select("name", "day"), materialize(_orphan_days(diary), "orphans")
+    match_days = diary.where("plays").select("name", "day")
+    orphans = materialize(_orphan_days(diary), "orphans")
     similar, synchronous = in_parallel(
-        spark,
+        results.sparkSession,
         lambda: materialize(_similar_names(usage), "similar"),
         lambda: materialize(_synchronous_names(orphans, match_days), "synchronous"),
     )
@@ -70,13 +71,13 @@ def learned_aliases(results: DataFrame, ratings: DataFrame) -> DataFrame:
 def _orphan_days(diary: DataFrame) -> DataFrame:
     """Find the ratings without a match, except on list days, when most rated teams were idle."""
     rated = diary.where("rated")
-    list_days = rated.groupBy("day").agg(F.expr("count_if(NOT plays) > greatest(count(*) / 2, 2) AS is_list")).where("is_list")
-    return rated.where("NOT plays").join(list_days, "day", "left_anti").select("name", "day")
+    days = rated.groupBy("day").agg(F.expr("count_if(NOT plays) > greatest(count(*) / 2, 2) AS is_list"))
+    return rated.where("NOT plays").join(days.where("is_list"), "day", "left_anti").select("name", "day")
 
 
 def _similar_names(usage: DataFrame) -> DataFrame:
     """Pair each name that only one input knows with all names that are spelled nearly alike."""
-    one_sided = usage.where("match_days = 0 OR rating_days = 0")
+    one_sided = usage.where("match_days = 0 OR NOT rated")
     pairs = edit_distance_join(one_sided, usage.selectExpr("name AS partner"), "name", "partner", MAX_EDITS)
     return pairs.where("name <> partner")
 
@@ -88,7 +89,7 @@ def _synchronous_names(orphans: DataFrame, match_days: DataFrame) -> DataFrame:
     three days, which is built up from the steps between two days that some orphan also takes.
     """
     by_day = Window.partitionBy("name").orderBy("day")
-    runs = orphans.select("name", "day", F.lag("day").over(by_day).alias("before"), F.lead("day").over(by_day).alias("after"))
+    runs = orphans.withColumns({"before": F.lag("day").over(by_day), "after": F.lead("day").over(by_day)})
     following = F.array(*(F.lead("day", ahead).over(by_day) for ahead in range(1, LOOKAHEAD + 1)))
     steps = materialize(
         match_days.withColumn("following", following)
@@ -121,7 +122,8 @@ def _calendar_links(candidates: DataFrame, orphans: DataFrame, match_days: DataF
         )
     )
     convincing = weighed.where(F.col("log_odds") >= MIN_LOG_ODDS)
-    return top_n(convincing, ["name"], [F.round("log_odds", 6).desc(), "partner"], 1).select("name", "partner", "shared_days")
+    best = top_n(convincing, ["name"], [F.round("log_odds", 6).desc(), "partner"], 1)
+    return best.select("name", "partner", "shared_days")
 
 
 def _stray_spellings(similar: DataFrame, usage: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Estimating the rating of match sides that have none, so that reports need not drop their matches."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import ELO_START
-from touchline.functions import matches as match
+from touchline.functions.matches import both_sides
 from touchline.runtime import materialize
 
 # Evidence is weighed in matches: a year's published ratings, and the belief that a team is average.
@@ -15,12 +17,21 @@ AVERAGE_WEIGHT = 4
 NEAR_YEARS = 8
 FAR_WEIGHT = 0.15
 
-# What a goal of difference is worth if there are too few rated matches to measure it.
-_USUAL_POINTS_PER_GOAL = 250.0
-_MIN_CALIBRATION_MATCHES = 100
-
 # A wider margin says no more about a team's strength than this one does.
-_TELLING_MARGIN = 8
+TELLING_MARGIN = 8
+
+# With fewer rated matches, or a goal that seems worth more points, the usual scale is kept.
+MIN_CALIBRATION_MATCHES = 100
+MAX_POINTS_PER_GOAL = 2500
+
+
+@dataclass(frozen=True)
+class _Scale:
+    """How results translate into rating points."""
+
+    average_rating: float
+    points_per_goal: float = 250.0
+    goals_for_hosting: float = 0.0
 
 
 def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -31,44 +42,57 @@ def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     published for the team at other times, and of the average rating. ``evidence`` is the weight
     behind it in matches; at 0 the estimate is just the average.
     """
-    sides = matches.select(
-        "match_id",
-        "match_date",
-        F.year("match_date").alias("year"),
-        match.both_sides("side", "team_id", "opponent_id", "goals_for", "goals_against", "rating", "opponent_rating", "hosting", "visiting"),
-    ).withColumns(
-        {
-            "margin": F.expr(f"least(greatest(bigint(goals_for) - goals_against, -{_TELLING_MARGIN}), {_TELLING_MARGIN})"),
-            "advantage": F.expr("hosting - visiting"),
-        }
-    )
+    sides = _sides(matches)
     unrated = sides.where("rating IS NULL OR rating <= 0")
     informative = sides.where("opponent_rating > 0 AND team_id <> opponent_id")
-    average, points_per_goal, hosting_goals = _calibrate(informative.where("rating > 0"))
+    scale = _measure_scale(informative.where("rating > 0"))
 
-    implied = F.col("opponent_rating") + (F.col("margin") - F.col("advantage") * hosting_goals) * points_per_goal
+    earned_margin = F.col("margin") - F.col("advantage") * scale.goals_for_hosting
+    implied = F.col("opponent_rating") + earned_margin * scale.points_per_goal
     from_results = informative.select("team_id", "year", F.lit(1).alias("weight"), implied.alias("value"))
     published = (
         ratings.where("rating > 0")
         .groupBy(F.col("country_id").alias("team_id"), F.year("rating_date").alias("year"))
         .agg(F.lit(PUBLISHED_WEIGHT).alias("weight"), F.avg("rating").alias("value"))
     )
-    wanted = unrated.selectExpr("team_id", "year", "0 AS weight", "0D AS value")
-    yearly = (
+    requests = unrated.selectExpr("team_id", "year", "0 AS weight", "0D AS value")
+
+    evidence = _over_years("weight")
+    estimate = (_over_years("total") + AVERAGE_WEIGHT * scale.average_rating) / (evidence + AVERAGE_WEIGHT)
+    estimates = (
         from_results.unionByName(published)
-        .unionByName(wanted)
+        .unionByName(requests)
         .groupBy("team_id", "year")
-        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(weight * value) AS total"), F.expr("min(weight) = 0 AS wanted"))
-    )
-    estimate = (_over_years("total") + AVERAGE_WEIGHT * average) / (_over_years("weight") + AVERAGE_WEIGHT)
-    estimates = yearly.withColumns(
-        {"estimated_rating": F.round(estimate).try_cast("int"), "evidence": F.round(_over_years("weight"), 2)}
+        .agg(
+            F.expr("sum(weight) AS weight"),
+            F.expr("sum(weight * value) AS total"),
+            F.expr("min(weight) = 0 AS requested"),
+        )
+        .select(
+            "team_id",
+            "year",
+            "requested",
+            F.greatest(F.round(estimate), F.lit(1)).try_cast("int").alias("estimated_rating"),
+            F.round(evidence, 2).alias("evidence"),
+        )
+        .where("requested")
+        .transform(materialize, "estimates")
     )
-    return unrated.join(materialize(estimates.where("wanted"), "estimates"), ["team_id", "year"]).select(
+    return unrated.join(estimates, ["team_id", "year"]).select(
         "match_id", "side", "team_id", "match_date", "estimated_rating", "evidence"
     )
 
 
+def _sides(matches: DataFrame) -> DataFrame:
+    sides = both_sides(
+        "side", "team_id", "opponent_id", "goals_for", "goals_against", "rating", "opponent_rating", "advantage"
+    )
+    margin = f"least(greatest(bigint(goals_for) - goals_against, -{TELLING_MARGIN}), {TELLING_MARGIN})"
+    return matches.select("match_id", "match_date", sides).withColumns(
+        {"year": F.year("match_date"), "margin": F.expr(margin)}
+    )
+
+
 def _over_years(column: str) -> Column:
     """Sum a team's yearly figures, weighted by nearness. The windows hold one row per year."""
     team = Window.partitionBy("team_id")
@@ -76,16 +100,16 @@ def _over_years(column: str) -> Column:
     return FAR_WEIGHT * F.sum(column).over(team) + (1 - FAR_WEIGHT) * F.sum(column).over(near)
 
 
-def _calibrate(rated_sides: DataFrame) -> tuple[float, float, float]:
-    """Measure the average rating, the rating points per goal of margin, and the goals that hosting adds."""
-    measured = rated_sides.selectExpr(
-        "count(*) / 2 AS matches",
-        "avg(rating) AS average",
-        "regr_slope(margin, rating - opponent_rating) AS goals_per_point",
-        "regr_slope(margin, advantage) AS margin_of_hosts",
-        "regr_slope(rating - opponent_rating, advantage) AS lead_of_hosts",
-    ).fillna(0).first()
-    average = measured.average or ELO_START
-    if measured.matches < _MIN_CALIBRATION_MATCHES or measured.goals_per_point < 0.1 / _USUAL_POINTS_PER_GOAL:
-        return average, _USUAL_POINTS_PER_GOAL, 0.0
-    return average, 1 / measured.goals_per_point, measured.margin_of_hosts - measured.lead_of_hosts * measured.goals_per_point
+def _measure_scale(rated_sides: DataFrame) -> _Scale:
+    """Learn the scale from the matches in which both ratings are known."""
+    figures = rated_sides.selectExpr(
+        "count(*) / 2",
+        "avg(rating)",
+        "regr_slope(margin, rating - opponent_rating)",
+        "regr_slope(margin, advantage)",
+        "regr_slope(rating - opponent_rating, advantage)",
+    )
+    matches, average, goals_per_point, margin_of_hosts, lead_of_hosts = (figure or 0 for figure in figures.first())
+    if matches < MIN_CALIBRATION_MATCHES or goals_per_point < 1 / MAX_POINTS_PER_GOAL:
+        return _Scale(average or ELO_START)
+    return _Scale(average, 1 / goals_per_point, margin_of_hosts - lead_of_hosts * goals_per_point)

@@ -11,7 +11,6 @@ from touchline.operators.regression import LOGISTIC, POISSON, Fit, fit_glm
 from touchline.plans.load.enrichment import attach_ratings, history_by_id
 from touchline.runtime import in_parallel, materialize
 
-_OUTCOMES = ("home", "draw", "away")
 _HOME_HOSTING = "CASE location_country_id WHEN home_team_id THEN 1 WHEN away_team_id THEN -1 ELSE 0 END"
 
 # The forecast's correction for a band of rating leads counts as much as the curve once the band has
@@ -39,7 +38,8 @@ def goal_factors(matches: DataFrame) -> DataFrame:
         "decades": "(year(match_date) - 2000) / 10",
     }
     fit = fit_glm(sides, POISSON, F.col("goals_for"), terms)
-    return _term_table(matches.sparkSession, fit).selectExpr("term", "exp(coefficient) AS factor", "observations AS sides")
+    coefficients = _term_table(matches.sparkSession, fit)
+    return coefficients.selectExpr("term", "exp(coefficient) AS factor", "observations AS sides")
 
 
 def _term_table(spark: SparkSession, fit: Fit) -> DataFrame:
@@ -74,29 +74,34 @@ def forecasts(matches: DataFrame, ratings: DataFrame, first_day: date) -> DataFr
     past = examples.where("is_past")
     curves = _outcome_curves(past)
     corrections = past.groupBy(F.col("band").alias("seen_band")).agg(
-        *(
-            ((F.count_if(F.col("outcome") == outcome) + _BAND_PRIOR) / (F.sum(chance) + _BAND_PRIOR)).alias(outcome)
-            for outcome, chance in curves.items()
-        )
+        *(_correction(outcome, chance).alias(outcome) for outcome, chance in curves.items())
     )
     weights = {outcome: chance * F.coalesce(outcome, F.lit(1.0)) for outcome, chance in curves.items()}
+    chances = [f"{outcome} / (home + draw + away) AS p_{outcome}" for outcome in curves]
     return (
         examples.where("NOT is_past")
         .join(corrections, F.expr("band <=> seen_band"), "left")
         .withColumns(weights)
-        .selectExpr("match_id", "outcome", *(f"{outcome} / (home + draw + away) AS p_{outcome}" for outcome in _OUTCOMES))
+        .selectExpr("match_id", "outcome", *chances)
     )
 
 
+def _correction(outcome: str, chance: Column) -> Column:
+    """Aggregate to observed over expected, rounded so that the order of summation doesn't show."""
+    observed, expected = F.count_if(F.col("outcome") == outcome), F.sum(chance)
+    return F.exp(F.round(F.log((observed + _BAND_PRIOR) / (expected + _BAND_PRIOR)), 6))
+
+
 def _outcome_curves(past: DataFrame) -> dict[str, Column]:
     # Beyond 1200 points a lead says nothing more, and capping it keeps every chance above 0.
     lead = f"least(greatest(lead / {ELO_SCALE}, -3), 3)"
     draw_terms = {"base": "1", "mismatch": f"pow({lead}, 2)", "unrated": "greatest(home_unrated, away_unrated)"}
     win_terms = {"base": "1", "lead": lead, **{term: term for term in ("hosting", "home_unrated", "away_unrated")}}
+    decided = past.where("outcome <> 'draw'")
     fits = in_parallel(
         past.sparkSession,
         lambda: fit_glm(past, LOGISTIC, F.expr("int(outcome = 'draw')"), draw_terms, penalty=1.0),
-        lambda: fit_glm(past.where("outcome <> 'draw'"), LOGISTIC, F.expr("int(outcome = 'home')"), win_terms, penalty=1.0),
+        lambda: fit_glm(decided, LOGISTIC, F.expr("int(outcome = 'home')"), win_terms, penalty=1.0),
     )
     drawn, won = (fit.linear_predictor() for fit in fits)
     return {"home": _chance(-drawn) * _chance(won), "draw": _chance(drawn), "away": _chance(-drawn) * _chance(-won)}

@@ -16,7 +16,10 @@ _NEGLIGIBLE = 1e-9
 def linear_trends(matches: DataFrame, tournament: str | None = None) -> DataFrame:
     """Fit each metric's least-squares slope per decade, with its standard error, for every selection."""
     metrics = {"goals": match.total_goals(), "margin": match.goal_margin(), "draw": match.is_draw().cast("int")}
-    moments = [F.struct(F.avg(value).alias("mean"), F.var_pop(value).alias("variance")).alias(metric) for metric, value in metrics.items()]
+    moments = [
+        F.struct(F.avg(value).alias("mean"), F.var_pop(value).alias("variance")).alias(metric)
+        for metric, value in metrics.items()
+    ]
     yearly = (
         with_selection(matches, tournament)
         .groupBy("selection", F.year("match_date").alias("year"))
@@ -29,9 +32,10 @@ def linear_trends(matches: DataFrame, tournament: str | None = None) -> DataFram
         return F.sum(F.expr(term)).over(Window.partitionBy("selection", "metric"))
 
     # Centring first, and summing the residuals themselves, keeps an exact fit at an error of 0.
-    fitted = yearly.withColumns(
-        {"x": (F.col("year") - total("n * year") / total("n")) / 10, "y": F.col("mean") - total("n * mean") / total("n")}
-    ).withColumn("slope", F.try_divide(total("n * x * y"), total("n * x * x")))
+    x = (F.col("year") - total("n * year") / total("n")) / 10
+    y = F.col("mean") - total("n * mean") / total("n")
+    slope = F.try_divide(total("n * x * y"), total("n * x * x"))
+    fitted = yearly.withColumns({"x": x, "y": y}).withColumn("slope", slope)
     lines = fitted.groupBy("selection", "metric").agg(
         F.expr("sum(n) AS matches"),
         F.expr("count(*) AS years"),

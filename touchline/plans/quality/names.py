@@ -8,12 +8,16 @@ from touchline.operators.similarity import edit_distance_join
 from touchline.runtime import materialize
 
 
+def name_mentions(results: DataFrame, ratings: DataFrame) -> DataFrame:
+    """List the ``team`` and ``day`` of every match side and every rating; ``plays`` tells which it is."""
+    played = results.select(both_sides("team"), F.col("match_date").alias("day"), F.lit(True).alias("plays"))
+    return played.unionByName(ratings.selectExpr("country AS team", "rating_date AS day", "false AS plays"))
+
+
 def name_usage(results: DataFrame, ratings: DataFrame) -> DataFrame:
     """Count for each clean ``team`` name its match ``sides`` and ``ratings``, and bound their dates."""
-    played = results.select(both_sides("team"), F.col("match_date").alias("day"), F.lit(True).alias("plays"))
-    rated = ratings.selectExpr("country AS team", "rating_date AS day", "false AS plays")
     return (
-        played.unionByName(rated)
+        name_mentions(results, ratings)
         .groupBy("team")
         .agg(
             F.expr("count_if(plays) AS sides"),

@@ -31,8 +31,10 @@ def favorite_outcomes_before_kickoff(
     matches: DataFrame, ratings: DataFrame, window: DateWindow = RATING_WINDOW, bins: GapBins = GAP_BINS
 ) -> DataFrame:
     """Split the favorite's matches into wins, draws and losses, by its lead on the day before."""
-    rated = attach_ratings(matches.where(in_window("match_date", window)), history_by_id(ratings), "team_id", same_day=False)
-    counts = _by_gap_bin(rated, bins, fav_wins=match.favorite_won(), draws=match.is_draw(), fav_losses=match.underdog_won())
+    within = matches.where(in_window("match_date", window))
+    rated = attach_ratings(within, history_by_id(ratings), "team_id", same_day=False)
+    outcomes = {"fav_wins": match.favorite_won(), "draws": match.is_draw(), "fav_losses": match.underdog_won()}
+    counts = _by_gap_bin(rated, bins, **outcomes)
     return counts.withColumn("fav_win_share", F.expr("fav_wins / matches"))
 
 

@@ -51,7 +51,10 @@ def chart_points(store: Store) -> DataFrame:
     """Stack the published charts as ``report``, ``series``, ``label`` and ``value``."""
     charts = [
         store.read(report).selectExpr(
-            f"'{report}' AS report", f"string({series}) AS series", f"string({label}) AS label", f"double({value}) AS value"
+            f"'{report}' AS report",
+            f"string({series}) AS series",
+            f"string({label}) AS label",
+            f"double({value}) AS value",
         )
         for report, (series, label, value) in CHART_AXES.items()
     ]

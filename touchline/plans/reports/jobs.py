@@ -4,7 +4,18 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.config import ALL, FEATURED_TEAMS, GAP_BINS, MATCH_WINDOW, RATING_WINDOW, UPSET_RULE, WORLD_CUP, DateWindow, GapBins, UpsetRule
+from touchline.config import (
+    ALL,
+    FEATURED_TEAMS,
+    GAP_BINS,
+    MATCH_WINDOW,
+    RATING_WINDOW,
+    UPSET_RULE,
+    WORLD_CUP,
+    DateWindow,
+    GapBins,
+    UpsetRule,
+)
 from touchline.plans.load.jobs import clean_and_enrich
 from touchline.plans.reports import calibration, competitiveness, dashboard, rating_charts, scoring, upsets, views
 from touchline.schemas import MATCHES

@@ -57,7 +57,9 @@ def goal_series(totals: DataFrame, tournament: str | None = None) -> DataFrame:
     return averages.unpivot(["selection", "year"], list(labels.values()), "metric", "value")
 
 
-def draw_rates(totals: DataFrame, tournament: str | None = None, first_year: int = 1904, min_matches: int = 10) -> DataFrame:
+def draw_rates(
+    totals: DataFrame, tournament: str | None = None, first_year: int = 1904, min_matches: int = 10
+) -> DataFrame:
     """Give the yearly percentage of draws, leaving out years too early or too thin to mean much."""
     return (
         _per_selection(totals, tournament)

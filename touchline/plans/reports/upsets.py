@@ -46,7 +46,9 @@ def underdog_records(rated: DataFrame, tournament: str | None = None, rule: Upse
     return counts.withColumn("underdog_upset_pct", percentage("underdog_upsets", "underdog_matches"))
 
 
-def best_underdogs(rated: DataFrame, tournament: str | None = None, rule: UpsetRule = UPSET_RULE, top: int = 5) -> DataFrame:
+def best_underdogs(
+    rated: DataFrame, tournament: str | None = None, rule: UpsetRule = UPSET_RULE, top: int = 5
+) -> DataFrame:
     """Rank the teams with the highest upset percentage above 0, in one selection or in each major."""
     records = underdog_records(rated, tournament, rule).where("underdog_upset_pct > 0")
     if tournament is None:

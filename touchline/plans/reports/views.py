@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from touchline.config import MATCH_WINDOW, RATING_WINDOW, DateWindow
 from touchline.functions.matches import is_rated
 from touchline.functions.numeric import in_window
-from touchline.plans.load.dimensions import with_names
+from touchline.plans.load.dimensions import with_names, with_team_names
 from touchline.schemas import COUNTRIES, TOURNAMENTS
 from touchline.sources.tables import Warehouse
 
@@ -32,8 +32,7 @@ def tournament_matches(warehouse: Warehouse) -> DataFrame:
 def detailed_matches(warehouse: Warehouse) -> DataFrame:
     """Return the matches of a known tournament between known teams, with all three names."""
     # Tournaments come first, so that a report on a few of them looks up only their matches' teams.
-    matches = tournament_matches(warehouse)
-    return with_names(matches, warehouse.countries, COUNTRIES, "inner", home_team="home_team_id", away_team="away_team_id")
+    return with_team_names(tournament_matches(warehouse), warehouse.countries, "inner")
 
 
 def rated_within(matches: DataFrame, window: DateWindow = MATCH_WINDOW) -> DataFrame:

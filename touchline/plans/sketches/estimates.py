@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.config import ALL
-from touchline.functions.matches import rating_gap
+from touchline.functions.matches import SIDES, rating_gap
 from touchline.functions.numeric import decade, decade_label
 from touchline.plans.teams.records import as_pairings
 
@@ -34,7 +34,7 @@ def reach(matches: DataFrame, precision: int = 14) -> DataFrame:
     pairing = F.xxhash64(F.least("home_team_id", "away_team_id"), F.greatest("home_team_id", "away_team_id"))
     per_decade = matches.groupBy("tournament_name", decade("year(match_date)").alias("decade")).agg(
         F.count("*").alias("matches"),
-        F.hll_union(F.hll_sketch_agg("home_team_id", precision), F.hll_sketch_agg("away_team_id", precision)).alias("teams"),
+        F.hll_union(*(F.hll_sketch_agg(f"{side}_team_id", precision) for side in SIDES)).alias("teams"),
         F.hll_sketch_agg(pairing, precision).alias("pairings"),
     )
     return (

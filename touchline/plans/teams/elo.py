@@ -5,32 +5,51 @@ from pyspark.sql import functions as F
 
 from touchline.config import ELO_START
 from touchline.functions.matches import expected_points, points
-from touchline.operators.joins import lookup
 from touchline.plans.teams.records import as_pairings
 from touchline.runtime import scratch_folder
 
 _STANDINGS = "team_id bigint, matches bigint, rating double"
 
 
-def yearly_elo(matches: DataFrame, full_gain: float = 400, full_season: int = 20) -> DataFrame:
-    """Give each team's rating at the end of every year in which it played."""
+def yearly_elo(matches: DataFrame, full_gain: int = 400, full_season: int = 20) -> DataFrame:
+    """Give each team's ``rating`` at the end of every ``year`` in which it played.
+
+    All teams start at 1500 and move together at the end of a year: by ``full_gain`` times the points
+    earned beyond expectation per match, with a shorter season counted as ``full_season`` matches.
+
+    A year depends on the one before, so each is a job of its own. It reads only that year's pairings
+    and writes the standings of all teams, which also keeps the lineage one step long.
+    """
     spark = matches.sparkSession
     folder = scratch_folder(spark, "elo")
     pairings = (
         as_pairings(matches)
         .groupBy(F.year("match_date").alias("year"), "team_a_id", "team_b_id")
-        .agg(F.count("*").alias("matches"), F.sum(points("a_goals", "b_goals")).alias("a_points"))
+        .agg(F.count("*").alias("meetings"), F.sum(points("a_goals", "b_goals")).alias("a_points"))
     )
     pairings.hint("rebalance", "year").write.partitionBy("year").parquet(f"{folder}/pairings")
+    pairings = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings")
     years = sorted(row.year for row in pairings.select("year").distinct().collect())
-    season_reader, standings_reader = spark.read.schema(pairings.drop("year").schema), spark.read.schema(_STANDINGS)
-    lead = F.expr(f"nvl(a, {ELO_START}) - nvl(b, {ELO_START})")
-    surplus = F.col("a_points") - F.col("matches") * expected_points(lead)
-    new = F.expr(f"nvl(max(rating), {ELO_START}) + {full_gain} * sum(surplus) / greatest(sum(matches), {full_season}) AS rating")
-    standings = standings_reader.parquet()
+
+    # Built once: for a thin year, building the plan costs as much as running it.
+    is_a, is_b = F.expr("a.team_id = team_a_id"), F.expr("b.team_id = team_b_id")
+    lead = F.expr(f"coalesce(a.rating, {ELO_START}) - coalesce(b.rating, {ELO_START})")
+    surplus = F.col("a_points") - F.col("meetings") * expected_points(lead)
+    sides = F.stack(F.lit(2), "team_a_id", "meetings", surplus, "team_b_id", "meetings", -surplus).alias(
+        "team_id", "matches", "surplus"
+    )
+    gain = f"{full_gain} * coalesce(sum(surplus), 0) / greatest(sum(matches), {full_season})"
+    year_end = [F.expr("sum(matches) AS matches"), F.expr(f"coalesce(max(rating), {ELO_START}) + {gain} AS rating")]
+
+    reader = spark.read.schema(_STANDINGS)
+    held = reader.parquet().drop("matches")
     for year in years:
-        season = lookup(season_reader.parquet(f"{folder}/pairings/year={year}"), standings, "team_id", "rating", a="team_a_id", b="team_b_id")
-        sides = season.withColumn("surplus", surplus).selectExpr("stack(2, team_a_id, surplus, team_b_id, -surplus) AS (team_id, surplus)", "matches", "double(NULL) AS rating")
-        sides.union(standings.selectExpr("team_id", "0D", "0L", "rating")).groupBy("team_id").agg(F.expr("sum(matches) AS matches"), new).write.parquet(f"{folder}/standings/year={year}")
-        standings = standings_reader.parquet(f"{folder}/standings/year={year}")
-    return spark.read.schema(f"{_STANDINGS}, year int").parquet(*([f"{folder}/standings"] if years else [])).where("matches > 0").select("team_id", "year", "matches", "rating")
+        season = pairings.where(f"year = {year}")
+        rated = season.join(held.alias("a"), is_a, "left").join(held.alias("b"), is_b, "left")
+        standings = rated.select(sides).unionByName(held, allowMissingColumns=True).groupBy("team_id").agg(*year_end)
+        standings.write.parquet(f"{folder}/standings/year={year}")
+        held = reader.parquet(f"{folder}/standings/year={year}").drop("matches")
+
+    written = [f"{folder}/standings"] if years else []
+    history = spark.read.schema(f"{_STANDINGS}, year int").parquet(*written)
+    return history.where("matches > 0").select("team_id", "year", "matches", "rating")

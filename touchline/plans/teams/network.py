@@ -22,31 +22,35 @@ def bradley_terry_strengths(matches: DataFrame, anchor_draws: int = 10) -> DataF
     Each team also gets ``anchor_draws`` draws against an average side, which keeps unbeaten and
     isolated teams finite. The result is on the Elo scale.
     """
-    pairings = materialize(
+    pairings = (
         as_pairings(matches)
         .groupBy("team_a_id", "team_b_id")
-        .agg(F.sum(points("a_goals", "b_goals")).alias("a_points"), F.sum(points("b_goals", "a_goals")).alias("b_points")),
-        "pairings",
+        .agg(F.count("*").alias("meetings"), F.sum(points("a_goals", "b_goals")).alias("a_points"))
+        .transform(materialize, "pairings")
+        .withColumn("b_points", F.expr("meetings - a_points"))
     )
-    teams = materialize(
-        pairings.selectExpr("a_points + b_points AS played", "stack(2, team_a_id, a_points, team_b_id, b_points) AS (node, points)")
+    teams = (
+        pairings.selectExpr("meetings", "stack(2, team_a_id, a_points, team_b_id, b_points) AS (node, points)")
         .groupBy("node")
-        .agg(F.sum("played").cast("bigint").alias("matches"), F.sum("points").alias("points")),
-        "teams",
+        .agg(F.sum("meetings").alias("matches"), F.sum("points").alias("points"))
+        .transform(materialize, "teams")
     )
 
-    def surprises(log_strengths: DataFrame) -> DataFrame:
-        """Weigh the points won by the chance of losing them, and the points lost by that of winning."""
-        return (
-            lookup(pairings, log_strengths, "node", "value", "inner", a="team_a_id", b="team_b_id")
-            .selectExpr("*", "a_points / (1 + exp(a - b)) AS a_won", "b_points / (1 + exp(b - a)) AS b_won")
-            .selectExpr("stack(2, team_a_id, a_won, b_won, team_b_id, b_won, a_won) AS (node, won, lost)")
-        )
+    # Weigh the points that a team won by its chance of losing them, and those it lost by its chance
+    # of winning. The sums are equal at the solution (Newman, 2023), and half a step toward that
+    # balance is always a contraction.
+    a_won, b_won = "a_points / (1 + exp(a - b))", "b_points / (1 + exp(b - a))"
+    side_a, side_b = f"team_a_id, a, {a_won}, {b_won}", f"team_b_id, b, {b_won}, {a_won}"
+    sides = F.expr(f"stack(2, {side_a}, {side_b}) AS (node, own, won, lost)")
+    won = f"sum(won) + {anchor_draws} / 2 / (1 + exp(max(own)))"
+    lost = f"sum(lost) + {anchor_draws} / 2 / (1 + exp(-max(own)))"
+    balanced = F.expr(f"max(own) + ln(({won}) / ({lost})) / 2 AS value")
 
-    # The two sums are equal at the solution (Newman, 2023). Half a step toward it always contracts.
-    anchor = anchor_draws / 2
-    update = F.expr(f"value + ln((won + {anchor}D / (1 + exp(value))) / (lost + {anchor}D / (1 + exp(-value)))) / 2")
-    solution = solve_fixed_point(teams.selectExpr("node", "0D AS value"), surprises, update)
+    def rebalance(log_strengths: DataFrame) -> DataFrame:
+        rated = lookup(pairings, log_strengths, "node", "value", "inner", a="team_a_id", b="team_b_id")
+        return rated.select(sides).groupBy("node").agg(balanced)
+
+    solution = solve_fixed_point(teams.selectExpr("node", "0D AS value"), rebalance)
     return teams.join(solution, "node").selectExpr(
         "node AS team_id", "matches", "points", f"{ELO_START} + {ELO_SCALE} * value / ln(10) AS strength_rating"
     )
@@ -54,29 +58,34 @@ def bradley_terry_strengths(matches: DataFrame, anchor_draws: int = 10) -> DataF
 
 def page_rank_of_wins(matches: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score teams by PageRank, with each team passing its score to those that beat it. Scores sum to 1."""
-    defeats = materialize(
+    winner, loser = of_winner("home_team_id", "away_team_id"), of_winner("away_team_id", "home_team_id")
+    defeats = (
         matches.where(has_two_teams() & ~is_draw())
-        .groupBy(of_winner("home_team_id", "away_team_id").alias("winner"), of_winner("away_team_id", "home_team_id").alias("loser"))
-        .count(),
-        "defeats",
+        .groupBy(winner.alias("winner"), loser.alias("loser"))
+        .count()
+        .transform(materialize, "defeats")
     )
-    teams = materialize(
+    teams = (
         defeats.selectExpr("stack(2, winner, count, 0L, loser, 0L, count) AS (node, wins, losses)")
         .groupBy("node")
-        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses")),
-        "teams",
+        .agg(F.sum("wins").alias("wins"), F.sum("losses").alias("losses"))
+        .transform(materialize, "teams")
     )
-    shares = materialize(
-        lookup(defeats, teams, "node", "losses", "inner", losses="loser").selectExpr("winner", "loser", "count / losses AS share"),
-        "shares",
+    # A share of 0 in itself keeps a team that never won among the receivers.
+    shares = (
+        lookup(defeats, teams, "node", "losses", "inner", losses="loser")
+        .selectExpr("winner AS node", "loser", "count / losses AS share")
+        .unionByName(teams.selectExpr("node", "node AS loser", "0D AS share"))
+        .transform(materialize, "shares")
     )
-
-    def handed_on(scores: DataFrame) -> DataFrame:
-        return lookup(shares, scores, "node", "value", "inner", score="loser").selectExpr("winner AS node", "share * score AS received")
-
     # Unbeaten teams hand everyone the same amount, as the random jump does. That only scales the
     # solution, so both are replaced by 1 and the scores are normalized at the end.
-    solution = solve_fixed_point(teams.selectExpr("node", "1D AS value"), handed_on, 1 + damping * F.col("received"))
+    received = F.expr(f"1 + {damping}D * sum(share * score) AS value")
+
+    def hand_on(scores: DataFrame) -> DataFrame:
+        return lookup(shares, scores, "node", "value", "inner", score="loser").groupBy("node").agg(received)
+
+    solution = solve_fixed_point(teams.selectExpr("node", "1D AS value"), hand_on)
     score = F.col("value") / solution.agg(F.sum("value")).scalar()
     return teams.join(solution, "node").select(F.col("node").alias("team_id"), "wins", "losses", score.alias("score"))
 
@@ -85,4 +94,4 @@ def team_pools(matches: DataFrame) -> DataFrame:
     """Group the teams that any chain of matches links; a pool is named by its lowest team id."""
     teams = connected_components(matches, "home_team_id", "away_team_id")
     pools = teams.groupBy("component").agg(F.min("node").alias("pool_id"), F.count("*").alias("pool_size"))
-    return teams.join(materialize(pools, "pools"), "component").selectExpr("node AS team_id", "pool_id", "pool_size")
+    return teams.join(pools, "component").selectExpr("node AS team_id", "pool_id", "pool_size")

@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.sources.files import Location
 
 # The plans leave join strategies to adaptive execution: it broadcasts a side only after measuring
-# it, and otherwise splits the partitions of hot keys.
+# it, and otherwise splits the partitions of hot keys. Streaming state is kept off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

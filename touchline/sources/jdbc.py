@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -41,7 +42,9 @@ def default_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"Pass a database, or set {URL_SETTING} to one that all executors can reach.")
     java_settings = spark._jvm.System.getProperties()
     java_settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    return Database("jdbc:derby:memory:touchline;create=true")
+    java_settings.putIfAbsent("derby.storage.pageCacheSize", "20000")
+    # More writers would only queue for the same index pages.
+    return Database("jdbc:derby:memory:touchline;create=true", connections=2)
 
 
 def create_table_sql(spec: TableSpec, database: Database) -> str:
@@ -71,8 +74,7 @@ def write_warehouse(warehouse: Warehouse, database: Database) -> None:
         for spec in WAREHOUSE_TABLES:
             statement.execute(create_table_sql(spec, database))
     for specs in (DIMENSIONS, FACTS):
-        writes = [lambda spec=spec: append_rows(warehouse.table(spec), database, spec.name) for spec in specs]
-        in_parallel(spark, *writes)
+        in_parallel(spark, *(partial(append_rows, warehouse.table(spec), database, spec.name) for spec in specs))
 
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:

@@ -8,7 +8,8 @@ rewrite a table that the same job reads. So jobs *stage* their output in new fol
 import json
 import uuid
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,7 +45,7 @@ class Store:
         manifest = json.loads((self._manifests / published[-1]).read_text()) if published else {}
         self.version: int = manifest.get("version", 0)
         self.last_batch: int = manifest.get("last_batch", -1)
-        self.tables = {name: Table(**table) for name, table in manifest.get("tables", {}).items()}
+        self.tables = {name: self._from_entry(entry) for name, entry in manifest.get("tables", {}).items()}
 
     def read(self, name: str) -> DataFrame:
         if name not in self.tables:
@@ -59,7 +60,7 @@ class Store:
 
     def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
         """Stage several independent tables side by side."""
-        writes = [lambda name=name: self.stage(name, tables[name]) for name in tables]
+        writes = [partial(self.stage, name, rows) for name, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def extended(self, name: str, added: Table) -> Table:
@@ -77,7 +78,7 @@ class Store:
         manifest = {
             "version": version,
             "last_batch": last_batch,
-            "tables": {name: asdict(table) for name, table in tables.items()},
+            "tables": {name: self._to_entry(table) for name, table in tables.items()},
         }
         (self._manifests / f"{version:010d}.json").create_text(json.dumps(manifest, indent=1))
         self.version, self.last_batch, self.tables = version, last_batch, tables
@@ -96,3 +97,10 @@ class Store:
             if folder < f"{self.version + 1:06d}"
         }
         return sorted(written - in_use)
+
+    def _to_entry(self, table: Table) -> dict:
+        """List a store's own folders relative to its root, so that it can be moved or copied whole."""
+        return {"schema": table.schema, "folders": [uri.removeprefix(f"{self.root.uri}/") for uri in table.folders]}
+
+    def _from_entry(self, entry: dict) -> Table:
+        return Table(entry["schema"], [path if ":" in path else f"{self.root.uri}/{path}" for path in entry["folders"]])

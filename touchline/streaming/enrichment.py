@@ -13,7 +13,8 @@ from touchline.streaming.sink import UpsertTable, write_batches
 
 RATINGS_SEEN = "ratings_seen"
 
-_FIXTURE = ["src_seq", "match_date", "home_team", "away_team"]
+_FIXTURE = ("src_seq", "match_date", "home_team", "away_team")
+_RATING = ("src_seq", "rating_date", "country", "rating")
 
 ENRICHED_MATCHES = UpsertTable(
     name="enriched_matches",
@@ -26,24 +27,27 @@ ENRICHED_MATCHES = UpsertTable(
 )
 
 
-def enrich_matches(raw_results: DataFrame, raw_ratings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def enrich_matches(
+    raw_results: DataFrame, raw_ratings: DataFrame, target: str, every: str | None = None
+) -> StreamingQuery:
     """Keep ``ENRICHED_MATCHES``: a match is written on arrival, and revised when a late rating changes it.
 
     A stream-stream join cannot take back what it has emitted, so both streams feed one query whose
     state is its own tables.
     """
-    arrivals = typed_results(raw_results).select(*_FIXTURE).unionByName(typed_ratings(raw_ratings), allowMissingColumns=True)
+    fixtures = typed_results(raw_results).select(*_FIXTURE)
+    arrivals = fixtures.unionByName(typed_ratings(raw_ratings), allowMissingColumns=True)
     return write_batches(arrivals, target, _apply_arrivals, every)
 
 
 def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
-    arrived = store.stage(RATINGS_SEEN, batch.where("country IS NOT NULL").select("src_seq", "rating_date", "country", "rating"))
-    all_ratings = store.extended(RATINGS_SEEN, arrived)
+    is_rating = F.col("country").isNotNull()
+    new_ratings = store.stage(RATINGS_SEEN, batch.where(is_rating).select(*_RATING))
+    all_ratings = store.extended(RATINGS_SEEN, new_ratings)
 
-    pending = batch.where("country IS NULL").selectExpr(*_FIXTURE, "int(NULL) AS old_home", "int(NULL) AS old_away", "0 AS revision")
+    pending = batch.where(~is_rating).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
     if ENRICHED_MATCHES.name in store.tables:
-        exposed = _exposed_matches(store, arrived.read(store.spark))
-        pending = pending.unionByName(exposed.withColumnsRenamed({"home_team_rating": "old_home", "away_team_rating": "old_away"}))
+        pending = pending.unionByName(_exposed_matches(store, new_ratings.read(store.spark)))
 
     pending.persist()
     try:
@@ -51,7 +55,7 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
         relevant = all_ratings.read(store.spark).join(teams, F.expr("country = team"), "left_semi")
         changes = (
             enriched_results(pending, relevant)
-            .where("revision = 0 OR NOT (home_team_rating <=> old_home AND away_team_rating <=> old_away)")
+            .where("written IS DISTINCT FROM struct(home_team_rating, away_team_rating)")
             .withColumn("revision", F.col("revision") + 1)
         )
         return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
@@ -62,5 +66,9 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
 def _exposed_matches(store: Store, new_ratings: DataFrame) -> DataFrame:
     """Find the written matches that a new rating could change: those of its team, on or after its date."""
     earliest = new_ratings.groupBy("country").agg(F.min("rating_date").alias("since"))
-    revisions = lookup(store.read(ENRICHED_MATCHES.name), earliest, "country", "since", home_since="home_team", away_since="away_team")
-    return ENRICHED_MATCHES.fold(revisions.where("match_date >= least(home_since, away_since)"))
+    # As a literal, the date lets Parquet skip all older matches, which usually is nearly all of them.
+    [horizon] = new_ratings.agg(F.min("rating_date")).first()
+    recent = store.read(ENRICHED_MATCHES.name).where(F.col("match_date") >= F.lit(horizon))
+    revisions = lookup(recent, earliest, "country", "since", home_since="home_team", away_since="away_team")
+    current = ENRICHED_MATCHES.fold(revisions.where("match_date >= least(home_since, away_since)"))
+    return current.selectExpr(*_FIXTURE, "revision", "struct(home_team_rating, away_team_rating) AS written")

@@ -1,17 +1,18 @@
 """Folders of arriving files as streams, and backfilling a stream's tables from existing data."""
 
+import uuid
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from touchline.runtime import in_parallel
 from touchline.sources.files import Location
 from touchline.sources.store import Store
 
-BACKFILL_BATCHES = 3
-
 
 def watch(spark: SparkSession, folder: str, schema: str | StructType, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder or below it, by a declared schema."""
@@ -22,30 +23,44 @@ def watch(spark: SparkSession, folder: str, schema: str | StructType, bytes_per_
 
 
 def backfill(
-    start: Callable[..., StreamingQuery], *tables: DataFrame, target: str | None = None, batches: int = BACKFILL_BATCHES
+    start: Callable[..., StreamingQuery], *tables: DataFrame, target: str | None = None, batches: int = 3
 ) -> Store:
     """Feed whole tables through a streaming job in several batches, and return the tables that it wrote.
 
-    ``start`` takes one stream per table and a ``target``. Rows are dealt to batches by a hash of
-    their first column, so they arrive in no particular order of date. The query stops after each
-    batch and resumes from its checkpoint, as it does when a scheduler runs it; for the same reason,
-    an interrupted backfill can be repeated with the same arguments.
+    ``start`` takes one stream per table and a ``target``. The query stops after each batch and
+    resumes from its checkpoint, as it does under a scheduler. An interrupted backfill can therefore
+    be repeated with the same arguments.
     """
     spark = tables[0].sparkSession
     root = Store(spark, target).root
-    inboxes = [root / f"inbox-{index}" for index in range(len(tables))]
-    pending = Store(spark, (root / "pending").uri)
-
-    missing = [(batch, index) for batch in range(batches) for index in range(len(tables)) if not (inboxes[index] / f"batch-{batch}").exists()]
-    shares = {
-        f"{batch}-{index}": tables[index].where(F.pmod(F.xxhash64(tables[index].columns[0]), batches) == batch)
-        for batch, index in missing
-    }
-    written = pending.stage_all(shares)
+    feeds = [_Feed(table, root / f"inbox-{index}", root / "pending", batches) for index, table in enumerate(tables)]
+    in_parallel(spark, *(partial(feed.prepare, batch) for feed in feeds for batch in range(batches)))
     for batch in range(batches):
-        for index, inbox in enumerate(inboxes):
-            if share := written.get(f"{batch}-{index}"):
-                Location(spark, share.folders[0]).move_to(inbox / f"batch-{batch}")
-        streams = [watch(spark, inbox.uri, table.schema) for inbox, table in zip(inboxes, tables)]
-        start(*streams, target=root.uri).awaitTermination()
+        for feed in feeds:
+            feed.deliver(batch)
+        start(*(feed.stream() for feed in feeds), target=root.uri).awaitTermination()
     return Store(spark, root.uri)
+
+
+class _Feed:
+    """Deals a table's rows to batches by a hash of its first column, so dates arrive in no order."""
+
+    def __init__(self, table: DataFrame, inbox: Location, pending: Location, batches: int):
+        self._table = table
+        self._inbox = inbox
+        self._pending = pending / uuid.uuid4().hex
+        self._batch_of_row = F.pmod(F.xxhash64(table.columns[0]), batches)
+
+    def prepare(self, batch: int) -> None:
+        if not self._is_delivered(batch):
+            self._table.where(self._batch_of_row == batch).write.parquet(f"{self._pending.uri}/batch-{batch}")
+
+    def deliver(self, batch: int) -> None:
+        if not self._is_delivered(batch):
+            (self._pending / f"batch-{batch}").move_to(self._inbox / f"batch-{batch}")
+
+    def stream(self) -> DataFrame:
+        return watch(self._table.sparkSession, self._inbox.uri, self._table.schema)
+
+    def _is_delivered(self, batch: int) -> bool:
+        return (self._inbox / f"batch-{batch}").exists()

@@ -66,9 +66,11 @@ def track_yearly_trends(matches: DataFrame, target: str, every: str | None = Non
         "margin / matches AS avg_goal_diff",
         "draws / matches AS draw_share",
     )
-    return write_batches(
-        figures, target, lambda store, batch: {YEARLY_TRENDS: store.stage(YEARLY_TRENDS, batch)}, every, output_mode="complete"
-    )
+
+    def write(store: Store, batch: DataFrame) -> dict[str, Table]:
+        return {YEARLY_TRENDS: store.stage(YEARLY_TRENDS, batch)}
+
+    return write_batches(figures, target, write, every, "complete", state_partitions=1)
 
 
 def track_underdogs(

@@ -24,6 +24,7 @@ LATEST_SCORES = UpsertTable(
     },
 )
 
+# A team's count of observations only grows, so the row with the highest is its latest version.
 LATEST_RATINGS = UpsertTable(
     name="latest_ratings",
     keys=("country",),
@@ -50,16 +51,26 @@ def track_scores(raw_results: DataFrame, target: str, every: str | None = None)
 
     The table is the only state. A streaming aggregation would hold every match a second time.
     """
+
+    def write(store: Store, batch: DataFrame) -> dict[str, Table]:
+        return LATEST_SCORES.upsert(store, LATEST_SCORES.fold(batch))
+
     deliveries = typed_results(raw_results).withColumns({"last_seq": F.col("src_seq"), "deliveries": F.lit(1)})
-    return write_batches(deliveries, target, lambda store, batch: LATEST_SCORES.upsert(store, LATEST_SCORES.fold(batch)), every)
+    return write_batches(deliveries, target, write, every)
 
 
-def track_ratings(raw_ratings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``LATEST_RATINGS``: every team's newest rating, which a late, older one never replaces."""
+def track_ratings(
+    raw_ratings: DataFrame, target: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep ``LATEST_RATINGS``: every team's newest rating, which a late, older one never replaces.
+
+    The state holds one row per team, by default in one partition per core.
+    """
     current = (
         typed_ratings(raw_ratings)
         .groupBy("country")
         .agg(F.max(F.struct("rating_date", "src_seq", "rating")).alias("newest"), F.count("*").alias("observations"))
         .select("country", "newest.rating_date", "newest.rating", "observations")
     )
-    return write_batches(current, target, LATEST_RATINGS.upsert, every, output_mode="update")
+    cores = current.sparkSession.sparkContext.defaultParallelism
+    return write_batches(current, target, LATEST_RATINGS.upsert, every, "update", state_partitions or cores)

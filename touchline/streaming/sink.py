@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.runtime import session_settings
 from touchline.sources.files import Location
 from touchline.sources.store import Store, Table
 
@@ -15,12 +16,18 @@ BatchWriter = Callable[[Store, DataFrame], Mapping[str, Table]]
 
 
 def write_batches(
-    stream: DataFrame, target: str, write: BatchWriter, every: str | None = None, output_mode: str = "append"
+    stream: DataFrame,
+    target: str,
+    write: BatchWriter,
+    every: str | None = None,
+    output_mode: str = "append",
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that publishes what ``write`` stages for each batch, with its checkpoint in ``target``.
 
     It runs at an interval such as ``every="1 minute"``, or else stops once it has caught up. The
     batch number is published with the tables, so a batch that Spark repeats after a crash is skipped.
+    ``state_partitions`` sizes an aggregation's state; it is fixed by the query's first start.
     """
 
     def publish(batch: DataFrame, number: int) -> None:
@@ -33,7 +40,9 @@ def write_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/_checkpoint")
-    return writer.foreachBatch(publish).trigger(**trigger).start()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(stream.sparkSession, settings):
+        return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
