@@ -13,11 +13,11 @@ from touchline.schemas import RAW_RESULTS
 
 INT_MAX, INT_MIN = 2**31 - 1, -(2**31)
 
-TEAMS = ["England", "Brazil", "Argentina", "Germany", "draw", "Côte \U00020bb7", "Côte Ａ", 'Isle "B", North']
+TEAMS = ["England", "Brazil", "Argentina", "Germany", "draw", "Côte \U00020bb7", "Côte \uff21", 'Isle "B", North']
 ODD_NAMES = [
     *TEAM_ALIASES,
     *("West\xa0Germany", "Northern Ireland", "england", "England ", "Englnd", "O'Brazil\\", " ", "#N/A\xa0N/A"),
-    *("Côte \U00020bb7", "\U00020bb7" * 100, "x" * 101),
+    *("Co\u0302te \U00020bb7", "\U00020bb7" * 100, "x" * 101),
 ]
 TOURNAMENTS = [*MAJOR_TOURNAMENTS[:3], "Friendly", "Friendly ", "FRIENDLY", "FIFA\xa0World Cup", "All"]
 ODD_DATES = [

@@ -49,11 +49,14 @@ def bradley_terry(matches):
         gap = won.sum(1) + 5 - 10 * anchor - (played * chance).sum(1)
         coupling = played * chance * (1 - chance)
         logs += np.linalg.solve(np.diag(coupling.sum(1) + 10 * anchor * (1 - anchor)) - coupling, gap) / 2
-    return [(team, int(played[i].sum()), won[i].sum(), 1500 + 400 * logs[i] / np.log(10)) for i, team in enumerate(teams)]
+    ratings = 1500 + 400 * logs / np.log(10)
+    return [(team, int(played[i].sum()), won[i].sum(), ratings[i]) for i, team in enumerate(teams)]
 
 
 def page_rank(matches):
-    defeats = Counter((home, away) if points else (away, home) for _, home, away, points in _contests(matches) if points != 0.5)
+    defeats = Counter(
+        (home, away) if points else (away, home) for _, home, away, points in _contests(matches) if points != 0.5
+    )
     teams = sorted({team for pair in defeats for team in pair})
     beaten = np.array([[defeats[winner, loser] for loser in teams] for winner in teams])
     shares = np.where(beaten.sum(0) > 0, beaten / np.maximum(beaten.sum(0), 1), 1 / len(teams))

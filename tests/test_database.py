@@ -29,7 +29,8 @@ def test_a_second_publication_replaces_the_first_and_comes_back_unchanged(spark,
     [(match(1), "duplicate key"), (match(2, teams=(1, 99)), "foreign key"), (match(2, teams=(1, None)), "NULL value")],
 )
 def test_the_database_enforces_the_rules_itself(spark, data, row, complaint):
-    stored = data(stored_countries=[(1, "Alba"), (2, "Bravia")], stored_tournaments=[(1, "Cup")], stored_matches=[match(1)])
+    countries = [(1, "Alba"), (2, "Bravia")]
+    stored = data(stored_countries=countries, stored_tournaments=[(1, "Cup")], stored_matches=[match(1)])
     database = default_database(spark)
     write_warehouse(open_warehouse(spark, stored), database)
     with pytest.raises(Py4JJavaError, match=complaint):

@@ -63,7 +63,8 @@ def test_restating_changes_only_the_ratings(spark, data, target):
         stored_ratings=[(1, 1400, 1, day("2010-06-11")), (2, 0, 1, day("2010-06-11"))],
     )
     assert rows_of(jobs.restate_match_ratings(spark, source, target)) == [(1, day("2010-06-11"), 1400, 0, 1300, None)]
-    assert rows_of(open_warehouse(spark, target).matches) == [match(1, ratings=(0, None), host=2), match(2, "2001-01-01")]
+    corrected = open_warehouse(spark, target).matches
+    assert rows_of(corrected) == [match(1, ratings=(0, None), host=2), match(2, "2001-01-01")]
 
 
 @pytest.mark.parametrize(

@@ -67,7 +67,8 @@ def test_goal_model_solves_its_likelihood_equations(spark, small_dir):
             goals.append(m[f"{own}_team_score"])
 
     fit = jobs.fit_goal_model(spark, small_dir).collect()
-    assert [(row.term, row.sides) for row in fit] == [(term, len(goals)) for term in ("base", "lead", "hosting", "decades")]
+    assert [row.term for row in fit] == ["base", "lead", "hosting", "decades"]
+    assert {row.sides for row in fit} == {len(goals)}
     means = np.exp(np.array(terms) @ np.log([row.factor for row in fit]))
     assert (goals - means) @ terms == pytest.approx([0] * 4, abs=1e-7)
 
@@ -82,12 +83,18 @@ def test_goal_model_solves_its_likelihood_equations(spark, small_dir):
     ],
 )
 def test_win_curve_is_null_without_a_single_finite_best(spark, data, results):
-    matches = [match(n, score=(won, 1 - won), ratings=(1500 + lead, 1500), host=host) for n, (lead, host, won) in enumerate(results)]
+    matches = [
+        match(n, score=(won, 1 - won), ratings=(1500 + lead, 1500), host=host)
+        for n, (lead, host, won) in enumerate(results)
+    ]
     assert rows_of(jobs.fit_win_curve(spark, data(stored_matches=matches))) == [("hosting", None, 3), ("lead", None, 3)]
 
 
 def test_goal_model_is_null_if_hosts_never_score(spark, data):
-    matches = [match(n, f"{1990 + n}-01-01", score=(n % 2 * 2, 1), ratings=(1500 + n * n, 1500), host=1 + n % 2 * 8) for n in range(12)]
+    matches = [
+        match(n, f"{1990 + n}-01-01", score=(0 if host else 2, 1), ratings=(1500 + n * n, 1500), host=host)
+        for n, host in enumerate([1, None] * 6)
+    ]
     assert {row.factor for row in jobs.fit_goal_model(spark, data(stored_matches=matches)).collect()} == {None}
 
 
@@ -107,7 +114,7 @@ def test_forecasts_hold_their_own_against_band_frequencies(spark, request, folde
 
 
 def test_forecasts_ignore_what_the_forecast_matches_say_about_themselves(spark, small_dir, data):
-    blanks = {"home_team_score": 0, "away_team_score": 9, "winner_id": None, "home_team_rating": 1, "away_team_rating": None}
+    blanks = {"home_team_score": 0, "away_team_score": 9, "winner_id": 0, "home_team_rating": 1, "away_team_rating": 0}
     matches = [m | blanks if m["match_date"].year >= 2020 else m for m in table_rows(small_dir, "stored_matches")]
     altered = data(
         stored_matches=[tuple(m.values()) for m in reversed(matches)],
@@ -166,6 +173,7 @@ def test_identities_follow_the_calendar_rather_than_the_spelling(spark, data):
 def test_alias_candidates_equal_a_comparison_of_all_pairs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     rated = {name for (name,) in rows_of(clean_ratings(spark, data_dir), "country")}
-    unrated = {name for pair in rows_of(clean_results(spark, data_dir), "home_team", "away_team") for name in pair} - rated
+    fixtures = rows_of(clean_results(spark, data_dir), "home_team", "away_team")
+    unrated = {name for pair in fixtures for name in pair} - rated
     pairs = [(one, other, edit_distance(one.lower(), other.lower())) for one in unrated for other in rated]
     assert rows_of(alias_candidates(spark, data_dir)) == sorted(pair for pair in pairs if pair[2] <= 2)

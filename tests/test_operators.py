@@ -35,13 +35,15 @@ def rng():
 
 @pytest.mark.parametrize("same_day", [True, False])
 def test_asof_join_takes_the_latest_observation(spark, rng, same_day):
-    period_edges = [day("1970-01-01") + timedelta(n * PERIOD_DAYS + step) for n in (-40, -36, -1, 0, 9, 23, 30) for step in (-1, 0, 1)]
+    period_starts = [day("1970-01-01") + timedelta(n * PERIOD_DAYS) for n in (-40, -36, -1, 0, 9, 23, 30)]
+    period_edges = [start + timedelta(step) for start in period_starts for step in (-1, 0, 1)]
     days = [day("0001-01-01"), *period_edges, day("9999-12-31")]
     seen = [(rng.choice(["a", "a", "b", None]), rng.choice(days[2:]), n, rng.choice([None, n])) for n in range(40)]
     probes = [(key, when) for key in ("a", "a", "b", "c", None) for when in (*days, None)]
 
     def in_force(key, when):
-        earlier = [row[1:] for row in seen if key and when and row[0] == key and (row[1] < when or same_day and row[1] == when)]
+        own = [row[1:] for row in seen if key and when and row[0] == key]
+        earlier = [row for row in own if row[0] < when or (same_day and row[0] == when)]
         since, _, value = max(earlier, default=(None, None, None))
         return key, when, since, value
 
@@ -59,7 +61,8 @@ def test_row_numbers_run_without_gaps_across_partitions(spark, rng):
 
 @pytest.fixture
 def sequences(spark, rng):
-    rows = [(rng.choice([1, 1, 1, 2, 2, rng.randrange(3, 30)]), rng.randrange(5), n, rng.randrange(6)) for n in range(400)]
+    keys = [rng.choice([1, 1, 1, 2, 2, rng.randrange(3, 30)]) for _ in range(400)]
+    rows = [(key, rng.randrange(5), n, rng.randrange(6)) for n, key in enumerate(keys)]
     rows += [(40, 0, n, 1) for n in range(45)] + [(41, 0, n, 0) for n in range(45)]
     per_key = [list(group) for _, group in groupby(sorted(rows), key=lambda row: row[0])]
     return spark.createDataFrame(rows, "k int, d int, n int, v int"), per_key
@@ -80,7 +83,8 @@ def test_longest_runs_do_not_depend_on_the_block_size(sequences, block_rows):
     for rows in per_key:
         if runs := [list(run) for holds, run in groupby(rows, key=lambda row: row[3] > 0) if holds]:
             best = max(runs, key=len)
-            expected.append((best[0][0], len(best), sum(r[3] for r in best), best[0][1], best[-1][1], best[-1] == rows[-1]))
+            keys, days, _, values = zip(*best)
+            expected.append((keys[0], len(best), sum(values), days[0], days[-1], best[-1] == rows[-1]))
     found = longest_runs(frame, "k", ["d", "n"], F.col("v") > 0, {"total": F.col("v")}, block_rows)
     assert rows_of(found, "k", "length", "total", "first", "last", "is_open") == expected
 

@@ -74,7 +74,9 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_lookups_and_asof_joins(spark
     )
     teams = spark.range(1000).select("id", F.expr("DATE '2001-01-01' AS since"), F.expr("id * 2 AS value"))
     history = timeline(teams, "id", "since", "value", ["value"])
+    by_key = lookup(rows, teams, "id", "value", found="team")
+    by_date = asof_join(rows, history, "team", "day", {"found": "value"})
     with session_settings(spark, LARGE_DATA):
-        for joined in (lookup(rows, teams, "id", "value", found="team"), asof_join(rows, history, "team", "day", {"found": "value"})):
+        for joined in (by_key, by_date):
             assert all(row.found == 2 * row.team for row in joined.collect())
             assert "skew=true" in plan_of(joined)

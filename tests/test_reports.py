@@ -35,7 +35,8 @@ def test_a_draw_below_its_own_threshold_counts_nowhere(spark, warehouse):
 
 
 def test_a_name_that_is_no_major_pools_the_majors_for_upsets_but_selects_itself_for_goals(spark, warehouse):
-    source = warehouse([match(n, score=(0, n), ratings=(1800, 1500), tournament=n) for n in (WORLD_CUP, GOLD_CUP, FRIENDLY)])
+    tournaments = WORLD_CUP, GOLD_CUP, FRIENDLY
+    source = warehouse([match(n, score=(0, n), ratings=(1800, 1500), tournament=n) for n in tournaments])
     assert rows_of(jobs.underdog_summary(spark, source, "Friendly", UpsetRule(1))) == [("All", "Bravia", 2, 2, 100.0)]
     assert rows_of(jobs.goal_trends(spark, source, "Friendly"), "selection", "value") == [("Friendly", 3.0)] * 2
     assert rows_of(jobs.goal_trends(spark, source, "All"), "selection", "value") == [("All", 2.0)] * 2

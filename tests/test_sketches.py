@@ -1,7 +1,7 @@
 """The approximate reports must stay within their stated error of exact counts."""
 
 import random
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import pytest
@@ -19,7 +19,8 @@ def data_dir(request):
 
 def by_tournament(data_dir):
     names = {row["tournament_id"]: row["tournament_name"] for row in table_rows(data_dir, "stored_tournaments")}
-    return [(names[m["tournament_id"]], m) for m in table_rows(data_dir, "stored_matches") if m["tournament_id"] in names]
+    matches = table_rows(data_dir, "stored_matches")
+    return [(names[m["tournament_id"]], m) for m in matches if m["tournament_id"] in names]
 
 
 def pairing(m):
@@ -38,9 +39,10 @@ def test_gap_quantiles_are_real_gaps_near_their_rank(spark, data_dir):
     for name, count, *estimates in found:
         values, slack = sorted(gaps[name]), 0.01 * count + 1
         for share, estimate in zip((0.25, 0.5, 0.75, 0.95), estimates, strict=True):
+            # A gap between the 32-bit extremes doesn't fit the column.
             if values[min(int(share * count + slack), count - 1)] < 2**31:
-                assert estimate in values
-                assert bisect_left(values, estimate) + 1 - slack <= share * count <= bisect_right(values, estimate) + slack
+                first, last = values.index(estimate) + 1, bisect_right(values, estimate)
+                assert first - slack <= share * count <= last + slack
 
 
 def test_reach_is_within_five_percent(spark, data_dir):
@@ -58,7 +60,7 @@ def test_reach_is_within_five_percent(spark, data_dir):
 
 
 def assert_frequent(found, data_dir, one_in):
-    exact = Counter(pairing(m) for m in table_rows(data_dir, "stored_matches") if m["home_team_id"] != m["away_team_id"])
+    exact = Counter((a, b) for a, b in map(pairing, table_rows(data_dir, "stored_matches")) if a != b)
     share = exact.total() / one_in
     estimates = {row[:2]: row[2] for row in found.collect()}
     assert estimates and {pair for pair, count in exact.items() if count > share} <= estimates.keys()
@@ -74,4 +76,5 @@ def test_rivalries_are_found_among_far_more_pairings_than_the_sketches_hold(spar
     pairs = [(-n, 0) for n in range(1, 30) for _ in range(n * 60)] + [rng.sample(range(1000), 2) for _ in range(60_000)]
     rng.shuffle(pairs)
     source = data(stored_matches=[match(n, teams=pair) for n, pair in enumerate(pairs)])
-    assert_frequent(frequent_pairings(open_warehouse(spark, source).matches.repartition(3), one_in=80), source, one_in=80)
+    matches = open_warehouse(spark, source).matches.repartition(3)
+    assert_frequent(frequent_pairings(matches, one_in=80), source, one_in=80)

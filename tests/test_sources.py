@@ -17,7 +17,7 @@ from touchline.sources.store import Store
 
 def test_lines_keep_their_place_across_splits_and_files(spark, tmp_path):
     (tmp_path / "b.csv").write_text("".join(f"b{n}\n" for n in range(1, 2001)))
-    (tmp_path / "a.csv").write_bytes("﻿a1\r\n\r\na3".encode())
+    (tmp_path / "a.csv").write_bytes("\N{BYTE ORDER MARK}a1\r\n\r\na3".encode())
     (tmp_path / "c.csv.gz").write_bytes(gzip.compress(b"c1\nc2\n"))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}):
         lines = rows_of(read_lines(spark, str(tmp_path)), "src_seq", "line_no", "line_text")

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import day, match, raw_rating, raw_result, rows_of, write_table
+from tests.support import assert_matches_sql, day, match, raw_rating, raw_result, rows_of, write_table
+from touchline.catalog import sql_definition
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS
 from touchline.sources.store import Store
+from touchline.sources.tables import read_raw
 from touchline.streaming import enrichment, jobs, reports, results
-from touchline.streaming.inbox import watch
+from touchline.streaming.inbox import backfill, watch
 from touchline.streaming.sink import UpsertTable, write_batches
 
 
@@ -125,6 +127,20 @@ def test_compaction_bounds_the_folders_and_leaves_a_large_old_one_alone(spark, t
     assert rows_of(table.read(store).groupBy("n").count()) == [(1, 49_999), (7, 1)]
 
 
+@pytest.mark.parametrize(
+    ("start", "layouts", "table", "definition"),
+    [
+        (results.track_scores, [RAW_RESULTS], results.LATEST_SCORES, "stream_latest_scores"),
+        (results.track_ratings, [RAW_RATINGS], results.LATEST_RATINGS, "stream_latest_ratings"),
+        (enrichment.enrich_matches, [RAW_RESULTS, RAW_RATINGS], enrichment.ENRICHED_MATCHES, "stream_attach_ratings"),
+    ],
+)
+def test_arrival_order_does_not_change_the_result(spark, awkward_dir, start, layouts, table, definition):
+    shuffled = [read_raw(spark, awkward_dir, layout).selectExpr("hash(src_seq) AS arrival", "*") for layout in layouts]
+    store = backfill(start, *shuffled, batches=4)
+    assert_matches_sql(table.read(store).drop("revision"), sql_definition(definition), awkward_dir)
+
+
 def test_a_repeated_backfill_adds_nothing(spark, awkward_dir, target):
     first = rows_of(jobs.stream_latest_scores(spark, awkward_dir, target))
     assert rows_of(jobs.stream_latest_scores(spark, awkward_dir, target)) == first

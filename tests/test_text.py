@@ -34,7 +34,8 @@ def test_dates_are_read_month_first_where_possible(check):
 
 
 def test_impossible_and_oddly_spelled_dates_are_unreadable(check):
-    check(read_date, dict.fromkeys(["2003-02-29", "2/30/2004", "7/8/94", "1677-12-31", "2262-1-1", "2001-02", "2001-02-03\n"]))
+    unreadable = ["2003-02-29", "2/30/2004", "7/8/94", "1677-12-31", "2262-1-1", "2001-02", "2001-02-03\n"]
+    check(read_date, dict.fromkeys(unreadable))
 
 
 def test_numbers_are_cut_toward_zero_and_must_fit_32_bits(check):

@@ -21,6 +21,9 @@ PERIOD_DAYS = 1024
 FIRST_PERIOD = -36
 LAST_PERIOD = 23
 
+# The column of a timeline that holds the key, for narrowing it to the keys of interest.
+TIMELINE_KEY = "_key"
+
 
 def _period(day: str) -> Column:
     return F.expr(f"int(least(greatest(floor(({day}) / {PERIOD_DAYS}), {FIRST_PERIOD}), {LAST_PERIOD}))")
@@ -47,7 +50,7 @@ def validity_spans(observations: DataFrame, key: str, date: str, order: str, val
 def timeline(observations: DataFrame, key: str, date: str, order: str, values: Sequence[str]) -> DataFrame:
     """Prepare observations for any number of ``asof_join`` calls, which can fetch ``date`` and ``values``."""
     spans = validity_spans(observations, key, date, order, values).selectExpr(
-        f"{key} AS _key",
+        f"{key} AS {TIMELINE_KEY}",
         f"unix_date({date}) AS _first_day",
         f"coalesce(unix_date(valid_to) - 1, {2**31 - 1}) AS _last_day",
         date,
@@ -69,9 +72,9 @@ def asof_join(
     ``history`` comes from ``timeline``, and ``fetch`` maps each new column to one of its columns.
     With ``same_day=False`` only earlier days count. Rows without an observation get nulls.
     """
-    bounds = ["_key", "_period", "_first_day", "_last_day"]
+    bounds = [TIMELINE_KEY, "_period", "_first_day", "_last_day"]
     spans = history.selectExpr(*bounds, *(f"{source} AS {name}" for name, source in fetch.items()))
     day = f"unix_date({date})" if same_day else f"unix_date({date}) - 1"
-    in_force = F.expr(f"_key = {key} AND _first_day <= {day} AND {day} <= _last_day")
+    in_force = F.expr(f"{TIMELINE_KEY} = {key} AND _first_day <= {day} AND {day} <= _last_day")
     # The size estimate ignores the listing under several periods, so it must not justify a broadcast.
     return rows.join(spans.hint("merge"), in_force & (F.col("_period") == _period(day)), "left").drop(*bounds)

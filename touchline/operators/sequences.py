@@ -45,12 +45,15 @@ def trailing_sums(
 ) -> DataFrame:
     """Add ``sums`` over the ``width`` rows of the same key just before each row; 0 if there are none.
 
-    ``order`` must be unique within a key.
+    ``order`` must be unique within a key. The terms should be integers: each sum is the difference
+    of two running totals, which costs the same for any ``width``.
     """
-    previous = Window.partitionBy(key, "_block").orderBy(*order).rowsBetween(-width, -1)
+    in_order = Window.partitionBy(key, "_block").orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     return (
         _in_blocks(rows, key, order, block_rows, overlap=width)
-        .withColumns({name: F.coalesce(F.sum(term).over(previous), F.lit(0)) for name, term in sums.items()})
+        .withColumns({name: F.coalesce(F.sum(term).over(earlier), F.lit(0)) for name, term in sums.items()})
+        .withColumns({name: F.col(name) - F.lag(name, width, 0).over(in_order) for name in sums})
         .where("NOT _borrowed")
         .drop("_block", "_borrowed")
     )

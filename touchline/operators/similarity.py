@@ -8,7 +8,7 @@ def _with_deletions(names: DataFrame, column: str, deletions: int) -> DataFrame:
     """List each distinct name under the hash of every text left by deleting up to so many characters."""
     # Names are few bytes but much work each, which adaptive execution would pack into too few tasks.
     partitions = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    distinct = names.select(column).distinct().repartition(partitions, column)
+    distinct = names.select(column).repartition(partitions, column).distinct()
     variants = distinct.selectExpr(column, f"lower({column}) AS _rest", f"length(lower({column})) + 1 AS _cut")
     for _ in range(deletions):
         # Cutting from right to left yields each set of positions once; position 0 deletes nothing.

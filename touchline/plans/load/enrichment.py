@@ -3,8 +3,9 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from touchline.functions.matches import SIDES
+from touchline.functions.matches import SIDES, both_sides
 from touchline.operators.asof import asof_join, timeline
 
 
@@ -18,6 +19,11 @@ def history_by_id(ratings: DataFrame) -> DataFrame:
     return timeline(ratings, "country_id", "rating_date", "rating_id", ["rating"])
 
 
+def of_playing_teams(ratings: DataFrame, name: str, matches: DataFrame) -> DataFrame:
+    """Keep the ratings whose team ``name`` plays in ``matches``, so a small batch shuffles little history."""
+    return ratings.join(matches.select(both_sides("team")).distinct(), F.col(name) == F.col("team"), "left_semi")
+
+
 def attach_ratings(
     matches: DataFrame,
     history: DataFrame,

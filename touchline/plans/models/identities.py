@@ -107,9 +107,13 @@ def _calendar_links(candidates: DataFrame, orphans: DataFrame, match_days: DataF
     A shared day counts for less the more often the partner played that year, so a team that plays
     daily explains nothing.
     """
-    busy_days = F.count("*").over(Window.partitionBy("name", F.year("day")))
+    busy_days = F.count("*").over(Window.partitionBy("partner", F.year("day")))
     coincidence = F.least(CROWDING * busy_days / 365, F.lit(HIT_RATE))
-    schedule = match_days.select(F.col("name").alias("partner"), "day", F.log(HIT_RATE / coincidence).alias("hit"))
+    schedule = (
+        match_days.withColumnRenamed("name", "partner")
+        .join(candidates.select("partner").distinct(), "partner", "left_semi")
+        .withColumn("hit", F.log(HIT_RATE / coincidence))
+    )
     weighed = (
         candidates.groupBy("name", "partner")
         .agg(F.max("prior").alias("prior"))

@@ -9,6 +9,9 @@ from touchline.operators.ranking import rank_descending, top_n
 from touchline.plans.ratings.series import most_recent
 from touchline.runtime import materialize
 
+# A decimal literal that is more than twice any 64-bit id.
+_ID_SPACE = f"{10**20}BD"
+
 
 def world_ranking(ratings: DataFrame, countries: DataFrame) -> DataFrame:
     """Rank teams by their own most recent rating; a team whose latest is a placeholder is not ranked."""
@@ -41,10 +44,13 @@ def leader_spells(ratings: DataFrame) -> DataFrame:
     A rating holds until the team's next one, so a team can take the lead on a day when it is idle.
     """
     spans = materialize(validity_spans(ratings, "country_id", "rating_date", "rating_id", ["rating"]), "spans")
-    # Flipping the bits of an id reverses its order and, unlike negating it, cannot overflow.
-    claims = spans.selectExpr("rating_date", "valid_to", "struct(rating, ~country_id AS precedence) AS claim")
-    leaders = highest_in_force(claims, "rating_date", "valid_to", "claim").selectExpr(
-        "rating_date AS start_date", "~claim.precedence AS country_id", "claim.rating AS start_rating"
+    # A claim is one number that orders by rating, then by lower id. A struct would order the same,
+    # but Spark could only take its maximum by sorting.
+    claims = spans.selectExpr("rating_date", "valid_to", f"rating * {_ID_SPACE} - country_id AS claim")
+    leaders = (
+        highest_in_force(claims, "rating_date", "valid_to", "claim")
+        .selectExpr("rating_date AS start_date", "claim", f"int(round(claim / {_ID_SPACE})) AS start_rating")
+        .withColumn("country_id", F.expr(f"bigint(start_rating * {_ID_SPACE} - claim)"))
     )
     # One row per rating day is left, so this window is bounded by the calendar.
     by_day = Window.orderBy("start_date")

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.matches import both_sides
 from touchline.operators.joins import lookup
 from touchline.plans.load.cleaning import typed_ratings, typed_results
-from touchline.plans.load.enrichment import enriched_results
+from touchline.plans.load.enrichment import enriched_results, of_playing_teams
+from touchline.runtime import cached
 from touchline.sources.store import Store, Table
 from touchline.streaming.sink import UpsertTable, write_batches
 
@@ -49,18 +49,14 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
     if ENRICHED_MATCHES.name in store.tables:
         pending = pending.unionByName(_exposed_matches(store, new_ratings.read(store.spark)))
 
-    pending.persist()
-    try:
-        teams = pending.select(both_sides("team")).distinct()
-        relevant = all_ratings.read(store.spark).join(teams, F.expr("country = team"), "left_semi")
+    with cached(pending):
+        relevant = of_playing_teams(all_ratings.read(store.spark), "country", pending)
         changes = (
             enriched_results(pending, relevant)
             .where("written IS DISTINCT FROM struct(home_team_rating, away_team_rating)")
             .withColumn("revision", F.col("revision") + 1)
         )
         return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
-    finally:
-        pending.unpersist()
 
 
 def _exposed_matches(store: Store, new_ratings: DataFrame) -> DataFrame:

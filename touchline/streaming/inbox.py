@@ -27,9 +27,9 @@ def backfill(
 ) -> Store:
     """Feed whole tables through a streaming job in several batches, and return the tables that it wrote.
 
-    ``start`` takes one stream per table and a ``target``. The query stops after each batch and
-    resumes from its checkpoint, as it does under a scheduler. An interrupted backfill can therefore
-    be repeated with the same arguments.
+    ``start`` takes one stream per table and a ``target``. Rows arrive in the order of their first
+    column, an integer that is never null. The query stops after each batch and resumes from its
+    checkpoint, as it does under a scheduler, so an interrupted backfill can simply be repeated.
     """
     spark = tables[0].sparkSession
     root = Store(spark, target).root
@@ -43,17 +43,23 @@ def backfill(
 
 
 class _Feed:
-    """Deals a table's rows to batches by a hash of its first column, so dates arrive in no order."""
+    """Delivers a table to an inbox in equal ranges of its first column."""
 
     def __init__(self, table: DataFrame, inbox: Location, pending: Location, batches: int):
         self._table = table
         self._inbox = inbox
         self._pending = pending / uuid.uuid4().hex
-        self._batch_of_row = F.pmod(F.xxhash64(table.columns[0]), batches)
+        self._position = F.col(table.columns[0])
+        low, high = (bound or 0 for bound in table.agg(F.min(self._position), F.max(self._position)).first())
+        self._ends = [low + (high - low) * (batch + 1) // batches for batch in range(batches)]
 
     def prepare(self, batch: int) -> None:
-        if not self._is_delivered(batch):
-            self._table.where(self._batch_of_row == batch).write.parquet(f"{self._pending.uri}/batch-{batch}")
+        if self._is_delivered(batch):
+            return
+        rows = self._table.where(self._position <= self._ends[batch])
+        if batch > 0:
+            rows = rows.where(self._position > self._ends[batch - 1])
+        rows.write.parquet(f"{self._pending.uri}/batch-{batch}")
 
     def deliver(self, batch: int) -> None:
         if not self._is_delivered(batch):

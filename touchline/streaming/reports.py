@@ -8,12 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.config import MATCH_WINDOW, UPSET_RULE, DateWindow, UpsetRule
 from touchline.functions import matches as match
-from touchline.operators.asof import timeline
+from touchline.operators.asof import TIMELINE_KEY, timeline
 from touchline.plans.load.cleaning import typed_results
 from touchline.plans.load.dimensions import with_names
-from touchline.plans.load.enrichment import attach_ratings
+from touchline.plans.load.enrichment import attach_ratings, of_playing_teams
 from touchline.plans.reports import scoring, upsets, views
-from touchline.runtime import materialize
+from touchline.runtime import cached, materialize
 from touchline.schemas import COUNTRIES
 from touchline.sources.store import Store, Table
 from touchline.sources.tables import Warehouse
@@ -41,21 +41,25 @@ def alert_on_upsets(
     """Append to ``upset_alerts`` each result that is an upset by the ratings from before its day."""
 
     def write(store: Store, batch: DataFrame) -> dict[str, Table]:
-        rated = attach_ratings(batch, history, "team", same_day=False)
-        alerts = rated.where(match.has_real_ratings() & match.could_be_upset(rule) & ~match.favorite_won()).select(
-            "src_seq",
-            "match_date",
-            match.of_underdog("home_team", "away_team").alias("underdog_team"),
-            match.of_favorite("home_team", "away_team").alias("favorite_team"),
-            match.rating_gap().cast("int").alias("rating_gap"),
-            F.when(match.is_draw(), "draw").otherwise("win").alias("outcome"),
-        )
-        return {ALERTS: store.extended(ALERTS, store.stage(ALERTS, alerts))}
+        with cached(batch):
+            rated = attach_ratings(batch, of_playing_teams(history, TIMELINE_KEY, batch), "team", same_day=False)
+            return {ALERTS: store.extended(ALERTS, store.stage(ALERTS, _alerts(rated, rule)))}
 
     results = typed_results(raw_results).drop("tournament", "match_location", "match_winner")
     return write_batches(results, target, write, every)
 
 
+def _alerts(rated: DataFrame, rule: UpsetRule) -> DataFrame:
+    return rated.where(match.has_real_ratings() & match.could_be_upset(rule) & ~match.favorite_won()).select(
+        "src_seq",
+        "match_date",
+        match.of_underdog("home_team", "away_team").alias("underdog_team"),
+        match.of_favorite("home_team", "away_team").alias("favorite_team"),
+        match.rating_gap().cast("int").alias("rating_gap"),
+        F.when(match.is_draw(), "draw").otherwise("win").alias("outcome"),
+    )
+
+
 def track_yearly_trends(matches: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep ``yearly_trends`` current. The state is one row per year, so each batch replaces the table."""
     figures = scoring.scoring_totals(matches).selectExpr(
