@@ -3,6 +3,9 @@
 None of them forces a broadcast. Spark broadcasts the smaller table while its measured size is under
 ``spark.sql.autoBroadcastJoinThreshold``. Beyond that it shuffles, and the many-sided rows are kept
 on the left of the join, where adaptive execution can split the partitions of a hot key.
+
+It can only do so if both sides come straight from a shuffle. A table that was just grouped by the
+join key does not, so such tables are materialized before rows with hot keys are joined to them.
 """
 
 from pyspark.sql import DataFrame

@@ -38,10 +38,14 @@ def new_members(names: DataFrame, spec: TableSpec, existing: DataFrame | None =
     return number_rows(members, [spec.label], spec.key, after).select(*spec.columns)
 
 
+def lowest_ids(dimension: DataFrame, spec: TableSpec) -> DataFrame:
+    """Keep the lowest id of each name. A stored dimension, unlike a newly built one, may repeat names."""
+    return materialize(dimension.groupBy(spec.label).agg(F.min(spec.key).alias(spec.key)), "lowest-ids")
+
+
 def with_ids(rows: DataFrame, dimension: DataFrame, spec: TableSpec, **roles: str) -> DataFrame:
-    """Add the id for each ``id_column="name_column"``: null if unknown, the lowest if there are several."""
-    ids = dimension.groupBy(spec.label).agg(F.min(spec.key).alias(spec.key))
-    return lookup(rows, ids, spec.label, spec.key, **roles)
+    """Add the id for each ``id_column="name_column"``, or null; ``dimension`` must hold each name once."""
+    return lookup(rows, dimension, spec.label, spec.key, **roles)
 
 
 def with_names(rows: DataFrame, dimension: DataFrame, spec: TableSpec, how: str = "left", **roles: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from touchline.functions.matches import SIDES, both_sides
 from touchline.operators.asof import asof_join, timeline
+from touchline.runtime import materialize
 
 
 def history_by_name(ratings: DataFrame) -> DataFrame:
@@ -21,7 +22,8 @@ def history_by_id(ratings: DataFrame) -> DataFrame:
 
 def of_playing_teams(ratings: DataFrame, name: str, matches: DataFrame) -> DataFrame:
     """Keep the ratings whose team ``name`` plays in ``matches``, so a small batch shuffles little history."""
-    return ratings.join(matches.select(both_sides("team")).distinct(), F.col(name) == F.col("team"), "left_semi")
+    teams = materialize(matches.select(both_sides("team")).distinct(), "playing-teams")
+    return ratings.join(teams, F.col(name) == F.col("team"), "left_semi")
 
 
 def attach_ratings(

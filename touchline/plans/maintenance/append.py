@@ -32,7 +32,7 @@ def screen_matches(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     checked = materialize(offered.select(*MATCHES.columns, fault.alias("fault")), "screened")
 
-    contested = checked.where("fault IS NULL").groupBy("match_id").count().where("count > 1")
+    contested = materialize(checked.where("fault IS NULL").groupBy("match_id").count().where("count > 1"), "contested")
     status = F.expr(f"coalesce(fault, IF(count > 1, 'id_conflict', '{APPENDED}'))")
     return checked.join(contested, "match_id", "left").select(*MATCHES.columns, status.alias("status"))
 

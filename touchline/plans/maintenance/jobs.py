@@ -4,21 +4,25 @@
 target first becomes a copy of the warehouse in ``data_dir``, which itself is never changed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.plans.load.dimensions import keyed_results, with_names, with_team_names
+from touchline.plans.load.dimensions import keyed_results, lowest_ids, with_names, with_team_names
 from touchline.plans.load.jobs import clean_ratings, clean_results
 from touchline.plans.maintenance.append import append_staged
 from touchline.plans.maintenance.merge import merge_names, merge_ratings, merge_results
 from touchline.plans.maintenance.restate import restate
-from touchline.schemas import COUNTRIES, MATCHES
+from touchline.runtime import in_parallel
+from touchline.schemas import COUNTRIES, DIMENSIONS, MATCHES
 from touchline.sources.tables import open_warehouse, read_table, working_copy
 
 
 def resolve_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the names of new results in the existing dimensions; unknown names give null ids."""
     warehouse = open_warehouse(spark, data_dir)
-    keyed = keyed_results(clean_results(spark, data_dir), warehouse.countries, warehouse.tournaments)
+    dimensions = in_parallel(spark, *(partial(lowest_ids, warehouse.table(spec), spec) for spec in DIMENSIONS))
+    keyed = keyed_results(clean_results(spark, data_dir), *dimensions)
     return keyed.drop("home_team_score", "away_team_score")
 
 

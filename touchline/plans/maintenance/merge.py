@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from touchline.functions.matches import of_winner
 from touchline.operators.joins import apply_updates, lookup
 from touchline.operators.numbering import highest_number
-from touchline.plans.load.dimensions import delivered_names, keyed_ratings, keyed_results, new_members, with_ids
+from touchline.plans.load.dimensions import (
+    delivered_names,
+    keyed_ratings,
+    keyed_results,
+    lowest_ids,
+    new_members,
+    with_ids,
+)
 from touchline.plans.load.enrichment import history_by_id
 from touchline.plans.load.facts import match_facts, rating_facts
 from touchline.runtime import in_parallel, materialize
@@ -61,9 +68,8 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     Only the last delivered copy of a match counts. Known matches take its scores and winner.
     Unknown ones are inserted with the stored ratings in force on their date.
     """
-    spark = store.spark
     dimensions = _stage_dimensions(store, partial(delivered_names, results), DIMENSIONS)
-    countries, tournaments = dimensions[COUNTRIES.name].read(spark), dimensions[TOURNAMENTS.name].read(spark)
+    countries, tournaments = (lowest_ids(dimensions[spec.name].read(store.spark), spec) for spec in DIMENSIONS)
     identity = ["match_date", "home_team_id", "away_team_id"]
     delivered = _last_delivered(keyed_results(results, countries, tournaments), identity)
 
@@ -75,7 +81,7 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
         "home_team_score AS stored_home_score",
         "away_team_score AS stored_away_score",
     )
-    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), "home_team_id", "away_team_id")
+    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), countries, "home_team_id", "away_team_id")
 
     winner = of_winner("stored_home_id", "stored_away_id")
     updates = (
@@ -92,13 +98,13 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
 
     Only the last delivered rating of a team and date counts, and it revises all stored copies.
     """
-    spark = store.spark
     dimensions = _stage_dimensions(store, partial(delivered_names, ratings=ratings), [COUNTRIES])
+    countries = lowest_ids(dimensions[COUNTRIES.name].read(store.spark), COUNTRIES)
     identity = ["country_id", "rating_date"]
-    delivered = _last_delivered(keyed_ratings(ratings, dimensions[COUNTRIES.name].read(spark)), identity)
+    delivered = _last_delivered(keyed_ratings(ratings, countries), identity)
 
     stored = store.read(RATINGS.name).withColumnRenamed("rating", "stored_rating")
-    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), "country_id")
+    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), countries, "country_id")
 
     updates = stored.join(delivered, identity).where("rating <> stored_rating").select("rating_id", "rating")
     unknown = _not_stored(delivered, stored, identity)
@@ -153,10 +159,9 @@ def _last_delivered(rows: DataFrame, identity: list[str]) -> DataFrame:
     return materialize(rows.groupBy(*identity).agg(*latest), "delivered")
 
 
-def _with_lowest_ids(rows: DataFrame, countries: DataFrame, *columns: str) -> DataFrame:
+def _with_lowest_ids(rows: DataFrame, known: DataFrame, by_name: DataFrame, *columns: str) -> DataFrame:
     """Make ids comparable as names are: use the lowest id of each name, and drop rows with unknown ids."""
-    lowest = with_ids(countries, countries, COUNTRIES, lowest_id="country_name").drop("country_name")
-    lowest = materialize(lowest, "lowest-ids")
+    lowest = materialize(with_ids(known, by_name, COUNTRIES, lowest_id="country_name").drop("country_name"), "ids")
     for column in columns:
         rows = lookup(rows, lowest, "country_id", "lowest_id", "inner", lowest_id=column)
         rows = rows.drop(column).withColumnRenamed("lowest_id", column)

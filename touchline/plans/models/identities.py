@@ -72,7 +72,8 @@ def _orphan_days(diary: DataFrame) -> DataFrame:
     """Find the ratings without a match, except on list days, when most rated teams were idle."""
     rated = diary.where("rated")
     days = rated.groupBy("day").agg(F.expr("count_if(NOT plays) > greatest(count(*) / 2, 2) AS is_list"))
-    return rated.where("NOT plays").join(days.where("is_list"), "day", "left_anti").select("name", "day")
+    list_days = materialize(days.where("is_list"), "list-days")
+    return rated.where("NOT plays").join(list_days, "day", "left_anti").select("name", "day")
 
 
 def _similar_names(usage: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.operators.joins import lookup
 from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.load.enrichment import enriched_results, of_playing_teams
-from touchline.runtime import cached
+from touchline.runtime import cached, materialize
 from touchline.sources.store import Store, Table
 from touchline.streaming.sink import UpsertTable, write_batches
 
@@ -61,9 +61,9 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
 
 def _exposed_matches(store: Store, new_ratings: DataFrame) -> DataFrame:
     """Find the written matches that a new rating could change: those of its team, on or after its date."""
-    earliest = new_ratings.groupBy("country").agg(F.min("rating_date").alias("since"))
+    earliest = materialize(new_ratings.groupBy("country").agg(F.min("rating_date").alias("since")), "earliest")
     # As a literal, the date lets Parquet skip all older matches, which usually is nearly all of them.
-    [horizon] = new_ratings.agg(F.min("rating_date")).first()
+    [horizon] = earliest.agg(F.min("since")).first()
     recent = store.read(ENRICHED_MATCHES.name).where(F.col("match_date") >= F.lit(horizon))
     revisions = lookup(recent, earliest, "country", "since", home_since="home_team", away_since="away_team")
     current = ENRICHED_MATCHES.fold(revisions.where("match_date >= least(home_since, away_since)"))
