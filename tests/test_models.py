@@ -125,6 +125,14 @@ def test_forecasts_ignore_what_the_forecast_matches_say_about_themselves(spark,
     )
 
 
+def test_outcomes_happen_about_as_often_as_forecast(spark, medium_dir):
+    bins = jobs.forecast_reliability(spark, medium_dir).collect()
+    later = sum(m["match_date"].year >= 2020 for m in table_rows(medium_dir, "stored_matches"))
+    assert sum(row.forecasts for row in bins) == 3 * later
+    assert sum(row.forecasts * row.observed_share for row in bins) == pytest.approx(later)
+    assert all(abs(row.mean_chance - row.observed_share) < 2 / math.sqrt(row.forecasts) for row in bins)
+
+
 def test_estimates_recover_the_hidden_ratings_of_a_fifth_of_the_teams(spark, medium_dir):
     warehouse = open_warehouse(spark, medium_dir)
     hidden = {f"{side}_team_rating": F.expr(f"IF({side}_team_id % 5 = 0, NULL, {side}_team_rating)") for side in SIDES}
@@ -135,6 +143,11 @@ def test_estimates_recover_the_hidden_ratings_of_a_fifth_of_the_teams(spark, med
     assert error < spread / 2
 
 
+def test_estimates_with_much_evidence_beat_the_mean_rating_by_far(spark, medium_dir):
+    bands = jobs.missing_rating_accuracy(spark, medium_dir).where("evidence_from >= 16").collect()
+    assert bands and all(band.rmse < 0.6 * band.baseline_rmse for band in bands)
+
+
 def test_every_unrated_side_gets_exactly_one_estimate(spark, awkward_dir):
     matches = table_rows(awkward_dir, "stored_matches")
     unrated = [(m["match_id"], side) for m in matches for side in SIDES if (m[f"{side}_team_rating"] or 0) <= 0]

@@ -61,6 +61,12 @@ def test_a_crash_neither_loses_nor_doubles_rows(spark, inbox, target, monkeypatc
     assert rows_of(store.read(results.QUARANTINE), "src_seq", "reason") == [(2, "missing")]
 
 
+def test_a_stream_that_lost_its_checkpoint_stops_rather_than_skip_batches(spark, inbox, target):
+    Store(spark, target).publish({}, batch=5)
+    with pytest.raises(FileNotFoundError, match="_checkpoint"):
+        results.load_results(inbox(RAW_RESULTS.schema).stream, target)
+
+
 def test_aggregation_state_survives_a_repeated_batch(spark, inbox, target, monkeypatch):
     loaded = inbox(MATCHES.schema)
     loaded.receive(match(1, "1900-01-01", score=(2, 2)))

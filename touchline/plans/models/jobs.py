@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.config import RATING_WINDOW, DateWindow
 from touchline.functions.numeric import in_window
 from touchline.plans.load.cleaning import typed_ratings, typed_results
-from touchline.plans.models import identities, missing_ratings, outcomes, trends
+from touchline.plans.models import evaluation, identities, missing_ratings, outcomes, trends
 from touchline.plans.reports.views import tournament_matches
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS
 from touchline.sources.tables import open_warehouse, read_raw, read_stored
@@ -31,6 +31,11 @@ def predict_outcomes(spark: SparkSession, data_dir: str, first_day: date = FIRST
     return outcomes.forecasts(warehouse.matches, warehouse.ratings, first_day)
 
 
+def forecast_reliability(spark: SparkSession, data_dir: str, first_day: date = FIRST_FORECAST_DAY) -> DataFrame:
+    """Check whether outcomes that ``predict_outcomes`` gives a certain chance happen just that often."""
+    return evaluation.reliability(predict_outcomes(spark, data_dir, first_day))
+
+
 def fit_scoring_trends(spark: SparkSession, data_dir: str, tournament: str | None = None) -> DataFrame:
     """Fit long-run trends in goals, margins and draws, with standard errors to show whether they are real."""
     return trends.linear_trends(tournament_matches(open_warehouse(spark, data_dir)), tournament)
@@ -47,6 +52,12 @@ def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ratings.rating_estimates(warehouse.matches, warehouse.ratings)
 
 
+def missing_rating_accuracy(spark: SparkSession, data_dir: str, one_in: int = 5) -> DataFrame:
+    """Test ``estimate_missing_ratings`` on hidden ratings, to see how much evidence an estimate needs."""
+    warehouse = open_warehouse(spark, data_dir)
+    return evaluation.estimate_errors(warehouse.matches, warehouse.ratings, one_in)
+
+
 def learn_team_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn an alias table, renamed teams included, from the raw inputs without the hand-kept aliases."""
     results = typed_results(read_raw(spark, data_dir, RAW_RESULTS), aliases={})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.load.cleaning import unusable_rows
 from touchline.plans.load.jobs import clean_ratings, clean_results
-from touchline.plans.quality import constraints, names, profiles, ratings
+from touchline.plans.quality import constraints, matches, names, profiles, ratings
 from touchline.schemas import MATCHES, RATINGS, RAW_RATINGS, RAW_RESULTS
 from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse, read_raw, read_stored, read_table
@@ -63,6 +63,16 @@ def alias_candidates(spark: SparkSession, data_dir: str, max_distance: int = 2)
     return names.similar_rated_names(clean_results(spark, data_dir), clean_ratings(spark, data_dir), max_distance)
 
 
+def reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per year what a full load of ``raw_results`` would change, to catch a truncated delivery."""
+    return matches.fixture_changes(open_warehouse(spark, data_dir), clean_results(spark, data_dir))
+
+
+def match_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag stored matches that satisfy every key but cannot have happened as recorded."""
+    return matches.implausible_matches(read_stored(spark, data_dir, MATCHES))
+
+
 def rating_anomalies(spark: SparkSession, data_dir: str, spike_points: int = 150) -> DataFrame:
     """Flag stored ratings that conflict on one day, are placeholders, or jump and return at once."""
     return ratings.anomalies(read_stored(spark, data_dir, RATINGS), spike_points)

@@ -76,6 +76,18 @@ def top_underdogs(
     return upsets.best_underdogs(_rated(spark, data_dir, window), tournament, rule, top)
 
 
+def proven_underdogs(
+    spark: SparkSession,
+    data_dir: str,
+    tournament: str | None = None,
+    rule: UpsetRule = UPSET_RULE,
+    window: DateWindow = MATCH_WINDOW,
+    top: int = 5,
+) -> DataFrame:
+    """Rank underdogs by the upset rate that they have proven, so that a lucky few matches don't lead."""
+    return upsets.surest_underdogs(underdog_summary(spark, data_dir, tournament, rule, window), top)
+
+
 def upsets_from_raw(
     spark: SparkSession,
     data_dir: str,

@@ -63,6 +63,21 @@ def best_underdogs(
     )
 
 
+def surest_underdogs(records: DataFrame, top: int = 5, z: float = 1.96) -> DataFrame:
+    """Rank ``underdog_records`` by the lower end of the Wilson interval of their upset share.
+
+    Among many teams the highest percentages belong to those with the fewest matches; here 30 upsets
+    in 50 rank above 4 in 6. The default ``z`` gives a 95% interval.
+    """
+    chances, upsets = F.col("underdog_matches").cast("double"), F.col("underdog_upsets")
+    centre = (upsets + z**2 / 2) / (chances + z**2)
+    radius = z * F.sqrt(upsets * (chances - upsets) / chances + z**2 / 4) / (chances + z**2)
+    bounded = records.where(upsets > 0).withColumns({"share_low": centre - radius, "share_high": centre + radius})
+    return top_n(bounded, ["selection"], [F.desc("share_low"), "underdog_team"], top).select(
+        "selection", "position", "underdog_team", "underdog_matches", "underdog_upsets", "share_low", "share_high"
+    )
+
+
 def threshold_sweep(rated: DataFrame, gaps: Sequence[int] = SWEEP_GAPS) -> DataFrame:
     """Give each major's upset share for every ``loss_gap`` and equal or wider ``draw_gap`` among ``gaps``.
 

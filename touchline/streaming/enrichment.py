@@ -9,7 +9,7 @@ from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.load.enrichment import enriched_results, of_playing_teams
 from touchline.runtime import cached, materialize
 from touchline.sources.store import Store, Table
-from touchline.streaming.sink import UpsertTable, write_batches
+from touchline.streaming.sink import UpsertTable, compacted, write_batches
 
 RATINGS_SEEN = "ratings_seen"
 
@@ -43,7 +43,7 @@ def enrich_matches(
 def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
     is_rating = F.col("country").isNotNull()
     new_ratings = store.stage(RATINGS_SEEN, batch.where(is_rating).select(*_RATING))
-    all_ratings = store.extended(RATINGS_SEEN, new_ratings)
+    all_ratings = compacted(store, RATINGS_SEEN, store.extended(RATINGS_SEEN, new_ratings))
 
     pending = batch.where(~is_rating).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
     if ENRICHED_MATCHES.name in store.tables:

@@ -17,7 +17,7 @@ from touchline.runtime import cached, materialize
 from touchline.schemas import COUNTRIES
 from touchline.sources.store import Store, Table
 from touchline.sources.tables import Warehouse
-from touchline.streaming.sink import UpsertTable, write_batches
+from touchline.streaming.sink import UpsertTable, append, write_batches
 
 ALERTS = "upset_alerts"
 YEARLY_TRENDS = "yearly_trends"
@@ -43,7 +43,7 @@ def alert_on_upsets(
     def write(store: Store, batch: DataFrame) -> dict[str, Table]:
         with cached(batch):
             rated = attach_ratings(batch, of_playing_teams(history, TIMELINE_KEY, batch), "team", same_day=False)
-            return {ALERTS: store.extended(ALERTS, store.stage(ALERTS, _alerts(rated, rule)))}
+            return append(store, ALERTS, _alerts(rated, rule))
 
     results = typed_results(raw_results).drop("tournament", "match_location", "match_winner")
     return write_batches(results, target, write, every)

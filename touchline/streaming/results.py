@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.plans.load.cleaning import typed_ratings, typed_results, unusable_rows
+from touchline.runtime import in_parallel
 from touchline.schemas import RAW_RESULTS
 from touchline.sources.store import Store, Table
-from touchline.streaming.sink import UpsertTable, write_batches
+from touchline.streaming.sink import UpsertTable, append, write_batches
 
 RESULTS = "results"
 QUARANTINE = "rejected_results"
@@ -40,8 +41,12 @@ def load_results(raw_results: DataFrame, target: str, every: str | None = None)
     """Append each clean result to ``results`` and each unusable row to ``rejected_results``, once."""
 
     def write(store: Store, batch: DataFrame) -> dict[str, Table]:
-        written = store.stage_all({RESULTS: typed_results(batch), QUARANTINE: unusable_rows(batch, RAW_RESULTS)})
-        return {name: store.extended(name, rows) for name, rows in written.items()}
+        clean, rejected = in_parallel(
+            store.spark,
+            lambda: append(store, RESULTS, typed_results(batch)),
+            lambda: append(store, QUARANTINE, unusable_rows(batch, RAW_RESULTS)),
+        )
+        return clean | rejected
 
     return write_batches(raw_results, target, write, every)
 

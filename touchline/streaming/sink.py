@@ -11,6 +11,8 @@ from touchline.runtime import session_settings
 from touchline.sources.files import Location
 from touchline.sources.store import Store, Table
 
+MAX_FOLDERS = 16
+
 # Stages one batch's output, and returns the new content of each table that it changes.
 BatchWriter = Callable[[Store, DataFrame], Mapping[str, Table]]
 
@@ -29,9 +31,12 @@ def write_batches(
     batch number is published with the tables, so a batch that Spark repeats after a crash is skipped.
     ``state_partitions`` sizes an aggregation's state; it is fixed by the query's first start.
     """
+    store = Store(stream.sparkSession, target)
+    checkpoint = store.root / "_checkpoint"
+    if store.last_batch >= 0 and not checkpoint.exists():
+        raise FileNotFoundError(f"{checkpoint.uri} is gone, so it is unknown which rows the tables hold.")
 
     def publish(batch: DataFrame, number: int) -> None:
-        store = Store(batch.sparkSession, target)
         if number > store.last_batch:
             store.publish(write(store, batch), batch=number)
         else:
@@ -39,26 +44,50 @@ def write_batches(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{target}/_checkpoint")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri)
     settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with session_settings(stream.sparkSession, settings):
         return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
+def append(store: Store, name: str, rows: DataFrame) -> dict[str, Table]:
+    """Stage a batch's rows beside a table's earlier ones, and return its new content for publishing."""
+    return {name: compacted(store, name, store.extended(name, store.stage(name, rows)))}
+
+
+def compacted(
+    store: Store,
+    name: str,
+    table: Table,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    max_folders: int = MAX_FOLDERS,
+) -> Table:
+    """Once a table exceeds ``max_folders``, stage its newest ones as one, through ``fold`` if given.
+
+    An older folder only joins in when the newer ones rival its size, so old rows are rarely rewritten.
+    """
+    if len(table.folders) <= max_folders:
+        return table
+    sizes = [Location(store.spark, folder).size() for folder in table.folders]
+    first = len(sizes) - 2
+    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+        first -= 1
+    newest = Table(table.schema, table.folders[first:]).read(store.spark)
+    return Table(table.schema, table.folders[:first]) + store.stage(name, fold(newest) if fold else newest)
+
+
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per ``keys``, where an upsert costs as much as the batch, not the table.
 
-    Each batch's rows are written beside the earlier ones, and ``read`` folds the rows of a key by
-    the SQL aggregates in ``merge``, which must not depend on order or grouping. Once there are more
-    than ``max_folders``, the newest are folded on disk. A folder is only folded into one of a similar
-    size, so a row is rewritten a logarithmic number of times.
+    Each batch's rows are written beside the earlier ones. Reading and compacting fold the rows of a
+    key by the SQL aggregates in ``merge``, which must not depend on order or grouping.
     """
 
     name: str
     keys: Sequence[str]
     merge: Mapping[str, str]
-    max_folders: int = 8
+    max_folders: int = MAX_FOLDERS
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys).agg(*(F.expr(rule).alias(column) for column, rule in self.merge.items()))
@@ -67,14 +96,6 @@ class UpsertTable:
         return self.fold(store.read(self.name))
 
     def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
-        """Stage ``changes`` and return the table's new content, ready to be published."""
+        """Stage ``changes`` and return the table's new content for publishing."""
         table = store.extended(self.name, store.stage(self.name, changes.select(*self.keys, *self.merge)))
-        return {self.name: self._compact(store, table) if len(table.folders) > self.max_folders else table}
-
-    def _compact(self, store: Store, table: Table) -> Table:
-        sizes = [Location(store.spark, folder).size() for folder in table.folders]
-        first = len(sizes) - 2
-        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-            first -= 1
-        newest = Table(table.schema, table.folders[first:]).read(store.spark)
-        return Table(table.schema, table.folders[:first]) + store.stage(self.name, self.fold(newest))
+        return {self.name: compacted(store, self.name, table, self.fold, self.max_folders)}
