@@ -35,7 +35,7 @@ EDGE_DAYS = [
 ]
 CSV_FIELDS = [
     *("a", "", " b ", "NA", '"NA"', '""', '"x,y"', '"say ""hi"""', '""""', '""""""', '"a"",""b"', "é\U00020bb7"),
-    *("#c", "back\\slash", '"back\\"', '" "', "\x00", "tab\t", "a\rb", '"a\rb"'),
+    *("#c", "back\\slash", '"back\\"', '" "', "\x00", '"\x00"', "tab\t", "a\rb", '"a\rb"'),
 ]
 BROKEN_FIELDS = ['"open', 'in"side', '"x"y', ' "x"', '"x" ', '"']
 

@@ -1,7 +1,6 @@
 """CSV files, published folders and scratch space. The broken files are made up for these tests."""
 
 import gzip
-from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
 
@@ -9,9 +8,10 @@ import pytest
 
 from tests.support import rows_of
 from touchline.plans.load.jobs import read_result_files
-from touchline.runtime import scratch_folder, session_settings, shared_folder
+from touchline.runtime import ScratchScope, scratch_folder, session_settings, shared_folder
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS
 from touchline.sources.csv import parse_lines, read_lines
+from touchline.sources.files import Location
 from touchline.sources.store import Store
 
 
@@ -80,19 +80,28 @@ def test_superseded_folders_are_listed_but_neither_removed_nor_confused_with_sta
 
 def test_a_published_folder_can_be_moved(spark, tmp_path):
     Store(spark, str(tmp_path / "first place")).overwrite({"a": spark.range(2)})
-    moved = Path(tmp_path / "first place").rename(tmp_path / "second")
+    moved = (tmp_path / "first place").rename(tmp_path / "second")
     assert rows_of(Store(spark, str(moved)).read("a")) == [(0,), (1,)]
 
 
 def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
     one, other = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     assert one != other
-    assert one.startswith(spark.sparkContext.getCheckpointDir())
+    assert one.startswith(f"{Location(spark, shared_folder(spark)).uri}/")
+
+
+def test_clearing_a_scope_removes_only_the_folders_made_inside_it(spark):
+    before = scratch_folder(spark, "x")
+    with ScratchScope() as scope:
+        inside = scratch_folder(spark, "x")
+    after = scratch_folder(spark, "x")
+    scope.clear()
+    assert [Location(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
 def test_a_cluster_must_name_its_shared_folder():
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"}))
-    context.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+    configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(configured) == "hdfs:///shared"

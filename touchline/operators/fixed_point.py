@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.runtime import materialize
+from touchline.runtime import ScratchScope, materialize
 
 # An extrapolation that leaves values moving this much more than the best pass so far is abandoned.
 _SETBACK = 4
@@ -44,11 +44,15 @@ def solve_fixed_point(
         *(F.expr(f"sum(changes[0] * get(changes, {age})) AS product_{age}") for age in range(memory)),
     ]
 
-    products, least_movement = np.zeros((0, 0)), np.inf
+    products, least_movement, last_pass = np.zeros((0, 0)), np.inf, ScratchScope()
     for _ in range(max_passes):
         observed = Observation()
         stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome").join(state, "node")
-        history = materialize(stepped.select("node", *latest_first).observe(observed, *measures), "iterate")
+        with ScratchScope() as this_pass:
+            history = materialize(stepped.select("node", *latest_first).observe(observed, *measures), "iterate")
+        last_pass.clear()
+        last_pass = this_pass
+
         measured = observed.get
         if measured["movement"] <= tolerance:
             return history.selectExpr("node", "outcomes[0] AS value")

@@ -1,16 +1,16 @@
 """Sessions, shared scratch space, and cutting lineage in a way that survives lost executors."""
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.sources.files import Location
+from touchline.sources.files import TemporaryFolder
 
 # The plans leave join strategies to adaptive execution: it broadcasts a side only after measuring
 # it, and otherwise splits the partitions of hot keys. Streaming state is kept off the heap.
@@ -23,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
+
 
 def get_session(name: str = "touchline") -> SparkSession:
     """Return a session with the recommended settings; master and sizing come from the cluster."""
@@ -30,26 +32,45 @@ def get_session(name: str = "touchline") -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return this application's folder under ``spark.checkpoint.dir``, which every executor reaches.
+    """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without a checkpoint folder; it is given a temporary one.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="touchline-"))
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a new, empty shared folder that lasts until the application ends."""
-    folder = Location(spark, shared_folder(spark)) / f"{label}-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
+    """Make a new, empty shared folder that lasts until the application ends or its scope is cleared."""
+    folder = TemporaryFolder(spark, shared_folder(spark), f"touchline-{label}")
+    if scope := _open_scope.get():
+        scope.folders.append(folder)
     return folder.uri
 
 
+class ScratchScope:
+    """Notes the scratch folders made inside its ``with`` block, so that a loop can free them early."""
+
+    def __init__(self) -> None:
+        self.folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "ScratchScope":
+        self._token = _open_scope.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _open_scope.reset(self._token)
+
+    def clear(self) -> None:
+        while self.folders:
+            self.folders.pop().remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and return a scan of it.
 

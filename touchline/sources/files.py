@@ -49,9 +49,18 @@ class Location:
         if destination.exists() or not self._system.rename(self._path, destination._path):
             raise FileExistsError(destination.uri)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.uri)
+
+class TemporaryFolder(Location):
+    """A folder that is created here under a random name, and removed at the latest when the application ends.
+
+    It is the only thing that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._path)
         self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)

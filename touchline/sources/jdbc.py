@@ -78,7 +78,11 @@ def write_warehouse(warehouse: Warehouse, database: Database) -> None:
 
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:
-    """Insert rows by column name. Each partition is one transaction, so a lost task leaves nothing."""
+    """Insert rows by column name.
+
+    Each partition is one transaction, so a lost task leaves nothing behind and is simply retried.
+    Should it be lost just after committing, the primary key fails the retry rather than double rows.
+    """
     writer = rows.write.options(numPartitions=database.connections, batchsize=database.batch_rows)
     writer.jdbc(database.url, table, mode="append", properties=dict(database.properties))
 

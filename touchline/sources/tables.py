@@ -51,10 +51,16 @@ def read_raw(spark: SparkSession, data_dir: str, layout: RawLayout) -> DataFrame
     return spark.read.schema(layout.schema).parquet(raw_path(data_dir, layout))
 
 
+def _holds_warehouse(store: Store) -> bool:
+    return all(spec.name in store.tables for spec in WAREHOUSE_TABLES)
+
+
 def _warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, Table]:
     """Locate a warehouse: the one that a load published there, or else plain ``stored_`` tables."""
     store = Store(spark, data_dir)
-    return store.tables or {
+    if _holds_warehouse(store):
+        return {spec.name: store.tables[spec.name] for spec in WAREHOUSE_TABLES}
+    return {
         spec.name: Table(spec.schema, [table_path(store.root.uri, f"stored_{spec.name}")])
         for spec in WAREHOUSE_TABLES
     }
@@ -74,10 +80,10 @@ def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 def working_copy(spark: SparkSession, data_dir: str, target: str | None) -> Store:
     """Open ``target`` for changes; if it is new, it starts as a copy of the warehouse in ``data_dir``.
 
-    The copy is shallow: it refers to the original files until a job replaces a table, and it
-    never writes to them.
+    The copy is shallow. It never writes to the original files, but it needs them until a job has
+    replaced the table that they hold.
     """
     store = Store(spark, target)
-    if not store.tables:
+    if not _holds_warehouse(store):
         store.publish(_warehouse_tables(spark, data_dir))
     return store

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.runtime import session_settings
+from touchline.runtime import ScratchScope, session_settings
 from touchline.sources.files import Location
 from touchline.sources.store import Store, Table
 
@@ -38,7 +38,9 @@ def write_batches(
 
     def publish(batch: DataFrame, number: int) -> None:
         if number > store.last_batch:
-            store.publish(write(store, batch), batch=number)
+            with ScratchScope() as scratch:
+                store.publish(write(store, batch), batch=number)
+            scratch.clear()
         else:
             # A stateful query saves its state only if the batch is computed.
             batch.write.format("noop").mode("append").save()
