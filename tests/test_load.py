@@ -79,8 +79,9 @@ def test_csv_files_load_like_the_same_rows_in_parquet(spark, small_dir, tmp_path
     assert rows_of(Store(spark, target).read("broken_lines"), "line_text") == [('2001-01-01,"Al',)] * 2
 
 
-def test_a_csv_file_with_a_wrong_header_stops_the_load(spark, delivery, tmp_path, target):
-    (tmp_path / "ratings.csv").write_text("team,date,rating,change\nAlba,2001-01-01,1500,0\n")
+@pytest.mark.parametrize("text", ["team,date,rating,change\nAlba,2001-01-01,1500,0\n", ""])
+def test_a_csv_file_without_the_right_header_stops_the_load(spark, delivery, tmp_path, target, text):
+    (tmp_path / "ratings.csv").write_text(text)
     with pytest.raises(WrongHeader, match="ratings.csv"):
         load(spark, raw_path(delivery, RAW_RESULTS), tmp_path / "ratings.csv", target)
     assert Store(spark, target).version == 0
