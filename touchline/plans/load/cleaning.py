@@ -51,6 +51,11 @@ def typed_ratings(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) ->
     )
 
 
+def team_names(raw_results: DataFrame) -> DataFrame:
+    """Return just the clean ``home_team`` and ``away_team`` of all rows, which needs no parsing."""
+    return raw_results.select(*(clean_name(column).alias(column) for column in ("home_team", "away_team")))
+
+
 def unusable_rows(raw: DataFrame, layout: RawLayout) -> DataFrame:
     """Return the rows that cleaning leaves out, whole, with ``reason``, ``column_name`` and ``raw_value``.
 

@@ -20,10 +20,10 @@ def history_by_id(ratings: DataFrame) -> DataFrame:
     return timeline(ratings, "country_id", "rating_date", "rating_id", ["rating"])
 
 
-def of_playing_teams(ratings: DataFrame, name: str, matches: DataFrame) -> DataFrame:
-    """Keep the ratings whose team ``name`` plays in ``matches``, so a small batch shuffles little history."""
-    teams = materialize(matches.select(both_sides("team")).distinct(), "playing-teams")
-    return ratings.join(teams, F.col(name) == F.col("team"), "left_semi")
+def of_playing_teams(ratings: DataFrame, key: str, matches: DataFrame, team: str = "team") -> DataFrame:
+    """Keep the ratings whose ``key`` plays in ``matches``, so that a few matches shuffle little history."""
+    teams = materialize(matches.select(both_sides(team)).distinct(), "playing-teams")
+    return ratings.join(teams, F.col(key) == F.col(team), "left_semi")
 
 
 def attach_ratings(

@@ -20,15 +20,18 @@ def screen_matches(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     last one hits all otherwise good rows that share an id, since nothing says which is right.
     """
     offered = staged.select(*MATCHES.columns).distinct()
-    for column, parent in {**MATCHES.references, MATCHES.key: MATCHES}.items():
+    for column, parent in MATCHES.references.items():
         offered = lookup(offered, warehouse.table(parent), parent.key, "true", **{f"has_{column}": column})
+    # Narrowed first, so that a small offer doesn't shuffle the ids of the whole table.
+    taken = warehouse.matches.join(staged.select("match_id").distinct(), "match_id", "left_semi")
+    offered = lookup(offered, materialize(taken.select("match_id"), "taken"), "match_id", "true", is_taken="match_id")
 
     incomplete = " OR ".join(f"{column} IS NULL" for column in MATCHES.required)
     dangling = " OR ".join(f"({column} IS NOT NULL AND has_{column} IS NULL)" for column in MATCHES.references)
     fault = (
         F.when(F.expr(incomplete), "missing_value")
         .when(F.expr(dangling), "unknown_reference")
-        .when(F.col("has_match_id"), "id_taken")
+        .when(F.col("is_taken"), "id_taken")
     )
     checked = materialize(offered.select(*MATCHES.columns, fault.alias("fault")), "screened")
 

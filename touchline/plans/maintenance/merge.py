@@ -21,7 +21,7 @@ from touchline.plans.load.dimensions import (
     new_members,
     with_ids,
 )
-from touchline.plans.load.enrichment import history_by_id
+from touchline.plans.load.enrichment import history_by_id, of_playing_teams
 from touchline.plans.load.facts import match_facts, rating_facts
 from touchline.runtime import in_parallel, materialize
 from touchline.schemas import COUNTRIES, DIMENSIONS, FACTS, MATCHES, RATINGS, TOURNAMENTS, TableSpec
@@ -70,27 +70,21 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     """
     dimensions = _stage_dimensions(store, partial(delivered_names, results), DIMENSIONS)
     countries, tournaments = (lowest_ids(dimensions[spec.name].read(store.spark), spec) for spec in DIMENSIONS)
-    identity = ["match_date", "home_team_id", "away_team_id"]
-    delivered = _last_delivered(keyed_results(results, countries, tournaments), identity)
-
-    stored = store.read(MATCHES.name).selectExpr(
-        "match_id",
-        *identity,
-        "home_team_id AS stored_home_id",
-        "away_team_id AS stored_away_id",
-        "home_team_score AS stored_home_score",
-        "away_team_score AS stored_away_score",
+    teams = ["home_team_id", "away_team_id"]
+    known, unknown = _compare(store, MATCHES, keyed_results(results, countries, tournaments), "match_date", teams)
+
+    updates = known.where("home_team_score <> old.home_team_score OR away_team_score <> old.away_team_score").select(
+        "old.match_id",
+        "home_team_score",
+        "away_team_score",
+        of_winner("old.home_team_id", "old.away_team_id").alias("winner_id"),
     )
-    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), countries, "home_team_id", "away_team_id")
 
-    winner = of_winner("stored_home_id", "stored_away_id")
-    updates = (
-        stored.join(delivered, identity)
-        .where("home_team_score <> stored_home_score OR away_team_score <> stored_away_score")
-        .select("match_id", "home_team_score", "away_team_score", winner.alias("winner_id"))
-    )
-    unknown, history = _not_stored(delivered, stored, identity), history_by_id(store.read(RATINGS.name))
-    return _publish_merge(store, MATCHES, dimensions, updates, lambda after: match_facts(unknown, history, after))
+    def inserts_after(highest_id: int) -> DataFrame:
+        ratings = of_playing_teams(store.read(RATINGS.name), "country_id", unknown, "team_id")
+        return match_facts(unknown, history_by_id(ratings), highest_id)
+
+    return _publish_merge(store, MATCHES, dimensions, updates, inserts_after)
 
 
 def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
@@ -100,15 +94,38 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
     """
     dimensions = _stage_dimensions(store, partial(delivered_names, ratings=ratings), [COUNTRIES])
     countries = lowest_ids(dimensions[COUNTRIES.name].read(store.spark), COUNTRIES)
-    identity = ["country_id", "rating_date"]
-    delivered = _last_delivered(keyed_ratings(ratings, countries), identity)
+    known, unknown = _compare(store, RATINGS, keyed_ratings(ratings, countries), "rating_date", ["country_id"])
+    updates = known.where("rating <> old.rating").select("old.rating_id", "rating")
+    return _publish_merge(store, RATINGS, dimensions, updates, partial(rating_facts, unknown))
+
+
+def _compare(
+    store: Store, spec: TableSpec, delivery: DataFrame, date: str, teams: list[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Split the last delivered row of each date and teams into the known and the unknown.
+
+    A known row comes once for every stored copy, whose required columns are attached as ``old``.
+    """
+    identity = [date, *teams]
+    latest = [F.max_by(column, "src_seq").alias(column) for column in delivery.columns if column not in identity]
+    delivered, twins = in_parallel(
+        store.spark,
+        lambda: materialize(delivery.groupBy(*identity).agg(*latest), "delivered"),
+        lambda: materialize(_twin_ids(store.read(COUNTRIES.name)), "twin-ids"),
+    )
+    # Teams are compared by name, and the delivery carries the lowest id of each name.
+    stored = store.read(spec.name).select(*identity, F.struct(*spec.required).alias("old"))
+    stored = lookup(stored, twins, "country_id", "lowest_id", **{f"lowest_{team}": team for team in teams})
+    stored = stored.select(date, *(F.coalesce(f"lowest_{team}", team).alias(team) for team in teams), "old")
+
+    known = materialize(stored.join(delivered, identity), "known")
+    return known, delivered.join(known.select("src_seq").distinct(), "src_seq", "left_anti")
 
-    stored = store.read(RATINGS.name).withColumnRenamed("rating", "stored_rating")
-    stored = _with_lowest_ids(stored, store.read(COUNTRIES.name), countries, "country_id")
 
-    updates = stored.join(delivered, identity).where("rating <> stored_rating").select("rating_id", "rating")
-    unknown = _not_stored(delivered, stored, identity)
-    return _publish_merge(store, RATINGS, dimensions, updates, lambda after: rating_facts(unknown, after))
+def _twin_ids(countries: DataFrame) -> DataFrame:
+    """List the ids whose name also has a lower id, with that ``lowest_id``. Usually there are none."""
+    named_alike = with_ids(countries, lowest_ids(countries, COUNTRIES), COUNTRIES, lowest_id="country_name")
+    return named_alike.where("lowest_id < country_id").select("country_id", "lowest_id")
 
 
 def _stage_dimensions(
@@ -135,39 +152,15 @@ def _publish_merge(
     inserts_after: Callable[[int], DataFrame],
 ) -> DataFrame:
     """Write the updated and the inserted facts side by side, publish them, and read them back."""
-    spark = store.spark
-
-    def update() -> tuple[Table, DataFrame]:
-        changes = materialize(updates, "updates")
-        return stage_updated(store, spec, changes), changes.selectExpr(spec.key, "'updated' AS action")
 
     def insert() -> Table:
         return store.stage(spec.name, inserts_after(highest_number(store.read(spec.name), spec.key)))
 
-    (earlier, actions), inserted = in_parallel(spark, update, insert)
+    earlier, inserted = in_parallel(store.spark, partial(stage_updated, store, spec, updates), insert)
     store.publish({**dimensions, spec.name: earlier + inserted})
     return (
-        earlier.read(spark)
-        .join(actions, spec.key, "left")
+        earlier.read(store.spark)
+        .join(updates.selectExpr(spec.key, "'updated' AS action"), spec.key, "left")
         .fillna({"action": "kept"})
-        .unionByName(inserted.read(spark).withColumn("action", F.lit("inserted")))
+        .unionByName(inserted.read(store.spark).withColumn("action", F.lit("inserted")))
     )
-
-
-def _last_delivered(rows: DataFrame, identity: list[str]) -> DataFrame:
-    latest = [F.max_by(column, "src_seq").alias(column) for column in rows.columns if column not in identity]
-    return materialize(rows.groupBy(*identity).agg(*latest), "delivered")
-
-
-def _with_lowest_ids(rows: DataFrame, known: DataFrame, by_name: DataFrame, *columns: str) -> DataFrame:
-    """Make ids comparable as names are: use the lowest id of each name, and drop rows with unknown ids."""
-    lowest = materialize(with_ids(known, by_name, COUNTRIES, lowest_id="country_name").drop("country_name"), "ids")
-    for column in columns:
-        rows = lookup(rows, lowest, "country_id", "lowest_id", "inner", lowest_id=column)
-        rows = rows.drop(column).withColumnRenamed("lowest_id", column)
-    return rows
-
-
-def _not_stored(delivered: DataFrame, stored: DataFrame, identity: list[str]) -> DataFrame:
-    # The right side of an anti join cannot be split, so stored copies are folded before the shuffle.
-    return delivered.join(stored.select(*identity).distinct(), identity, "left_anti")

@@ -80,7 +80,7 @@ def forecasts(matches: DataFrame, ratings: DataFrame, first_day: date) -> DataFr
     chances = [f"{outcome} / (home + draw + away) AS p_{outcome}" for outcome in curves]
     return (
         examples.where("NOT is_past")
-        .join(corrections, F.expr("band <=> seen_band"), "left")
+        .join(materialize(corrections, "corrections"), F.expr("band <=> seen_band"), "left")
         .withColumns(weights)
         .selectExpr("match_id", "outcome", *chances)
     )

@@ -29,20 +29,20 @@ def refresh(warehouse: Warehouse, store: Store, teams: Sequence[str] = FEATURED_
 
     All are computed from one state of the warehouse and published together.
     """
-    matches, ratings = views.detailed_matches(warehouse), views.named_ratings(warehouse)
+    matches = views.detailed_matches(warehouse)
     rated = views.rated_within(matches)
     totals = materialize(scoring.scoring_totals(matches, "tournament_name"), "scoring-totals")
     store.overwrite(
         {
             "top_underdogs": upsets.best_underdogs(rated),
             "tournament_competitiveness": competitiveness.median_gap_by_major(rated),
-            "rating_trends": rating_charts.series_of(ratings, teams),
-            "top_ratings": rating_charts.latest_top(ratings),
+            "rating_trends": rating_charts.series_of(warehouse, teams),
+            "top_ratings": rating_charts.latest_top(warehouse),
             "favorite_calibration": calibration.favorite_win_rates(matches),
             "goal_trends": scoring.goal_series(totals),
             "draw_rate_by_year": scoring.draw_rates(totals),
             "goals_by_tournament": scoring.goals_per_major(totals),
-            "rated_countries": rating_charts.selectable_teams(ratings),
+            "rated_countries": rating_charts.selectable_teams(warehouse),
         }
     )
 

@@ -35,10 +35,6 @@ def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.scoring_totals(_details(spark, data_dir), "tournament_name")
 
 
-def _ratings(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
-    return views.named_ratings(open_warehouse(spark, data_dir), window)
-
-
 def match_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every match with its team and tournament names, and open the warehouse to ``spark.sql``."""
     views.register_views(open_warehouse(spark, data_dir))
@@ -196,24 +192,24 @@ def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_history(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """List all ratings of a window with their team names, in date order."""
-    return rating_charts.in_date_order(_ratings(spark, data_dir, window))
+    return rating_charts.in_date_order(open_warehouse(spark, data_dir), window)
 
 
 def rating_trends(
     spark: SparkSession, data_dir: str, teams: Sequence[str] | None = FEATURED_TEAMS, window: DateWindow = RATING_WINDOW
 ) -> DataFrame:
     """Give the rating series of the chosen teams, for comparison over time."""
-    return rating_charts.series_of(_ratings(spark, data_dir, window), teams)
+    return rating_charts.series_of(open_warehouse(spark, data_dir), teams, window)
 
 
 def top_ratings(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW, top: int = 10) -> DataFrame:
     """List the highest ratings on the most recent rating date of the window."""
-    return rating_charts.latest_top(_ratings(spark, data_dir, window), top)
+    return rating_charts.latest_top(open_warehouse(spark, data_dir), window, top)
 
 
 def rated_countries(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """List the teams that can be chosen for a rating chart."""
-    return rating_charts.selectable_teams(_ratings(spark, data_dir, window))
+    return rating_charts.selectable_teams(open_warehouse(spark, data_dir), window)
 
 
 def dashboard_refresh(

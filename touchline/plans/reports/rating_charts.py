@@ -1,30 +1,45 @@
-"""The data of the rating charts. The input is ``views.named_ratings``."""
+"""The data of the rating charts. Only ratings of known teams within the date window count."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from touchline.config import RATING_WINDOW, DateWindow
+from touchline.functions.numeric import in_window
 from touchline.operators.ranking import top_n
+from touchline.plans.reports.views import named_ratings
+from touchline.runtime import materialize
+from touchline.sources.tables import Warehouse
 
 
-def in_date_order(ratings: DataFrame) -> DataFrame:
+def in_date_order(warehouse: Warehouse, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """Return date, team name and rating by date. Sorting on the id too lets a crowded day be split."""
-    return ratings.orderBy("rating_date", "rating_id").select("rating_date", "country_name", "rating")
+    ordered = named_ratings(warehouse, window).orderBy("rating_date", "rating_id")
+    return ordered.select("rating_date", "country_name", "rating")
 
 
-def series_of(ratings: DataFrame, teams: Sequence[str] | None) -> DataFrame:
+def series_of(warehouse: Warehouse, teams: Sequence[str] | None, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """Return the ratings of the chosen teams in date order; with no choice there are no rows."""
-    return in_date_order(ratings.where(F.col("country_name").isin(list(teams or ()))))
+    # Once Spark has measured how few these are, it filters the ratings without shuffling them.
+    chosen = materialize(warehouse.countries.where(F.col("country_name").isin(list(teams or ()))), "chosen")
+    return in_date_order(replace(warehouse, countries=chosen), window)
 
 
-def latest_top(ratings: DataFrame, top: int = 10) -> DataFrame:
+def latest_top(warehouse: Warehouse, window: DateWindow = RATING_WINDOW, top: int = 10) -> DataFrame:
     """Rank the positive ratings of the single most recent date; teams not rated that day are absent."""
-    latest = ratings.agg(F.max("rating_date")).scalar()
-    listed = ratings.where((F.col("rating_date") == latest) & (F.col("rating") > 0))
+    latest = _rated_teams(warehouse, window).agg(F.max("last_rated")).scalar()
+    listed = named_ratings(warehouse, window).where((F.col("rating_date") == latest) & (F.col("rating") > 0))
     ranked = top_n(listed, [], [F.desc("rating"), "country_name"], top)
     return ranked.select("position", "rating_date", "country_name", "rating")
 
 
-def selectable_teams(ratings: DataFrame) -> DataFrame:
-    return ratings.select("country_name").distinct()
+def selectable_teams(warehouse: Warehouse, window: DateWindow = RATING_WINDOW) -> DataFrame:
+    return _rated_teams(warehouse, window).select("country_name").distinct()
+
+
+def _rated_teams(warehouse: Warehouse, window: DateWindow) -> DataFrame:
+    ratings = warehouse.ratings.where(in_window("rating_date", window))
+    per_team = ratings.groupBy("country_id").agg(F.max("rating_date").alias("last_rated"))
+    return per_team.join(warehouse.countries, "country_id")

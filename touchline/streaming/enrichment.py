@@ -5,16 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from touchline.operators.joins import lookup
-from touchline.plans.load.cleaning import typed_ratings, typed_results
+from touchline.plans.load.cleaning import team_names, typed_ratings, typed_results
 from touchline.plans.load.enrichment import enriched_results, of_playing_teams
-from touchline.runtime import cached, materialize
+from touchline.runtime import materialize
+from touchline.schemas import RAW_RATINGS, RAW_RESULTS
 from touchline.sources.store import Store, Table
 from touchline.streaming.sink import UpsertTable, compacted, write_batches
 
 RATINGS_SEEN = "ratings_seen"
 
 _FIXTURE = ("src_seq", "match_date", "home_team", "away_team")
-_RATING = ("src_seq", "rating_date", "country", "rating")
 
 ENRICHED_MATCHES = UpsertTable(
     name="enriched_matches",
@@ -35,28 +35,29 @@ def enrich_matches(
     A stream-stream join cannot take back what it has emitted, so both streams feed one query whose
     state is its own tables.
     """
-    fixtures = typed_results(raw_results).select(*_FIXTURE)
-    arrivals = fixtures.unionByName(typed_ratings(raw_ratings), allowMissingColumns=True)
+    arrivals = raw_results.selectExpr("src_seq", *RAW_RESULTS.checked, "false AS is_rating").unionByName(
+        raw_ratings.selectExpr("src_seq", *RAW_RATINGS.checked, "true AS is_rating"), allowMissingColumns=True
+    )
     return write_batches(arrivals, target, _apply_arrivals, every)
 
 
 def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
-    is_rating = F.col("country").isNotNull()
-    new_ratings = store.stage(RATINGS_SEEN, batch.where(is_rating).select(*_RATING))
+    new_ratings = store.stage(RATINGS_SEEN, typed_ratings(batch.where("is_rating")))
     all_ratings = compacted(store, RATINGS_SEEN, store.extended(RATINGS_SEEN, new_ratings))
 
-    pending = batch.where(~is_rating).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
+    raw_results = batch.where("NOT is_rating")
+    pending = typed_results(raw_results).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
+    playing = team_names(raw_results)
     if ENRICHED_MATCHES.name in store.tables:
-        pending = pending.unionByName(_exposed_matches(store, new_ratings.read(store.spark)))
+        exposed = materialize(_exposed_matches(store, new_ratings.read(store.spark)), "exposed")
+        pending, playing = pending.unionByName(exposed), playing.unionByName(exposed.select(*playing.columns))
 
-    with cached(pending):
-        relevant = of_playing_teams(all_ratings.read(store.spark), "country", pending)
-        changes = (
-            enriched_results(pending, relevant)
-            .where("written IS DISTINCT FROM struct(home_team_rating, away_team_rating)")
-            .withColumn("revision", F.col("revision") + 1)
-        )
-        return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
+    changes = (
+        enriched_results(pending, of_playing_teams(all_ratings.read(store.spark), "country", playing))
+        .where("written IS DISTINCT FROM struct(home_team_rating, away_team_rating)")
+        .withColumn("revision", F.col("revision") + 1)
+    )
+    return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
 
 
 def _exposed_matches(store: Store, new_ratings: DataFrame) -> DataFrame:

@@ -9,12 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from touchline.config import MATCH_WINDOW, UPSET_RULE, DateWindow, UpsetRule
 from touchline.functions import matches as match
 from touchline.operators.asof import TIMELINE_KEY, timeline
-from touchline.plans.load.cleaning import typed_results
+from touchline.plans.load.cleaning import team_names, typed_results
 from touchline.plans.load.dimensions import with_names
 from touchline.plans.load.enrichment import attach_ratings, of_playing_teams
 from touchline.plans.reports import scoring, upsets, views
-from touchline.runtime import cached, materialize
-from touchline.schemas import COUNTRIES
+from touchline.runtime import materialize
+from touchline.schemas import COUNTRIES, RAW_RESULTS
 from touchline.sources.store import Store, Table
 from touchline.sources.tables import Warehouse
 from touchline.streaming.sink import UpsertTable, append, write_batches
@@ -41,12 +41,11 @@ def alert_on_upsets(
     """Append to ``upset_alerts`` each result that is an upset by the ratings from before its day."""
 
     def write(store: Store, batch: DataFrame) -> dict[str, Table]:
-        with cached(batch):
-            rated = attach_ratings(batch, of_playing_teams(history, TIMELINE_KEY, batch), "team", same_day=False)
-            return append(store, ALERTS, _alerts(rated, rule))
+        relevant = of_playing_teams(history, TIMELINE_KEY, team_names(batch))
+        rated = attach_ratings(typed_results(batch), relevant, "team", same_day=False)
+        return append(store, ALERTS, _alerts(rated, rule))
 
-    results = typed_results(raw_results).drop("tournament", "match_location", "match_winner")
-    return write_batches(results, target, write, every)
+    return write_batches(raw_results.select("src_seq", *RAW_RESULTS.checked), target, write, every)
 
 
 def _alerts(rated: DataFrame, rule: UpsetRule) -> DataFrame:
