@@ -22,8 +22,10 @@ def history_by_id(ratings: DataFrame) -> DataFrame:
 
 def of_playing_teams(ratings: DataFrame, key: str, matches: DataFrame, team: str = "team") -> DataFrame:
     """Keep the ratings whose ``key`` plays in ``matches``, so that a few matches shuffle little history."""
-    teams = materialize(matches.select(both_sides(team)).distinct(), "playing-teams")
-    return ratings.join(teams, F.col(key) == F.col(team), "left_semi")
+    # A join on the key itself would leave the ratings partitioned by it, and Spark would then fold a
+    # hot team's history in one task. A hash collision merely keeps some ratings that nobody asks for.
+    hashes = matches.select(both_sides(team)).select(F.xxhash64(team).alias("team_hash")).distinct()
+    return ratings.join(materialize(hashes, "playing-teams"), F.xxhash64(key) == F.col("team_hash"), "left_semi")
 
 
 def attach_ratings(

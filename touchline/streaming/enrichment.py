@@ -15,6 +15,7 @@ from touchline.streaming.sink import UpsertTable, compacted, write_batches
 RATINGS_SEEN = "ratings_seen"
 
 _FIXTURE = ("src_seq", "match_date", "home_team", "away_team")
+_BOTH_RATINGS = "struct(home_team_rating, away_team_rating)"
 
 ENRICHED_MATCHES = UpsertTable(
     name="enriched_matches",
@@ -49,23 +50,23 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
     pending = typed_results(raw_results).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
     playing = team_names(raw_results)
     if ENRICHED_MATCHES.name in store.tables:
-        exposed = materialize(_exposed_matches(store, new_ratings.read(store.spark)), "exposed")
-        pending, playing = pending.unionByName(exposed), playing.unionByName(exposed.select(*playing.columns))
+        exposed = _exposed_revisions(store, new_ratings.read(store.spark))
+        written = ENRICHED_MATCHES.fold(exposed).selectExpr(*_FIXTURE, "revision", f"{_BOTH_RATINGS} AS written")
+        pending, playing = pending.unionByName(written), playing.unionByName(exposed.select(*playing.columns))
 
     changes = (
         enriched_results(pending, of_playing_teams(all_ratings.read(store.spark), "country", playing))
-        .where("written IS DISTINCT FROM struct(home_team_rating, away_team_rating)")
+        .where(f"written IS DISTINCT FROM {_BOTH_RATINGS}")
         .withColumn("revision", F.col("revision") + 1)
     )
     return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
 
 
-def _exposed_matches(store: Store, new_ratings: DataFrame) -> DataFrame:
-    """Find the written matches that a new rating could change: those of its team, on or after its date."""
+def _exposed_revisions(store: Store, new_ratings: DataFrame) -> DataFrame:
+    """Find the written rows that a new rating could change: its team's matches, on or after its date."""
     earliest = materialize(new_ratings.groupBy("country").agg(F.min("rating_date").alias("since")), "earliest")
     # As a literal, the date lets Parquet skip all older matches, which usually is nearly all of them.
     [horizon] = earliest.agg(F.min("since")).first()
     recent = store.read(ENRICHED_MATCHES.name).where(F.col("match_date") >= F.lit(horizon))
     revisions = lookup(recent, earliest, "country", "since", home_since="home_team", away_since="away_team")
-    current = ENRICHED_MATCHES.fold(revisions.where("match_date >= least(home_since, away_since)"))
-    return current.selectExpr(*_FIXTURE, "revision", "struct(home_team_rating, away_team_rating) AS written")
+    return materialize(revisions.where("match_date >= least(home_since, away_since)"), "exposed")
