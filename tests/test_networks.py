@@ -26,3 +26,11 @@ def lopsided_dir(data):
 def test_iteration_reaches_the_exact_solution(spark, request, folder, job, exact, tolerance):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(job(spark, data_dir).collect(), exact(table_rows(data_dir, "stored_matches")), tolerance)
+
+
+def test_strengths_stay_exact_when_one_pairing_holds_nearly_all_matches(spark, data):
+    results = [((1, 2), (1, 0))] * 42_000 + [((1, 2), (0, 1))] * 18_000
+    results += [((home, away), (home * away % 3, 1)) for home in range(1, 12) for away in range(3, 12)]
+    source = data(stored_matches=[match(n, "2010-01-01", *result) for n, result in enumerate(results)])
+    exact = brute_force.bradley_terry(table_rows(source, "stored_matches"))
+    assert_same_rows(jobs.team_strengths(spark, source).collect(), exact, tolerance=1e-7)

@@ -26,7 +26,7 @@ def solve_fixed_point(
     """Iterate until ``step`` moves no value by more than ``tolerance``, relative to the value or to 1.
 
     ``start``, the result, and what ``step`` takes and returns all hold one ``node`` and ``value`` per
-    node. ``step`` must be a contraction.
+    node. ``step`` should converge when it is merely repeated.
 
     A pass is a Spark job, and plain iteration can need hundreds. So each pass starts from the mix of
     the last ``memory`` outcomes whose changes cancel best (Anderson, 1965). Those outcomes stay with
@@ -47,8 +47,8 @@ def solve_fixed_point(
     products, least_movement, last_pass = np.zeros((0, 0)), np.inf, ScratchScope()
     for _ in range(max_passes):
         observed = Observation()
-        stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome").join(state, "node")
         with ScratchScope() as this_pass:
+            stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome").join(state, "node")
             history = materialize(stepped.select("node", *latest_first).observe(observed, *measures), "iterate")
         last_pass.clear()
         last_pass = this_pass

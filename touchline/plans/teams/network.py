@@ -1,4 +1,4 @@
-"""Strengths, ranks and pools derived from the network of who played whom.
+"""Ranks and pools derived from the network of who played whom.
 
 Matches are folded to one row per pairing first. Every pass then joins those rows to the current
 per-team values and sums on the map side, so a team with very many opponents burdens no single task.
@@ -7,55 +7,13 @@ per-team values and sums on the map side, so a team with very many opponents bur
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import ELO_SCALE, ELO_START
-from touchline.functions.matches import has_two_teams, is_draw, of_winner, points
+from touchline.functions.matches import has_two_teams, is_draw, of_winner
 from touchline.operators.components import connected_components
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.joins import lookup
-from touchline.plans.teams.records import as_pairings
 from touchline.runtime import materialize
 
 
-def bradley_terry_strengths(matches: DataFrame, anchor_draws: int = 10) -> DataFrame:
-    """Find the strengths at which every team is expected to earn just the points that it did.
-
-    Each team also gets ``anchor_draws`` draws against an average side, which keeps unbeaten and
-    isolated teams finite. The result is on the Elo scale.
-    """
-    pairings = (
-        as_pairings(matches)
-        .groupBy("team_a_id", "team_b_id")
-        .agg(F.count("*").alias("meetings"), F.sum(points("a_goals", "b_goals")).alias("a_points"))
-        .transform(materialize, "pairings")
-        .withColumn("b_points", F.expr("meetings - a_points"))
-    )
-    teams = (
-        pairings.selectExpr("meetings", "stack(2, team_a_id, a_points, team_b_id, b_points) AS (node, points)")
-        .groupBy("node")
-        .agg(F.sum("meetings").alias("matches"), F.sum("points").alias("points"))
-        .transform(materialize, "teams")
-    )
-
-    # Weigh the points that a team won by its chance of losing them, and those it lost by its chance
-    # of winning. The sums are equal at the solution (Newman, 2023), and half a step toward that
-    # balance is always a contraction.
-    a_won, b_won = "a_points / (1 + exp(a - b))", "b_points / (1 + exp(b - a))"
-    side_a, side_b = f"team_a_id, a, {a_won}, {b_won}", f"team_b_id, b, {b_won}, {a_won}"
-    sides = F.expr(f"stack(2, {side_a}, {side_b}) AS (node, own, won, lost)")
-    won = f"sum(won) + {anchor_draws} / 2 / (1 + exp(max(own)))"
-    lost = f"sum(lost) + {anchor_draws} / 2 / (1 + exp(-max(own)))"
-    balanced = F.expr(f"max(own) + ln(({won}) / ({lost})) / 2 AS value")
-
-    def rebalance(log_strengths: DataFrame) -> DataFrame:
-        rated = lookup(pairings, log_strengths, "node", "value", "inner", a="team_a_id", b="team_b_id")
-        return rated.select(sides).groupBy("node").agg(balanced)
-
-    solution = solve_fixed_point(teams.selectExpr("node", "0D AS value"), rebalance)
-    return teams.join(solution, "node").selectExpr(
-        "node AS team_id", "matches", "points", f"{ELO_START} + {ELO_SCALE} * value / ln(10) AS strength_rating"
-    )
-
-
 def page_rank_of_wins(matches: DataFrame, damping: float = 0.85) -> DataFrame:
     """Score teams by PageRank, with each team passing its score to those that beat it. Scores sum to 1."""
     winner, loser = of_winner("home_team_id", "away_team_id"), of_winner("away_team_id", "home_team_id")
