@@ -155,6 +155,17 @@ def test_every_unrated_side_gets_exactly_one_estimate(spark, awkward_dir):
     assert rows_of(estimates, "match_id", "side") == sorted(unrated)
 
 
+def test_an_unrated_team_enters_the_upset_report_once_there_is_enough_evidence(spark, data):
+    source = data(
+        stored_countries=[(1, "Alba"), (2, "Bravia")],
+        stored_tournaments=[(1, "Gold Cup")],
+        stored_matches=[match(n, score=(3, 0) if n else (0, 1), ratings=(1800, None)) for n in range(20)],
+    )
+    expected = [(selection, "Bravia", 20, 1, 5.0) for selection in ("All", "Gold Cup")]
+    assert rows_of(jobs.upsets_with_estimates(spark, source)) == expected
+    assert rows_of(jobs.upsets_with_estimates(spark, source, min_evidence=21)) == []
+
+
 def test_the_hand_kept_aliases_are_learned_from_the_data(spark, medium_dir):
     learned = dict(rows_of(jobs.learn_team_identities(spark, medium_dir), "alias", "team"))
     assert {alias: learned.get(alias) for alias in TEAM_ALIASES} == TEAM_ALIASES

@@ -1,5 +1,6 @@
 """Entry points of the models. Unless a job says otherwise, ``data_dir`` holds a warehouse."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,8 @@ from touchline.config import RATING_WINDOW, DateWindow
 from touchline.functions.numeric import in_window
 from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.models import evaluation, identities, missing_ratings, outcomes, trends
-from touchline.plans.reports.views import tournament_matches
+from touchline.plans.reports.upsets import underdog_records
+from touchline.plans.reports.views import detailed_matches, rated_within, tournament_matches
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS
 from touchline.sources.tables import open_warehouse, read_raw, read_stored
 
@@ -52,6 +54,14 @@ def estimate_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_ratings.rating_estimates(warehouse.matches, warehouse.ratings)
 
 
+def upsets_with_estimates(spark: SparkSession, data_dir: str, min_evidence: float = 10.0) -> DataFrame:
+    """Repeat the underdog summary with estimated ratings filled in, so that unrated teams appear too."""
+    warehouse = open_warehouse(spark, data_dir)
+    estimates = missing_ratings.rating_estimates(warehouse.matches, warehouse.ratings)
+    filled = replace(warehouse, matches=missing_ratings.with_estimates(warehouse.matches, estimates, min_evidence))
+    return underdog_records(rated_within(detailed_matches(filled)))
+
+
 def missing_rating_accuracy(spark: SparkSession, data_dir: str, one_in: int = 5) -> DataFrame:
     """Test ``estimate_missing_ratings`` on hidden ratings, to see how much evidence an estimate needs."""
     warehouse = open_warehouse(spark, data_dir)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.config import ELO_START
-from touchline.functions.matches import both_sides
+from touchline.functions.matches import SIDES, both_sides
 from touchline.runtime import materialize
 
 # Evidence is weighed in matches: a year's published ratings, and the belief that a team is average.
@@ -83,6 +83,18 @@ def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def with_estimates(matches: DataFrame, estimates: DataFrame, min_evidence: float) -> DataFrame:
+    """Fill in the ``rating_estimates`` that rest on enough evidence, so any report can use the matches."""
+    per_match = (
+        estimates.where(F.col("evidence") >= min_evidence)
+        .groupBy("match_id")
+        .agg(*(F.expr(f"max(estimated_rating) FILTER (WHERE side = '{side}') AS {side}_estimate") for side in SIDES))
+        .transform(materialize, "match-estimates")
+    )
+    filled = {f"{side}_team_rating": F.coalesce(f"{side}_estimate", f"{side}_team_rating") for side in SIDES}
+    return matches.join(per_match, "match_id", "left").withColumns(filled).select(*matches.columns)
+
+
 def _sides(matches: DataFrame) -> DataFrame:
     sides = both_sides(
         "side", "team_id", "opponent_id", "goals_for", "goals_against", "rating", "opponent_rating", "advantage"
