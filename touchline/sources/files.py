@@ -37,10 +37,13 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create_text(self, text: str) -> None:
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
         draft = Location(self._spark, f"{self.uri}.{uuid.uuid4().hex}.draft")
         with closing(self._system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
         draft.move_to(self)
 
     def move_to(self, destination: "Location") -> None:
