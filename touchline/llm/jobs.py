@@ -11,8 +11,40 @@ from pyspark.sql import functions as F
 
 from touchline.llm import byte_pairs, sharding, token_files
 from touchline.llm.boilerplate import BoilerplateRule, remove_boilerplate
+from touchline.llm.decontamination import LeakRule, flag_leaks
 from touchline.llm.documents import read_documents
+from touchline.llm.language_model import ModelOptions, score_texts, train_language_model
+from touchline.llm.licenses import scan_licenses
+from touchline.llm.minhash import SimilarityRule
+from touchline.llm.quality import QualityRule, assess_quality
+from touchline.llm.similarity_join import similarity_classes
+from touchline.llm.toxicity import TrainingOptions, score_toxicity, train_toxicity
 from touchline.runtime import scratch_folder
+from touchline.sources.tables import table_path
+
+
+def language_model_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None, options: ModelOptions = ModelOptions()
+) -> DataFrame:
+    """Score every document with a trigram model of the corpus, from which a seventh is held out."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=7)
+    model = train_language_model(docs.where(~held_out), target or scratch_folder(spark, "language-model"), options)
+    train_tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str, rule: LeakRule = LeakRule()) -> DataFrame:
+    """Tell for every document whether it holds a copy of a benchmark item, and where the closest one is."""
+    return flag_leaks(read_documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")), rule)
+
+
+def adaptive_quality(spark: SparkSession, data_dir: str, rule: QualityRule = QualityRule()) -> DataFrame:
+    """Measure every document, and judge it by what is usual for its language and source."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assessed = assess_quality(read_documents(spark, data_dir), rule)
+    return assessed.select("doc_id", *counts, "base_failed", "kept", "out_of_range")
 
 
 def shuffled_shards(
@@ -32,11 +64,27 @@ def shuffled_shards(
     )
 
 
+def license_scan(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> DataFrame:
+    """Name the licences whose text or notice each document holds."""
+    return scan_licenses(read_documents(spark, data_dir), min_dice)
+
+
 def site_boilerplate(spark: SparkSession, data_dir: str, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:
     """Return the documents without the lines that their source, taken as their host, keeps repeating."""
     return remove_boilerplate(read_documents(spark, data_dir), F.col("source"), rule)
 
 
+def sentence_toxicity(
+    spark: SparkSession, data_dir: str, threshold: float = 0.3, options: TrainingOptions = TrainingOptions()
+) -> DataFrame:
+    """Score every document for toxicity and locate the offending sentences; a quarter of the labels is held out."""
+    docs, held_out = read_documents(spark, data_dir), _held_out(folds=4)
+    model = train_toxicity(docs, spark.read.parquet(table_path(data_dir, "labels")).where(~held_out), options)
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model, threshold)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "offending")
+
+
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded bytes."""
     vocabulary = byte_pair_vocabulary(tokenizer_dir)
@@ -59,6 +107,11 @@ def token_id_files(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
+    """Group the documents into classes of exact and near copies, and count each one's links."""
+    return similarity_classes(read_documents(spark, data_dir), rule)
+
+
 def byte_pair_vocabulary(tokenizer_dir: str | None = None) -> byte_pairs.Vocabulary:
     """Read the vocabulary that the jobs encode with."""
     return byte_pairs.Vocabulary.read(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.tiktoken"))

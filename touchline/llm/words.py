@@ -60,7 +60,7 @@ class Texts:
         encoded = texts.cast(pa.large_binary()).to_pylist()
         self.bounds = offsets_of(np.fromiter(map(len, encoded), np.int64) + 1)
         # The padding lets eight bytes be read at any position.
-        self.buffer = b"\n".join([*encoded, b" " * 8])
+        self.buffer = b"\n".join([*encoded, b"\n" * 8])
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
@@ -70,19 +70,18 @@ class Texts:
         return np.frombuffer(self.buffer.translate(table), bool)
 
     def count(self, table: bytes) -> np.ndarray:
-        """Count each text's bytes of a class without blanks."""
-        return np.add.reduceat(self.marks(table), self.bounds[:-1], dtype=np.int64)
+        """Count each text's bytes of a class that excludes the line feed."""
+        return np.diff(np.searchsorted(np.flatnonzero(self.marks(table)), self.bounds))
 
     def words(self, table: bytes = NOT_BLANK) -> "Spans":
-        """Find the longest runs of bytes of a class without blanks."""
+        """Find the longest runs of bytes of a class that excludes the line feed."""
         edges = np.flatnonzero(np.diff(self.marks(table), prepend=False))
         return Spans(self, edges[0::2].copy(), edges[1::2].copy())
 
-    def character_offsets(self, positions: np.ndarray) -> np.ndarray:
-        """Turn positions in the buffer into numbers of code points from the start of their text."""
-        origins = self.bounds[np.searchsorted(self.bounds, positions, "right") - 1]
-        extra = np.flatnonzero(self.marks(CONTINUATION))
-        return positions - origins - (np.searchsorted(extra, positions) - np.searchsorted(extra, origins))
+    def load(self, positions: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
+        """Read so many bytes, but at most eight, at each position as a little-endian number."""
+        eights = np.ndarray(len(self.buffer) - 7, "<u8", self.buffer, strides=1)
+        return eights[positions] & _LOW_BYTES[np.minimum(lengths, 8)]
 
 
 @dataclass(frozen=True)
@@ -107,18 +106,14 @@ class Spans:
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all bytes of each span."""
         lengths = self.ends - self.starts
-        hashes = mix(self._load(self.starts, lengths))
+        hashes = mix(self.texts.load(self.starts, lengths))
         long = np.flatnonzero(lengths > 8)
         further = (lengths[long] - 1) // 8
         span, skipped = np.repeat(long, further), 8 * (places_in(further) + 1)
-        rest = mix(self._load(self.starts[span] + skipped, lengths[span] - skipped) + mix(skipped))
+        rest = mix(self.texts.load(self.starts[span] + skipped, lengths[span] - skipped) + mix(skipped))
         hashes[long] += np.add.reduceat(rest, offsets_of(further)[:-1])
         return hashes + lengths.view(np.uint64)
 
-    def leading_bytes(self) -> np.ndarray:
-        """The first eight bytes of each span as a little-endian number; a shorter span ends in zeros."""
-        return self._load(self.starts, self.ends - self.starts)
-
     def ngrams(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """For each run of ``size`` spans within one text, return the number of its first span, and its hash."""
         count = max(len(self.starts) - size + 1, 0)
@@ -133,6 +128,8 @@ class Spans:
         firsts = np.unique(np.concatenate([self.bounds, np.searchsorted(self.starts, cuts)]))
         return firsts[:-1]
 
-    def _load(self, positions: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        eights = np.ndarray(len(self.texts.buffer) - 7, "<u8", self.texts.buffer, strides=1)
-        return eights[positions] & _LOW_BYTES[np.minimum(lengths, 8)]
+    def character_spans(self, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+        """Return where spans ``firsts`` start and where spans ``lasts`` end, in code points of their text."""
+        positions = np.stack([self.texts.bounds[self.owners[firsts]], self.starts[firsts], self.ends[lasts]])
+        characters = positions - np.searchsorted(np.flatnonzero(self.texts.marks(CONTINUATION)), positions)
+        return characters[1:] - characters[0]
