@@ -12,8 +12,11 @@ from tests.brute_force import edit_distance
 from tests.support import day, match, raw_rating, raw_result, rows_of, run_sql, table_rows
 from touchline.config import TEAM_ALIASES
 from touchline.functions.matches import SIDES, both_sides
+from touchline.operators.fixed_point import NotConverged
+from touchline.operators.regression import LOGISTIC, fit_glm
 from touchline.plans.load.jobs import clean_ratings, clean_results
 from touchline.plans.models import jobs
+from touchline.plans.models.identities import synchronous_names
 from touchline.plans.models.missing_ratings import rating_estimates
 from touchline.plans.quality.jobs import alias_candidates
 from touchline.sources.tables import open_warehouse
@@ -90,6 +93,11 @@ def test_win_curve_is_null_without_a_single_finite_best(spark, data, results):
     assert rows_of(jobs.fit_win_curve(spark, data(stored_matches=matches))) == [("hosting", None, 3), ("lead", None, 3)]
 
 
+def test_a_fit_that_runs_out_of_steps_raises(spark):
+    with pytest.raises(NotConverged):
+        fit_glm(spark.range(100), LOGISTIC, F.expr("int(id > 0)"), {"base": "1"}, max_steps=2)
+
+
 def test_goal_model_is_null_if_hosts_never_score(spark, data):
     matches = [
         match(n, f"{1990 + n}-01-01", score=(0 if host else 2, 1), ratings=(1500 + n * n, 1500), host=host)
@@ -148,6 +156,22 @@ def test_estimates_with_much_evidence_beat_the_mean_rating_by_far(spark, medium_
     assert bands and all(band.rmse < 0.6 * band.baseline_rmse for band in bands)
 
 
+def test_estimates_move_smoothly_with_the_number_of_rated_matches(spark, data):
+    def estimate(rated_matches):
+        rated = [match(n, score=(n % 2, 0), ratings=(1900, 1500)) for n in range(rated_matches)]
+        unrated = [match(1000 + n, teams=(1, 3), ratings=(1900, None)) for n in range(20)]
+        return jobs.estimate_missing_ratings(spark, data(stored_matches=rated + unrated)).first().estimated_rating
+
+    assert np.ptp([estimate(count) for count in (99, 100, 101)]) <= 5
+
+
+def test_an_estimate_ignores_the_result_of_its_own_match(spark, data):
+    source = data(stored_matches=[match(1, score=(8, 0), ratings=(1800, None)), match(2, ratings=(1800, None))])
+    # Four average matches, and the other defeat at 250 points per goal.
+    expected = [(1, (4 * 1500 + 1800 - 250) / 5, 1), (2, (4 * 1500 + 1800 - 8 * 250) / 5, 1)]
+    assert rows_of(jobs.estimate_missing_ratings(spark, source), "match_id", "estimated_rating", "evidence") == expected
+
+
 def test_every_unrated_side_gets_exactly_one_estimate(spark, awkward_dir):
     matches = table_rows(awkward_dir, "stored_matches")
     unrated = [(m["match_id"], side) for m in matches for side in SIDES if (m[f"{side}_team_rating"] or 0) <= 0]
@@ -193,6 +217,18 @@ def test_identities_follow_the_calendar_rather_than_the_spelling(spark, data):
     ]
 
 
+@pytest.mark.parametrize("teams", [100, 200, 400])
+def test_rarely_rated_teams_are_found_on_a_shared_calendar_with_few_candidates(spark, teams):
+    # Each team plays on a third of 3,000 common dates. Every tenth is renamed, and rated on every 40th of its days.
+    league = spark.range(teams * 3000).selectExpr("id div 3000 AS name", "date_from_unix_date(int(id % 3000)) AS day")
+    match_days = league.where("pmod(xxhash64(name, day), 3) = 0")
+    numbered = match_days.selectExpr("*", "row_number() OVER (PARTITION BY name ORDER BY day) AS number")
+    orphans = numbered.where("name % 10 = 0 AND number % 40 = 0").select("name", "day")
+    candidates = rows_of(synchronous_names(orphans, match_days, teams))
+    assert {(team, team) for team in range(0, teams, 10)} <= set(candidates)
+    assert len(candidates) <= 2 * teams / 10
+
+
 @pytest.mark.parametrize("folder", ["medium_dir", "awkward_dir"])
 def test_alias_candidates_equal_a_comparison_of_all_pairs(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

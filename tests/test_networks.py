@@ -3,8 +3,9 @@
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, match, table_rows
+from tests.support import assert_same_rows, match, rows_of, table_rows
 from touchline.plans.teams import jobs
+from touchline.plans.teams.strengths import bradley_terry
 
 CASES = [
     (jobs.recompute_ratings, brute_force.yearly_elo, 1e-12),
@@ -34,3 +35,19 @@ def test_strengths_stay_exact_when_one_pairing_holds_nearly_all_matches(spark, d
     source = data(stored_matches=[match(n, "2010-01-01", *result) for n, result in enumerate(results)])
     exact = brute_force.bradley_terry(table_rows(source, "stored_matches"))
     assert_same_rows(jobs.team_strengths(spark, source).collect(), exact, tolerance=1e-7)
+
+
+def test_strengths_are_exact_along_a_long_chain_of_heavy_pairings(spark):
+    # Each of 300 teams meets the next 1,000 times, and wins from 400 to 600 of these matches.
+    wins = [400 + team * 37 % 201 for team in range(299)]
+    matches = spark.range(299_000, numPartitions=2).selectExpr(
+        "id div 1000 AS home_team_id",
+        "id div 1000 + 1 AS away_team_id",
+        "IF(id % 1000 < 400 + (id div 1000) * 37 % 201, 2, 0) AS home_team_score",
+        "1 AS away_team_score",
+        "DATE '2010-01-01' AS match_date",
+    )
+    s = [10 ** ((rating - 1500) / 400) for _, rating in rows_of(bradley_terry(matches), "team_id", "strength_rating")]
+    surplus = [0, *(won - 1000 * own / (own + other) for won, own, other in zip(wins, s, s[1:])), 0]
+    balance = [5 - 10 * s[team] / (s[team] + 1) + surplus[team + 1] - surplus[team] for team in range(300)]
+    assert balance == pytest.approx([0] * 300, abs=1e-4)

@@ -11,11 +11,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from touchline.operators.fixed_point import NotConverged
 from touchline.runtime import materialize
 
-_MAX_STEPS = 60
 _STEP_TOLERANCE = 1e-7
 _MAX_CONDITION = 1e12
+_ROUNDING = 1e-13
 
 
 @dataclass(frozen=True)
@@ -23,11 +24,13 @@ class Family:
     """SQL for a cell's log-likelihood and its derivatives by the linear predictor ``eta``.
 
     A cell stands for ``trials`` observations with equal terms, whose outcomes add up to ``total``.
+    ``gains_forever`` says whether its likelihood keeps rising however often ``move`` is added to ``eta``.
     """
 
     log_likelihood: str
     slope: str
     curvature: str
+    gains_forever: str
 
 
 # Both chances are computed directly: 1 - p would round to 0 and pass for convergence.
@@ -35,12 +38,14 @@ LOGISTIC = Family(
     log_likelihood="total * least(eta, 0) - (trials - total) * greatest(eta, 0) - trials * log1p(exp(-abs(eta)))",
     slope="total / (1 + exp(eta)) - (trials - total) / (1 + exp(-eta))",
     curvature="trials / (1 + exp(eta)) / (1 + exp(-eta))",
+    gains_forever="total = IF(move > 0, trials, 0)",
 )
 
 POISSON = Family(
     log_likelihood="total * eta - trials * exp(eta)",
     slope="total - trials * exp(eta)",
     curvature="trials * exp(eta)",
+    gains_forever="move < 0 AND total = 0",
 )
 
 
@@ -54,55 +59,71 @@ class Fit:
 
     def linear_predictor(self, decimals: int = 6) -> Column:
         """Apply the fit. Rounding hides the order of summation, so that a rerun predicts the same."""
+        if self.coefficients is None:
+            raise ValueError(f"The data determine no coefficients for {', '.join(self.terms)}")
         return sum(round(self.coefficients[name], decimals) * F.expr(term) for name, term in self.terms.items())
 
 
-def fit_glm(rows: DataFrame, family: Family, outcome: Column, terms: Mapping[str, str], penalty: float = 0.0) -> Fit:
+def fit_glm(
+    rows: DataFrame,
+    family: Family,
+    outcome: Column,
+    terms: Mapping[str, str],
+    penalty: float = 0.0,
+    max_steps: int = 200,
+) -> Fit:
     """Fit ``outcome`` on ``terms``, which maps names to SQL expressions; a constant must be one of them.
 
     Rows with equal terms are folded into cells first, so the steps never read the rows again. A
-    positive ridge ``penalty`` guarantees that a best fit exists.
+    positive ridge ``penalty`` guarantees that a best fit exists. There is none if the likelihood is
+    flat in some direction, or rises forever along a step. Raises ``NotConverged`` if ``max_steps``
+    settle neither way.
     """
     features = [F.expr(f"double({term})").alias(f"x{index}") for index, term in enumerate(terms.values())]
     counts = F.count("*").alias("trials"), F.sum(outcome).alias("total")
     cells = materialize(rows.groupBy(*features).agg(*counts), "cells")
 
     accepted, step, best = np.zeros(len(terms)), np.zeros(len(terms)), -np.inf
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         trial = accepted + step
-        observations, likelihood, gradient, hessian = _evaluate(cells, family, trial, penalty)
+        observations, likelihood, gradient, hessian, runs_off = _evaluate(cells, family, trial, step, penalty)
         if not likelihood >= best - 1e-10 * abs(best):
             # The step overshot, or the likelihood is not a number.
             step = step / 4
             continue
-        if not _is_well_determined(hessian):
-            break
+        if runs_off or not _is_well_determined(hessian):
+            return Fit(terms, None, observations)
         accepted, best, step = trial, likelihood, np.linalg.solve(hessian, gradient)
         if np.all(np.abs(step) <= _STEP_TOLERANCE * np.maximum(np.abs(accepted), 1e-3)):
             return Fit(terms, dict(zip(terms, (accepted + step).tolist())), observations)
-    return Fit(terms, None, observations)
+    raise NotConverged(f"The coefficients still move by {np.abs(step).max():.3g} after {max_steps} steps")
 
 
 def _evaluate(
-    cells: DataFrame, family: Family, at: np.ndarray, penalty: float
-) -> tuple[int, float, np.ndarray, np.ndarray]:
-    """Return the number of observations, and the log-likelihood, its gradient and its negated Hessian."""
+    cells: DataFrame, family: Family, at: np.ndarray, step: np.ndarray, penalty: float
+) -> tuple[int, float, np.ndarray, np.ndarray, bool]:
+    """Return the number of observations, and the log-likelihood, its gradient and its negated Hessian.
+
+    The last value tells whether ``step`` moves only cells that gain from it forever.
+    """
     size = len(at)
-    eta = " + ".join(f"{coefficient!r}D * x{index}" for index, coefficient in enumerate(at.tolist()))
+    eta, move = (" + ".join(f"{value!r}D * x{index}" for index, value in enumerate(v.tolist())) for v in (at, step))
+    moves = [f"max(abs(move)) FILTER (WHERE {negation} ({family.gains_forever}))" for negation in ("", "NOT")]
     gradient = [f"sum(slope * x{i})" for i in range(size)]
     hessian = [f"sum(curvature * x{min(i, j)} * x{max(i, j)})" for i in range(size) for j in range(size)]
     sums = (
-        cells.selectExpr("*", f"{eta} AS eta")
+        cells.selectExpr("*", f"{eta} AS eta", f"{move} AS move")
         .selectExpr("*", f"{family.slope} AS slope", f"{family.curvature} AS curvature")
-        .selectExpr("sum(trials)", f"array(sum({family.log_likelihood}), {', '.join(gradient + hessian)})")
+        .selectExpr("sum(trials)", *moves, f"array(sum({family.log_likelihood}), {', '.join(gradient + hessian)})")
     )
-    [(observations, totals)] = sums.collect()
+    [(observations, free_move, resisted_move, totals)] = sums.collect()
     totals = np.array([total or 0.0 for total in totals])
     return (
         observations or 0,
         totals[0] - penalty * (at @ at) / 2,
         totals[1 : size + 1] - penalty * at,
         totals[size + 1 :].reshape(size, size) + penalty * np.eye(size),
+        not penalty and (resisted_move or 0) < _ROUNDING * (free_move or 0),
     )
 
 

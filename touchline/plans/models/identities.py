@@ -7,6 +7,7 @@ the same team.
 """
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,10 +21,6 @@ from touchline.runtime import in_parallel, materialize
 
 MAX_EDITS = 2
 
-# Only some matches are rated. A calendar link needs three successive orphan days that lie within
-# this many match days of each other, anywhere in the team's history.
-LOOKAHEAD = 16
-
 # The share of its orphan days on which the true team is found playing; the rest are lost results.
 HIT_RATE = 0.85
 
@@ -34,6 +31,9 @@ CROWDING = 3
 MIN_LOG_ODDS = 3.0
 SIMILAR_LOG_ODDS = -1.0
 
+# Rarity is a logarithm, counted in whole units so that the order of summation doesn't show.
+_RARITY_UNITS = 10
+
 
 def learned_aliases(results: DataFrame, ratings: DataFrame) -> DataFrame:
     """Map each ``alias`` to its ``team``, the name under which that side plays most often.
@@ -53,15 +53,15 @@ def learned_aliases(results: DataFrame, ratings: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS days"), F.expr("count_if(plays) AS match_days"), F.expr("bool_or(rated) AS rated"))
         .transform(materialize, "usage")
     )
-    match_days = diary.where("plays").select("name", "day")
+    match_days, names = diary.where("plays").select("name", "day"), usage.count() + 1
     orphans = materialize(_orphan_days(diary), "orphans")
     similar, synchronous = in_parallel(
         results.sparkSession,
         lambda: materialize(_similar_names(usage), "similar"),
-        lambda: materialize(_synchronous_names(orphans, match_days), "synchronous"),
+        lambda: materialize(synchronous_names(orphans, match_days, names), "synchronous"),
     )
     candidates = similar.selectExpr("name", "partner", f"{SIMILAR_LOG_ODDS}D AS prior").unionByName(
-        synchronous.withColumn("prior", F.lit(-math.log(usage.count() + 1)))
+        synchronous.withColumn("prior", F.lit(-math.log(names)))
     )
     by_calendar = materialize(_calendar_links(candidates, orphans, match_days), "calendar-links")
     by_spelling = _stray_spellings(similar, usage).join(by_calendar, "name", "left_anti")
@@ -83,23 +83,43 @@ def _similar_names(usage: DataFrame) -> DataFrame:
     return pairs.where("name <> partner")
 
 
-def _synchronous_names(orphans: DataFrame, match_days: DataFrame) -> DataFrame:
-    """Pair a name with those that played on three of its successive orphan days.
+def synchronous_names(orphans: DataFrame, match_days: DataFrame, names: int) -> DataFrame:
+    """Pair each ``name`` with every ``partner`` that played on all days of one of its probes.
 
-    Joining on a single day would pair all teams that were active on it. Names meet only on a key of
-    three days, which is built up from the steps between two days that some orphan also takes.
+    Probes are followed day by day like a tree, so those that begin alike share the work, and names meet
+    teams only at the end. No team is compared with a name merely for sharing a few days with it.
     """
-    by_day = Window.partitionBy("name").orderBy("day")
-    runs = orphans.withColumns({"before": F.lag("day").over(by_day), "after": F.lead("day").over(by_day)})
-    following = F.array(*(F.lead("day", ahead).over(by_day) for ahead in range(1, LOOKAHEAD + 1)))
-    steps = materialize(
-        match_days.withColumn("following", following)
-        .selectExpr("name AS partner", "day", "explode(following) AS after")
-        .join(runs.select("day", "after").distinct(), ["day", "after"], "left_semi"),
-        "steps",
+    probes = materialize(_probes(orphans, match_days, names), "probes")
+    branches = probes.selectExpr("days", "posexplode(days) AS (depth, day)").selectExpr(
+        "depth", "day", "xxhash64(slice(days, 1, depth)) AS parent", "xxhash64(slice(days, 1, depth + 1)) AS node"
     )
-    double_steps = steps.join(steps.selectExpr("partner", "day AS before", "after AS day"), ["partner", "day"])
-    return double_steps.join(runs, ["before", "day", "after"]).select("name", "partner").distinct()
+    branches, played = materialize(branches.distinct(), "branches"), match_days.selectExpr("name AS partner", "day")
+    levels = [materialize(played.join(branches.where("depth = 0"), "day").select("node", "partner"), "followers")]
+    while not levels[-1].isEmpty():
+        onward = levels[-1].withColumnRenamed("node", "parent").join(branches.where(f"depth = {len(levels)}"), "parent")
+        followers = onward.join(played, ["partner", "day"], "left_semi")
+        levels.append(materialize(followers.select("node", "partner"), "followers"))
+    ends = probes.selectExpr("name", "xxhash64(days) AS node")
+    return reduce(DataFrame.union, levels).join(ends, "node").select("name", "partner").distinct()
+
+
+def _probes(orphans: DataFrame, match_days: DataFrame, names: int) -> DataFrame:
+    """Start a list of ``days`` at each orphan day of a name, and go on with its next rarest ones.
+
+    A day is rare if few of all ``names`` played on it. A probe is just long enough that, of all teams
+    and all probes of the name, about one pair fits by chance. So probes grow with the number of teams,
+    and it doesn't matter how far apart their days lie.
+    """
+    rarity = F.round(_RARITY_UNITS * F.log(names / F.count("*"))).cast("long").alias("rarity")
+    days = materialize(match_days.groupBy("day").agg(rarity).where("rarity > 0"), "day-rarity")
+    of_name = Window.partitionBy("name")
+    spent = F.sum("rarity").over(of_name.orderBy(F.desc("rarity"), "day")) - F.col("rarity")
+    needed = _RARITY_UNITS * F.log(names * F.count("*").over(of_name))
+    # Measured in what the name needs, each of its probes spans a range of 1.
+    scaled = orphans.join(days, "day").withColumns({"start": spent / needed, "share": F.col("rarity") / needed})
+    probe = of_name.orderBy("start").rangeBetween(0, 1)
+    listed = scaled.withColumns({"days": F.collect_list("day").over(probe), "reach": F.sum("share").over(probe)})
+    return listed.where("reach >= 1").select("name", "days")
 
 
 def _calendar_links(candidates: DataFrame, orphans: DataFrame, match_days: DataFrame) -> DataFrame:

@@ -20,8 +20,11 @@ FAR_WEIGHT = 0.15
 # A wider margin says no more about a team's strength than this one does.
 TELLING_MARGIN = 8
 
-# With fewer rated matches, or a goal that seems worth more points, the usual scale is kept.
-MIN_CALIBRATION_MATCHES = 100
+# The scale starts from the usual one, as if so many sides had shown it at a typical lead, and moves
+# smoothly toward the data's own. However little the ratings explain, a goal has a finite worth.
+USUAL_POINTS_PER_GOAL = 250
+USUAL_SIDES = 100
+TYPICAL_LEAD = 200
 MAX_POINTS_PER_GOAL = 2500
 
 
@@ -30,8 +33,8 @@ class _Scale:
     """How results translate into rating points."""
 
     average_rating: float
-    points_per_goal: float = 250.0
-    goals_for_hosting: float = 0.0
+    points_per_goal: float
+    goals_for_hosting: float
 
 
 def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -39,12 +42,14 @@ def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Each result against a rated opponent implies a rating: the opponent's, plus the worth of the goal
     difference, less that of hosting. The estimate is a weighted mean of these, of any ratings
-    published for the team at other times, and of the average rating. ``evidence`` is the weight
-    behind it in matches; at 0 the estimate is just the average.
+    published for the team at other times, and of the average rating. A match's own result is left
+    out, so the estimate may be used to judge it. ``evidence`` is the weight behind it in matches; at 0
+    the estimate is just the average.
     """
     sides = _sides(matches)
     unrated = sides.where("rating IS NULL OR rating <= 0")
-    informative = sides.where("opponent_rating > 0 AND team_id <> opponent_id")
+    is_informative = F.expr("opponent_rating > 0 AND team_id <> opponent_id")
+    informative = sides.where(is_informative)
     scale = _measure_scale(informative.where("rating > 0"))
 
     earned_margin = F.col("margin") - F.col("advantage") * scale.goals_for_hosting
@@ -57,9 +62,7 @@ def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
     )
     requests = unrated.selectExpr("team_id", "year", "0 AS weight", "0D AS value")
 
-    evidence = _over_years("weight")
-    estimate = (_over_years("total") + AVERAGE_WEIGHT * scale.average_rating) / (evidence + AVERAGE_WEIGHT)
-    estimates = (
+    pooled = (
         from_results.unionByName(published)
         .unionByName(requests)
         .groupBy("team_id", "year")
@@ -68,18 +71,17 @@ def rating_estimates(matches: DataFrame, ratings: DataFrame) -> DataFrame:
             F.expr("sum(weight * value) AS total"),
             F.expr("min(weight) = 0 AS requested"),
         )
-        .select(
-            "team_id",
-            "year",
-            "requested",
-            F.greatest(F.round(estimate), F.lit(1)).try_cast("int").alias("estimated_rating"),
-            F.round(evidence, 2).alias("evidence"),
-        )
+        .withColumns({"weight": _over_years("weight"), "total": _over_years("total")})
         .where("requested")
-        .transform(materialize, "estimates")
+        .transform(materialize, "pooled-evidence")
     )
-    return unrated.join(estimates, ["team_id", "year"]).select(
-        "match_id", "side", "team_id", "match_date", "estimated_rating", "evidence"
+    evidence = F.col("weight") - F.when(is_informative, 1).otherwise(0)
+    total = F.col("total") - F.when(is_informative, implied).otherwise(0)
+    estimate = (total + AVERAGE_WEIGHT * scale.average_rating) / (evidence + AVERAGE_WEIGHT)
+    return unrated.join(pooled, ["team_id", "year"]).select(
+        *("match_id", "side", "team_id", "match_date"),
+        F.greatest(F.round(estimate), F.lit(1)).try_cast("int").alias("estimated_rating"),
+        F.round(evidence, 2).alias("evidence"),
     )
 
 
@@ -114,14 +116,16 @@ def _over_years(column: str) -> Column:
 
 def _measure_scale(rated_sides: DataFrame) -> _Scale:
     """Learn the scale from the matches in which both ratings are known."""
-    figures = rated_sides.selectExpr(
-        "count(*) / 2",
-        "avg(rating)",
-        "regr_slope(margin, rating - opponent_rating)",
-        "regr_slope(margin, advantage)",
-        "regr_slope(rating - opponent_rating, advantage)",
+    sums = ("1", "rating", "lead * margin", "lead * lead", "advantage * margin", "advantage * lead", "abs(advantage)")
+    leads = rated_sides.selectExpr("*", "double(rating) - opponent_rating AS lead")
+    figures = leads.selectExpr(*(f"coalesce(sum({term}), 0)" for term in sums)).first()
+    sides, ratings, lead_margins, lead_squares, host_margins, host_leads, hosted_sides = figures
+
+    usual_squares = USUAL_SIDES * TYPICAL_LEAD**2
+    slope = (lead_margins + usual_squares / USUAL_POINTS_PER_GOAL) / (lead_squares + usual_squares)
+    goals_per_point = max(slope, 1 / MAX_POINTS_PER_GOAL)
+    return _Scale(
+        average_rating=(ratings + USUAL_SIDES * ELO_START) / (sides + USUAL_SIDES),
+        points_per_goal=1 / goals_per_point,
+        goals_for_hosting=(host_margins - host_leads * goals_per_point) / (hosted_sides + USUAL_SIDES),
     )
-    matches, average, goals_per_point, margin_of_hosts, lead_of_hosts = (figure or 0 for figure in figures.first())
-    if matches < MIN_CALIBRATION_MATCHES or goals_per_point < 1 / MAX_POINTS_PER_GOAL:
-        return _Scale(average or ELO_START)
-    return _Scale(average, 1 / goals_per_point, margin_of_hosts - lead_of_hosts * goals_per_point)

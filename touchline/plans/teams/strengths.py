@@ -1,27 +1,27 @@
 """Bradley-Terry strengths: those at which every team is expected to earn just the points that it did.
 
-Weigh the points that a team won by its chance of losing them, and those that it lost by its chance
-of winning. The two sums are equal at the solution (Newman, 2023), so each pass moves every team's
-log-strength halfway toward that balance. A pass joins the pairings to the current strengths and
-sums on the map side, so a team with very many opponents burdens no single task.
+These strengths maximise a strictly concave likelihood, which Newton's method climbs. Each step solves
+a linear system over the network of pairings by conjugate gradients. Near the top, a Newton step is the
+remaining error, so its length tells when to stop however slowly the passes within it converge.
 """
 
-from functools import partial
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from touchline.config import ELO_SCALE, ELO_START
 from touchline.functions.matches import points
-from touchline.operators.components import connected_components
-from touchline.operators.fixed_point import solve_fixed_point
+from touchline.operators.conjugate_gradients import solve_network_system
 from touchline.operators.joins import lookup
+from touchline.operators.regression import LOGISTIC
 from touchline.plans.teams.records import as_pairings
 from touchline.runtime import materialize
 
-# Teams that met this often hold each other in place: on its own, neither can follow what its other
-# matches say. So they form a bloc, which is also balanced as a whole against everyone else.
-BLOC_MEETINGS = 1000
+# Each step is solved this accurately, and the last is one that moves no log-strength by more than
+# _LAST_STEP. What remains is about their product: a thousandth of a rating point.
+_STEP_ACCURACY = 0.03
+_LAST_STEP = 1e-4
 
 
 def bradley_terry(matches: DataFrame, anchor_draws: int = 10) -> DataFrame:
@@ -30,58 +30,55 @@ def bradley_terry(matches: DataFrame, anchor_draws: int = 10) -> DataFrame:
     Each team also gets ``anchor_draws`` draws against an average side, which keeps unbeaten and
     isolated teams finite.
     """
+    if anchor_draws <= 0:
+        raise ValueError("anchor_draws must be positive, or the strengths are not determined")
     pairings = (
         as_pairings(matches)
         .groupBy("team_a_id", "team_b_id")
         .agg(F.count("*").alias("meetings"), F.sum(points("a_goals", "b_goals")).alias("a_points"))
         .transform(materialize, "pairings")
-        .withColumn("b_points", F.expr("meetings - a_points"))
+        .selectExpr("team_a_id AS one", "team_b_id AS other", "meetings AS trials", "a_points AS total")
     )
     teams = (
-        pairings.selectExpr("meetings", "stack(2, team_a_id, a_points, team_b_id, b_points) AS (node, points)")
+        pairings.selectExpr("trials", "stack(2, one, total, other, trials - total) AS (node, points)")
         .groupBy("node")
-        .agg(F.sum("meetings").alias("matches"), F.sum("points").alias("points"))
+        .agg(F.sum("trials").alias("matches"), F.sum("points").alias("points"))
         .transform(materialize, "teams")
     )
-
-    between_teams = pairings.selectExpr("*", "team_a_id AS party_a", "team_b_id AS party_b")
-    step = partial(_move_teams, between_teams, anchor_draws)
-    ties = pairings.where(F.col("meetings") >= BLOC_MEETINGS)
-    if not ties.isEmpty():
-        blocs = connected_components(ties, "team_a_id", "team_b_id").withColumnRenamed("component", "party")
-        labelled = lookup(pairings, blocs, "node", "party", party_a="team_a_id", party_b="team_b_id")
-        between_blocs = materialize(labelled.where("party_a IS DISTINCT FROM party_b"), "bloc-pairings")
-        step = partial(_move_teams_and_blocs, between_teams, between_blocs, blocs, anchor_draws)
-
-    solution = solve_fixed_point(teams.selectExpr("node", "0D AS value"), step)
+    solution = _climb(pairings, teams.selectExpr("node", "0D AS value"), anchor_draws)
     return teams.join(solution, "node").selectExpr(
         "node AS team_id", "matches", "points", f"{ELO_START} + {ELO_SCALE} * value / ln(10) AS strength_rating"
     )
 
 
-def _move_teams(between_teams: DataFrame, anchor_draws: int, strengths: DataFrame) -> DataFrame:
-    shifts = _shifts(between_teams, strengths.selectExpr("node AS party", "value"), strengths, anchor_draws)
-    return shifts.selectExpr("party AS node", "value + shift AS value")
-
-
-def _move_teams_and_blocs(
-    between_teams: DataFrame, between_blocs: DataFrame, blocs: DataFrame, anchor_draws: int, strengths: DataFrame
-) -> DataFrame:
-    shifts = _shifts(between_blocs, blocs.join(strengths, "node"), strengths, anchor_draws)
-    per_member = materialize(blocs.join(shifts, "party").select("node", "shift"), "bloc-shifts")
-    moved = _move_teams(between_teams, anchor_draws, strengths).join(per_member, "node", "left")
-    return moved.selectExpr("node", "value + coalesce(shift, 0) AS value")
-
-
-def _shifts(pairings: DataFrame, members: DataFrame, strengths: DataFrame, anchor_draws: int) -> DataFrame:
-    """Give each ``party``, a team or a bloc, the ``shift`` that takes it halfway to its balance."""
-    a_won, b_won = "a_points / (1 + exp(a - b))", "b_points / (1 + exp(b - a))"
-    played = lookup(pairings, strengths, "node", "value", "inner", a="team_a_id", b="team_b_id").selectExpr(
-        f"stack(2, party_a, {a_won}, {b_won}, party_b, {b_won}, {a_won}) AS (party, won, lost)", "NULL AS value"
-    )
-    drawn = anchor_draws / 2
-    anchors = members.selectExpr(
-        "party", f"{drawn}D / (1 + exp(value)) AS won", f"{drawn}D / (1 + exp(-value)) AS lost", "value"
-    )
-    totals = F.expr("max(value) AS value"), F.expr("ln(sum(won) / sum(lost)) / 2 AS shift")
-    return played.where("party IS NOT NULL").unionByName(anchors).groupBy("party").agg(*totals)
+def _climb(pairings: DataFrame, start: DataFrame, anchor_draws: int) -> DataFrame:
+    """Take Newton steps from these log-strengths, halving any step that lowers the likelihood."""
+    if start.isEmpty():
+        return start
+    planned, share, best = start.withColumn("solution", F.lit(0.0)), 1.0, -math.inf
+    while True:
+        trial = planned.selectExpr("node", f"value + {share!r}D * solution AS value")
+        likelihood, edges, nodes = _linearise(pairings, trial, anchor_draws)
+        if likelihood < best - 1e-10 * abs(best):
+            share /= 2
+            continue
+        step = solve_network_system(edges, nodes, _STEP_ACCURACY)
+        planned, share, best = materialize(nodes.select("node", "value").join(step, "node"), "step"), 1.0, likelihood
+        if planned.where(F.abs("solution") > _LAST_STEP).isEmpty():
+            return planned.selectExpr("node", "value + solution AS value")
+
+
+def _linearise(pairings: DataFrame, strengths: DataFrame, anchor_draws: int) -> tuple[float, DataFrame, DataFrame]:
+    """Return the log-likelihood, and its Newton system. A team's ``target`` is its points beyond expectation."""
+    terms = f"{LOGISTIC.log_likelihood} AS likelihood", f"{LOGISTIC.slope} AS slope", f"{LOGISTIC.curvature} AS weight"
+    leads = lookup(pairings, strengths, "node", "value", "inner", a="one", b="other").selectExpr("*", "a - b AS eta")
+    edges = materialize(leads.selectExpr("one", "other", *terms), "edges")
+    ends = "stack(2, one, slope, likelihood, other, -slope, 0D) AS (node, slope, likelihood)"
+    draws = strengths.selectExpr("*", "value AS eta", f"{anchor_draws} AS trials", f"{anchor_draws / 2}D AS total")
+    anchors = draws.selectExpr("node", "value", *terms).selectExpr("*", "weight AS own")
+
+    totals = edges.selectExpr(ends, "weight").unionByName(anchors, allowMissingColumns=True).groupBy("node")
+    sums = {"value": "value", "own": "own", "target": "slope", "diagonal": "weight", "likelihood": "likelihood"}
+    nodes, observed = totals.agg(*(F.sum(term).alias(name) for name, term in sums.items())), Observation()
+    nodes = materialize(nodes.observe(observed, F.sum("likelihood").alias("likelihood")), "nodes")
+    return observed.get["likelihood"], edges, nodes
