@@ -80,3 +80,23 @@ def test_a_key_with_a_third_of_the_rows_is_split_in_lookups_and_asof_joins(spark
         for joined in (by_key, by_date):
             assert all(row.found == 2 * row.team for row in joined.collect())
             assert "skew=true" in plan_of(joined)
+
+
+def test_enrichment_splits_a_hot_team_on_both_sides(spark, tmp_path, plan_of):
+    def team(remainder):
+        return f"concat('Team ', IF(id % 3 = {remainder}, 0, id % 1000))"
+
+    results = spark.range(90_000, numPartitions=12).selectExpr(
+        *("xxhash64(id) AS src_seq", "'2010-06-11' AS result_date", f"{team(0)} AS home_team", f"{team(1)} AS away_team"),
+        *("'1' AS home_score", "'0' AS away_score", "'Cup' AS tournament", "'Host' AS country"),
+    )
+    ratings = spark.range(1000).selectExpr(
+        "id AS src_seq", "'2001-01-01' AS rating_date", "concat('Team ', id) AS team", "string(id) AS rating"
+    )
+    results.write.parquet(f"{tmp_path}/raw_results.parquet")
+    ratings.write.parquet(f"{tmp_path}/raw_ratings.parquet")
+    with session_settings(spark, LARGE_DATA):
+        enriched = JOBS["clean_and_enrich"](spark, str(tmp_path))
+        for row in enriched.collect():
+            assert (row.home_team, row.away_team) == (f"Team {row.home_team_rating}", f"Team {row.away_team_rating}")
+        assert plan_of(enriched).count("skew=true") == 2
