@@ -1,5 +1,6 @@
 """Publishing over JDBC, to the in-process Derby that ships with Spark."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,14 @@ from tests.support import match, rows_of
 from touchline.plans.load.jobs import publish_to_database
 from touchline.plans.load.warehouse import load
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS, WAREHOUSE_TABLES
-from touchline.sources.jdbc import URL_SETTING, append_rows, default_database, read_warehouse, write_warehouse
+from touchline.sources.jdbc import (
+    URL_SETTING,
+    append_rows,
+    default_database,
+    read_query,
+    read_warehouse,
+    write_warehouse,
+)
 from touchline.sources.tables import open_warehouse, raw_path
 
 
@@ -37,6 +45,24 @@ def test_the_database_enforces_the_rules_itself(spark, data, row, complaint):
         append_rows(spark.createDataFrame([row], MATCHES.schema), database, MATCHES.name)
 
 
+@pytest.mark.parametrize("bad_row", [match(2), match(3, teams=(1, 99))], ids=["in the insert", "in the swap"])
+def test_a_failed_publication_leaves_the_old_tables_and_other_schemas_alone(spark, data, bad_row):
+    def warehouse(*matches):
+        dimensions = {"stored_countries": [(1, "Alba"), (2, "Bravia")], "stored_tournaments": [(1, "Cup")]}
+        return open_warehouse(spark, data(**dimensions, stored_matches=matches))
+
+    neighbour = default_database(spark)
+    own = replace(neighbour, schema="football")
+    write_warehouse(warehouse(match(7)), neighbour)
+    write_warehouse(warehouse(match(1)), own)
+    with pytest.raises(Py4JJavaError):
+        write_warehouse(warehouse(match(2), bad_row), own)
+
+    assert [rows_of(read_warehouse(spark, home).matches) for home in (own, neighbour)] == [[match(1)], [match(7)]]
+    tables = "SELECT tablename FROM sys.systables NATURAL JOIN sys.sysschemas WHERE schemaname = 'FOOTBALL'"
+    assert read_query(spark, own, tables).count() == len(WAREHOUSE_TABLES)
+
+
 def test_a_cluster_never_falls_back_on_the_in_process_database():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]"), conf={})
     with pytest.raises(RuntimeError, match=URL_SETTING):

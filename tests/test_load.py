@@ -8,12 +8,15 @@ from tests.support import assert_matches_sql, day, raw_rating, raw_result, rows_
 from touchline.catalog import sql_definition
 from touchline.plans.load import jobs, warehouse
 from touchline.plans.load.facts import named_matches
-from touchline.plans.load.warehouse import FullLoad, load
+from touchline.plans.load.warehouse import FullLoad, LoadOptions, TooManyRejected, load
 from touchline.plans.quality.constraints import ConstraintViolation
 from touchline.plans.quality.jobs import rejected_rows
 from touchline.plans.reports.jobs import match_details
+from touchline.runtime import shared_folder
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS, WAREHOUSE_TABLES
-from touchline.sources.deliveries import WrongHeader, open_delivery
+from touchline.sources.csv import WrongHeader
+from touchline.sources.deliveries import open_delivery
+from touchline.sources.files import Location
 from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse, raw_path, working_copy
 
@@ -79,7 +82,35 @@ def test_csv_files_load_like_the_same_rows_in_parquet(spark, small_dir, tmp_path
     assert rows_of(Store(spark, target).read("broken_lines"), "line_text") == [('2001-01-01,"Al',)] * 2
 
 
-@pytest.mark.parametrize("text", ["team,date,rating,change\nAlba,2001-01-01,1500,0\n", ""])
+def test_ordinary_csv_loads_with_other_date_forms_and_leaves_no_scratch(spark, tmp_path, target):
+    (tmp_path / "results.csv").write_text(
+        '"city","date","home_team","away_team","home_score","away_score","note","tournament","country","neutral"\n'
+        '"Port\nTown",2010-06-11 00:00:00,"Alba ""B""",Bravia,2,1,unused,"Cup, Final",Alba,FALSE\n'
+        "Hill,3/4/2011,Bravia,Alba,0,0,,Cup,Alba\n"
+        # A record with a field too many, made up for this test.
+        "Hill,3/4/2012,Bravia,Alba,0,0,,Cup,Final,Alba,FALSE\n"
+    )
+    (tmp_path / "ratings.csv").write_text("\N{BYTE ORDER MARK}team,date,rating,change\r\nBravia,1/1/2001,1500,0\r\n")
+    scratch = Location(spark, shared_folder(spark)).names()
+    options = LoadOptions(date_forms=["D/M/Y", "yyyy-MM-dd HH:mm:ss"])
+    loaded = load(spark, tmp_path / "results.csv", tmp_path / "ratings.csv", target, options)
+
+    assert Location(spark, shared_folder(spark)).names() == scratch
+    assert rows_of(named_matches(loaded)) == [
+        (1, day("2010-06-11"), 'Alba "B"', "Bravia", 2, 1, "Cup, Final", "Alba", 'Alba "B"', None, 1500),
+        (2, day("2011-04-03"), "Bravia", "Alba", 0, 0, "Cup", "Alba", None, 1500, None),
+    ]
+    assert rows_of(Store(spark, target).read("broken_lines"), "record_no", "reason") == [(3, "too_many_fields")]
+
+
+def test_a_strict_load_replaces_nothing_if_too_much_is_unusable(spark, delivery, target):
+    inputs = raw_path(delivery, RAW_RESULTS), raw_path(delivery, RAW_RATINGS)
+    with pytest.raises(TooManyRejected, match="1 of 4 results"):
+        load(spark, *inputs, target, LoadOptions(max_rejected_share=0.2))
+    assert Store(spark, target).version == 0
+
+
+@pytest.mark.parametrize("text", ["team,day,rating,change\nAlba,2001-01-01,1500,0\n", ""])
 def test_a_csv_file_without_the_right_header_stops_the_load(spark, delivery, tmp_path, target, text):
     (tmp_path / "ratings.csv").write_text(text)
     with pytest.raises(WrongHeader, match="ratings.csv"):

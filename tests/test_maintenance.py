@@ -1,12 +1,15 @@
 """What appends, merges and restatements leave in their target, and that repeating them is harmless."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.support import day, match, raw_rating, raw_result, rows_of
+from tests.support import day, match, raw_rating, raw_result, rows_of, write_table
 from touchline.plans.maintenance import jobs
+from touchline.plans.reports.jobs import rated_matches
 from touchline.schemas import MATCHES, WAREHOUSE_TABLES
-from touchline.sources.store import Store
-from touchline.sources.tables import open_warehouse
+from touchline.sources.store import Store, year_of
+from touchline.sources.tables import open_warehouse, working_copy
 
 DIMENSIONS = {"stored_countries": [(1, "Alba"), (2, "Bravia"), (7, "Bravia")], "stored_tournaments": [(1, "Friendly")]}
 
@@ -44,6 +47,35 @@ def test_merged_results_get_winners_ratings_and_new_dimension_ids(spark, data, t
     ]
 
 
+def test_a_correction_neither_reads_nor_rewrites_other_years(spark, data, target):
+    matches = [match(1, "1990-01-01"), match(2), match(3, "2010-07-01"), match(4, "2020-01-01")]
+    stored = {"stored_matches": matches, "stored_ratings": [(1, 1500, 1, day("2010-01-01"))]}
+    source = data(**DIMENSIONS, **stored, raw_results=[raw_result(1, score="0-3")])
+    before = working_copy(spark, source, target).tables["matches"].of_years({1990, 2020}).folders
+    # Deliberately corrupted for the test, so that reading these files would fail.
+    for file in (file for folder in before for file in Path(folder.removeprefix("file:")).glob("*.parquet")):
+        file.write_bytes(b"unreadable")
+
+    jobs.merge_new_results(spark, source, target)
+    after = Store(spark, target).tables["matches"]
+    assert len(before) == 2 and after.of_years({1990, 2020}).folders == before
+    assert rows_of(after.of_years({2010}).read(spark)) == [match(2, score=(0, 3)), matches[2]]
+    assert [year_of(folder) for folder in Store(spark, target).superseded_folders()] == [2010]
+
+
+def test_a_windowed_report_opens_only_the_folders_of_its_years(spark, data, target):
+    working_copy(spark, data(**DIMENSIONS, stored_matches=[match(y, f"{y}-01-01") for y in (1999, 2000, 2027)]), target)
+    files = [file for file in rated_matches(spark, target).inputFiles() if "/matches/" in file]
+    assert [year_of(file.rpartition("/")[0]) for file in files] == [2000]
+
+
+def test_a_target_outlives_changes_to_its_source(spark, data, target):
+    source = data(**DIMENSIONS, stored_matches=[match(1), match(2)], staged_matches=[match(3)])
+    jobs.append_matches(spark, source, target)
+    write_table(Path(source) / "stored_matches.parquet", MATCHES.schema, [match(9)])
+    assert rows_of(open_warehouse(spark, target).matches) == [match(1), match(2), match(3)]
+
+
 def test_a_new_name_never_takes_an_id_that_dangling_facts_already_use(spark, data):
     source = data(
         **DIMENSIONS,

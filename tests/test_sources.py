@@ -99,8 +99,9 @@ def test_clearing_a_scope_removes_only_the_folders_made_inside_it(spark):
     assert [Location(spark, folder).exists() for folder in (before, inside, after)] == [True, False, True]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = Mock(master=master, **{"getCheckpointDir.return_value": None})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     configured = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

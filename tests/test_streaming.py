@@ -121,6 +121,34 @@ def test_a_match_is_written_on_arrival_and_revised_only_when_a_late_rating_chang
     assert catch_up() == [(1500, 1650, 2)]
 
 
+def test_a_late_rating_reads_only_the_years_in_which_it_holds(spark, inbox, target):
+    raw_results, raw_ratings = inbox(RAW_RESULTS.schema), inbox(RAW_RATINGS.schema)
+    days = ["1940-01-01", "1950-01-01", "1951-01-01", "1952-02-01", "1952-12-01", "2010-01-01"]
+    raw_results.receive(*(raw_result(seq, when) for seq, when in enumerate(days)))
+    earlier = [("1930-01-01", "Alba", 1300), ("1930-01-01", "Bravia", 900), ("1952-06-01", "Alba", 1520)]
+    raw_ratings.receive(*(raw_rating(seq, *rating) for seq, rating in enumerate(earlier)))
+    enrichment.enrich_matches(raw_results.stream, raw_ratings.stream, target).awaitTermination()
+    # Deliberately corrupted for the test, so that reading these files would fail.
+    other_years = [file for year in (1930, 1940, 2010) for file in Path(target).glob(f"*/*/year={year}/*.parquet")]
+    for file in other_years:
+        file.write_bytes(b"unreadable")
+
+    raw_ratings.receive(raw_rating(9, "1950-06-01", "Alba", 1500))
+    enrichment.enrich_matches(raw_results.stream, raw_ratings.stream, target).awaitTermination()
+    span = Store(spark, target).tables[enrichment.ENRICHED_MATCHES.name].of_years(range(1950, 1953)).read(spark)
+    revised = rows_of(span, "src_seq", "home_team_rating", "away_team_rating", "revision")
+    assert revised == [(1, 1300, 900, 1), (2, 1500, 900, 2), (3, 1500, 900, 2), (4, 1520, 900, 1)]
+    assert len(other_years) == 3
+
+
+def test_only_a_crowded_year_is_compacted(spark, target):
+    table, store = UpsertTable("counts", ["day"], {"n": "sum(n)"}, date="day", max_folders=2), Store(spark, target)
+    for year in (1990, 1990, 2020, 2020, 2020):
+        store.publish(table.upsert(store, spark.sql(f"SELECT make_date({year}, 1, 1) AS day, 1L AS n")))
+    assert [len(store.tables["counts"].of_years({year}).folders) for year in (1990, 2020)] == [2, 1]
+    assert rows_of(Store(spark, target).read("counts"), "n") == [(2,), (3,)]
+
+
 def test_compaction_bounds_the_folders_and_leaves_a_large_old_one_alone(spark, target):
     table = UpsertTable("counts", ["id"], {"n": "sum(n)"}, max_folders=3)
     store = Store(spark, target)
@@ -153,6 +181,19 @@ def test_a_repeated_backfill_adds_nothing(spark, awkward_dir, target):
     assert Store(spark, target).last_batch == 2
 
 
+def test_a_stopped_backfill_of_a_grown_table_delivers_every_row_once(spark, data, target, monkeypatch):
+    def deliveries(*positions):
+        return data(raw_results=[raw_result(seq, score=f"{seq}-0") for seq in positions])
+
+    crash_once(monkeypatch, after_publishing=True)
+    with pytest.raises(StreamingQueryException):
+        jobs.stream_latest_scores(spark, deliveries(*range(1, 7)), target)
+    jobs.stream_latest_scores(spark, deliveries(*range(1, 13)), target)
+    assert rows_of(Store(spark, target).read("latest_scores"), "home_team_score", "deliveries") == [(12, 12)]
+    with pytest.raises(ValueError, match="new target"):
+        jobs.stream_latest_scores(spark, deliveries(*range(13)), target)
+
+
 def test_joins_inside_a_batch_can_use_adaptive_execution(inbox, target):
     settings = []
 

@@ -10,11 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from touchline.catalog import JOBS
+from touchline.config import DATE_FORMS
 from touchline.plans.load.totals import control_totals
-from touchline.plans.load.warehouse import load
+from touchline.plans.load.warehouse import QUARANTINE_TABLES, LoadOptions, load
 from touchline.plans.reports.views import register_views
 from touchline.runtime import get_session
 from touchline.sources.jdbc import Database, read_warehouse, write_warehouse
+from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse
 
 
@@ -31,14 +33,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(str(error))
         _deliver(JOBS[args.job](get_session(), args.data_dir, **options), args)
     elif args.command == "load":
-        warehouse = load(get_session(), args.results, args.ratings, args.target)
-        if args.database:
-            write_warehouse(warehouse, Database(args.database))
-        control_totals(warehouse).show()
+        _load(args)
     else:
         spark = get_session()
         if args.warehouse.startswith("jdbc:"):
-            register_views(read_warehouse(spark, Database(args.warehouse)))
+            register_views(read_warehouse(spark, Database(args.warehouse, schema=args.schema)))
         else:
             register_views(open_warehouse(spark, args.warehouse))
         _deliver(spark.sql(args.query), args)
@@ -73,6 +72,19 @@ def _typed_like(default: Any, text: str) -> Any:
     return text if default is None else type(default)(text)
 
 
+def _load(args: argparse.Namespace) -> None:
+    spark = get_session()
+    options = LoadOptions(
+        date_forms=args.date_form or DATE_FORMS, multiline=not args.single_line, max_rejected_share=args.max_rejected
+    )
+    warehouse = load(spark, args.results, args.ratings, args.target, options)
+    if args.database:
+        write_warehouse(warehouse, Database(args.database, schema=args.schema))
+    control_totals(warehouse).show()
+    store = Store(spark, args.target)
+    print("Set aside:", ", ".join(f"{store.read(name).count()} {name}" for name in QUARANTINE_TABLES))
+
+
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.format(args.format).options(header=True, escape='"').save(args.output)
@@ -106,8 +118,26 @@ def _parser() -> argparse.ArgumentParser:
     full_load.add_argument("ratings", help="CSV file or folder, or a .parquet table of raw text")
     full_load.add_argument("target", help="folder of the warehouse")
     full_load.add_argument("--database", metavar="JDBC_URL", help="also copy the warehouse to this database")
+    full_load.add_argument("--schema", help="the schema of that database to use instead of its default")
+    full_load.add_argument(
+        "--date-form",
+        action="append",
+        metavar="FORM",
+        help=f"an accepted spelling of dates, in order of preference: {', '.join(DATE_FORMS)} or a Spark pattern",
+    )
+    full_load.add_argument(
+        "--max-rejected",
+        type=float,
+        default=1.0,
+        metavar="SHARE",
+        help="replace nothing if more than this share of an input is unusable; 0 accepts no fault",
+    )
+    full_load.add_argument(
+        "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
+    )
 
     sql = commands.add_parser("sql", parents=[output], help="query a warehouse with Spark SQL")
     sql.add_argument("warehouse", help="folder or JDBC URL")
+    sql.add_argument("--schema", help="the schema of that database to use instead of its default")
     sql.add_argument("query", help="may use countries, tournaments, matches, ratings and match_details")
     return parser

@@ -52,6 +52,9 @@ MISSING_MARKERS = (
     "null",
 )
 
+# The spellings of a date that are read unless others are asked for, in order of preference.
+DATE_FORMS = ("Y-M-D", "M/D/Y", "D/M/Y", "Y/M/D")
+
 MAX_NAME_LENGTH = 100
 
 # On the Elo scale an average team has 1500 points, and a lead of 400 means odds of ten to one.
@@ -66,6 +69,10 @@ class DateWindow:
     start: date
     end: date
 
+    @property
+    def years(self) -> range:
+        return range(self.start.year, self.end.year + (self.end > date(self.end.year, 1, 1)))
+
 
 @dataclass(frozen=True)
 class UpsetRule:

@@ -4,12 +4,12 @@ Each function takes a column name and returns a built-in expression that never r
 text holds and whether or not ANSI mode is on.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from touchline.config import MAX_NAME_LENGTH, MISSING_MARKERS, TEAM_ALIASES
+from touchline.config import DATE_FORMS, MAX_NAME_LENGTH, MISSING_MARKERS, TEAM_ALIASES
 
 NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
@@ -20,13 +20,12 @@ _NUMBER = r"[+-]?\d+(\.\d+)?"
 # The years 1678 to 2261; anything outside is a typing error or a placeholder such as 9999.
 _YEAR = r"(2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 
-# The accepted spellings of a date in order of preference, and how each is rearranged to Y-M-D.
-# A value that starts with a possible month is never a real date only when read day first, so the
-# first pattern that matches decides.
+# The named spellings of a date, and how each is rearranged to Y-M-D. A value that starts with a possible
+# month is never a real date only when read day first, so in this order the first pattern that matches decides.
 _DATE_FORMS = {
     "Y-M-D": (rf"{_YEAR}-\d\d?-\d\d?", None),
     "M/D/Y": (rf"(0?\d|1[0-2])/(\d\d?)/{_YEAR}", "$3-$1-$2"),
-    "D/M/Y": (rf"(\d\d)/(\d\d?)/{_YEAR}", "$3-$2-$1"),
+    "D/M/Y": (rf"(\d\d?)/(\d\d?)/{_YEAR}", "$3-$2-$1"),
     "Y/M/D": (rf"{_YEAR}/(\d\d?)/(\d\d?)", "$1-$2-$3"),
 }
 
@@ -65,16 +64,23 @@ def read_number(column: str) -> Column:
     return F.expr(f"CASE WHEN {readable} THEN try_cast(substring_index({column}, '.', 1) AS int) END")
 
 
-def read_date(column: str) -> Column:
-    """Read the first real date among Y-M-D, M/D/Y, D/M/Y and Y/M/D; null if there is none."""
-    branches = []
-    for pattern, rearranged in _DATE_FORMS.values():
+def read_date(column: str, forms: Sequence[str] = DATE_FORMS) -> Column:
+    """Read the first real date among ``forms``; null if there is none.
+
+    A form is one of Y-M-D, M/D/Y, D/M/Y and Y/M/D, or else a Spark pattern such as ``yyyy-MM-dd HH:mm:ss``.
+    """
+
+    def read_as(form: str) -> Column:
+        if form not in _DATE_FORMS:
+            return F.try_to_date(F.trim(column), form)
+        pattern, rearranged = _DATE_FORMS[form]
         text = f"regexp_replace({column}, r'{pattern}', '{rearranged}')" if rearranged else column
-        branches.append(f"WHEN {_spelled(column, pattern)} THEN {text}")
-    return F.expr(f"try_cast(CASE {' '.join(branches)} END AS date)")
+        return F.expr(f"IF({_spelled(column, pattern)}, try_cast({text} AS date), NULL)")
+
+    return F.coalesce(*map(read_as, forms))
 
 
 def date_form(column: str) -> Column:
-    """Name the spelling by which ``read_date`` reads a value."""
+    """Name the spelling by which ``read_date`` reads a value by default."""
     branches = [f"WHEN {_spelled(column, pattern)} THEN '{form}'" for form, (pattern, _) in _DATE_FORMS.items()]
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -1,18 +1,19 @@
 """Sorting raw rows into clean, typed rows and rejected ones.
 
-Everything here works row by row without a shuffle, on batches and streams alike.
+Everything here works row by row without a shuffle, and but for ``parse_once`` on streams too.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from touchline.config import TEAM_ALIASES
+from touchline.config import DATE_FORMS, TEAM_ALIASES
 from touchline.functions.matches import of_winner
 from touchline.functions.text import clean_name, is_missing, is_too_long, read_date, read_number
+from touchline.runtime import materialize
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS, RawLayout
 
 DRAW = "draw"
@@ -20,35 +21,30 @@ DRAW = "draw"
 
 def typed_results(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Return the usable results, repeats included, with unified team names and the winner's name."""
-    return (
-        _with_readings(raw, RAW_RESULTS)
-        .where(~_is_unusable(RAW_RESULTS))
-        .select(
-            "src_seq",
-            _reading("result_date").alias("match_date"),
-            clean_name("home_team", aliases).alias("home_team"),
-            clean_name("away_team", aliases).alias("away_team"),
-            _reading("home_score").alias("home_team_score"),
-            _reading("away_score").alias("away_team_score"),
-            "tournament",
-            clean_name("country", aliases).alias("match_location"),
-        )
-        .withColumn("match_winner", F.coalesce(of_winner("home_team", "away_team"), F.lit(DRAW)))
-    )
+    usable = _with_readings(raw, RAW_RESULTS).where(~_is_unusable(RAW_RESULTS)).select(*_result_columns(aliases))
+    return usable.withColumn("match_winner", F.coalesce(of_winner("home_team", "away_team"), F.lit(DRAW)))
 
 
 def typed_ratings(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Return the usable ratings, repeats and placeholders included, with unified team names."""
-    return (
-        _with_readings(raw, RAW_RATINGS)
-        .where(~_is_unusable(RAW_RATINGS))
-        .select(
-            "src_seq",
-            _reading("rating_date").alias("rating_date"),
-            clean_name("team", aliases).alias("country"),
-            _reading("rating").alias("rating"),
-        )
+    return _with_readings(raw, RAW_RATINGS).where(~_is_unusable(RAW_RATINGS)).select(*_rating_columns(aliases))
+
+
+def parse_once(
+    raw: DataFrame, layout: RawLayout, aliases: Mapping[str, str], date_forms: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Parse a batch into one scratch table, and return its typed rows and its ``unusable_rows`` from there."""
+    typed = _result_columns(aliases) if layout is RAW_RESULTS else _rating_columns(aliases)
+    flagged = _with_readings(raw, layout, date_forms).withColumn("_rejected", _is_unusable(layout))
+    sorted_out = flagged.select(
+        "_rejected",
+        F.when(F.col("_rejected"), F.struct(*raw.columns)).alias("_raw"),
+        F.when(F.col("_rejected"), _first_fault(layout)).alias("_fault"),
+        *typed,
     )
+    parsed = materialize(sorted_out, f"parsed-{layout.source}")
+    clean, rejected = parsed.where("NOT _rejected"), parsed.where("_rejected")
+    return clean.drop("_rejected", "_raw", "_fault"), rejected.select("_raw.*", "_fault.*")
 
 
 def team_names(raw_results: DataFrame) -> DataFrame:
@@ -61,6 +57,33 @@ def unusable_rows(raw: DataFrame, layout: RawLayout) -> DataFrame:
 
     A row with several faults is reported by the first kind of fault, then by the first such column.
     """
+    rejected = _with_readings(raw, layout).where(_is_unusable(layout))
+    return rejected.select(*raw.columns, F.inline(F.array(_first_fault(layout))))
+
+
+def _result_columns(aliases: Mapping[str, str]) -> list[Column | str]:
+    return [
+        "src_seq",
+        _reading("result_date").alias("match_date"),
+        clean_name("home_team", aliases).alias("home_team"),
+        clean_name("away_team", aliases).alias("away_team"),
+        _reading("home_score").alias("home_team_score"),
+        _reading("away_score").alias("away_team_score"),
+        "tournament",
+        clean_name("country", aliases).alias("match_location"),
+    ]
+
+
+def _rating_columns(aliases: Mapping[str, str]) -> list[Column | str]:
+    return [
+        "src_seq",
+        _reading("rating_date").alias("rating_date"),
+        clean_name("team", aliases).alias("country"),
+        _reading("rating").alias("rating"),
+    ]
+
+
+def _first_fault(layout: RawLayout) -> Column:
     faults = [
         *(("missing", column, is_missing(column)) for column in layout.checked),
         ("bad_date", layout.date, _reading(layout.date).isNull()),
@@ -71,16 +94,16 @@ def unusable_rows(raw: DataFrame, layout: RawLayout) -> DataFrame:
         F.when(applies, F.expr(f"struct('{reason}' AS reason, '{column}' AS column_name, {column} AS raw_value)"))
         for reason, column, applies in faults
     ]
-    rejected = _with_readings(raw, layout).where(_is_unusable(layout))
-    return rejected.select(*raw.columns, F.inline(F.array(F.coalesce(*findings))))
+    return F.coalesce(*findings)
 
 
 def _reading(column: str) -> Column:
     return F.col(f"_read_{column}")
 
 
-def _with_readings(raw: DataFrame, layout: RawLayout) -> DataFrame:
-    readings = {layout.date: read_date(layout.date), **{column: read_number(column) for column in layout.numbers}}
+def _with_readings(raw: DataFrame, layout: RawLayout, date_forms: Sequence[str] = DATE_FORMS) -> DataFrame:
+    readings = {column: read_number(column) for column in layout.numbers}
+    readings[layout.date] = read_date(layout.date, date_forms)
     # A filter cannot be pushed below a generator. With a plain projection, Catalyst would copy the
     # parsing into every later filter and run it several times per row.
     named = [reading.alias(f"_read_{column}") for column, reading in readings.items()]

@@ -26,16 +26,19 @@ def delivered_names(results: DataFrame | None = None, ratings: DataFrame | None
     return materialize(reduce(DataFrame.unionByName, mentions).distinct(), "names")
 
 
+def new_names(names: DataFrame, spec: TableSpec, existing: DataFrame | None = None) -> DataFrame:
+    """Return the delivered names of one dimension, without those that ``existing`` holds."""
+    delivered = names.where(F.col("dimension") == spec.name).select(F.col("name").alias(spec.label))
+    return delivered if existing is None else delivered.join(existing, spec.label, "left_anti")
+
+
 def new_members(names: DataFrame, spec: TableSpec, existing: DataFrame | None = None, after: int = 0) -> DataFrame:
     """Return dimension rows for the delivered names that ``existing`` lacks, or for all of them.
 
     Ids run from ``after + 1`` in order of name, so they don't depend on how the delivery was split
     or ordered.
     """
-    members = names.where(F.col("dimension") == spec.name).select(F.col("name").alias(spec.label))
-    if existing is not None:
-        members = members.join(existing, spec.label, "left_anti")
-    return number_rows(members, [spec.label], spec.key, after).select(*spec.columns)
+    return number_rows(new_names(names, spec, existing), [spec.label], spec.key, after).select(*spec.columns)
 
 
 def lowest_ids(dimension: DataFrame, spec: TableSpec) -> DataFrame:

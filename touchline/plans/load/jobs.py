@@ -84,7 +84,7 @@ def build_ratings(spark: SparkSession, data_dir: str, target: str | None = None)
     names = delivered_names(clean_results(spark, data_dir), ratings)
     store = Store(spark, target)
     countries = store.stage(COUNTRIES.name, new_members(names, COUNTRIES))
-    facts = store.stage(RATINGS.name, rating_facts(keyed_ratings(ratings, countries.read(spark))))
+    facts = store.stage(RATINGS.name, rating_facts(keyed_ratings(ratings, countries.read(spark))), RATINGS.date)
     publish_rebuilt(store, {COUNTRIES.name: countries, RATINGS.name: facts})
     named = with_names(store.read(RATINGS.name), store.read(COUNTRIES.name), COUNTRIES, country_name="country_id")
     return named.select("rating_id", "country_name", "rating_date", "rating")
@@ -97,8 +97,9 @@ def build_matches(spark: SparkSession, data_dir: str, target: str | None = None)
     dimensions = stage_dimensions(store, results, ratings)
     countries, tournaments = (dimensions[spec.name].read(spark) for spec in DIMENSIONS)
     history = delivered_history(keyed_ratings(ratings, countries))
-    facts = store.stage(MATCHES.name, match_facts(keyed_results(results, countries, tournaments), history))
-    publish_rebuilt(store, {**dimensions, MATCHES.name: facts})
+    facts = match_facts(keyed_results(results, countries, tournaments), history)
+    matches = store.stage(MATCHES.name, facts, MATCHES.date, in_date_order=True)
+    publish_rebuilt(store, {**dimensions, MATCHES.name: matches})
     return store.read(MATCHES.name)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.joins import lookup
 from touchline.runtime import materialize
-from touchline.schemas import MATCHES
+from touchline.schemas import FACT_DATES, MATCHES
 from touchline.sources.store import Store
 from touchline.sources.tables import Warehouse
 
@@ -48,7 +48,8 @@ def append_staged(store: Store, staged: DataFrame) -> DataFrame:
     screened = screen_matches(staged, Warehouse.assemble(lambda spec: store.read(spec.name)))
     accepted = F.col("status") == APPENDED
     written = store.stage_all(
-        {MATCHES.name: screened.where(accepted).select(*MATCHES.columns), REFUSED_MATCHES: screened.where(~accepted)}
+        {MATCHES.name: screened.where(accepted).select(*MATCHES.columns), REFUSED_MATCHES: screened.where(~accepted)},
+        FACT_DATES,
     )
     appended, refused = written[MATCHES.name], written[REFUSED_MATCHES]
     store.publish({MATCHES.name: store.extended(MATCHES.name, appended), REFUSED_MATCHES: refused})

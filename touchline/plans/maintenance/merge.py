@@ -1,10 +1,11 @@
 """Upserting a new delivery into the dimensions and the fact tables.
 
-A merge first works out, and writes down, what changes. New rows are appended; a fact table is
-rewritten only if some stored row must change; and everything is published in one step.
+A merge first works out, and writes down, what changes. It compares the delivery with the stored facts
+of its own years, appends the new rows, rewrites only the years in which a stored row changes, and
+publishes everything in one step. Other years are read only for their ids, and only if new ids are needed.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,37 +20,37 @@ from touchline.plans.load.dimensions import (
     keyed_results,
     lowest_ids,
     new_members,
+    new_names,
     with_ids,
 )
 from touchline.plans.load.enrichment import history_by_id, of_playing_teams
 from touchline.plans.load.facts import match_facts, rating_facts
 from touchline.runtime import in_parallel, materialize
 from touchline.schemas import COUNTRIES, DIMENSIONS, FACTS, MATCHES, RATINGS, TOURNAMENTS, TableSpec
-from touchline.sources.store import Store, Table
+from touchline.sources.store import Store, Table, years_in
 
 
-def stage_extended(store: Store, names: DataFrame, highest_ids: Mapping[str, int]) -> dict[str, Table]:
-    """Stage the dimensions named in ``highest_ids`` with their new names appended after those ids."""
-
-    def extend(spec: TableSpec) -> Table:
-        members = new_members(names, spec, store.read(spec.name), after=highest_ids[spec.name])
-        return store.extended(spec.name, store.stage(spec.name, members))
-
-    steps = {spec.name: partial(extend, spec) for spec in DIMENSIONS if spec.name in highest_ids}
-    return dict(zip(steps, in_parallel(store.spark, *steps.values())))
+def stage_extended(store: Store, names: DataFrame, spec: TableSpec, highest_id: int) -> Table:
+    """Stage a dimension with its new names appended after this id."""
+    members = new_members(names, spec, store.read(spec.name), after=highest_id)
+    return store.extended(spec.name, store.stage(spec.name, members))
 
 
 def stage_updated(store: Store, spec: TableSpec, updates: DataFrame) -> Table:
-    """Stage a table with ``updates`` applied by primary key; with none, its files are kept as they are."""
-    if updates.isEmpty():
-        return store.tables[spec.name]
-    return store.stage(spec.name, apply_updates(store.read(spec.name), updates, spec.key))
+    """Stage a fact table with ``updates`` applied by primary key. They also name each row's unchanged date."""
+    table, years = store.tables[spec.name], years_in(updates, spec.date)
+    if not years:
+        return table
+    touched = table.of_years(years)
+    rewritten = apply_updates(touched.read(store.spark), updates.drop(spec.date), spec.key)
+    return table - touched + store.stage(spec.name, rewritten, spec.date)
 
 
 def merge_names(store: Store, results: DataFrame, ratings: DataFrame) -> DataFrame:
     """Add a delivery's new names to both dimensions; return ``dimension``, ``id``, ``name`` and ``is_new``."""
     highest_ids = {spec.name: highest_number(store.read(spec.name), spec.key) for spec in DIMENSIONS}
-    store.publish(stage_extended(store, delivered_names(results, ratings), highest_ids))
+    names = delivered_names(results, ratings)
+    store.publish(_for_each(store, DIMENSIONS, lambda spec: stage_extended(store, names, spec, highest_ids[spec.name])))
 
     def members(spec: TableSpec) -> DataFrame:
         return store.read(spec.name).selectExpr(
@@ -68,23 +69,24 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     Only the last delivered copy of a match counts. Known matches take its scores and winner.
     Unknown ones are inserted with the stored ratings in force on their date.
     """
-    dimensions = _stage_dimensions(store, partial(delivered_names, results), DIMENSIONS)
+    dimensions = _stage_dimensions(store, delivered_names(results), DIMENSIONS)
     countries, tournaments = (lowest_ids(dimensions[spec.name].read(store.spark), spec) for spec in DIMENSIONS)
     teams = ["home_team_id", "away_team_id"]
     known, unknown = _compare(store, MATCHES, keyed_results(results, countries, tournaments), "match_date", teams)
 
     updates = known.where("home_team_score <> old.home_team_score OR away_team_score <> old.away_team_score").select(
         "old.match_id",
+        "match_date",
         "home_team_score",
         "away_team_score",
         of_winner("old.home_team_id", "old.away_team_id").alias("winner_id"),
     )
 
-    def inserts_after(highest_id: int) -> DataFrame:
-        ratings = of_playing_teams(store.read(RATINGS.name), "country_id", unknown, "team_id")
-        return match_facts(unknown, history_by_id(ratings), highest_id)
+    def as_facts(rows: DataFrame, highest_id: int) -> DataFrame:
+        ratings = of_playing_teams(store.read(RATINGS.name), "country_id", rows, "team_id")
+        return match_facts(rows, history_by_id(ratings), highest_id)
 
-    return _publish_merge(store, MATCHES, dimensions, updates, inserts_after)
+    return _publish_merge(store, MATCHES, dimensions, updates, unknown, as_facts)
 
 
 def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
@@ -92,11 +94,11 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
 
     Only the last delivered rating of a team and date counts, and it revises all stored copies.
     """
-    dimensions = _stage_dimensions(store, partial(delivered_names, ratings=ratings), [COUNTRIES])
+    dimensions = _stage_dimensions(store, delivered_names(ratings=ratings), [COUNTRIES])
     countries = lowest_ids(dimensions[COUNTRIES.name].read(store.spark), COUNTRIES)
     known, unknown = _compare(store, RATINGS, keyed_ratings(ratings, countries), "rating_date", ["country_id"])
-    updates = known.where("rating <> old.rating").select("old.rating_id", "rating")
-    return _publish_merge(store, RATINGS, dimensions, updates, partial(rating_facts, unknown))
+    updates = known.where("rating <> old.rating").select("old.rating_id", "rating_date", "rating")
+    return _publish_merge(store, RATINGS, dimensions, updates, unknown, rating_facts)
 
 
 def _compare(
@@ -113,13 +115,14 @@ def _compare(
         lambda: materialize(delivery.groupBy(*identity).agg(*latest), "delivered"),
         lambda: materialize(_twin_ids(store.read(COUNTRIES.name)), "twin-ids"),
     )
+    same_years = store.tables[spec.name].of_years(years_in(delivered, date)).read(store.spark)
     # Teams are compared by name, and the delivery carries the lowest id of each name.
-    stored = store.read(spec.name).select(*identity, F.struct(*spec.required).alias("old"))
+    stored = same_years.select(*identity, F.struct(*spec.required).alias("old"))
     stored = lookup(stored, twins, "country_id", "lowest_id", **{f"lowest_{team}": team for team in teams})
     stored = stored.select(date, *(F.coalesce(f"lowest_{team}", team).alias(team) for team in teams), "old")
 
     known = materialize(stored.join(delivered, identity), "known")
-    return known, delivered.join(known.select("src_seq").distinct(), "src_seq", "left_anti")
+    return known, materialize(delivered.join(known.select("src_seq").distinct(), "src_seq", "left_anti"), "unknown")
 
 
 def _twin_ids(countries: DataFrame) -> DataFrame:
@@ -128,11 +131,18 @@ def _twin_ids(countries: DataFrame) -> DataFrame:
     return named_alike.where("lowest_id < country_id").select("country_id", "lowest_id")
 
 
-def _stage_dimensions(
-    store: Store, find_names: Callable[[], DataFrame], specs: Sequence[TableSpec]
-) -> dict[str, Table]:
-    names, *highest = in_parallel(store.spark, find_names, *(partial(_highest_in_use, store, spec) for spec in specs))
-    return stage_extended(store, names, {spec.name: number for spec, number in zip(specs, highest)})
+def _stage_dimensions(store: Store, names: DataFrame, specs: Sequence[TableSpec]) -> dict[str, Table]:
+    def extend(spec: TableSpec) -> Table:
+        if new_names(names, spec, store.read(spec.name)).isEmpty():
+            return store.tables[spec.name]
+        return stage_extended(store, names, spec, _highest_in_use(store, spec))
+
+    return _for_each(store, specs, extend)
+
+
+def _for_each(store: Store, specs: Sequence[TableSpec], stage: Callable[[TableSpec], Table]) -> dict[str, Table]:
+    staged = in_parallel(store.spark, *(partial(stage, spec) for spec in specs))
+    return {spec.name: table for spec, table in zip(specs, staged)}
 
 
 def _highest_in_use(store: Store, dimension: TableSpec) -> int:
@@ -149,12 +159,15 @@ def _publish_merge(
     spec: TableSpec,
     dimensions: dict[str, Table],
     updates: DataFrame,
-    inserts_after: Callable[[int], DataFrame],
+    unknown: DataFrame,
+    as_facts: Callable[[DataFrame, int], DataFrame],
 ) -> DataFrame:
     """Write the updated and the inserted facts side by side, publish them, and read them back."""
 
     def insert() -> Table:
-        return store.stage(spec.name, inserts_after(highest_number(store.read(spec.name), spec.key)))
+        if unknown.isEmpty():
+            return Table(spec.schema, [])
+        return store.stage(spec.name, as_facts(unknown, highest_number(store.read(spec.name), spec.key)), spec.date)
 
     earlier, inserted = in_parallel(store.spark, partial(stage_updated, store, spec, updates), insert)
     store.publish({**dimensions, spec.name: earlier + inserted})

@@ -39,7 +39,7 @@ def restate(store: Store) -> DataFrame:
     """Correct the outdated ratings in ``matches``, log them in ``restatements``, and return them."""
     logged = store.stage(RESTATEMENTS, outdated_ratings(store.read(MATCHES.name), store.read(RATINGS.name)))
     changes = logged.read(store.spark)
-    corrections = changes.selectExpr("match_id", *(f"new_{side}_rating AS {side}_team_rating" for side in SIDES))
-    matches = stage_updated(store, MATCHES, corrections)
+    corrected = (f"new_{side}_rating AS {side}_team_rating" for side in SIDES)
+    matches = stage_updated(store, MATCHES, changes.selectExpr("match_id", "match_date", *corrected))
     store.publish({MATCHES.name: matches, RESTATEMENTS: store.extended(RESTATEMENTS, logged)})
     return changes

@@ -6,7 +6,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import RATING_WINDOW, DateWindow
-from touchline.functions.numeric import in_window
 from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.models import evaluation, identities, missing_ratings, outcomes, trends
 from touchline.plans.reports.upsets import underdog_records
@@ -19,7 +18,7 @@ FIRST_FORECAST_DAY = date(2020, 1, 1)
 
 def fit_win_curve(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """Learn a smooth curve for the chance of winning from rating lead and hosting, in place of gap bins."""
-    return outcomes.win_curve(read_stored(spark, data_dir, MATCHES).where(in_window("match_date", window)))
+    return outcomes.win_curve(read_stored(spark, data_dir, MATCHES, window))
 
 
 def fit_goal_model(spark: SparkSession, data_dir: str) -> DataFrame:

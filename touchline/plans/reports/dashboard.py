@@ -6,8 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from touchline.config import FEATURED_TEAMS
+from touchline.functions.matches import is_major
 from touchline.plans.reports import calibration, competitiveness, rating_charts, scoring, upsets, views
-from touchline.runtime import materialize
+from touchline.runtime import in_parallel, materialize
 from touchline.sources.store import Store
 from touchline.sources.tables import Warehouse
 
@@ -30,8 +31,11 @@ def refresh(warehouse: Warehouse, store: Store, teams: Sequence[str] = FEATURED_
     All are computed from one state of the warehouse and published together.
     """
     matches = views.detailed_matches(warehouse)
-    rated = views.rated_within(matches)
-    totals = materialize(scoring.scoring_totals(matches, "tournament_name"), "scoring-totals")
+    rated, totals = in_parallel(
+        store.spark,
+        lambda: materialize(views.rated_within(matches).where(is_major()).select(*views.DETAIL_COLUMNS), "majors"),
+        lambda: materialize(scoring.scoring_totals(matches, "tournament_name"), "scoring-totals"),
+    )
     store.overwrite(
         {
             "top_underdogs": upsets.best_underdogs(rated),

@@ -23,12 +23,12 @@ from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse, read_stored
 
 
-def _details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return views.detailed_matches(open_warehouse(spark, data_dir))
+def _details(spark: SparkSession, data_dir: str, needed: DateWindow | None = None) -> DataFrame:
+    return views.detailed_matches(open_warehouse(spark, data_dir, needed))
 
 
 def _rated(spark: SparkSession, data_dir: str, window: DateWindow) -> DataFrame:
-    return views.rated_within(_details(spark, data_dir), window)
+    return views.rated_within(_details(spark, data_dir, window), window)
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +133,7 @@ def favorite_calibration(
     spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW, bins: GapBins = GAP_BINS
 ) -> DataFrame:
     """Show how often the higher-rated side wins a decided match, by size of the rating gap."""
-    return calibration.favorite_win_rates(_details(spark, data_dir), window, bins)
+    return calibration.favorite_win_rates(_details(spark, data_dir, window), window, bins)
 
 
 def pre_match_calibration(
@@ -192,24 +192,24 @@ def host_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_history(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """List all ratings of a window with their team names, in date order."""
-    return rating_charts.in_date_order(open_warehouse(spark, data_dir), window)
+    return rating_charts.in_date_order(open_warehouse(spark, data_dir, window), window)
 
 
 def rating_trends(
     spark: SparkSession, data_dir: str, teams: Sequence[str] | None = FEATURED_TEAMS, window: DateWindow = RATING_WINDOW
 ) -> DataFrame:
     """Give the rating series of the chosen teams, for comparison over time."""
-    return rating_charts.series_of(open_warehouse(spark, data_dir), teams, window)
+    return rating_charts.series_of(open_warehouse(spark, data_dir, window), teams, window)
 
 
 def top_ratings(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW, top: int = 10) -> DataFrame:
     """List the highest ratings on the most recent rating date of the window."""
-    return rating_charts.latest_top(open_warehouse(spark, data_dir), window, top)
+    return rating_charts.latest_top(open_warehouse(spark, data_dir, window), window, top)
 
 
 def rated_countries(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """List the teams that can be chosen for a rating chart."""
-    return rating_charts.selectable_teams(open_warehouse(spark, data_dir), window)
+    return rating_charts.selectable_teams(open_warehouse(spark, data_dir, window), window)
 
 
 def dashboard_refresh(

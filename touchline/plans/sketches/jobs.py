@@ -11,7 +11,7 @@ from touchline.sources.tables import open_warehouse, read_stored
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str, window: DateWindow = MATCH_WINDOW) -> DataFrame:
     """Estimate the quartiles and the 95th percentile of the rating gap in every tournament."""
-    return estimates.gap_quantiles(rated_within(tournament_matches(open_warehouse(spark, data_dir)), window))
+    return estimates.gap_quantiles(rated_within(tournament_matches(open_warehouse(spark, data_dir, window)), window))
 
 
 def approx_tournament_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.config import RATING_WINDOW, DateWindow
-from touchline.functions.numeric import in_window
 from touchline.plans.teams import elo, network, records, strengths
 from touchline.schemas import MATCHES
 from touchline.sources.tables import open_warehouse, read_stored
@@ -37,7 +36,7 @@ def recompute_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_strengths(spark: SparkSession, data_dir: str, window: DateWindow = RATING_WINDOW) -> DataFrame:
     """Estimate each team's strength over a window from results alone, allowing for whom it played."""
-    return strengths.bradley_terry(read_stored(spark, data_dir, MATCHES).where(in_window("match_date", window)))
+    return strengths.bradley_terry(read_stored(spark, data_dir, MATCHES, window))
 
 
 def win_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.sources.files import TemporaryFolder
 
 # The plans leave join strategies to adaptive execution: it broadcasts a side only after measuring
-# it, and otherwise splits the partitions of hot keys. Streaming state is kept off the heap.
+# it, and otherwise splits the partitions of hot keys. A table's few hundred year folders are listed
+# without a job of their own. Streaming state is kept off the heap.
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "512",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -31,17 +33,22 @@ def get_session(name: str = "touchline") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """True for ``local`` masters, whose tasks run in the application's own JVM; ``local-cluster`` is not one."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that ``spark.checkpoint.dir`` names, which every executor can reach.
 
-    Only a local session may do without a checkpoint folder; it is given a temporary one.
+    Only a single-process session may do without one; it is given a temporary folder that ends with it.
     """
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
+    context.setCheckpointDir(TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "touchline").uri)
     return context.getCheckpointDir()
 
 
@@ -83,9 +90,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order."""
+    """Run independent Spark actions side by side, in the caller's scratch scope, and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
 
 

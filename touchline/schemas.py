@@ -62,7 +62,7 @@ RAW_RATINGS = RawLayout(
 )
 
 FILE_LINES_SCHEMA = "file_name string, line_no int, line_text string"
-BROKEN_LINES_SCHEMA = "file_name string, line_no bigint, line_text string, reason string"
+BROKEN_LINES_SCHEMA = "file_name string, record_no bigint, line_text string, reason string"
 
 
 @dataclass(frozen=True)
@@ -90,6 +90,11 @@ class TableSpec:
         """The name column of a dimension; facts have none."""
         return next((column for column, kind in self.types.items() if kind == "string"), None)
 
+    @property
+    def date(self) -> str | None:
+        """The date column of a fact table, by whose year it is stored; dimensions have none."""
+        return next((column for column, kind in self.types.items() if kind == "date"), None)
+
     @property
     def schema(self) -> str:
         return ", ".join(f"{column} {kind}" for column, kind in self.types.items())
@@ -142,3 +147,4 @@ RATINGS = TableSpec(
 DIMENSIONS = (COUNTRIES, TOURNAMENTS)
 FACTS = (MATCHES, RATINGS)
 WAREHOUSE_TABLES = DIMENSIONS + FACTS
+FACT_DATES = {spec.name: spec.date for spec in FACTS}

@@ -1,6 +1,7 @@
 """A relational database as a home for the warehouse, reached over JDBC."""
 
-from collections.abc import Iterator, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
@@ -9,7 +10,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from touchline.config import MAX_NAME_LENGTH
-from touchline.runtime import in_parallel
+from touchline.runtime import in_parallel, is_single_process
 from touchline.schemas import DIMENSIONS, FACTS, WAREHOUSE_TABLES, TableSpec
 from touchline.sources.tables import Warehouse
 
@@ -18,12 +19,23 @@ URL_SETTING = "spark.touchline.database.url"
 
 @dataclass(frozen=True)
 class Database:
-    """How to reach a database, and how many connections one table may use at a time."""
+    """How to reach a database, and how many connections one table may use at a time.
+
+    The tables live in ``schema``, which is created if need be, or else in the connection's default one.
+    """
 
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 10_000
+    schema: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.schema is not None and not self.schema.isidentifier():
+            raise ValueError(f"{self.schema!r} is not a plain name for a schema")
+
+    def qualified(self, table: str) -> str:
+        return f"{self.schema}.{table}" if self.schema else table
 
     @property
     def is_derby(self) -> bool:
@@ -38,7 +50,7 @@ def default_database(spark: SparkSession) -> Database:
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
-    if spark.sparkContext.master.split("[")[0] != "local":
+    if not is_single_process(spark):
         raise RuntimeError(f"Pass a database, or set {URL_SETTING} to one that all executors can reach.")
     java_settings = spark._jvm.System.getProperties()
     java_settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
@@ -47,34 +59,29 @@ def default_database(spark: SparkSession) -> Database:
     return Database("jdbc:derby:memory:touchline;create=true", connections=2)
 
 
-def create_table_sql(spec: TableSpec, database: Database) -> str:
-    """Return the DDL of a warehouse table, with its required values and keys."""
-    # Derby measures text in UTF-16 units, of which one character can take two.
-    text_type = f"varchar({MAX_NAME_LENGTH * (2 if database.is_derby else 1)})"
-    parts = [
-        f"{column} {text_type if kind == 'string' else kind}{' NOT NULL' if column in spec.required else ''}"
-        for column, kind in spec.types.items()
-    ]
-    parts.append(f"PRIMARY KEY ({spec.key})")
-    parts += [
-        f"FOREIGN KEY ({column}) REFERENCES {parent.name} ({parent.key})"
-        for column, parent in spec.references.items()
-    ]
-    return f"CREATE TABLE {spec.name} ({', '.join(parts)})"
-
-
 def write_warehouse(warehouse: Warehouse, database: Database) -> None:
-    """Drop and create the four tables, then fill the dimensions before the facts that refer to them."""
-    spark = warehouse.matches.sparkSession
-    with _transaction(spark, database) as connection, closing(connection.createStatement()) as statement:
-        existing = _table_names(connection)
-        for spec in reversed(WAREHOUSE_TABLES):
-            if spec.name in existing:
-                statement.execute(f"DROP TABLE {spec.name}")
+    """Replace the four tables. If anything fails, the earlier ones stay as they were.
+
+    New tables are filled under names of their own, dimensions first. One transaction then drops the old
+    tables, renames the new ones and adds the foreign keys, so the database needs transactional DDL.
+    """
+    spark, run = warehouse.matches.sparkSession, uuid.uuid4().hex[:12]
+    drafts = {spec.name: f"{spec.name}_{run}" for spec in WAREHOUSE_TABLES}
+    with _transaction(spark, database) as connection:
+        if database.schema and database.schema.lower() not in _schema_names(connection):
+            _execute(connection, f"CREATE SCHEMA {database.schema}")
         for spec in WAREHOUSE_TABLES:
-            statement.execute(create_table_sql(spec, database))
-    for specs in (DIMENSIONS, FACTS):
-        in_parallel(spark, *(partial(append_rows, warehouse.table(spec), database, spec.name) for spec in specs))
+            _execute(connection, f"CREATE TABLE {database.qualified(drafts[spec.name])} ({_columns(spec, database)})")
+    try:
+        for specs in (DIMENSIONS, FACTS):
+            fills = [partial(append_rows, warehouse.table(spec), database, drafts[spec.name]) for spec in specs]
+            in_parallel(spark, *fills)
+        with _transaction(spark, database) as connection:
+            _drop_tables(connection, database, reversed(drafts))
+            _put_in_place(connection, database, drafts)
+    finally:
+        with _transaction(spark, database) as connection:
+            _drop_tables(connection, database, drafts.values())
 
 
 def append_rows(rows: DataFrame, database: Database, table: str) -> None:
@@ -84,7 +91,7 @@ def append_rows(rows: DataFrame, database: Database, table: str) -> None:
     Should it be lost just after committing, the primary key fails the retry rather than double rows.
     """
     writer = rows.write.options(numPartitions=database.connections, batchsize=database.batch_rows)
-    writer.jdbc(database.url, table, mode="append", properties=dict(database.properties))
+    writer.jdbc(database.url, database.qualified(table), mode="append", properties=dict(database.properties))
 
 
 def read_query(spark: SparkSession, database: Database, query: str) -> DataFrame:
@@ -96,10 +103,10 @@ def read_warehouse(spark: SparkSession, database: Database) -> Warehouse:
     """Open the four tables of a database, each scanned in parallel ranges of its primary key."""
 
     def scan(spec: TableSpec) -> DataFrame:
-        bounds = f"SELECT min({spec.key}) AS lowest, max({spec.key}) AS highest FROM {spec.name}"
+        bounds = f"SELECT min({spec.key}) AS lowest, max({spec.key}) AS highest FROM {database.qualified(spec.name)}"
         lowest, highest = read_query(spark, database, bounds).first()
         reader = _reader(spark, database).options(
-            dbtable=spec.name,
+            dbtable=database.qualified(spec.name),
             partitionColumn=spec.key,
             lowerBound=lowest or 0,
             upperBound=highest or 0,
@@ -131,10 +138,46 @@ def _transaction(spark: SparkSession, database: Database) -> Iterator[JavaObject
         connection.commit()
 
 
-def _table_names(connection: JavaObject) -> set[str]:
+def _execute(connection: JavaObject, sql: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.execute(sql)
+
+
+def _columns(spec: TableSpec, database: Database) -> str:
+    """Declare a table's columns with its required values and primary key."""
+    # Derby measures text in UTF-16 units, of which one character can take two.
+    text_type = f"varchar({MAX_NAME_LENGTH * (2 if database.is_derby else 1)})"
+    columns = [
+        f"{column} {text_type if kind == 'string' else kind}{' NOT NULL' if column in spec.required else ''}"
+        for column, kind in spec.types.items()
+    ]
+    return ", ".join([*columns, f"PRIMARY KEY ({spec.key})"])
+
+
+def _put_in_place(connection: JavaObject, database: Database, drafts: Mapping[str, str]) -> None:
+    rename = "RENAME TABLE {} TO {}" if database.is_derby else "ALTER TABLE {} RENAME TO {}"
+    for spec in WAREHOUSE_TABLES:
+        _execute(connection, rename.format(database.qualified(drafts[spec.name]), spec.name))
+        for column, parent in spec.references.items():
+            key = f"FOREIGN KEY ({column}) REFERENCES {database.qualified(parent.name)} ({parent.key})"
+            _execute(connection, f"ALTER TABLE {database.qualified(spec.name)} ADD {key}")
+
+
+def _drop_tables(connection: JavaObject, database: Database, names: Iterable[str]) -> None:
+    """Drop those of these tables that the warehouse's schema has."""
+    schema, existing = (database.schema or connection.getSchema() or "").lower(), set()
+    with closing(connection.getMetaData().getTables(connection.getCatalog(), None, "%", None)) as found:
+        while found.next():
+            if (found.getString("TABLE_SCHEM") or "").lower() == schema:
+                existing.add(found.getString("TABLE_NAME").lower())
+    for name in names:
+        if name in existing:
+            _execute(connection, f"DROP TABLE {database.qualified(name)}")
+
+
+def _schema_names(connection: JavaObject) -> set[str]:
     names = set()
-    metadata = connection.getMetaData()
-    with closing(metadata.getTables(connection.getCatalog(), connection.getSchema(), "%", None)) as found:
+    with closing(connection.getMetaData().getSchemas()) as found:
         while found.next():
-            names.add(found.getString("TABLE_NAME").lower())
+            names.add(found.getString("TABLE_SCHEM").lower())
     return names

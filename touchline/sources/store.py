@@ -6,28 +6,61 @@ rewrite a table that the same job reads. So jobs *stage* their output in new fol
 """
 
 import json
+import re
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Container, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.runtime import in_parallel, scratch_folder
 from touchline.sources.files import Location
 
 
+def year_of(folder: str) -> int | None:
+    """Return the one year that a folder holds, or ``None`` if it may hold any."""
+    named = re.search(r"/year=(-?\d+)$", folder)
+    return int(named[1]) if named else None
+
+
+def years_in(rows: DataFrame, date: str) -> set[int]:
+    """Collect the distinct years of a column, of which the calendar allows only so many."""
+    return {year for (year,) in rows.select(F.year(date)).distinct().collect()}
+
+
+def fold(rows: DataFrame, keys: Sequence[str], merge: Mapping[str, str]) -> DataFrame:
+    """Make one row per key, by an SQL aggregate for each other column."""
+    return rows.groupBy(*keys).agg(*(F.expr(rule).alias(column) for column, rule in merge.items()))
+
+
 @dataclass(frozen=True)
 class Table:
-    """The schema of a table and the Parquet folders that hold its rows."""
+    """The schema of a table and the Parquet folders that hold its rows.
+
+    A table that takes upserts has ``keys`` and ``merge``, by which its rows are folded on reading.
+    """
 
     schema: str
     folders: list[str]
+    keys: Sequence[str] = ()
+    merge: Mapping[str, str] = field(default_factory=dict)
 
     def __add__(self, more: "Table") -> "Table":
-        return Table(self.schema, self.folders + more.folders)
+        return replace(self, folders=self.folders + more.folders)
+
+    def __sub__(self, part: "Table") -> "Table":
+        return replace(self, folders=[folder for folder in self.folders if folder not in part.folders])
+
+    def of_years(self, years: Container[int]) -> "Table":
+        """Leave out the folders that hold only other years."""
+        return replace(self, folders=[path for path in self.folders if year_of(path) is None or year_of(path) in years])
 
     def read(self, spark: SparkSession) -> DataFrame:
+        return fold(self.read_unfolded(spark), self.keys, self.merge) if self.keys else self.read_unfolded(spark)
+
+    def read_unfolded(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self.schema).parquet(*self.folders)
 
 
@@ -52,15 +85,25 @@ class Store:
             raise LookupError(f"No table {name!r} has been published in {self.root.uri}")
         return self.tables[name].read(self.spark)
 
-    def stage(self, name: str, rows: DataFrame) -> Table:
-        """Write rows to a new folder, where readers don't see them until they are published."""
-        folder = f"{self.root.uri}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        return Table(rows.schema.toNullable().toDDL(), [folder])
+    def stage(self, name: str, rows: DataFrame, date: str | None = None, in_date_order: bool = False) -> Table:
+        """Write rows to a new folder, where readers don't see them until they are published.
 
-    def stage_all(self, tables: Mapping[str, DataFrame]) -> dict[str, Table]:
-        """Stage several independent tables side by side."""
-        writes = [partial(self.stage, name, rows) for name, rows in tables.items()]
+        With a ``date`` column, each year gets a folder of its own, whose files are sorted by date.
+        That takes a shuffle, which splits large years, unless the rows are already ``in_date_order``.
+        """
+        folder = f"{self.root.uri}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
+        schema = rows.schema.toNullable().toDDL()
+        if date is None:
+            rows.write.parquet(folder)
+            return Table(schema, [folder])
+        dated = rows.withColumn("year", F.year(date))
+        gathered = dated if in_date_order else dated.hint("rebalance", "year")
+        gathered.sortWithinPartitions("year", date).write.partitionBy("year").parquet(folder)
+        return Table(schema, self._year_folders(folder))
+
+    def stage_all(self, tables: Mapping[str, DataFrame], dates: Mapping[str, str] | None = None) -> dict[str, Table]:
+        """Stage several independent tables side by side, by year those that have a column in ``dates``."""
+        writes = [partial(self.stage, name, rows, (dates or {}).get(name)) for name, rows in tables.items()]
         return dict(zip(tables, in_parallel(self.spark, *writes)))
 
     def extended(self, name: str, added: Table) -> Table:
@@ -90,17 +133,21 @@ class Store:
     def superseded_folders(self) -> list[str]:
         """List the folders that only earlier versions or stopped runs used, for a retention policy."""
         in_use = {folder for table in self.tables.values() for folder in table.folders}
-        written = {
+        staged = [
             f"{self.root.uri}/{name}/{folder}"
             for name in self.tables
             for folder in (self.root / name).names()
             if folder < f"{self.version + 1:06d}"
-        }
-        return sorted(written - in_use)
+        ]
+        return sorted({part for folder in staged for part in self._year_folders(folder) or [folder]} - in_use)
+
+    def _year_folders(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith("year=")]
 
     def _to_entry(self, table: Table) -> dict:
         """List a store's own folders relative to its root, so that it can be moved or copied whole."""
-        return {"schema": table.schema, "folders": [uri.removeprefix(f"{self.root.uri}/") for uri in table.folders]}
+        return asdict(table) | {"folders": [uri.removeprefix(f"{self.root.uri}/") for uri in table.folders]}
 
     def _from_entry(self, entry: dict) -> Table:
-        return Table(entry["schema"], [path if ":" in path else f"{self.root.uri}/{path}" for path in entry["folders"]])
+        folders = [path if ":" in path else f"{self.root.uri}/{path}" for path in entry["folders"]]
+        return Table(**entry | {"folders": folders})

@@ -8,7 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.schemas import WAREHOUSE_TABLES, RawLayout, TableSpec
+from touchline.config import DateWindow
+from touchline.functions.numeric import in_window
+from touchline.schemas import FACT_DATES, WAREHOUSE_TABLES, RawLayout, TableSpec
 from touchline.sources.store import Store, Table
 
 
@@ -55,35 +57,44 @@ def _holds_warehouse(store: Store) -> bool:
     return all(spec.name in store.tables for spec in WAREHOUSE_TABLES)
 
 
-def _warehouse_tables(spark: SparkSession, data_dir: str) -> dict[str, Table]:
+def _warehouse_tables(spark: SparkSession, data_dir: str, window: DateWindow | None = None) -> dict[str, Table]:
     """Locate a warehouse: the one that a load published there, or else plain ``stored_`` tables."""
     store = Store(spark, data_dir)
     if _holds_warehouse(store):
-        return {spec.name: store.tables[spec.name] for spec in WAREHOUSE_TABLES}
+        tables = {spec.name: store.tables[spec.name] for spec in WAREHOUSE_TABLES}
+        return {name: table.of_years(window.years) for name, table in tables.items()} if window else tables
     return {
         spec.name: Table(spec.schema, [table_path(store.root.uri, f"stored_{spec.name}")])
         for spec in WAREHOUSE_TABLES
     }
 
 
-def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """Read one table of the warehouse in ``data_dir``."""
-    return _warehouse_tables(spark, data_dir)[spec.name].read(spark)
+def read_stored(spark: SparkSession, data_dir: str, spec: TableSpec, window: DateWindow | None = None) -> DataFrame:
+    """Read one table of the warehouse in ``data_dir``, or the facts within a window."""
+    rows = _warehouse_tables(spark, data_dir, window)[spec.name].read(spark)
+    return rows.where(in_window(spec.date, window)) if window else rows
 
 
-def open_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Open one consistent state of a warehouse; later loads don't affect the returned tables."""
-    tables = _warehouse_tables(spark, data_dir)
+def open_warehouse(spark: SparkSession, data_dir: str, needed: DateWindow | None = None) -> Warehouse:
+    """Open one consistent state of a warehouse; later loads don't affect the returned tables.
+
+    A report that keeps only the facts of a window passes it as ``needed``. The folders of other years
+    are then not even listed.
+    """
+    tables = _warehouse_tables(spark, data_dir, needed)
     return Warehouse.assemble(lambda spec: tables[spec.name].read(spark))
 
 
-def working_copy(spark: SparkSession, data_dir: str, target: str | None) -> Store:
+def working_copy(spark: SparkSession, data_dir: str, target: str | None, share_files: bool = False) -> Store:
     """Open ``target`` for changes; if it is new, it starts as a copy of the warehouse in ``data_dir``.
 
-    The copy is shallow. It never writes to the original files, but it needs them until a job has
-    replaced the table that they hold.
+    With ``share_files`` nothing is copied. The target never writes to the original files, but it then
+    needs them to stay as they are.
     """
     store = Store(spark, target)
     if not _holds_warehouse(store):
-        store.publish(_warehouse_tables(spark, data_dir))
+        tables = _warehouse_tables(spark, data_dir)
+        if not share_files:
+            tables = store.stage_all({name: table.read(spark) for name, table in tables.items()}, FACT_DATES)
+        store.publish(tables)
     return store

@@ -1,16 +1,21 @@
-"""Keeping matches enriched while both results and ratings arrive as streams."""
+"""Keeping matches enriched while both results and ratings arrive as streams.
+
+Matches and ratings are kept by year, and a batch reads only the years that it can affect. A summary
+with each team's last rating of every year stands in for the others: it gives the rating that a team
+carries into a year, and a date by which a late rating has been superseded.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.operators.joins import lookup
-from touchline.plans.load.cleaning import team_names, typed_ratings, typed_results
+from touchline.functions.matches import SIDES
+from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.load.enrichment import enriched_results, of_playing_teams
-from touchline.runtime import materialize
+from touchline.runtime import in_parallel, materialize
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS
-from touchline.sources.store import Store, Table
-from touchline.streaming.sink import UpsertTable, compacted, write_batches
+from touchline.sources.store import Store, Table, year_of, years_in
+from touchline.streaming.sink import UpsertTable, append, write_batches
 
 RATINGS_SEEN = "ratings_seen"
 
@@ -25,8 +30,11 @@ ENRICHED_MATCHES = UpsertTable(
         "away_team_rating": "max_by(away_team_rating, revision)",
         "revision": "max(revision)",
     },
+    date="match_date",
 )
 
+YEAR_END_RATINGS = UpsertTable(name="year_end_ratings", keys=("country", "year"), merge={"last": "max(last)"})
+
 
 def enrich_matches(
     raw_results: DataFrame, raw_ratings: DataFrame, target: str, every: str | None = None
@@ -43,30 +51,54 @@ def enrich_matches(
 
 
 def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
-    new_ratings = store.stage(RATINGS_SEEN, typed_ratings(batch.where("is_rating")))
-    all_ratings = compacted(store, RATINGS_SEEN, store.extended(RATINGS_SEEN, new_ratings))
+    spark = store.spark
+    new_ratings, new_results = in_parallel(
+        spark,
+        lambda: materialize(typed_ratings(batch.where("is_rating")), "new-ratings"),
+        lambda: materialize(typed_results(batch.where("NOT is_rating")).select(*_FIXTURE), "new-results"),
+    )
+    by_year = new_ratings.selectExpr("*", "year(rating_date) AS year", "struct(rating_date, src_seq, rating) AS last")
+    seen, summarised = in_parallel(
+        spark,
+        lambda: append(store, RATINGS_SEEN, new_ratings, "rating_date"),
+        lambda: YEAR_END_RATINGS.upsert(store, YEAR_END_RATINGS.fold(by_year)),
+    )
+    year_ends = summarised[YEAR_END_RATINGS.name].read_unfolded(spark).select("country", "last.*")
 
-    raw_results = batch.where("NOT is_rating")
-    pending = typed_results(raw_results).selectExpr(*_FIXTURE, "0 AS revision", "NULL AS written")
-    playing = team_names(raw_results)
+    pending, affected = new_results.selectExpr("*", "0 AS revision", "NULL AS written"), new_results
     if ENRICHED_MATCHES.name in store.tables:
-        exposed = _exposed_revisions(store, new_ratings.read(store.spark))
+        exposed = _exposed_revisions(store, by_year, year_ends)
         written = ENRICHED_MATCHES.fold(exposed).selectExpr(*_FIXTURE, "revision", f"{_BOTH_RATINGS} AS written")
-        pending, playing = pending.unionByName(written), playing.unionByName(exposed.select(*playing.columns))
+        pending, affected = pending.unionByName(written), affected.unionByName(exposed.select(*_FIXTURE))
 
+    history = seen[RATINGS_SEEN].of_years(years_in(affected, "match_date")).read(spark).unionByName(year_ends)
     changes = (
-        enriched_results(pending, of_playing_teams(all_ratings.read(store.spark), "country", playing))
+        enriched_results(pending, of_playing_teams(history, "country", affected))
         .where(f"written IS DISTINCT FROM {_BOTH_RATINGS}")
         .withColumn("revision", F.col("revision") + 1)
     )
-    return {RATINGS_SEEN: all_ratings, **ENRICHED_MATCHES.upsert(store, changes)}
+    return seen | summarised | ENRICHED_MATCHES.upsert(store, changes)
 
 
-def _exposed_revisions(store: Store, new_ratings: DataFrame) -> DataFrame:
-    """Find the written rows that a new rating could change: its team's matches, on or after its date."""
-    earliest = materialize(new_ratings.groupBy("country").agg(F.min("rating_date").alias("since")), "earliest")
-    # As a literal, the date lets Parquet skip all older matches, which usually is nearly all of them.
-    [horizon] = earliest.agg(F.min("since")).first()
-    recent = store.read(ENRICHED_MATCHES.name).where(F.col("match_date") >= F.lit(horizon))
-    revisions = lookup(recent, earliest, "country", "since", home_since="home_team", away_since="away_team")
-    return materialize(revisions.where("match_date >= least(home_since, away_since)"), "exposed")
+def _exposed_revisions(store: Store, new_ratings: DataFrame, year_ends: DataFrame) -> DataFrame:
+    """Find the written rows that a new rating could change: its team's matches until a later rating holds."""
+    matches = store.tables[ENRICHED_MATCHES.name]
+    last_year = max(map(year_of, matches.folders), default=1)
+    spans = (
+        new_ratings.groupBy(F.col("country").alias("team"), "year")
+        .agg(F.min("rating_date").alias("since"), F.max("rating_date").alias("latest"))
+        .join(year_ends, F.expr("country = team AND rating_date > latest"), "left")
+        .groupBy("team", "year", "since")
+        .agg(F.expr(f"least(min(rating_date) - 1, make_date({last_year}, 12, 31)) AS until"))
+        .where("since <= until")
+        .withColumn("span_year", F.expr("explode(sequence(year, year(until)))"))
+        .groupBy("team", "span_year")
+        .agg(F.expr("struct(greatest(min(since), make_date(span_year, 1, 1)) AS since, max(until) AS until) AS span"))
+        .transform(materialize, "spans")
+    )
+    revisions = matches.of_years(years_in(spans, "span.since")).read_unfolded(store.spark)
+    for side in SIDES:
+        own = F.expr(f"team = {side}_team AND span_year = year(match_date)")
+        revisions = revisions.join(spans.withColumnRenamed("span", side), own, "left").drop("team", "span_year")
+    in_a_span = " OR ".join(f"match_date BETWEEN {side}.since AND {side}.until" for side in SIDES)
+    return materialize(revisions.where(in_a_span).drop(*SIDES), "exposed")

@@ -13,6 +13,9 @@ from touchline.runtime import in_parallel
 from touchline.sources.files import Location
 from touchline.sources.store import Store
 
+_BATCH_PREFIX = "through_"
+_BEFORE_ALL_ROWS = -(2**63)
+
 
 def watch(spark: SparkSession, folder: str, schema: str | StructType, bytes_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that arrive in a folder or below it, by a declared schema."""
@@ -29,44 +32,58 @@ def backfill(
 
     ``start`` takes one stream per table and a ``target``. Rows arrive in the order of their first
     column, an integer that is never null. The query stops after each batch and resumes from its
-    checkpoint, as it does under a scheduler, so an interrupted backfill can simply be repeated.
+    checkpoint, as it does under a scheduler. A repeated backfill goes on after the last row delivered,
+    so it completes an interrupted one and picks up the rows that were appended meanwhile.
     """
     spark = tables[0].sparkSession
     root = Store(spark, target).root
     feeds = [_Feed(table, root / f"inbox-{index}", root / "pending", batches) for index, table in enumerate(tables)]
-    in_parallel(spark, *(partial(feed.prepare, batch) for feed in feeds for batch in range(batches)))
-    for batch in range(batches):
+    in_parallel(spark, *(partial(feed.prepare, end) for feed in feeds for end in feed.batches))
+    while True:
         for feed in feeds:
-            feed.deliver(batch)
+            feed.deliver_next()
         start(*(feed.stream() for feed in feeds), target=root.uri).awaitTermination()
-    return Store(spark, root.uri)
+        if not any(feed.batches for feed in feeds):
+            return Store(spark, root.uri)
 
 
 class _Feed:
-    """Delivers a table to an inbox in equal ranges of its first column."""
+    """Delivers the rest of a table to an inbox in equal ranges of its first column.
+
+    A batch's folder is named after the end of its range, so the inbox itself tells how far it has got.
+    """
 
     def __init__(self, table: DataFrame, inbox: Location, pending: Location, batches: int):
         self._table = table
         self._inbox = inbox
         self._pending = pending / uuid.uuid4().hex
-        self._position = F.col(table.columns[0])
-        low, high = (bound or 0 for bound in table.agg(F.min(self._position), F.max(self._position)).first())
-        self._ends = [low + (high - low) * (batch + 1) // batches for batch in range(batches)]
-
-    def prepare(self, batch: int) -> None:
-        if self._is_delivered(batch):
-            return
-        rows = self._table.where(self._position <= self._ends[batch])
-        if batch > 0:
-            rows = rows.where(self._position > self._ends[batch - 1])
-        rows.write.parquet(f"{self._pending.uri}/batch-{batch}")
-
-    def deliver(self, batch: int) -> None:
-        if not self._is_delivered(batch):
-            (self._pending / f"batch-{batch}").move_to(self._inbox / f"batch-{batch}")
+        position, rest = F.col(table.columns[0]), table
+        if reached := [int(name.removeprefix(_BATCH_PREFIX)) for name in inbox.names()]:
+            self._require_delivered(table.where(position <= max(reached)))
+            rest = table.where(position > max(reached))
+
+        low, high = rest.agg(F.min(position), F.max(position)).first()
+        if low is None:
+            # A stream needs one batch, if only an empty one, to create its tables.
+            self.batches = {} if reached else {_BEFORE_ALL_ROWS: rest}
+        else:
+            ends = sorted({low + (high - low) * (batch + 1) // batches for batch in range(batches)})
+            firsts = [low, *(end + 1 for end in ends)]
+            self.batches = {end: rest.where(position.between(first, end)) for first, end in zip(firsts, ends)}
+
+    def prepare(self, end: int) -> None:
+        self.batches[end].write.parquet(f"{self._pending.uri}/{_BATCH_PREFIX}{end}")
+
+    def deliver_next(self) -> None:
+        if self.batches:
+            end = min(self.batches)
+            (self._pending / f"{_BATCH_PREFIX}{end}").move_to(self._inbox / f"{_BATCH_PREFIX}{end}")
+            del self.batches[end]
 
     def stream(self) -> DataFrame:
         return watch(self._table.sparkSession, self._inbox.uri, self._table.schema)
 
-    def _is_delivered(self, batch: int) -> bool:
-        return (self._inbox / f"batch-{batch}").exists()
+    def _require_delivered(self, rows: DataFrame) -> None:
+        delivered = rows.sparkSession.read.schema(rows.schema).parquet(self._inbox.uri, recursiveFileLookup=True)
+        if rows.count() > delivered.count():
+            raise ValueError(f"Rows were added among those that {self._inbox.uri} already has; use a new target.")

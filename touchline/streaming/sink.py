@@ -1,15 +1,16 @@
 """Writing a stream to published tables exactly once, by appending or by upserting."""
 
+import uuid
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.runtime import ScratchScope, session_settings
+from touchline.runtime import ScratchScope
 from touchline.sources.files import Location
-from touchline.sources.store import Store, Table
+from touchline.sources.store import Store, Table, fold, year_of
 
 MAX_FOLDERS = 16
 
@@ -29,7 +30,8 @@ def write_batches(
 
     It runs at an interval such as ``every="1 minute"``, or else stops once it has caught up. The
     batch number is published with the tables, so a batch that Spark repeats after a crash is skipped.
-    ``state_partitions`` sizes an aggregation's state; it is fixed by the query's first start.
+    ``state_partitions`` sizes an aggregation's state; it is fixed by the query's first start. Such a
+    query runs in a session of its own, so ``spark.streams`` doesn't list it.
     """
     store = Store(stream.sparkSession, target)
     checkpoint = store.root / "_checkpoint"
@@ -46,58 +48,71 @@ def write_batches(
             batch.write.format("noop").mode("append").save()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
+    if state_partitions:
+        stream = _in_own_session(stream, {"spark.sql.shuffle.partitions": str(state_partitions)})
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.uri)
-    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with session_settings(stream.sparkSession, settings):
-        return writer.foreachBatch(publish).trigger(**trigger).start()
+    return writer.foreachBatch(publish).trigger(**trigger).start()
 
 
-def append(store: Store, name: str, rows: DataFrame) -> dict[str, Table]:
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """Move a stream to a copy of its session with other settings, so that no other query sees them."""
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for key, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        shared.catalog.dropGlobalTempView(view)
+
+
+def append(store: Store, name: str, rows: DataFrame, date: str | None = None) -> dict[str, Table]:
     """Stage a batch's rows beside a table's earlier ones, and return its new content for publishing."""
-    return {name: compacted(store, name, store.extended(name, store.stage(name, rows)))}
+    return {name: compacted(store, name, store.extended(name, store.stage(name, rows, date)), date)}
 
 
-def compacted(
-    store: Store,
-    name: str,
-    table: Table,
-    fold: Callable[[DataFrame], DataFrame] | None = None,
-    max_folders: int = MAX_FOLDERS,
-) -> Table:
-    """Once a table exceeds ``max_folders``, stage its newest ones as one, through ``fold`` if given.
+def compacted(store: Store, name: str, table: Table, date: str | None = None, max_folders: int = MAX_FOLDERS) -> Table:
+    """Once a table, or one year of it, exceeds ``max_folders``, stage the newest of these as one.
 
     An older folder only joins in when the newer ones rival its size, so old rows are rarely rewritten.
     """
-    if len(table.folders) <= max_folders:
-        return table
-    sizes = [Location(store.spark, folder).size() for folder in table.folders]
-    first = len(sizes) - 2
-    while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
-        first -= 1
-    newest = Table(table.schema, table.folders[first:]).read(store.spark)
-    return Table(table.schema, table.folders[:first]) + store.stage(name, fold(newest) if fold else newest)
+    by_year, crowded = defaultdict(list), []
+    for folder in table.folders:
+        by_year[year_of(folder)].append(folder)
+    for folders in (folders for folders in by_year.values() if len(folders) > max_folders):
+        sizes = [Location(store.spark, folder).size() for folder in folders]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        crowded += folders[first:]
+    newest = replace(table, folders=crowded)
+    return table - newest + store.stage(name, newest.read(store.spark), date) if crowded else table
 
 
 @dataclass(frozen=True)
 class UpsertTable:
     """A table with one row per ``keys``, where an upsert costs as much as the batch, not the table.
 
-    Each batch's rows are written beside the earlier ones. Reading and compacting fold the rows of a
-    key by the SQL aggregates in ``merge``, which must not depend on order or grouping.
+    Each batch's rows are written beside the earlier ones, by the year of the key ``date`` if one is
+    named. Reading and compacting fold the rows of a key by the SQL aggregates in ``merge``, which must
+    not depend on order or grouping.
     """
 
     name: str
     keys: Sequence[str]
     merge: Mapping[str, str]
+    date: str | None = None
     max_folders: int = MAX_FOLDERS
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*(F.expr(rule).alias(column) for column, rule in self.merge.items()))
+        return fold(rows, self.keys, self.merge)
 
     def read(self, store: Store) -> DataFrame:
-        return self.fold(store.read(self.name))
+        return store.read(self.name)
 
     def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
         """Stage ``changes`` and return the table's new content for publishing."""
-        table = store.extended(self.name, store.stage(self.name, changes.select(*self.keys, *self.merge)))
-        return {self.name: compacted(store, self.name, table, self.fold, self.max_folders)}
+        added = store.stage(self.name, changes.select(*self.keys, *self.merge), self.date)
+        table = replace(store.extended(self.name, added), keys=self.keys, merge=self.merge)
+        return {self.name: compacted(store, self.name, table, self.date, self.max_folders)}
