@@ -62,9 +62,10 @@ def remove_boilerplate(docs: DataFrame, host: Column, rule: BoilerplateRule = Bo
     lines = F.split("page.text", "\n")
     kept = F.filter(lines, lambda line: ~F.array_contains("found", _line_key(line)).eqNullSafe(True))
     cut = found.select("page", F.when(F.size("found") > 0, kept).otherwise(lines).alias("kept"))
-    removed = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0))
-    page = F.col("page").withField("text", F.array_join("kept", "\n")).withField("n_lines_removed", removed)
-    return cut.select(F.inline(F.array(page)))
+    columns = {name: F.col("page")[name] for name in docs.drop("n_lines_removed").columns}
+    columns["text"] = F.array_join("kept", "\n")
+    columns["n_lines_removed"] = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0))
+    return cut.select(*(column.alias(name) for name, column in columns.items()))
 
 
 def _line_keys(text: str) -> Column:
