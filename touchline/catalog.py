@@ -5,6 +5,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,12 +19,18 @@ from touchline.plans.sketches import jobs as sketches
 from touchline.plans.teams import jobs as teams
 from touchline.streaming import jobs as streaming
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (load, maintenance, quality, reports, ratings, teams, models, sketches, streaming)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """Return the public functions that these modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_of(load, maintenance, quality, reports, ratings, teams, models, sketches, streaming)
 
 
 @cache

@@ -2,7 +2,7 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import fields, is_dataclass, replace
 from datetime import date
 from typing import Any
@@ -20,18 +20,18 @@ from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    parser = _parser()
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = JOBS) -> None:
+    parser = _parser(jobs)
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
+        for name, job in jobs.items():
             print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
     elif args.command == "run":
         try:
-            options = job_options(JOBS[args.job], args.set)
+            options = job_options(jobs[args.job], args.set)
         except ValueError as error:
             parser.error(str(error))
-        _deliver(JOBS[args.job](get_session(), args.data_dir, **options), args)
+        _deliver(jobs[args.job](get_session(), args.data_dir, **options), args)
     elif args.command == "load":
         _load(args)
     else:
@@ -92,7 +92,7 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Collection[str]) -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--output", help="new folder for the whole result; without it, the first rows are shown")
     output.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
 
     run = commands.add_parser("run", parents=[output], help="run one job")
-    run.add_argument("job", choices=JOBS, metavar="job")
+    run.add_argument("job", choices=jobs, metavar="job")
     run.add_argument("data_dir", help="folder with the job's input tables")
     run.add_argument(
         "--set",
