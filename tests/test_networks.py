@@ -41,6 +41,7 @@ def test_strengths_are_exact_along_a_long_chain_of_heavy_pairings(spark):
     # Each of 300 teams meets the next 1,000 times, and wins from 400 to 600 of these matches.
     wins = [400 + team * 37 % 201 for team in range(299)]
     matches = spark.range(299_000, numPartitions=2).selectExpr(
+        "id AS match_id",
         "id div 1000 AS home_team_id",
         "id div 1000 + 1 AS away_team_id",
         "IF(id % 1000 < 400 + (id div 1000) * 37 % 201, 2, 0) AS home_team_score",

@@ -1,8 +1,8 @@
 """Bradley-Terry strengths: those at which every team is expected to earn just the points that it did.
 
 These strengths maximise a strictly concave likelihood, which Newton's method climbs. Each step solves
-a linear system over the network of pairings by conjugate gradients. Near the top, a Newton step is the
-remaining error, so its length tells when to stop however slowly the passes within it converge.
+a linear system over the network of pairings by conjugate gradients. It stops when every team's
+equation holds, however small the steps have become before that.
 """
 
 import math
@@ -18,10 +18,11 @@ from touchline.operators.regression import LOGISTIC
 from touchline.plans.teams.records import as_pairings
 from touchline.runtime import materialize
 
-# Each step is solved this accurately, and the last is one that moves no log-strength by more than
-# _LAST_STEP. What remains is about their product: a thousandth of a rating point.
 _STEP_ACCURACY = 0.03
-_LAST_STEP = 1e-4
+
+# No log-strength is off by more than the largest ratio of a team's surplus points to the hold of its
+# anchor draws. That hold vanishes for extreme strengths, and rounding grows with a team's matches.
+_EQUATION_HOLDS = "abs(target) <= 3e-7 * greatest(own, 0.01) + 1e-13 * diagonal * (1 + abs(value))"
 
 
 def bradley_terry(matches: DataFrame, anchor_draws: int = 10) -> DataFrame:
@@ -58,18 +59,19 @@ def _climb(pairings: DataFrame, start: DataFrame, anchor_draws: int) -> DataFram
     planned, share, best = start.withColumn("solution", F.lit(0.0)), 1.0, -math.inf
     while True:
         trial = planned.selectExpr("node", f"value + {share!r}D * solution AS value")
-        likelihood, edges, nodes = _linearise(pairings, trial, anchor_draws)
-        if likelihood < best - 1e-10 * abs(best):
+        edges, nodes, measured = _linearise(pairings, trial, anchor_draws)
+        if measured["solved"]:
+            return nodes.select("node", "value")
+        if measured["likelihood"] < best - 1e-10 * abs(best):
             share /= 2
-            continue
-        step = solve_network_system(edges, nodes, _STEP_ACCURACY)
-        planned, share, best = materialize(nodes.select("node", "value").join(step, "node"), "step"), 1.0, likelihood
-        if planned.where(F.abs("solution") > _LAST_STEP).isEmpty():
-            return planned.selectExpr("node", "value + solution AS value")
+        else:
+            step = solve_network_system(edges, nodes, _STEP_ACCURACY)
+            planned = materialize(nodes.select("node", "value").join(step, "node"), "step")
+            share, best = 1.0, measured["likelihood"]
 
 
-def _linearise(pairings: DataFrame, strengths: DataFrame, anchor_draws: int) -> tuple[float, DataFrame, DataFrame]:
-    """Return the log-likelihood, and its Newton system. A team's ``target`` is its points beyond expectation."""
+def _linearise(pairings: DataFrame, strengths: DataFrame, anchor_draws: int) -> tuple[DataFrame, DataFrame, dict]:
+    """Return the Newton system, whose ``target`` is a team's surplus points, and how good the strengths are."""
     terms = f"{LOGISTIC.log_likelihood} AS likelihood", f"{LOGISTIC.slope} AS slope", f"{LOGISTIC.curvature} AS weight"
     leads = lookup(pairings, strengths, "node", "value", "inner", a="one", b="other").selectExpr("*", "a - b AS eta")
     edges = materialize(leads.selectExpr("one", "other", *terms), "edges")
@@ -80,5 +82,5 @@ def _linearise(pairings: DataFrame, strengths: DataFrame, anchor_draws: int) ->
     totals = edges.selectExpr(ends, "weight").unionByName(anchors, allowMissingColumns=True).groupBy("node")
     sums = {"value": "value", "own": "own", "target": "slope", "diagonal": "weight", "likelihood": "likelihood"}
     nodes, observed = totals.agg(*(F.sum(term).alias(name) for name, term in sums.items())), Observation()
-    nodes = materialize(nodes.observe(observed, F.sum("likelihood").alias("likelihood")), "nodes")
-    return observed.get["likelihood"], edges, nodes
+    measures = F.expr("sum(likelihood) AS likelihood"), F.expr(f"bool_and({_EQUATION_HOLDS}) AS solved")
+    return edges, materialize(nodes.observe(observed, *measures), "nodes"), observed.get
