@@ -56,14 +56,15 @@ class QualityRule:
     The base rule is the same everywhere: fewer than ``min_words`` words, or more than
     ``max_repeat_percent`` of them in repeated three-word windows. The remaining texts of a language and
     source set its thresholds. A signal is out of range beyond the ``tail`` quantile plus ``reach`` times
-    that quantile's distance from the median, so a source without outliers loses nothing. A source's
-    sketch is merged with that of its language, weighted as ``prior_docs`` texts, which steadies small sources.
+    that quantile's distance from the median, so a source without outliers loses nothing, and one with
+    up to that share of them loses them all. A source's sketch is merged with that of its language,
+    weighted as ``prior_docs`` texts, which steadies small sources.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    tail: float = 0.1
-    reach: float = 6.0
+    tail: float = 0.25
+    reach: float = 15.0
     prior_docs: int = 50
 
 
