@@ -87,7 +87,8 @@ def test_enrichment_splits_a_hot_team_on_both_sides(spark, tmp_path, plan_of):
         return f"concat('Team ', IF(id % 3 = {remainder}, 0, id % 1000))"
 
     results = spark.range(90_000, numPartitions=12).selectExpr(
-        *("xxhash64(id) AS src_seq", "'2010-06-11' AS result_date", f"{team(0)} AS home_team", f"{team(1)} AS away_team"),
+        *("xxhash64(id) AS src_seq", "'2010-06-11' AS result_date"),
+        *(f"{team(0)} AS home_team", f"{team(1)} AS away_team"),
         *("'1' AS home_score", "'0' AS away_score", "'Cup' AS tournament", "'Host' AS country"),
     )
     ratings = spark.range(1000).selectExpr(

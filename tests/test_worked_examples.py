@@ -73,7 +73,7 @@ def test_match_anomalies(check):
 
 
 def test_rating_anomalies(check):
-    series = [(2001, 1500), (2002, 1400), (2002, 1650), (2003, 0), (2004, 1500), (2004, 1500), (2005, 1351), (2006, 1900)]
+    series = zip([2001, 2002, 2002, 2003, 2004, 2004, 2005, 2006], [1500, 1400, 1650, 0, 1500, 1500, 1351, 1900])
     ratings = [(n, rating, 1, day(f"{year}-01-01")) for n, (year, rating) in enumerate(series)]
     expected = [
         (1, day("2002-01-01"), "conflict", 1650),
@@ -105,7 +105,8 @@ def test_reload_impact(check):
 def test_upset_threshold_sweep(check):
     cases = [((0, 1), 50), ((1, 0), 100), ((1, 1), 100), ((0, 1), 49)]
     matches = [match(n, score=score, ratings=(1500 + gap, 1500)) for n, (score, gap) in enumerate(cases)]
-    expected = [("Gold Cup", 50, 50, 3, 2, 2 / 3), ("Gold Cup", 50, 100, 3, 2, 2 / 3), ("Gold Cup", 100, 100, 2, 1, 0.5)]
+    expected = [("Gold Cup", 50, 50, 3, 2, 2 / 3), ("Gold Cup", 50, 100, 3, 2, 2 / 3)]
+    expected += [("Gold Cup", 100, 100, 2, 1, 0.5)]
     for draw_gap in range(150, 501, 50):
         expected += [("Gold Cup", 50, draw_gap, 2, 1, 0.5), ("Gold Cup", 100, draw_gap, 1, 0, 0.0)]
     friendly = match(9, ratings=(2000, 1000), tournament=FRIENDLY)
@@ -114,7 +115,9 @@ def test_upset_threshold_sweep(check):
 
 def test_proven_underdogs(check):
     results = [(2, n < 4) for n in range(6)] + [(3, n < 30) for n in range(50)] + [(4, False)] * 6
-    matches = [match(n, teams=(1, team), score=(1, 2 * won), ratings=(1900, 1500)) for n, (team, won) in enumerate(results)]
+    matches = [
+        match(n, teams=(1, team), score=(1, 2 * won), ratings=(1900, 1500)) for n, (team, won) in enumerate(results)
+    ]
     # The 95% Wilson intervals of 30 in 50 and of 4 in 6.
     ranking = [(1, "Corva", 50, 30, 0.4618, 0.7239), (2, "Bravia", 6, 4, 0.3000, 0.9032)]
     expected = [(selection, *row) for selection in ("All", "Gold Cup") for row in ranking]
