@@ -42,7 +42,8 @@ def split_words(text: str | None) -> list[str]:
 
 def frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     fields, rows = spark.createDataFrame([], schema).schema, list(rows)
-    return spark.createDataFrame(pa.table({name: [row[i] for row in rows] for i, name in enumerate(fields.names)}), fields)
+    columns = {name: [row[index] for row in rows] for index, name in enumerate(fields.names)}
+    return spark.createDataFrame(pa.table(columns), fields)
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], ids: Sequence[int | None] | None = None) -> DataFrame:

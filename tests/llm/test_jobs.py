@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, by_id, prose
-from tests.support import rows_of, write_table
+from tests.support import assert_matches_sql, rows_of, write_table
+from touchline.catalog import sql_definition
 from touchline.llm import jobs
 from touchline.runtime import materialize
 
@@ -85,6 +86,11 @@ def test_nulls_repeats_and_clashing_columns_lose_no_document(spark, planted_dir,
     assert {column: row[column] for column in for_a_null_text} == for_a_null_text
 
 
+@pytest.mark.parametrize("job", [jobs.site_boilerplate, jobs.near_duplicate_classes])
+def test_job_returns_what_its_sql_states(spark, medium_dir, job):
+    assert_matches_sql(job(spark, medium_dir), sql_definition(job.__name__), medium_dir)
+
+
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     columns, removed = docs.dtypes, {}

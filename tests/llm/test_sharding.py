@@ -16,7 +16,8 @@ def test_every_row_gets_one_slot_of_equally_long_shards(spark, target):
     docs = documents(spark, texts, [*range(len(texts) - 3), 99, 99, None]).withColumn("tags", F.expr("map(1, 2)"))
     written = write_shuffled(docs, target, shards=4, bucket_bytes=20_000)
     assert rows_of(written.drop("shard", "slot", "tags")) == rows_of(docs.drop("tags"))
-    assert rows_of(written, "shard", "slot") == [(s, slot) for s, size in enumerate([5, 5, 5, 4]) for slot in range(size)]
+    places = [(shard, slot) for shard, size in enumerate([5, 5, 5, 4]) for slot in range(size)]
+    assert rows_of(written, "shard", "slot") == places
     for file in Path(target).rglob("*.parquet"):
         slots = pq.read_table(file)["slot"].to_pylist()
         assert slots == list(range(slots[0], slots[-1] + 1))

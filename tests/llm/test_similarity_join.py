@@ -47,8 +47,7 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, part_docs):
 
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
-    rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, text), (9, text), (None, text), (7, other), (8, None)]
-    ids, texts = zip(*rows)
+    ids, texts = zip((5, text), *[(3, text + " more"), (9, text)] * 2, (None, text), (7, other), (8, None))
     kept = rows_of(drop_near_duplicates(documents(spark, texts, ids)), "doc_id", "text")
     assert kept == [(None, text), (3, text + " more"), (7, other), (8, None)]
 

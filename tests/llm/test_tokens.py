@@ -1,6 +1,5 @@
 """Byte-pair coding and token files, against the tiktoken and tokenizers libraries on whole texts."""
 
-import os
 import random
 from collections import Counter
 from itertools import accumulate
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, frame, prose
 from tests.support import rows_of
 from touchline.llm.byte_pairs import SPLIT_PATTERN, Vocabulary, decode_ids, encode_texts, open_coder
+from touchline.llm.files import tokenizer_path
 from touchline.llm.token_files import read_token_file, read_token_files, write_token_files
 from touchline.llm.word_cache import WordCache
 from touchline.runtime import session_settings
@@ -29,13 +29,9 @@ TEXTS = [
 ]
 
 
-def tokenizer_file(name):
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
-
-
 @pytest.mark.parametrize("name", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_equal_tiktoken_and_decode_to_the_text(spark, name):
-    vocabulary = Vocabulary.read(tokenizer_file(name))
+    vocabulary = Vocabulary.read(tokenizer_path(name))
     library = tiktoken.Encoding(name, pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks, special_tokens={})
     expected = [(n, library.encode_ordinary(text or ""), (text or "").encode()) for n, text in enumerate(TEXTS)]
     assert rows_of(encode_texts(documents(spark, TEXTS).coalesce(2), vocabulary, decode_again=True)) == expected
@@ -64,21 +60,22 @@ def test_a_full_cache_forgets_words_without_changing_ids():
 
 @pytest.mark.parametrize("name, end_id", [("byte_bpe_50k.json", 2), ("word_bpe_49k.json", 70_000)])
 def test_token_files_return_the_library_ids_in_document_order(spark, target, name, end_id):
-    library = Tokenizer.from_file(tokenizer_file(name))
+    library = Tokenizer.from_file(tokenizer_path(name))
     library.encode_special_tokens = True
     ids, texts = [None, -5, -5, -5, *range(len(TEXTS))], ["no id", "a", "a", "b", *TEXTS]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        write_token_files(documents(spark, texts[::-1], ids[::-1]), tokenizer_file(name), target, end_id)
+        write_token_files(documents(spark, texts[::-1], ids[::-1]), tokenizer_path(name), target, end_id)
     assert len(list(Path(target).glob("*.tokens"))) > 1
 
     encoded = [[*library.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
     starts = accumulate(map(len, encoded), initial=0)
     stored = rows_of(read_token_files(spark, target), "start", "doc_id", "ids")
-    assert [(start, key, np.frombuffer(raw, "<u4").tolist()) for start, key, raw in stored] == [*zip(starts, ids, encoded)]
+    decoded = [(start, key, np.frombuffer(raw, "<u4").tolist()) for start, key, raw in stored]
+    assert decoded == list(zip(starts, ids, encoded))
 
 
 def test_frequent_ids_take_one_byte_and_damage_is_noticed(spark, target):
-    write_token_files(documents(spark, [" zebra xylophone" * 5000]), tokenizer_file("byte_bpe_50k.json"), target, 2)
+    write_token_files(documents(spark, [" zebra xylophone" * 5000]), tokenizer_path("byte_bpe_50k.json"), target, 2)
     (file,) = Path(target).glob("*.tokens")
     (block,) = read_token_file(file.as_uri())
     counts = Counter(np.frombuffer(block["ids"][0].as_py(), "<u4").tolist())

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.documents import ids_and_texts
+from touchline.llm.files import tokenizer_path
 from touchline.llm.tasks import PIECE_BYTES, Batches, even_slices, map_partitions, text_pieces
 from touchline.llm.word_cache import joined_lists, worker_cache
 from touchline.llm.words import offsets_of, places_in
@@ -107,6 +108,11 @@ class Vocabulary:
         return pa.table(list(np.array(rows, np.int32).reshape(-1, 3).T), ["token", "next_token", "rank"])
 
 
+def default_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
+    """Read the vocabulary that the jobs and the pipeline encode with."""
+    return Vocabulary.read(tokenizer_path("byte_bpe_50k.tiktoken", tokenizer_dir))
+
+
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
     """Return ``doc_id`` and ``ids`` for every row, as tiktoken gives them without special tokens.
 

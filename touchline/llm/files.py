@@ -1,5 +1,6 @@
 """Binary files that tasks write and read on shared storage: a mounted folder, HDFS or an object store."""
 
+import os
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -9,6 +10,11 @@ import pyarrow as pa
 from pyarrow import fs
 
 
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    """Locate a vocabulary file, by default in the folder ``TOKENIZER_DIR``. Tasks get its content, not its path."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
 @contextmanager
 def creating(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that appears only once it is whole, so that a task can be lost or run twice."""

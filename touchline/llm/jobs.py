@@ -4,8 +4,6 @@ A job that writes files takes a ``target`` folder; without one, they last as lon
 Vocabulary files are looked up in ``tokenizer_dir``, which defaults to the variable ``TOKENIZER_DIR``.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +11,7 @@ from touchline.llm import byte_pairs, sharding, token_files
 from touchline.llm.boilerplate import BoilerplateRule, remove_boilerplate
 from touchline.llm.decontamination import LeakRule, flag_leaks
 from touchline.llm.documents import read_documents
+from touchline.llm.files import tokenizer_path
 from touchline.llm.language_model import ModelOptions, score_texts, train_language_model
 from touchline.llm.licenses import scan_licenses
 from touchline.llm.minhash import SimilarityRule
@@ -87,7 +86,7 @@ def sentence_toxicity(
 
 def byte_pair_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and return digests of its ids and of the decoded bytes."""
-    vocabulary = byte_pair_vocabulary(tokenizer_dir)
+    vocabulary = byte_pairs.default_vocabulary(tokenizer_dir)
     return byte_pairs.encode_texts(read_documents(spark, data_dir), vocabulary, decode_again=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -101,7 +100,7 @@ def token_id_files(
 ) -> DataFrame:
     """Write the documents as binary token files, and return each one's place and checksum as read back."""
     folder = target or scratch_folder(spark, "tokens")
-    tokenizer_file = _tokenizer_path(tokenizer_dir, "byte_bpe_50k.json")
+    tokenizer_file = tokenizer_path("byte_bpe_50k.json", tokenizer_dir)
     token_files.write_token_files(read_documents(spark, data_dir), tokenizer_file, folder, end_id)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -112,15 +111,6 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str, rule: SimilarityR
     return similarity_classes(read_documents(spark, data_dir), rule)
 
 
-def byte_pair_vocabulary(tokenizer_dir: str | None = None) -> byte_pairs.Vocabulary:
-    """Read the vocabulary that the jobs encode with."""
-    return byte_pairs.Vocabulary.read(_tokenizer_path(tokenizer_dir, "byte_bpe_50k.tiktoken"))
-
-
-def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
-
-
 def _held_out(folds: int) -> Column:
     """Mark one document in ``folds`` by a checksum of its id; one without an id is never held out."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
