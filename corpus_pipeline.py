@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.llm.boilerplate import remove_boilerplate
-from touchline.llm.byte_pairs import encode_texts
+from touchline.llm.byte_pairs import default_vocabulary, encode_texts
 from touchline.llm.decontamination import drop_leaks
 from touchline.llm.documents import read_documents, settle
-from touchline.llm.jobs import byte_pair_vocabulary
 from touchline.llm.similarity_join import drop_near_duplicates
 from touchline.llm.toxicity import drop_toxic, train_toxicity
 from touchline.runtime import ScratchScope
@@ -46,7 +45,7 @@ def reject_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each row's ``doc_id``, ``ids`` and ``n_tokens``, and ``decoded_sha256`` to check them against its text."""
-    encoded = encode_texts(docs, byte_pair_vocabulary(), decode_again=True)
+    encoded = encode_texts(docs, default_vocabulary(), decode_again=True)
     n_tokens = F.size("ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", "ids", n_tokens, F.sha2("decoded", 256).alias("decoded_sha256"))
 
