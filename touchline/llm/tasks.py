@@ -1,6 +1,7 @@
 """Running array code inside Spark tasks, on pieces of a bounded size."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -72,6 +73,6 @@ def ship_package(context: SparkContext) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     spark = SparkSession.active()
-    file = TemporaryFolder(spark, shared_folder(spark), "touchline-source") / "touchline-source.zip"
+    file = TemporaryFolder(spark, shared_folder(spark), "touchline-source") / f"touchline-{uuid.uuid4().hex}.zip"
     file.create_bytes(content.getvalue())
     context.addPyFile(file.uri)
