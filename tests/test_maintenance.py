@@ -8,7 +8,7 @@ from tests.support import day, match, raw_rating, raw_result, rows_of, write_tab
 from touchline.plans.maintenance import jobs
 from touchline.plans.reports.jobs import rated_matches
 from touchline.schemas import MATCHES, WAREHOUSE_TABLES
-from touchline.sources.store import Store, year_of
+from touchline.sources.store import Store, years_of
 from touchline.sources.tables import open_warehouse, working_copy
 
 DIMENSIONS = {"stored_countries": [(1, "Alba"), (2, "Bravia"), (7, "Bravia")], "stored_tournaments": [(1, "Friendly")]}
@@ -60,13 +60,13 @@ def test_a_correction_neither_reads_nor_rewrites_other_years(spark, data, target
     after = Store(spark, target).tables["matches"]
     assert len(before) == 2 and after.of_years({1990, 2020}).folders == before
     assert rows_of(after.of_years({2010}).read(spark)) == [match(2, score=(0, 3)), matches[2]]
-    assert [year_of(folder) for folder in Store(spark, target).superseded_folders()] == [2010]
+    assert [years_of(folder) for folder in Store(spark, target).superseded_folders()] == [range(2010, 2011)]
 
 
 def test_a_windowed_report_opens_only_the_folders_of_its_years(spark, data, target):
     working_copy(spark, data(**DIMENSIONS, stored_matches=[match(y, f"{y}-01-01") for y in (1999, 2000, 2027)]), target)
     files = [file for file in rated_matches(spark, target).inputFiles() if "/matches/" in file]
-    assert [year_of(file.rpartition("/")[0]) for file in files] == [2000]
+    assert [years_of(file.rpartition("/")[0]) for file in files] == [range(2000, 2001)]
 
 
 def test_a_target_outlives_changes_to_its_source(spark, data, target):

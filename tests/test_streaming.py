@@ -129,7 +129,7 @@ def test_a_late_rating_reads_only_the_years_in_which_it_holds(spark, inbox, targ
     raw_ratings.receive(*(raw_rating(seq, *rating) for seq, rating in enumerate(earlier)))
     enrichment.enrich_matches(raw_results.stream, raw_ratings.stream, target).awaitTermination()
     # Deliberately corrupted for the test, so that reading these files would fail.
-    other_years = [file for year in (1930, 1940, 2010) for file in Path(target).glob(f"*/*/year={year}/*.parquet")]
+    other_years = [file for year in (1930, 1940, 2010) for file in Path(target).glob(f"*/*/*={year}/*.parquet")]
     for file in other_years:
         file.write_bytes(b"unreadable")
 

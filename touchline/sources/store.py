@@ -8,21 +8,27 @@ rewrite a table that the same job reads. So jobs *stage* their output in new fol
 import json
 import re
 import uuid
-from collections.abc import Container, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.numeric import decade
 from touchline.runtime import in_parallel, scratch_folder
 from touchline.sources.files import Location
 
+# Earlier years hold so few rows that each decade shares a folder, rather than making ten sets of small files.
+FIRST_SINGLE_YEAR = 2000
 
-def year_of(folder: str) -> int | None:
-    """Return the one year that a folder holds, or ``None`` if it may hold any."""
-    named = re.search(r"/year=(-?\d+)$", folder)
-    return int(named[1]) if named else None
+
+def years_of(folder: str) -> range | None:
+    """Return the years that a folder may hold, or ``None`` if it may hold any."""
+    if named := re.search(r"/from_year=(-?\d+)$", folder):
+        first = int(named[1])
+        return range(first, first + (1 if first >= FIRST_SINGLE_YEAR else 10))
+    return None
 
 
 def years_in(rows: DataFrame, date: str) -> set[int]:
@@ -53,9 +59,11 @@ class Table:
     def __sub__(self, part: "Table") -> "Table":
         return replace(self, folders=[folder for folder in self.folders if folder not in part.folders])
 
-    def of_years(self, years: Container[int]) -> "Table":
+    def of_years(self, years: Collection[int]) -> "Table":
         """Leave out the folders that hold only other years."""
-        return replace(self, folders=[path for path in self.folders if year_of(path) is None or year_of(path) in years])
+        wanted = set(years)
+        spans = {folder: years_of(folder) for folder in self.folders}
+        return replace(self, folders=[folder for folder, span in spans.items() if not span or wanted & set(span)])
 
     def read(self, spark: SparkSession) -> DataFrame:
         return fold(self.read_unfolded(spark), self.keys, self.merge) if self.keys else self.read_unfolded(spark)
@@ -88,7 +96,7 @@ class Store:
     def stage(self, name: str, rows: DataFrame, date: str | None = None, in_date_order: bool = False) -> Table:
         """Write rows to a new folder, where readers don't see them until they are published.
 
-        With a ``date`` column, each year gets a folder of its own, whose files are sorted by date.
+        With a ``date`` column, each year or early decade gets a folder, whose files are sorted by date.
         That takes a shuffle, which splits large years, unless the rows are already ``in_date_order``.
         """
         folder = f"{self.root.uri}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
@@ -96,9 +104,11 @@ class Store:
         if date is None:
             rows.write.parquet(folder)
             return Table(schema, [folder])
-        dated = rows.withColumn("year", F.year(date))
-        gathered = dated if in_date_order else dated.hint("rebalance", "year")
-        gathered.sortWithinPartitions("year", date).write.partitionBy("year").parquet(folder)
+        year = f"year({date})"
+        first = F.when(F.expr(year) < FIRST_SINGLE_YEAR, decade(year)).otherwise(F.expr(year))
+        dated = rows.withColumn("from_year", first)
+        gathered = dated if in_date_order else dated.hint("rebalance", "from_year")
+        gathered.sortWithinPartitions("from_year", date).write.partitionBy("from_year").parquet(folder)
         return Table(schema, self._year_folders(folder))
 
     def stage_all(self, tables: Mapping[str, DataFrame], dates: Mapping[str, str] | None = None) -> dict[str, Table]:
@@ -142,7 +152,7 @@ class Store:
         return sorted({part for folder in staged for part in self._year_folders(folder) or [folder]} - in_use)
 
     def _year_folders(self, folder: str) -> list[str]:
-        return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith("year=")]
+        return [f"{folder}/{name}" for name in Location(self.spark, folder).names() if name.startswith("from_year=")]
 
     def _to_entry(self, table: Table) -> dict:
         """List a store's own folders relative to its root, so that it can be moved or copied whole."""

@@ -14,7 +14,7 @@ from touchline.plans.load.cleaning import typed_ratings, typed_results
 from touchline.plans.load.enrichment import enriched_results, of_playing_teams
 from touchline.runtime import in_parallel, materialize
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS
-from touchline.sources.store import Store, Table, year_of, years_in
+from touchline.sources.store import Store, Table, years_in, years_of
 from touchline.streaming.sink import UpsertTable, append, write_batches
 
 RATINGS_SEEN = "ratings_seen"
@@ -83,7 +83,7 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
 def _exposed_revisions(store: Store, new_ratings: DataFrame, year_ends: DataFrame) -> DataFrame:
     """Find the written rows that a new rating could change: its team's matches until a later rating holds."""
     matches = store.tables[ENRICHED_MATCHES.name]
-    last_year = max(map(year_of, matches.folders), default=1)
+    last_year = max((years_of(folder)[-1] for folder in matches.folders), default=1)
     spans = (
         new_ratings.groupBy(F.col("country").alias("team"), "year")
         .agg(F.min("rating_date").alias("since"), F.max("rating_date").alias("latest"))

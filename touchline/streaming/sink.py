@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from touchline.runtime import ScratchScope
 from touchline.sources.files import Location
-from touchline.sources.store import Store, Table, fold, year_of
+from touchline.sources.store import Store, Table, fold, years_of
 
 MAX_FOLDERS = 16
 
@@ -79,7 +79,7 @@ def compacted(store: Store, name: str, table: Table, date: str | None = None, ma
     """
     by_year, crowded = defaultdict(list), []
     for folder in table.folders:
-        by_year[year_of(folder)].append(folder)
+        by_year[years_of(folder)].append(folder)
     for folders in (folders for folders in by_year.values() if len(folders) > max_folders):
         sizes = [Location(store.spark, folder).size() for folder in folders]
         first = len(sizes) - 2
