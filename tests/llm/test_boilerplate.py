@@ -42,3 +42,9 @@ def test_equals_plain_counting_without_broadcasts(spark):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = rows_of(remove_boilerplate(frame(spark, pages, PAGES), F.col("url")), "doc_id", "text")
     assert result == sorted((number, text and cleaned(host, text)) for number, host, text in pages)
+
+
+def test_very_long_pages_of_boilerplate_can_be_filtered_afterwards(spark):
+    menu = "\n".join(f"entry {number}" for number in range(20_000))
+    docs = frame(spark, [(number, "host", menu + "\nnews" * (number == 0)) for number in range(5)], PAGES)
+    assert rows_of(remove_boilerplate(docs, F.col("url")).where("text <> ''")) == [(0, "host", "news", 20_000)]

@@ -55,17 +55,33 @@ def remove_boilerplate(docs: DataFrame, host: Column, rule: BoilerplateRule = Bo
     # pages it has. Written down, the lists have a measured size: Spark broadcasts them if they are
     # small, so that no text is shuffled, and otherwise splits the pages of a large host.
     by_host = boilerplate_lines(docs, host, rule).groupBy("host").agg(F.collect_list("line_key").alias("boilerplate"))
-    pages = docs.select(host.alias("host"), F.struct("*").alias("page"))
+    # Meanwhile the other columns go by numbers, so that none of their names can clash.
+    names = [name for name in docs.columns if name.lower() != "n_lines_removed"]
+    working = ["text" if name.lower() == "text" else f"column{number}" for number, name in enumerate(names)]
+    pages = docs.select(host, *(F.col(f"`{name}`") for name in names)).toDF("host", *working)
     listed = pages.join(settle(by_host, "boilerplate"), "host", "left")
 
-    found = listed.select("page", F.array_intersect(_line_keys("page.text"), "boilerplate").alias("found"))
-    lines = F.split("page.text", "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("found", _line_key(line)).eqNullSafe(True))
-    cut = found.select("page", F.when(F.size("found") > 0, kept).otherwise(lines).alias("kept"))
-    columns = {name: F.col("page")[name] for name in docs.drop("n_lines_removed").columns}
-    columns["text"] = F.array_join("kept", "\n")
-    columns["n_lines_removed"] = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0))
-    return cut.select(*(column.alias(name) for name, column in columns.items()))
+    # Each step is a generator of one row. Behind a plain projection, Catalyst would copy the steps into a
+    # caller's filter, and there repeat the earlier ones for every line.
+    found = F.coalesce(F.array_intersect("boilerplate", _line_keys("text")), F.array())
+    indexed = listed.withColumn("found", F.explode(F.transform(F.array(found), _hash_table)))
+    lines = F.split("text", "\n")
+    kept = F.when(F.size("found") > 1, F.filter(lines, lambda line: ~_holds(F.col("found"), _line_key(line))))
+    cut = indexed.withColumn("kept", F.explode(F.array(kept)))
+
+    removed = F.when(F.col("kept").isNull(), 0).otherwise(F.size(lines) - F.size("kept"))
+    cleaned = cut.withColumns({"text": F.coalesce(F.array_join("kept", "\n"), "text"), "removed": removed})
+    return cleaned.select(*working, "removed").toDF(*names, "n_lines_removed")
+
+
+def _hash_table(keys: Column) -> Column:
+    """Deal n keys into 1 + √n lists, so that a page with very many of them is not searched in quadratic time."""
+    last = F.floor(F.sqrt(F.size(keys)))
+    return F.transform(F.sequence(F.lit(0), last), lambda slot: F.filter(keys, lambda k: F.pmod(k, last + 1) == slot))
+
+
+def _holds(table: Column, key: Column) -> Column:
+    return F.array_contains(F.get(table, F.pmod(key, F.size(table)).cast("int")), key).eqNullSafe(True)
 
 
 def _line_keys(text: str) -> Column:
