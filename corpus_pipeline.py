@@ -5,6 +5,8 @@ tables ``labels`` and ``benchmark``. All but the last return the columns that th
 ones included. A row that comes with a null or empty text stays, and no rows give no rows.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,12 +27,16 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the lines that a source keeps repeating, correct ``n_chars``, and drop pages that had nothing else."""
-    packed = docs.select("source", "text", F.struct("*").dropFields("text").alias("rest"))
+    # An extra column that is named like the operator's own is kept out of its way.
+    spare = f"spare_{uuid.uuid4().hex}"
     was_cut = F.col("n_lines_removed") > 0
-    pages = remove_boilerplate(packed, F.col("source")).where(~was_cut | F.col("text").rlike(r"\S"))
-    n_chars = F.when(was_cut, F.length("text")).otherwise(F.col("rest.n_chars"))
-    updated = pages.select("text", F.col("rest").withField("n_chars", n_chars).alias("rest"))
-    return updated.select("text", "rest.*").to(docs.schema.toNullable())
+    return (
+        remove_boilerplate(docs.withColumnRenamed("n_lines_removed", spare), F.col("source"))
+        .where(~was_cut | F.col("text").rlike(r"\S"))
+        .withColumn("n_chars", F.when(was_cut, F.length("text")).otherwise(F.col("n_chars")))
+        .drop("n_lines_removed")
+        .withColumnRenamed(spare, "n_lines_removed")
+    )
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
