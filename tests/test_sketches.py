@@ -39,10 +39,13 @@ def test_gap_quantiles_are_real_gaps_near_their_rank(spark, data_dir):
     for name, count, *estimates in found:
         values, slack = sorted(gaps[name]), 0.01 * count + 1
         for share, estimate in zip((0.25, 0.5, 0.75, 0.95), estimates, strict=True):
-            # A gap between the 32-bit extremes doesn't fit the column.
-            if values[min(int(share * count + slack), count - 1)] < 2**31:
-                first, last = values.index(estimate) + 1, bisect_right(values, estimate)
-                assert first - slack <= share * count <= last + slack
+            first, last = values.index(estimate) + 1, bisect_right(values, estimate)
+            assert first - slack <= share * count <= last + slack
+
+
+def test_a_gap_beyond_32_bits_counts_in_full(spark, data):
+    source = data(stored_tournaments=[(1, "Cup")], stored_matches=[match(1, ratings=(2**31 - 1, -(2**31)))])
+    assert jobs.approx_gap_quantiles(spark, source).collect() == [("Cup", 1, *[2**32 - 1] * 4)]
 
 
 def test_reach_is_within_five_percent(spark, data_dir):

@@ -21,7 +21,7 @@ def gap_quantiles(rated: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimate each tournament's rating-gap percentiles, to a rank error of ``1 / accuracy``."""
     quantiles = F.percentile_approx(rating_gap(), [percent / 100 for percent in GAP_PERCENTILES], accuracy)
     sketched = rated.groupBy("tournament_name").agg(F.count("*").alias("matches"), quantiles.alias("gaps"))
-    columns = [f"try_cast(gaps[{index}] AS int) AS gap_p{percent}" for index, percent in enumerate(GAP_PERCENTILES)]
+    columns = [f"gaps[{index}] AS gap_p{percent}" for index, percent in enumerate(GAP_PERCENTILES)]
     return sketched.selectExpr("tournament_name", "matches", *columns)
 
 
