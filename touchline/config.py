@@ -29,6 +29,13 @@ TEAM_ALIASES = {
     "Democratic Republic of Congo": "DR Congo",
 }
 
+# Teams that a loaded warehouse still keeps apart, and the team into which each is to be folded.
+TEAM_MERGERS = {
+    "German DR": "Germany",
+    "Czechia Minor": "Czech Republic",
+    "Outer Ireland": "Republic of Ireland",
+}
+
 # What spreadsheets and dataframe exports write in place of a missing value.
 MISSING_MARKERS = (
     "",
@@ -55,6 +62,9 @@ MISSING_MARKERS = (
 # The spellings of a date that are read unless others are asked for, in order of preference.
 DATE_FORMS = ("Y-M-D", "M/D/Y", "D/M/Y", "Y/M/D")
 
+# The spellings with which quarantined rows are tried again.
+LENIENT_DATE_FORMS = (*DATE_FORMS, "Y-M-D HH:MM:SS", "M/D/YY", "D/M/YY")
+
 MAX_NAME_LENGTH = 100
 
 # On the Elo scale an average team has 1500 points, and a lead of 400 means odds of ten to one.

@@ -20,13 +20,19 @@ _NUMBER = r"[+-]?\d+(\.\d+)?"
 # The years 1678 to 2261; anything outside is a typing error or a placeholder such as 9999.
 _YEAR = r"(2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]|22[0-5]\d|226[01])"
 
+# Two digits mean a year from 1927 to 2026.
+_SHORT_YEARS = {19: r"(2[7-9]|[3-9]\d)", 20: r"([01]\d|2[0-6])"}
+
 # The named spellings of a date, and how each is rearranged to Y-M-D. A value that starts with a possible
 # month is never a real date only when read day first, so in this order the first pattern that matches decides.
 _DATE_FORMS = {
-    "Y-M-D": (rf"{_YEAR}-\d\d?-\d\d?", None),
-    "M/D/Y": (rf"(0?\d|1[0-2])/(\d\d?)/{_YEAR}", "$3-$1-$2"),
-    "D/M/Y": (rf"(\d\d?)/(\d\d?)/{_YEAR}", "$3-$2-$1"),
-    "Y/M/D": (rf"{_YEAR}/(\d\d?)/(\d\d?)", "$1-$2-$3"),
+    "Y-M-D": {rf"{_YEAR}-\d\d?-\d\d?": None},
+    "M/D/Y": {rf"(0?\d|1[0-2])/(\d\d?)/{_YEAR}": "$3-$1-$2"},
+    "D/M/Y": {rf"(\d\d?)/(\d\d?)/{_YEAR}": "$3-$2-$1"},
+    "Y/M/D": {rf"{_YEAR}/(\d\d?)/(\d\d?)": "$1-$2-$3"},
+    "Y-M-D HH:MM:SS": {rf"({_YEAR}-\d\d?-\d\d?) ([01]\d|2[0-3]):[0-5]\d:[0-5]\d": "$1"},
+    "M/D/YY": {rf"(\d\d?)/(\d\d?)/{years}": f"{century}$3-$1-$2" for century, years in _SHORT_YEARS.items()},
+    "D/M/YY": {rf"(\d\d?)/(\d\d?)/{years}": f"{century}$3-$2-$1" for century, years in _SHORT_YEARS.items()},
 }
 
 
@@ -67,20 +73,24 @@ def read_number(column: str) -> Column:
 def read_date(column: str, forms: Sequence[str] = DATE_FORMS) -> Column:
     """Read the first real date among ``forms``; null if there is none.
 
-    A form is one of Y-M-D, M/D/Y, D/M/Y and Y/M/D, or else a Spark pattern such as ``yyyy-MM-dd HH:mm:ss``.
+    A form is one of Y-M-D, M/D/Y, D/M/Y, Y/M/D, Y-M-D HH:MM:SS, M/D/YY and D/M/YY, or else a Spark
+    pattern such as ``dd.MM.yyyy``.
     """
 
-    def read_as(form: str) -> Column:
-        if form not in _DATE_FORMS:
-            return F.try_to_date(F.trim(column), form)
-        pattern, rearranged = _DATE_FORMS[form]
+    def read_as(pattern: str, rearranged: str | None) -> Column:
         text = f"regexp_replace({column}, r'{pattern}', '{rearranged}')" if rearranged else column
         return F.expr(f"IF({_spelled(column, pattern)}, try_cast({text} AS date), NULL)")
 
-    return F.coalesce(*map(read_as, forms))
+    def readings(form: str) -> list[Column]:
+        if form not in _DATE_FORMS:
+            return [F.try_to_date(F.trim(column), form)]
+        return [read_as(*spelling) for spelling in _DATE_FORMS[form].items()]
+
+    return F.coalesce(*(reading for form in forms for reading in readings(form)))
 
 
 def date_form(column: str) -> Column:
     """Name the spelling by which ``read_date`` reads a value by default."""
-    branches = [f"WHEN {_spelled(column, pattern)} THEN '{form}'" for form, (pattern, _) in _DATE_FORMS.items()]
+    spellings = [(form, pattern) for form in DATE_FORMS for pattern in _DATE_FORMS[form]]
+    branches = [f"WHEN {_spelled(column, pattern)} THEN '{form}'" for form, pattern in spellings]
     return F.expr(f"CASE {' '.join(branches)} END")

@@ -4,6 +4,7 @@ Everything here works row by row without a shuffle, and but for ``parse_once`` o
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
@@ -21,8 +22,21 @@ DRAW = "draw"
 
 def typed_results(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
     """Return the usable results, repeats included, with unified team names and the winner's name."""
-    usable = _with_readings(raw, RAW_RESULTS).where(~_is_unusable(RAW_RESULTS)).select(*_result_columns(aliases))
-    return usable.withColumn("match_winner", F.coalesce(of_winner("home_team", "away_team"), F.lit(DRAW)))
+    usable = _with_readings(raw, RAW_RESULTS).where(~_is_unusable(RAW_RESULTS))
+    return with_winner(usable.select(*_result_columns(aliases)))
+
+
+def with_winner(results: DataFrame) -> DataFrame:
+    return results.withColumn("match_winner", F.coalesce(of_winner("home_team", "away_team"), F.lit(DRAW)))
+
+
+def scheduled_matches(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:
+    """Return the rows that lack both scores but are otherwise usable: matches not yet played."""
+    unscored = replace(RAW_RESULTS, numbers=())
+    pending = _with_readings(raw.where(is_missing("home_score") & is_missing("away_score")), unscored)
+    teams = (clean_name(column, aliases).alias(column) for column in ("home_team", "away_team"))
+    day = _reading("result_date").alias("match_date")
+    return pending.where(~_is_unusable(unscored)).select("src_seq", day, *teams, "tournament")
 
 
 def typed_ratings(raw: DataFrame, aliases: Mapping[str, str] = TEAM_ALIASES) -> DataFrame:

@@ -4,18 +4,23 @@
 target first becomes a copy of the warehouse in ``data_dir``, which itself is never changed.
 """
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.config import LENIENT_DATE_FORMS, TEAM_MERGERS
 from touchline.plans.load.dimensions import keyed_results, lowest_ids, with_names, with_team_names
 from touchline.plans.load.jobs import clean_ratings, clean_results
 from touchline.plans.maintenance.append import append_staged
+from touchline.plans.maintenance.fold_teams import fold_teams
 from touchline.plans.maintenance.merge import merge_names, merge_ratings, merge_results
+from touchline.plans.maintenance.replay import holds_quarantine, replay, sort_out
 from touchline.plans.maintenance.restate import restate
 from touchline.runtime import in_parallel
-from touchline.schemas import COUNTRIES, DIMENSIONS, MATCHES
-from touchline.sources.tables import open_warehouse, read_table, working_copy
+from touchline.schemas import COUNTRIES, DIMENSIONS, MATCHES, RAW_RATINGS, RAW_RESULTS
+from touchline.sources.store import Store
+from touchline.sources.tables import open_warehouse, read_raw, read_table, working_copy
 
 
 def resolve_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,3 +63,24 @@ def merge_new_ratings(spark: SparkSession, data_dir: str, target: str | None = N
 def restate_match_ratings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Bring the ratings stored on matches in line with the rating table, and report what changed."""
     return restate(working_copy(spark, data_dir, target))
+
+
+def merge_teams(
+    spark: SparkSession, data_dir: str, target: str | None = None, fixes: Mapping[str, str] = TEAM_MERGERS
+) -> DataFrame:
+    """Fold teams into others by name, re-key and re-rate their facts, and mark the matches that changed."""
+    return fold_teams(working_copy(spark, data_dir, target), fixes)
+
+
+def replay_rejected_rows(
+    spark: SparkSession, data_dir: str, target: str | None = None, date_forms: Sequence[str] = LENIENT_DATE_FORMS
+) -> DataFrame:
+    """Retry the unusable raw rows with more date forms; list each as ``recovered`` or still ``rejected``.
+
+    This target holds clean and quarantined rows rather than a warehouse. A new one is first filled from
+    the raw tables in ``data_dir``; afterwards only its quarantine is read.
+    """
+    store = Store(spark, target)
+    if not holds_quarantine(store):
+        sort_out(store, read_raw(spark, data_dir, RAW_RESULTS), read_raw(spark, data_dir, RAW_RATINGS))
+    return replay(store, date_forms)
