@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.support import assert_same_rows, day, match, raw_result
+from tests.support import assert_same_rows, day, match, raw_rating, raw_result
 from touchline.catalog import JOBS
 
 GOLD_CUP, FRIENDLY = 1, 2
@@ -141,3 +141,25 @@ def test_scoring_era_break(check):
     # Goals are 8, 7, 2 and draws 1, 0, 0. The margins 0, 1, 2 split equally well at either year.
     expected = [("goals", 1970, 2, 1, 7.5, 2.0), ("margin", 1960, 1, 2, 0.0, 1.5), ("draw", 1960, 1, 2, 1.0, 0.0)]
     check("scoring_era_break", expected, stored_matches=[match(y, f"{y}-01-01", score=s) for y, s in scores.items()])
+
+
+def test_previews_count_only_earlier_matches_of_the_same_band(check):
+    ratings = [("1999-01-01", "Alba", 1500), ("1999-01-01", "Bravia", 1510), ("2010-06-11", "Alba", 2000)]
+    results = [
+        raw_result(1, "1999-12-31"),
+        *(raw_result(seq, "2005-01-01", score=score) for seq, score in enumerate(["1-0", "1-0", "2-2", "0-3"], 2)),
+        raw_result(6, "2005-01-02", "Bravia", "Alba"),
+        raw_result(7, "2005-01-01", score="NA-NA"),
+        raw_result(8, score="NA-NA"),
+        raw_result(9, score="-NA", tournament="Gold Cup"),
+        raw_result(10, "2011-01-01", score="1-NA"),
+        raw_result(11, away="Corva", score="NA-NA"),
+        raw_result(12, "2005-01-01", "Bravia", "Alba", "NA-NA"),
+    ]
+    expected = [
+        (day("2010-06-11"), "Alba", "Bravia", "Gold Cup", 1500, 1510, 4, 0.5, 0.25, 0.25),
+        (day("2010-06-11"), "Alba", "Corva", "Friendly", 1500, None, 0, None, None, None),
+        (day("2005-01-01"), "Bravia", "Alba", "Friendly", 1510, 1500, 0, None, None, None),
+    ]
+    delivered = [raw_rating(seq, *rating) for seq, rating in enumerate(ratings)]
+    check("preview_fixtures", expected, raw_results=results, raw_ratings=delivered)

@@ -16,11 +16,13 @@ from touchline.config import (
     GapBins,
     UpsetRule,
 )
-from touchline.plans.load.jobs import clean_and_enrich
+from touchline.plans.load.cleaning import scheduled_matches
+from touchline.plans.load.jobs import clean_and_enrich, clean_ratings, clean_results
 from touchline.plans.reports import calibration, competitiveness, dashboard, rating_charts, scoring, upsets, views
-from touchline.schemas import MATCHES
+from touchline.plans.reports.previews import previews
+from touchline.schemas import MATCHES, RAW_RESULTS
 from touchline.sources.store import Store
-from touchline.sources.tables import open_warehouse, read_stored
+from touchline.sources.tables import open_warehouse, read_raw, read_stored
 
 
 def _details(spark: SparkSession, data_dir: str, needed: DateWindow | None = None) -> DataFrame:
@@ -212,6 +214,15 @@ def rated_countries(spark: SparkSession, data_dir: str, window: DateWindow = RAT
     return rating_charts.selectable_teams(open_warehouse(spark, data_dir, window), window)
 
 
+def preview_fixtures(spark: SparkSession, data_dir: str, band_width: int = 50) -> DataFrame:
+    """List the matches not yet played, with both ratings and how earlier matches with such a gap ended.
+
+    ``data_dir`` holds the raw tables, since the load keeps no match without a score.
+    """
+    scheduled = scheduled_matches(read_raw(spark, data_dir, RAW_RESULTS))
+    return previews(scheduled, clean_results(spark, data_dir), clean_ratings(spark, data_dir), band_width)
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None, teams: Sequence[str] = FEATURED_TEAMS
 ) -> DataFrame:
