@@ -7,6 +7,7 @@ from touchline import cli
 from touchline.catalog import JOBS
 from touchline.config import UpsetRule
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS
+from touchline.sources.jdbc import default_database
 
 
 @pytest.fixture
@@ -30,6 +31,8 @@ def test_load_then_report_and_query(spark, run, tmp_path, target):
     (tmp_path / "results.csv").write_text(f"{RAW_RESULTS.header}\n6/11/2010,Alba,Czechia,0,2,Gold Cup,,Alba,FALSE\n")
     (tmp_path / "ratings.csv").write_text(f"{RAW_RATINGS.header}\n2010-01-01,Alba,1800,\n2010-01-01,Czechia,1500,\n")
     run("load", tmp_path / "results.csv", tmp_path / "ratings.csv", target)
+    assert "Combined 1 records" in run("consolidate", tmp_path / "ratings.csv", tmp_path / "raw", "--ratings")
+    assert "matches" in run("publish", target, default_database(spark).url, "mirror", tmp_path / "left_out")
 
     run("run", "top_underdogs", target, "--set", "rule.min_matches=1", "--output", tmp_path / "out")
     assert rows_of(spark.read.parquet(str(tmp_path / "out"))) == [("Gold Cup", 1, "Czech Republic", 1, 1, 100.0)]
@@ -42,6 +45,7 @@ def test_options_take_the_types_of_their_defaults():
     assert (options["top"], options["rule"], options["tournament"]) == (3, UpsetRule(6, 200, 300), "Gold Cup")
     assert options["window"].start == day("2010-01-01")
     assert cli.job_options(JOBS["rating_trends"], ["teams=Isle, North;Alba"])["teams"] == ("Isle, North", "Alba")
+    assert cli.job_options(JOBS["merge_teams"], ["fixes=Old Alba>Alba;B>C"])["fixes"] == {"Old Alba": "Alba", "B": "C"}
 
 
 def test_an_unknown_option_is_refused_with_the_known_ones():

@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import match, rows_of
+from tests.support import day, match, rows_of
 from touchline.plans.load.jobs import publish_to_database
+from touchline.plans.load.publishing import replace_schema
 from touchline.plans.load.warehouse import load
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS, WAREHOUSE_TABLES
 from touchline.sources.jdbc import (
@@ -18,6 +19,7 @@ from touchline.sources.jdbc import (
     read_warehouse,
     write_warehouse,
 )
+from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse, raw_path
 
 
@@ -63,6 +65,25 @@ def test_a_failed_publication_leaves_the_old_tables_and_other_schemas_alone(spar
     assert read_query(spark, own, tables).count() == len(WAREHOUSE_TABLES)
 
 
+def test_replacing_a_schema_sets_aside_what_its_rules_would_refuse(spark, data, target):
+    kept = {
+        "countries": [(1, "Alba"), (2, "\U00020bb7" * 100)],
+        "tournaments": [(1, "Cup ")],
+        "matches": [match(1), match(2, tournament=None)],
+        "ratings": [(1, 1500, None, day("2010-01-01"))],
+    }
+    unfit = {
+        "countries": [(3, "x" * 101)],
+        "tournaments": [(2, "x" * 101)],
+        "matches": [match(3, host=3), match(4, tournament=2), match(5, teams=(1, 99))],
+        "ratings": [(2, 1500, 3, day("2010-01-01"))],
+    }
+    stored = open_warehouse(spark, data(**{f"stored_{name}": kept[name] + unfit[name] for name in kept}))
+    published = replace_schema(stored, default_database(spark), "screened", target)
+    assert {spec.name: rows_of(published.table(spec)) for spec in WAREHOUSE_TABLES} == kept
+    assert {name: rows_of(Store(spark, target).read(f"left_out_{name}")) for name in unfit} == unfit
+
+
 def test_a_cluster_never_falls_back_on_the_in_process_database():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="local-cluster[2,1,1024]"), conf={})
     with pytest.raises(RuntimeError, match=URL_SETTING):

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, load a warehouse from files, or query it with SQL."""
+"""The command line: list the jobs or run one, combine CSV files, and load, publish or query a warehouse."""
 
 import argparse
 import inspect
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 
 from touchline.catalog import JOBS
 from touchline.config import DATE_FORMS
+from touchline.plans.load.consolidation import consolidate
+from touchline.plans.load.publishing import replace_schema
 from touchline.plans.load.totals import control_totals
 from touchline.plans.load.warehouse import QUARANTINE_TABLES, LoadOptions, load
 from touchline.plans.reports.views import register_views
 from touchline.runtime import get_session
+from touchline.schemas import RAW_RATINGS, RAW_RESULTS
 from touchline.sources.jdbc import Database, read_warehouse, write_warehouse
 from touchline.sources.store import Store
 from touchline.sources.tables import open_warehouse
@@ -34,6 +37,12 @@ def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., Dat
         _deliver(jobs[args.job](get_session(), args.data_dir, **options), args)
     elif args.command == "load":
         _load(args)
+    elif args.command == "consolidate":
+        combined = consolidate(get_session(), args.folder, args.target, RAW_RATINGS if args.ratings else RAW_RESULTS)
+        print(f"Combined {combined.count()} records")
+    elif args.command == "publish":
+        warehouse = open_warehouse(get_session(), args.warehouse)
+        control_totals(replace_schema(warehouse, Database(args.database), args.schema, args.left_out)).show()
     else:
         spark = get_session()
         if args.warehouse.startswith("jdbc:"):
@@ -67,6 +76,8 @@ def job_options(job: Callable[..., DataFrame], assignments: Sequence[str]) -> di
 def _typed_like(default: Any, text: str) -> Any:
     if isinstance(default, tuple):
         return tuple(_typed_like(default[0], part) for part in text.split(";") if part)
+    if isinstance(default, Mapping):
+        return dict(part.split(">", 1) for part in text.split(";") if part)
     if isinstance(default, date):
         return date.fromisoformat(text)
     return text if default is None else type(default)(text)
@@ -110,7 +121,7 @@ def _parser(jobs: Collection[str]) -> argparse.ArgumentParser:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="a job option, such as top=3, rule.loss_gap=200 or 'teams=Brazil;England'",
+        help="a job option, such as top=3, rule.loss_gap=200, 'teams=Brazil;England' or 'fixes=Zaire>DR Congo'",
     )
 
     full_load = commands.add_parser("load", help="replace a warehouse from a results and a ratings input")
@@ -136,6 +147,17 @@ def _parser(jobs: Collection[str]) -> argparse.ArgumentParser:
         "--single-line", action="store_true", help="no CSV field holds a line break, so large files can be split"
     )
 
+    combine = commands.add_parser("consolidate", help="combine CSV files with differing headers into one raw table")
+    combine.add_argument("folder", help="folder of CSV files")
+    combine.add_argument("target", help="data folder that gets the table")
+    combine.add_argument("--ratings", action="store_true", help="the files hold ratings rather than results")
+
+    publish = commands.add_parser("publish", help="replace one schema of a database by a stored warehouse")
+    publish.add_argument("warehouse", help="folder of the warehouse")
+    publish.add_argument("database", help="JDBC URL")
+    publish.add_argument("schema", help="the schema whose four tables are replaced")
+    publish.add_argument("left_out", help="folder for the rows that the database's rules would refuse")
+
     sql = commands.add_parser("sql", parents=[output], help="query a warehouse with Spark SQL")
     sql.add_argument("warehouse", help="folder or JDBC URL")
     sql.add_argument("--schema", help="the schema of that database to use instead of its default")

@@ -42,11 +42,11 @@ class Database:
         return self.url.startswith("jdbc:derby:")
 
 
-def default_database(spark: SparkSession) -> Database:
+def default_database(spark: SparkSession, name: str = "touchline") -> Database:
     """Return the database named by ``spark.touchline.database.url``.
 
-    A local session without that setting gets the in-memory Derby that ships with Spark. Only this
-    process can see it, so it serves for trying things out and is refused on a cluster.
+    A local session without that setting gets the database ``name`` in the in-memory Derby that ships with
+    Spark. Only this process can see it, so it serves for trying things out and is refused on a cluster.
     """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(url)
@@ -56,7 +56,7 @@ def default_database(spark: SparkSession) -> Database:
     java_settings.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     java_settings.putIfAbsent("derby.storage.pageCacheSize", "20000")
     # More writers would only queue for the same index pages.
-    return Database("jdbc:derby:memory:touchline;create=true", connections=2)
+    return Database(f"jdbc:derby:memory:{name};create=true", connections=2)
 
 
 def write_warehouse(warehouse: Warehouse, database: Database) -> None:
