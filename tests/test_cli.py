@@ -31,7 +31,7 @@ def test_load_then_report_and_query(spark, run, tmp_path, target):
     (tmp_path / "results.csv").write_text(f"{RAW_RESULTS.header}\n6/11/2010,Alba,Czechia,0,2,Gold Cup,,Alba,FALSE\n")
     (tmp_path / "ratings.csv").write_text(f"{RAW_RATINGS.header}\n2010-01-01,Alba,1800,\n2010-01-01,Czechia,1500,\n")
     run("load", tmp_path / "results.csv", tmp_path / "ratings.csv", target)
-    assert "Combined 1 records" in run("consolidate", tmp_path / "ratings.csv", tmp_path / "raw", "--ratings")
+    assert "Combined 2 records" in run("consolidate", tmp_path / "ratings.csv", tmp_path / "raw", "--ratings")
     assert "matches" in run("publish", target, default_database(spark).url, "mirror", tmp_path / "left_out")
 
     run("run", "top_underdogs", target, "--set", "rule.min_matches=1", "--output", tmp_path / "out")
