@@ -43,3 +43,11 @@ def test_the_order_is_random_and_depends_on_the_seed_but_not_on_the_partitions(s
 def test_fewer_rows_than_shards(spark, target):
     places = rows_of(write_shuffled(documents(spark, ["a", "b", "c"]), target), "shard", "slot")
     assert places == [(0, 0), (2, 0), (5, 0)]
+
+
+def test_the_copies_of_one_row_spread_over_all_shards(spark, target):
+    docs = spark.range(15_000).selectExpr("IF(id % 3 = 0, NULL, id) AS doc_id", "'same' AS text", "map(1, 2) AS first")
+    written = write_shuffled(docs, target, shards=4, bucket_bytes=200_000)
+    copies = dict(written.where("doc_id IS NULL").groupBy("shard").count().collect())
+    assert written.select("shard", "slot").distinct().count() == 15_000 and sum(copies.values()) == 5_000
+    assert all(1_100 < copies.get(shard, 0) < 1_400 for shard in range(4))

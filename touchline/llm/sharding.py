@@ -15,6 +15,8 @@ from touchline.llm.documents import unused_folder
 # What a record is taken to need in memory besides its text.
 _RECORD_OVERHEAD_BYTES = 256
 
+_COPIES_PER_BLOCK = 4096
+
 
 def write_shuffled(
     docs: DataFrame, target: str, shards: int = 8, seed: int = 0, bucket_bytes: int = 16 << 20
@@ -26,20 +28,20 @@ def write_shuffled(
     rows, ``seed`` and ``bucket_bytes``, but not on how the input is partitioned. A task holds a few
     copies of one bucket of about ``bucket_bytes``.
 
-    Equal texts scatter like any others, as their ids differ. Nulls stay null, a repeated row gets a
-    slot each time, a text longer than a bucket only enlarges its own, and no rows give no shards.
+    Equal texts and repeated rows scatter like any others, and get a slot each. Nulls stay null, a text
+    longer than a bucket only enlarges its own, and no rows give no shards.
     """
     if shards < 1 or bucket_bytes < 1:
         raise ValueError("shards and bucket_bytes must be positive")
     spark = docs.sparkSession
     folder, docs = unused_folder(spark, target), docs.drop("shard", "slot")
-    rows, text_bytes = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    measures = F.count("*"), F.count_distinct("doc_id"), F.sum(F.octet_length("text"))
+    rows, ids, text_bytes = docs.agg(*measures).first()
     buckets = max(math.ceil(((text_bytes or 0) + rows * _RECORD_OVERHEAD_BYTES) / bucket_bytes), 1)
 
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    scattered = docs.select(
-        F.pmod(key, F.lit(buckets)).cast("int").alias("bucket"),
-        F.struct(key.alias("key"), F.struct("*").alias("row")).alias("record"),
+    keyed = docs.select(F.xxhash64(F.lit(seed), "doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    scattered = (keyed if ids == rows else _told_apart(keyed, buckets)).select(
+        F.pmod("key", F.lit(buckets)).cast("int").alias("bucket"), F.struct("key", "row").alias("record")
     )
     # Spark seeds its permutation with the partition number, so every bucket gets the partition of its
     # own number. Its offset travels there as one more row, which spares the records a join.
@@ -58,6 +60,19 @@ def write_shuffled(
     return spark.read.schema(placed.schema).parquet(folder)
 
 
+def _told_apart(keyed: DataFrame, tasks: int) -> DataFrame:
+    """Give each copy of a row a key of its own, or all would meet in one bucket.
+
+    Copies are counted per task and made again in blocks, so no task handles all copies of a row.
+    """
+    counted = keyed.groupBy("key", "row").agg(F.count("*").alias("copies"))
+    firsts = f"explode(sequence(0L, copies - 1, {_COPIES_PER_BLOCK}L)) AS first"
+    blocks = counted.selectExpr("xxhash64(key, to_json(row)) AS key", "row", "copies", firsts)
+    numbers = F.expr(f"explode(sequence(first, least(first + {_COPIES_PER_BLOCK}, copies) - 1))")
+    copies = blocks.repartition(tasks, "key", "first").withColumn("copy", numbers)
+    return copies.select(F.xxhash64("key", "copy").alias("key"), "row")
+
+
 def _bucket_offsets(scattered: DataFrame) -> DataFrame:
     """Count the records in all earlier buckets. The running sum sees one row per bucket."""
     sizes = scattered.groupBy("bucket").agg(F.count("*").alias("size"))
