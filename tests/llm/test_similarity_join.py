@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words
 from tests.support import rows_of
+from touchline.llm import similarity_join
 from touchline.llm.minhash import SimilarityRule
 from touchline.llm.similarity_join import drop_near_duplicates, similarity_classes
 
@@ -45,6 +46,21 @@ def test_classes_and_links_equal_comparing_all_pairs(spark, part_docs):
     assert rows_of(similarity_classes(documents(spark, texts), part_docs=part_docs)) == plain_classes(texts)
 
 
+def test_skipping_connected_tiles_loses_no_link_between_classes(spark):
+    texts = varied_corpus()
+    kept = drop_near_duplicates(documents(spark, texts), part_docs=2)
+    assert rows_of(kept, "doc_id") == sorted({(class_id,) for _, class_id, _ in plain_classes(texts)})
+
+
+def test_dropping_a_large_group_of_near_copies_moves_a_few_rows_for_each(spark, monkeypatch):
+    seats, in_tiles, size = [], similarity_join._in_tiles, 3000
+    monkeypatch.setattr(similarity_join, "_in_tiles", lambda rows: seats.append(rows.count()) or in_tiles(rows))
+    docs = documents(spark, [f"{prose(1, 100)} {number}" for number in range(size)])
+    assert rows_of(drop_near_duplicates(docs, part_docs=20), "doc_id") == [(0,)]
+    # Each has three seats per band, where comparing all 150 parts with each other would give it 150.
+    assert sum(seats) < 4 * SimilarityRule().bands * size
+
+
 def test_one_row_of_each_class_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     ids, texts = zip((5, text), *[(3, text + " more"), (9, text)] * 2, (None, text), (7, other), (8, None))

@@ -8,7 +8,8 @@
 
 Pairs never leave their task. A tile reports how many links each member has, and just enough of them to
 connect the same members. So a group of n near copies moves far fewer than n² rows, although counting
-its links exactly takes n² comparisons, spread over the tiles.
+its links exactly takes n² comparisons, spread over the tiles. Dropping copies needs only the classes,
+and skips the tiles whose members are already connected.
 """
 
 from collections.abc import Iterator
@@ -20,7 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import minhash
@@ -29,6 +30,7 @@ from touchline.llm.minhash import VALUE_TYPE, SimilarityRule
 from touchline.llm.tasks import PIECE_BYTES, Batches, even_slices, map_partitions, map_texts, text_pieces, whole_groups
 from touchline.llm.words import chain, places_in
 from touchline.operators.components import connected_components
+from touchline.operators.joins import lookup
 
 # A part of a bucket holds about this many documents, and fewer if they have over _USUAL_SHINGLES each.
 PART_DOCS = 768
@@ -36,6 +38,8 @@ _USUAL_SHINGLES = 1024
 
 _PAIRS_AT_ONCE = 1 << 18
 _MATRIX_CELLS = 1 << 22
+_SKETCH_SCHEMA = "doc_id long, text_hash long, digest binary, size long, signature binary"
+_LINK_SCHEMA = "doc_id long, links long, anchor long"
 _SEAT_SCHEMA = "tile long, side int, band int, doc_id long, signature binary, text_hash long, copies long"
 
 # The sides of a tile: its two parts, or the one part that is compared with itself.
@@ -53,15 +57,24 @@ def similarity_classes(
     A text that is null or has no words links to nothing. Rows without an id are left out. Rows that
     share an id are one document, whose text is chosen among theirs by a hash.
     """
-    return _classes(docs, rule, part_docs).drop("text_hash", "rows")
+    corpus = _Corpus(docs, rule, part_docs)
+    links = corpus.compare(corpus.members.selectExpr("*", "sequence(0, parts - 1) AS others"))
+    found = _class_ids(_components(links)).unionByName(links, allowMissingColumns=True)
+    totals = found.groupBy("doc_id").agg(F.min("class_id").alias("class_id"), F.sum("links").alias("links"))
+    n_links = "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links"
+    return corpus.classes(totals).selectExpr("doc_id", "class_id", n_links)
 
 
-def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, rule: SimilarityRule = SimilarityRule(), part_docs: int = PART_DOCS
+) -> DataFrame:
     """Keep one row, unchanged, of each class of ``similarity_classes``: the one with the least id.
 
     Rows without an id all stay. If the id that stays has several rows, one with its chosen text does.
+    As no links are counted, a large group of near copies takes work in proportion to its size.
     """
-    classes = _classes(docs, rule, PART_DOCS)
+    corpus = _Corpus(docs, rule, part_docs)
+    classes = corpus.classes(_class_ids(corpus.connect()))
     affected = classes.where("doc_id <> class_id OR rows > 1").select("doc_id", "class_id", "text_hash")
     affected = settle(affected, "near-duplicates")
     rows = ids_and_texts(docs, F.struct("*").alias("row")).withColumn("text_hash", F.xxhash64("text"))
@@ -72,33 +85,92 @@ def drop_near_duplicates(docs: DataFrame, rule: SimilarityRule = SimilarityRule(
     return kept.select("row.*")
 
 
-def _classes(docs: DataFrame, rule: SimilarityRule, part_docs: int) -> DataFrame:
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
-    schema = "doc_id long, text_hash long, digest binary, size long, signature binary"
-    sketch = F.min(F.struct("text_hash", "digest", "size", "signature")).alias("sketch")
-    by_id = map_texts(texts, partial(_sketch, rule), schema).groupBy("doc_id").agg(sketch, F.count("*").alias("rows"))
-    sketches = settle(by_id.select("doc_id", "rows", "sketch.*"), "signatures")
-
-    first = F.min(F.struct("doc_id", "text_hash", "size", "signature")).alias("first")
-    by_digest = sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
-    originals = settle(by_digest.select("digest", "copies", "first.*"), "originals")
-
-    seats = _in_tiles(_seats(originals, rule, part_docs))
-    partnered = settle(map_partitions(seats, partial(_keep_partnered, rule), _SEAT_SCHEMA), "partnered")
-    with_texts = _in_tiles(partnered.join(texts, ["doc_id", "text_hash"]))
-    links = settle(map_partitions(with_texts, partial(_verify, rule), "doc_id long, links long, anchor long"), "links")
-
-    components = connected_components(links.where("doc_id <> anchor"), "doc_id", "anchor")
+class _Corpus:
+    """The signatures of all documents, and the ``members`` of their buckets, written down for comparing."""
+
+    def __init__(self, docs: DataFrame, rule: SimilarityRule, part_docs: int):
+        self._rule, self._part_docs = rule, part_docs
+        self._texts = ids_and_texts(docs).where("doc_id IS NOT NULL").withColumn("text_hash", F.xxhash64("text"))
+        sketched = map_texts(self._texts, partial(_sketch, rule), _SKETCH_SCHEMA)
+        sketch = F.min(F.struct("text_hash", "digest", "size", "signature")).alias("sketch")
+        by_id = sketched.groupBy("doc_id").agg(sketch, F.count("*").alias("rows"))
+        self._sketches = settle(by_id.select("doc_id", "rows", "sketch.*"), "signatures")
+
+        first = F.min(F.struct("doc_id", "text_hash", "size", "signature")).alias("first")
+        by_digest = self._sketches.where("size > 0").groupBy("digest").agg(first, F.count("*").alias("copies"))
+        self._originals = settle(by_digest.select("digest", "copies", "first.*"), "originals")
+        self.members = self._deal()
+
+    def compare(self, members: DataFrame) -> DataFrame:
+        """Compare each member's ``part`` with its ``others``; return ``doc_id``, ``links`` and ``anchor`` per tile."""
+        signed = members.join(self._originals, "doc_id").withColumn("other", F.explode("others"))
+        seats = signed.selectExpr(
+            "xxhash64(bucket, least(part, other), greatest(part, other)) AS tile",
+            f"CASE WHEN part < other THEN {_LEFT} WHEN part > other THEN {_RIGHT} ELSE {_BOTH} END AS side",
+            *("band", "doc_id", "signature", "text_hash", "copies"),
+        )
+        partnered = map_partitions(_in_tiles(seats), partial(_keep_partnered, self._rule), _SEAT_SCHEMA)
+        with_texts = _in_tiles(settle(partnered, "partnered").join(self._texts, ["doc_id", "text_hash"]))
+        return settle(map_partitions(with_texts, partial(_verify, self._rule), _LINK_SCHEMA), "links")
+
+    def connect(self) -> DataFrame:
+        """Return the components that all links make, without comparing what is known to be connected.
+
+        A first pass compares each part with itself and its neighbours. A second one compares the
+        members that this left outside their bucket's main component with all of the bucket.
+        """
+        neighbours = "sequence(greatest(part - 1, 0), least(part + 1, parts - 1)) AS others"
+        known = _components(self.compare(self.members.selectExpr("*", neighbours)))
+        unfinished = self.members.where("parts > 2")
+        if unfinished.isEmpty() or (further := self.compare(self._around_outsiders(unfinished, known))).isEmpty():
+            return known
+        return _components(further.select("doc_id", "anchor").union(known.select("node", "component")))
+
+    def classes(self, findings: DataFrame) -> DataFrame:
+        """Pass the ``class_id`` and other ``findings`` of each original on to its ``copies``, itself included."""
+        own_class = F.coalesce("class_id", "doc_id")
+        by_text = self._originals.select("doc_id", "digest", "copies").join(findings, "doc_id", "left")
+        by_text = settle(by_text.withColumn("class_id", own_class).drop("doc_id"), "classes")
+        return self._sketches.join(by_text, "digest", "left").withColumn("class_id", own_class)
+
+    def _deal(self) -> DataFrame:
+        """Give each original a ``part`` out of ``parts`` in every bucket that it shares with another."""
+        width, bands = self._rule.band_values * VALUE_TYPE.itemsize, range(self._rule.bands)
+        keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in bands]
+        weight = F.greatest(F.col("size"), F.lit(_USUAL_SHINGLES)).alias("weight")
+        members = self._originals.select("doc_id", weight, F.posexplode(F.array(*keys)).alias("band", "bucket"))
+        totals = members.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
+        shared = totals.where("members > 1").select("bucket", self._parts("members", "weight").alias("parts"))
+        dealt = members.join(settle(shared, "buckets"), "bucket")
+        return settle(dealt.selectExpr("*", "pmod(xxhash64(doc_id), parts) AS part"), "members")
+
+    def _around_outsiders(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        """Deal a bucket's outsiders into parts of their own, which alone meet those of its main component."""
+        labelled = lookup(members, known, "node", "component", component="doc_id")
+        labelled = settle(labelled.withColumn("component", F.coalesce("component", "doc_id")), "labelled")
+        sizes = labelled.groupBy("bucket", "component").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+        heaviest = F.max(F.struct("weight", "n", "component")).alias("main")
+        totals = sizes.groupBy("bucket").agg(heaviest, F.sum("n").alias("n"), F.sum("weight").alias("weight"))
+        outer = self._parts("n - main.n", "weight - main.weight").alias("outer_parts")
+        mixed = settle(totals.where("n > main.n").select("bucket", "main", outer), "mixed-buckets")
+        inside = "component = main.component"
+        return labelled.join(mixed, "bucket").selectExpr(
+            *("bucket", "band", "doc_id"),
+            f"IF({inside}, outer_parts + part, pmod(xxhash64(doc_id), outer_parts)) AS part",
+            f"sequence(0, outer_parts + IF({inside}, 0, parts) - 1) AS others",
+        )
+
+    def _parts(self, members: str, weight: str) -> Column:
+        return F.least(F.ceil(F.expr(weight) / (self._part_docs * _USUAL_SHINGLES)), F.expr(members))
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_components(links.where("doc_id <> anchor"), "doc_id", "anchor")
+
+
+def _class_ids(components: DataFrame) -> DataFrame:
     least = settle(components.groupBy("component").agg(F.min("node").alias("class_id")), "class-ids")
-    linked = components.join(least, "component").select(F.col("node").alias("doc_id"), "class_id")
-    totals = linked.unionByName(links, allowMissingColumns=True).groupBy("doc_id")
-    totals = totals.agg(F.min("class_id").alias("class_id"), F.sum("links").alias("links"))
-    by_text = originals.join(totals, "doc_id", "left").selectExpr(
-        "digest", "coalesce(class_id, doc_id) AS class_id", "copies - 1 + coalesce(links, 0) AS n_links"
-    )
-    return sketches.join(settle(by_text, "classes"), "digest", "left").selectExpr(
-        "doc_id", "coalesce(class_id, doc_id) AS class_id", "coalesce(n_links, 0) AS n_links", "text_hash", "rows"
-    )
+    return components.join(least, "component").select(F.col("node").alias("doc_id"), "class_id")
 
 
 def _sketch(rule: SimilarityRule, piece: pa.RecordBatch) -> pa.RecordBatch:
@@ -117,26 +189,6 @@ def _sketch(rule: SimilarityRule, piece: pa.RecordBatch) -> pa.RecordBatch:
     )
 
 
-def _seats(originals: DataFrame, rule: SimilarityRule, part_docs: int) -> DataFrame:
-    """Give each document a seat in every tile of its part, in every bucket that it shares with another."""
-    width = rule.band_values * VALUE_TYPE.itemsize
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(rule.bands)]
-    weight = F.greatest(F.col("size"), F.lit(_USUAL_SHINGLES)).alias("weight")
-    members = originals.select("doc_id", weight, F.posexplode(F.array(*keys)).alias("band", "bucket"))
-
-    totals = members.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("weight").alias("weight"))
-    parts = F.least(F.ceil(F.col("weight") / (part_docs * _USUAL_SHINGLES)), F.col("members")).alias("parts")
-    shared = settle(totals.where("members > 1").select("bucket", parts), "buckets")
-
-    dealt = members.drop("weight").join(shared, "bucket").withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
-    signed = settle(dealt, "members").join(originals, "doc_id")
-    return signed.withColumn("other", F.expr("explode(sequence(0, parts - 1))")).selectExpr(
-        "xxhash64(bucket, least(part, other), greatest(part, other)) AS tile",
-        f"CASE WHEN part < other THEN {_LEFT} WHEN part > other THEN {_RIGHT} ELSE {_BOTH} END AS side",
-        *("band", "doc_id", "signature", "text_hash", "copies"),
-    )
-
-
 def _in_tiles(seats: DataFrame) -> DataFrame:
     """Bring each tile together. Their cost is in comparing, so partitions are not merged for being small."""
     partitions = int(seats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
