@@ -61,6 +61,20 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark, items):
     assert sorted(row.doc_id for row in find_leaks(docs, items).collect()) == list(range(301))
 
 
+def test_wording_that_many_items_share_is_not_paired_with_them_all(spark):
+    reading = prose(6, 80)
+    texts = [f"{reading} {prose(200 + number, 12 if number == 7 else 20)}" for number in range(40)]
+    docs = documents(spark, [hidden(reading), hidden(texts[30]), prose(7, 300)])
+    leaks = find_leaks(docs, frame(spark, enumerate(texts), ITEMS)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == [(0, 7), (1, 7), (1, 30)]
+
+
+def test_every_copy_of_a_repeated_item_is_reported(spark):
+    copies = frame(spark, enumerate([QUESTION] * 20), ITEMS)
+    leaks = find_leaks(documents(spark, [hidden(QUESTION)]), copies).collect()
+    assert sorted(row.item_id for row in leaks) == list(range(20))
+
+
 def test_leaks_without_an_id_and_repeated_ones_are_dropped(spark, items):
     docs = documents(spark, [QUESTION, QUESTION, QUESTION, "fine", "fine", None], [None, 1, 1, 2, 2, 3])
     assert sorted(row.doc_id for row in drop_leaks(docs, items).collect()) == [2, 2, 3]

@@ -7,6 +7,10 @@ items are broadcast; a Bloom filter of bounded size only keeps passages without
 An n-gram is rare if chance would seldom put its words together, judging by how often the corpus uses
 them *elsewhere*. Its own frequency would mislead: the more often an item has leaked, the less rare its
 n-grams would look.
+
+Wording that many items share, such as an instruction or a reading passage, tells none of them apart.
+It leads to one of these items, so a passage that has it is not paired with them all. The others are
+reached by their own wording.
 """
 
 import math
@@ -34,6 +38,8 @@ class LeakRule:
 
     An n-gram of ``seed_words`` is a seed if the product of its words' shares elsewhere is at most
     ``seed_chance``, or if it is in the rarer half of its item, so that no item goes without seeds.
+    It is shared wording if over ``shared_factor`` times as many items have it as have its item's most
+    specific n-gram. It then seeds only the shortest item with it, of which it makes up the most.
 
     An alignment earns 2 points per equal word and loses 1 per changed, added or missing word. Its score
     is its share of the points of a verbatim copy, where ``full_words`` words of a longer item count as
@@ -46,14 +52,16 @@ class LeakRule:
     min_score: float = 0.5
     full_words: int = 50
     min_item_words: int = 5
+    shared_factor: int = 8
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``score``, and the character offsets ``start`` and ``end`` of each copy.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, whatever their case.
-    Of an item's copies in one passage, the best is reported. Null and empty texts match nothing, and
-    repeated rows on either side give repeated results.
+    Of an item's copies in one passage, the best is reported. A passage with nothing but shared wording
+    is reported for one of the items that share it. Null and empty texts match nothing, and repeated
+    rows on either side give repeated results.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     numbered = items.select("item_id", whole_text(), F.monotonically_increasing_id().alias("item"))
@@ -140,12 +148,23 @@ def _rare_seeds(item_words: DataFrame, counts: DataFrame, rule: LeakRule) -> Dat
     in_order = Window.partitionBy("item").orderBy("place")
     elsewhere = (F.lead("word_count", step).over(in_order) - F.col("seed_count") for step in range(rule.seed_words))
     counted = lookup(item_words, counts, "key", "n", word_count="word", seed_count="seed")
-    rated = counted.withColumn("chance", math.prod(count / total for count in elsewhere)).where("seed_count > 0")
+    counted = counted.join(_holders(item_words), "seed", "left")
+    is_specific = F.col("holders") <= rule.shared_factor * F.min("holders").over(Window.partitionBy("item"))
+    leads_here = is_specific | (F.col("item") == F.col("shortest"))
+    rated = counted.withColumns({"chance": math.prod(count / total for count in elsewhere), "leads_here": leads_here})
+    rated = rated.where("seed_count > 0 AND leads_here")
     ranked = rated.withColumn("commonness", F.percent_rank().over(Window.partitionBy("item").orderBy("chance")))
     is_rare = (F.col("chance") <= rule.seed_chance) | (F.col("commonness") <= 0.5)
     return ranked.where(is_rare).select("seed", "item", "item_words")
 
 
+def _holders(item_words: DataFrame) -> DataFrame:
+    """For each n-gram, count the items that have it, and name the first of the shortest."""
+    held = item_words.where("seed IS NOT NULL").select("seed", "item", "item_words").distinct()
+    shortest = F.min_by("item", F.struct("item_words", "item")).alias("shortest")
+    return settle(held.groupBy("seed").agg(F.count("*").alias("holders"), shortest), "holders")
+
+
 def _seeded_passages(seeds: Broadcast, margin: int, rule: LeakRule, piece: pa.RecordBatch) -> pa.RecordBatch:
     """Cut out ``margin`` words on both sides of every likely seed, merging the passages that overlap."""
     words = _words(piece["text"])
