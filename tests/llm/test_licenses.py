@@ -7,7 +7,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 from tests.support import assert_same_rows
 from touchline.llm.license_templates import TEMPLATES
-from touchline.llm.licenses import find_licenses, scan_licenses
+from touchline.llm.licenses import find_licenses, read_templates, scan_licenses
 
 
 def bigrams(text):
@@ -53,3 +53,15 @@ def test_rows_that_share_an_id_are_one_document(spark):
     docs = documents(spark, ["Free for all", "Ask us first", "Ask us first", "word"], [1, 1, None, 2])
     found = {key: row.licenses for key, row in by_id(scan_licenses(docs, templates=templates)).items()}
     assert found == {1: ["first", "second"], None: ["second"], 2: []}
+
+
+def test_whole_licence_texts_are_read_from_a_folder(spark, tmp_path):
+    with pytest.raises(ValueError, match="must hold"):
+        read_templates(spark, str(tmp_path))
+    # Two versions of a long licence, made up for the test.
+    first, second = (f"{prose(1, 4000)}\n\n{prose(seed, 400)}" for seed in (2, 3))
+    for name, text in {"Long-1.0.txt": first, "Long-2.0.txt": second, "notes.md": "Not a licence"}.items():
+        (tmp_path / name).write_text(text)
+    docs = documents(spark, [first, f"{prose(4, 40)}\n{textwrap.fill(second, 60)}", prose(1, 1000), "Not a licence"])
+    found = by_id(scan_licenses(docs, templates=read_templates(spark, str(tmp_path))))
+    assert [found[number].license for number in range(4)] == ["Long-1.0", "Long-2.0", None, None]

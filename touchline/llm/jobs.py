@@ -13,7 +13,8 @@ from touchline.llm.decontamination import LeakRule, flag_leaks
 from touchline.llm.documents import read_documents
 from touchline.llm.files import tokenizer_path
 from touchline.llm.language_model import ModelOptions, score_texts, train_language_model
-from touchline.llm.licenses import scan_licenses
+from touchline.llm.license_templates import TEMPLATES
+from touchline.llm.licenses import read_templates, scan_licenses
 from touchline.llm.minhash import SimilarityRule
 from touchline.llm.quality import QualityRule, assess_quality
 from touchline.llm.similarity_join import similarity_classes
@@ -63,9 +64,12 @@ def shuffled_shards(
     )
 
 
-def license_scan(spark: SparkSession, data_dir: str, min_dice: float = 0.8) -> DataFrame:
-    """Name the licences whose text or notice each document holds."""
-    return scan_licenses(read_documents(spark, data_dir), min_dice)
+def license_scan(
+    spark: SparkSession, data_dir: str, min_dice: float = 0.8, template_dir: str | None = None
+) -> DataFrame:
+    """Name the licences whose text or notice each document holds; ``template_dir`` adds more licence texts."""
+    added = read_templates(spark, template_dir) if template_dir else []
+    return scan_licenses(read_documents(spark, data_dir), min_dice, [*TEMPLATES, *added])
 
 
 def site_boilerplate(spark: SparkSession, data_dir: str, rule: BoilerplateRule = BoilerplateRule()) -> DataFrame:

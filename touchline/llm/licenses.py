@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from touchline.llm.documents import for_every_id, ids_and_texts
 from touchline.llm.license_templates import TEMPLATES
+from touchline.sources.files import Location
 
 # The templates are sent to every task.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
@@ -25,6 +26,15 @@ _SENTENCE_END = r"(?<=[.!?])\s+|\n"
 _LINE_WITHOUT_WORDS = r"\n[^\p{L}\p{N}\n]*\n"
 
 
+def read_templates(spark: SparkSession, folder: str) -> list[tuple[str, str]]:
+    """Read whole licence texts from files named ``<licence>.txt``, as the SPDX list publishes them."""
+    root = Location(spark, folder)
+    files = {name.removesuffix(".txt"): root / name for name in root.names() if name.endswith(".txt")}
+    if not 0 < sum(file.size() for file in files.values()) <= MAX_TEMPLATE_CHARACTERS:
+        raise ValueError(f"The .txt files in {root.uri} must hold from 1 to {MAX_TEMPLATE_CHARACTERS} bytes")
+    return [(name, file.read_text()) for name, file in files.items()]
+
+
 def find_licenses(
     docs: DataFrame, min_dice: float = 0.8, templates: Sequence[tuple[str, str]] = TEMPLATES
 ) -> DataFrame:
