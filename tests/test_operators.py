@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.brute_force import edit_distance
 from tests.support import assert_same_rows, day, rows_of
+from touchline.operators import components
 from touchline.operators.asof import PERIOD_DAYS, asof_join, timeline
 from touchline.operators.components import connected_components
 from touchline.operators.fixed_point import NotConverged, solve_fixed_point
@@ -140,3 +141,11 @@ def test_ties_share_a_rank_and_leave_a_gap(spark):
 def test_median_of_an_even_count_is_the_mean_of_the_middle_two(spark):
     histogram = spark.createDataFrame([(100, 3), (151, 2), (400, 1), (None, 9)], "gap int, n bigint")
     assert rows_of(histogram.agg(histogram_median("gap", "n"))) == [(125.5,)]
+
+
+def test_groups_linked_to_their_least_member_are_connected_in_one_pass(spark, monkeypatch):
+    written, materialize = [], components.materialize
+    monkeypatch.setattr(components, "materialize", lambda rows, name: written.append(name) or materialize(rows, name))
+    found = connected_components(spark.range(3, 3000).selectExpr("id", "id % 3 AS least"), "id", "least")
+    assert dict(found.collect()) == {node: node % 3 for node in range(3000)}
+    assert written.count("merges") == 1

@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from touchline.operators.joins import lookup
 from touchline.runtime import materialize
 
+_PASSES_IN_OWN_ORDER = 3
+
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
     """Return every ``node`` of the edges with its ``component``, which is named after one of its nodes.
@@ -13,12 +15,16 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     In each pass, every node merges into the neighbour, or itself, that comes first in a fresh
     pseudo-random order. The graph shrinks by a constant factor, so a chain of n nodes takes about
     log n passes, and all passes together cost little more than the first.
+
+    The first few passes take the nodes' own order instead. That finishes at once the usual case of
+    groups that are linked to their least member, which a random order would only halve in each pass.
     """
     links = materialize(_undirected(edges, one_end, other_end), "links")
     merges = []
     while True:
         reach = links.selectExpr("stack(2, low, high, high, low) AS (node, neighbour)")
-        own, other = (f"xxhash64({len(merges)}, {column})" for column in ("node", "neighbour"))
+        order = "{}" if len(merges) < _PASSES_IN_OWN_ORDER else f"xxhash64({len(merges)}, {{}})"
+        own, other = map(order.format, ("node", "neighbour"))
         first = F.expr(f"IF(min({other}) < {own}, min_by(neighbour, {other}), node)")
         merges.append(materialize(reach.groupBy("node").agg(first.alias("component")), "merges"))
 
