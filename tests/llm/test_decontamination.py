@@ -1,7 +1,11 @@
+import re
+
+import numpy as np
 import pytest
 
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, frame, prose
-from touchline.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from touchline.llm.alignment import MATCH, align
+from touchline.llm.decontamination import LeakRule, drop_leaks, find_leaks, flag_leaks
 
 ITEMS = "item_id long, text string"
 QUESTION, ESSAY = prose(100, 30, line_words=30), prose(101, 400)
@@ -15,6 +19,18 @@ def edited(edit):
     return " ".join(edit(place, word) for place, word in enumerate(QUESTION.split()))
 
 
+def aligned_with_every_item(texts, items, rule=LeakRule()):
+    leaks = []
+    for doc_id, text in enumerate(texts):
+        words = list(re.finditer(r"\w+", text.lower()))
+        for item_id, item in enumerate(re.findall(r"\w+", item.lower()) for item in items):
+            points, first, end = align(np.array(item), np.array([word[0] for word in words]))
+            score = min(points / (MATCH * min(len(item), rule.full_words)), 1)
+            if score >= rule.min_score:
+                leaks.append((doc_id, item_id, score, words[first].start(), words[end - 1].end()))
+    return leaks
+
+
 # Copies of the items, deliberately damaged for the test.
 LEAKS = {
     "verbatim": hidden(QUESTION),
@@ -61,12 +77,25 @@ def test_an_item_that_fills_the_corpus_is_still_found(spark, items):
     assert sorted(row.doc_id for row in find_leaks(docs, items).collect()) == list(range(301))
 
 
-def test_wording_that_many_items_share_is_not_paired_with_them_all(spark):
+def test_wording_that_many_items_share_is_paired_with_them_all(spark):
     reading = prose(6, 80)
     texts = [f"{reading} {prose(200 + number, 12 if number == 7 else 20)}" for number in range(40)]
-    docs = documents(spark, [hidden(reading), hidden(texts[30]), prose(7, 300)])
-    leaks = find_leaks(docs, frame(spark, enumerate(texts), ITEMS)).collect()
-    assert sorted((row.doc_id, row.item_id) for row in leaks) == [(0, 7), (1, 7), (1, 30)]
+    pages = [hidden(reading), hidden(texts[30]), prose(7, 300)]
+    leaks = find_leaks(documents(spark, pages), frame(spark, enumerate(texts), ITEMS)).collect()
+    assert len(leaks) == 80
+    assert sorted(map(tuple, leaks)) == aligned_with_every_item(pages, texts)
+
+
+def test_a_copy_whose_only_seeds_are_in_a_shared_stem_is_found(spark):
+    stem = prose(8, 20)
+    endings = [[f"own{number}x{place}" for place in range(30 if number else 25)] for number in range(9)]
+    texts = [" ".join([stem, *ending]) for ending in endings]
+    # Deliberately damaged for the test, so that no three of the item's own words stay together.
+    copy = " ".join([stem, *("other" if place % 3 == 0 else word for place, word in enumerate(endings[5]))])
+    pages = [hidden(copy), f"{prose(9, 70)} {hidden(copy)}", hidden(stem)]
+    leaks = find_leaks(documents(spark, pages), frame(spark, enumerate(texts), ITEMS)).collect()
+    assert sorted((row.doc_id, row.item_id) for row in leaks) == [(0, 5), (1, 5)]
+    assert sorted(map(tuple, leaks)) == aligned_with_every_item(pages, texts)
 
 
 def test_every_copy_of_a_repeated_item_is_reported(spark):

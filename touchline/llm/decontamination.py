@@ -8,9 +8,9 @@ An n-gram is rare if chance would seldom put its words together, judging by how
 them *elsewhere*. Its own frequency would mislead: the more often an item has leaked, the less rare its
 n-grams would look.
 
-Wording that many items share, such as an instruction or a reading passage, tells none of them apart.
-It leads to one of these items, so a passage that has it is not paired with them all. The others are
-reached by their own wording.
+A seed leads to every item that has it, even if many share it in an instruction or a reading passage.
+Work is saved only where no result depends on it: equal passages are aligned once, and a pair is not
+aligned if it has too few words in common to reach the least score.
 """
 
 import math
@@ -38,8 +38,7 @@ class LeakRule:
 
     An n-gram of ``seed_words`` is a seed if the product of its words' shares elsewhere is at most
     ``seed_chance``, or if it is in the rarer half of its item, so that no item goes without seeds.
-    It is shared wording if over ``shared_factor`` times as many items have it as have its item's most
-    specific n-gram. It then seeds only the shortest item with it, of which it makes up the most.
+    A seed of one item is a seed of all items that have it.
 
     An alignment earns 2 points per equal word and loses 1 per changed, added or missing word. Its score
     is its share of the points of a verbatim copy, where ``full_words`` words of a longer item count as
@@ -52,16 +51,14 @@ class LeakRule:
     min_score: float = 0.5
     full_words: int = 50
     min_item_words: int = 5
-    shared_factor: int = 8
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``score``, and the character offsets ``start`` and ``end`` of each copy.
 
     ``items`` has ``item_id`` and ``text``. Words are runs of letters and digits, whatever their case.
-    Of an item's copies in one passage, the best is reported. A passage with nothing but shared wording
-    is reported for one of the items that share it. Null and empty texts match nothing, and repeated
-    rows on either side give repeated results.
+    Of an item's copies in one passage, the best is reported. Null and empty texts match nothing, and
+    repeated rows on either side give repeated results.
     """
     spark, texts = docs.sparkSession, ids_and_texts(docs)
     numbered = items.select("item_id", whole_text(), F.monotonically_increasing_id().alias("item"))
@@ -75,13 +72,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -
     margin = (seeds.agg(F.max("item_words")).first()[0] or 0) * (1 - MATCH // GAP)
     cut = partial(_seeded_passages, spark.sparkContext.broadcast(BloomFilter.of(seeds, "seed")), margin, rule)
     passages = map_texts(texts, cut, "doc_id long, offset long, text string, seeds array<long>")
-    passages = settle(passages.withColumn("passage", F.monotonically_increasing_id()), "passages")
+    passages = settle(passages.withColumn("passage", F.unhex(F.sha2("text", 256))), "passages")
+    distinct = settle(passages.select("passage", "text", "seeds").dropDuplicates(["passage"]), "distinct-passages")
 
-    hits = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    pairs = hits.select("passage", "item").distinct().join(passages.drop("seeds"), "passage")
+    hits = distinct.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
+    pairs = hits.select("passage", "item").distinct().join(distinct.drop("seeds"), "passage")
     pairs = pairs.join(tests.withColumnRenamed("text", "item_text"), "item").hint("rebalance")
-    schema = f"doc_id long, item_id {dict(tests.dtypes)['item_id']}, score double, start long, end long"
-    return map_texts(pairs, partial(_align_pairs, rule), schema).where(F.col("score") >= rule.min_score)
+    schema = f"passage binary, item_id {dict(tests.dtypes)['item_id']}, score double, start long, end long"
+    copies = map_texts(pairs, partial(_align_pairs, rule), schema).where(F.col("score") >= rule.min_score)
+    placed = passages.select("passage", "doc_id", "offset").join(settle(copies, "copies"), "passage")
+    return placed.selectExpr("doc_id", "item_id", "score", "offset + start AS start", "offset + `end` AS `end`")
 
 
 def flag_leaks(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -143,26 +143,16 @@ def _corpus_counts(texts: DataFrame, item_words: DataFrame, rule: LeakRule) -> D
 
 
 def _rare_seeds(item_words: DataFrame, counts: DataFrame, rule: LeakRule) -> DataFrame:
-    """Choose the seeds among the n-grams that some document has."""
+    """Choose the seeds among the n-grams that some document has, and list every item that has each."""
     total = counts.where("key IS NULL").agg(F.sum("n")).first()[0] or 1
     in_order = Window.partitionBy("item").orderBy("place")
     elsewhere = (F.lead("word_count", step).over(in_order) - F.col("seed_count") for step in range(rule.seed_words))
     counted = lookup(item_words, counts, "key", "n", word_count="word", seed_count="seed")
-    counted = counted.join(_holders(item_words), "seed", "left")
-    is_specific = F.col("holders") <= rule.shared_factor * F.min("holders").over(Window.partitionBy("item"))
-    leads_here = is_specific | (F.col("item") == F.col("shortest"))
-    rated = counted.withColumns({"chance": math.prod(count / total for count in elsewhere), "leads_here": leads_here})
-    rated = rated.where("seed_count > 0 AND leads_here")
+    rated = counted.withColumn("chance", math.prod(count / total for count in elsewhere)).where("seed_count > 0")
     ranked = rated.withColumn("commonness", F.percent_rank().over(Window.partitionBy("item").orderBy("chance")))
     is_rare = (F.col("chance") <= rule.seed_chance) | (F.col("commonness") <= 0.5)
-    return ranked.where(is_rare).select("seed", "item", "item_words")
-
-
-def _holders(item_words: DataFrame) -> DataFrame:
-    """For each n-gram, count the items that have it, and name the first of the shortest."""
-    held = item_words.where("seed IS NOT NULL").select("seed", "item", "item_words").distinct()
-    shortest = F.min_by("item", F.struct("item_words", "item")).alias("shortest")
-    return settle(held.groupBy("seed").agg(F.count("*").alias("holders"), shortest), "holders")
+    held = item_words.select("seed", "item", "item_words").distinct()
+    return held.join(settle(ranked.where(is_rare).select("seed").distinct(), "rare-ngrams"), "seed")
 
 
 def _seeded_passages(seeds: Broadcast, margin: int, rule: LeakRule, piece: pa.RecordBatch) -> pa.RecordBatch:
@@ -193,15 +183,19 @@ def _seeded_passages(seeds: Broadcast, margin: int, rule: LeakRule, piece: pa.Re
 def _align_pairs(rule: LeakRule, pairs: pa.RecordBatch) -> pa.RecordBatch:
     passages, items = _words(pairs["text"]), _words(pairs["item_text"])
     sequences = (np.split(words.hashes, words.bounds[1:-1]) for words in (items, passages))
-    points, firsts, ends = np.array(list(map(align, *sequences))).T
+    full_points = MATCH * np.minimum(np.diff(items.bounds), rule.full_words)
+    points, firsts, ends = np.zeros((3, len(pairs)), np.int64)
+    for row, (item, passage) in enumerate(zip(*sequences)):
+        # At best, every word of the item that the passage has is matched, and no point is lost.
+        if MATCH * np.isin(item, passage).sum() / full_points[row] >= rule.min_score:
+            points[row], firsts[row], ends[row] = align(item, passage)
     starts, stops = passages.character_spans(passages.bounds[:-1] + firsts, passages.bounds[:-1] + ends - 1)
-    full_points, offsets = MATCH * np.minimum(np.diff(items.bounds), rule.full_words), pairs["offset"].to_numpy()
     return pa.record_batch(
         {
-            "doc_id": pairs["doc_id"],
+            "passage": pairs["passage"],
             "item_id": pairs["item_id"],
             "score": np.minimum(points / full_points, 1),
-            "start": offsets + starts,
-            "end": offsets + stops,
+            "start": starts,
+            "end": stops,
         }
     )
