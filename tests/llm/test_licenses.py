@@ -9,6 +9,8 @@ from tests.support import assert_same_rows
 from touchline.llm.license_templates import TEMPLATES
 from touchline.llm.licenses import find_licenses, read_templates, scan_licenses
 
+LONGEST = dict(sorted(TEMPLATES, key=lambda template: len(template[1])))
+
 
 def bigrams(text):
     words = re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
@@ -48,6 +50,41 @@ def test_pruning_loses_no_match_of_comparing_with_every_template(spark, min_dice
     assert_same_rows(find_licenses(documents(spark, texts), min_dice).collect(), expected)
 
 
+def test_licences_of_several_paragraphs_are_found_inside_long_documents(spark):
+    two, three = (re.sub(r"\n(?=\d\. |This software)", "\n\n", LONGEST[f"BSD-{n}-Clause"]) for n in (2, 3))
+    # A long licence, made up for the test.
+    added = "\n\n".join(prose(seed, 100) for seed in range(10, 20))
+    cases = [
+        (f"{two}\n{prose(1, 3000)}", ["BSD-2-Clause"]),
+        (f"{three}\n{prose(1, 3000)}", ["BSD-3-Clause"]),
+        (f"{prose(1, 300)} {three} {prose(2, 300)}".replace("\n", " "), ["BSD-3-Clause"]),
+        (f"{prose(1, 300)}\n{two}{LONGEST['MIT']}{prose(2, 300)}", ["BSD-2-Clause", "MIT"]),
+        ("\n".join([prose(1, 300), *LONGEST["GPL-3.0"].split(), prose(2, 300)]), ["GPL-3.0"]),
+        (f"{prose(1, 2000)}\n\n{added}\n\n{prose(2, 2000)}", ["Long-1.0"]),
+        ("same line\n" * 5000 + two, ["BSD-2-Clause"]),
+    ]
+    docs = documents(spark, [text for text, _ in cases])
+    found = by_id(scan_licenses(docs, templates=[*TEMPLATES, ("Long-1.0", added)]))
+    assert [(found[n].licenses, found[n].dice) for n in range(len(cases))] == [(names, 1) for _, names in cases]
+
+
+@pytest.mark.parametrize("min_dice", [0.5, 0.8])
+def test_the_closest_licence_is_that_of_comparing_every_run_of_lines(spark, min_dice):
+    draw, texts = random.Random(2), []
+    # Wordings that are deliberately damaged for the test.
+    for _, wording in TEMPLATES[::9] + TEMPLATES[-15:] * 2:
+        choices = [[word, "", f"{word}\n", f"{word}\nso on\nso on\n"] for word in re.findall(r"\w+", wording)]
+        damaged = " ".join(draw.choices(forms, [50, 1, 8, 1])[0] for forms in choices)
+        texts.append(f"{prose(len(texts), 60, 7)}\n{damaged} {prose(99, 30, 3)}")
+    known, expected = [(name, bigrams(wording)) for name, wording in TEMPLATES], []
+    for number, lines in enumerate(text.split("\n") for text in texts):
+        runs = [bigrams(" ".join(lines[first:end])) for end in range(len(lines) + 1) for first in range(end)]
+        distance, name = min((-2 * len(a & b) / (len(a) + len(b)), name) for a in runs for name, b in known)
+        expected.append((number, name, -distance) if -distance >= min_dice else (number, None, 0.0))
+    assert sum(name is not None for _, name, _ in expected) > 20
+    assert_same_rows(scan_licenses(documents(spark, texts), min_dice).drop("licenses").collect(), expected)
+
+
 def test_rows_that_share_an_id_are_one_document(spark):
     templates = [("first", "Free for all"), ("second", "Ask us first"), ("unusable", "word")]
     docs = documents(spark, ["Free for all", "Ask us first", "Ask us first", "word"], [1, 1, None, 2])

@@ -4,6 +4,9 @@ A notice may be a sentence, a line, a paragraph or the whole file, so each of th
 compared. For sets of bigrams P and T, Dice is ``2 |P ∩ T| / (|P| + |T|)``. It can only reach t if
 ``|P|`` lies between ``|T| t / (2 - t)`` and ``|T| (2 - t) / t``, which rules out most templates
 before anything is intersected.
+
+A licence may also be any part of a longer text, so every *run* of consecutive sentences within these
+bounds is compared too. A line break ends a sentence, so that includes all runs of lines or paragraphs.
 """
 
 import json
@@ -11,10 +14,10 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from touchline.llm.documents import for_every_id, ids_and_texts
+from touchline.llm.documents import for_every_id, ids_and_texts, settle
 from touchline.llm.license_templates import TEMPLATES
 from touchline.sources.files import Location
 
@@ -43,6 +46,9 @@ def find_licenses(
     ``templates`` are pairs of a licence's name and a wording. Case, punctuation, spacing and the
     spelling "licence" don't matter. A passage gets its closest template, and of equally close ones
     the first name in the alphabet. Null texts and passages under two words match nothing.
+
+    A run of sentences adds a row unless its document has an equal one. Overlapping runs of like size
+    are readings of one notice and give its closest, so that a part of a licence isn't named as another.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
@@ -53,7 +59,8 @@ def find_licenses(
     anchors = _anchor_words(wordings.collect(), least_share)
 
     lowered = ids_and_texts(docs).select("doc_id", _lowered("text").alias("text"))
-    suspects = lowered.where(_has_any(_words("text"), anchors))
+    anchored = lowered.where(_has_any(_words("text"), anchors)).withColumn("text_id", F.monotonically_increasing_id())
+    suspects = settle(_with_possible_templates(settle(anchored, "anchored"), wordings, least_share), "suspects")
     cuts = [F.split("text", separator) for separator in (_SENTENCE_END, "\n", _LINE_WITHOUT_WORDS)]
     passages = suspects.select("doc_id", F.explode(F.array_distinct(F.concat(F.array("text"), *cuts))).alias("text"))
     shingled = passages.where(_has_any(_words("text"), anchors)).select(
@@ -68,7 +75,9 @@ def find_licenses(
         "dice", F.expr(f"2 * size(array_intersect(bigrams, template_bigrams)) / (size + {size})")
     )
     closest = compared.where(F.col("dice") >= min_dice).groupBy("doc_id", "passage").agg(_closest())
-    return closest.select("doc_id", "closest.license", "closest.dice")
+    found = settle(closest.select("doc_id", "closest.license", "closest.dice"), "close-passages")
+    runs = _compared_runs(_new_bigrams_of_runs(suspects, wordings), wordings).where(F.col("dice") >= min_dice)
+    return found.unionByName(_closest_readings(runs).subtract(found))
 
 
 def scan_licenses(
@@ -88,6 +97,116 @@ def scan_licenses(
     )
 
 
+def _with_possible_templates(texts: DataFrame, wordings: DataFrame, least_share: Fraction) -> DataFrame:
+    """Keep the texts with enough bigrams of a template for a match.
+
+    Add these templates as ``possible``, and as ``max_size`` the most bigrams that a match can have.
+    """
+    low, high = least_share.numerator, least_share.denominator
+    index = wordings.selectExpr("template", "size(template_bigrams) AS size", "explode(template_bigrams) AS bigram")
+    bigrams = texts.select("text_id", F.explode(_bigram_set("text")[0]).alias("bigram"))
+    shared = bigrams.join(F.broadcast(index), "bigram").groupBy("text_id", "template", "size").count()
+    possible = (
+        shared.where(f"count * {high}L >= size * {low}L")
+        .groupBy("text_id")
+        .agg(F.collect_list("template").alias("possible"), F.expr(f"max(size) * {high}L div {low} AS max_size"))
+    )
+    return texts.join(possible, "text_id")
+
+
+def _sentences(suspects: DataFrame) -> DataFrame:
+    """Number each text's sentences as ``last``, with the ``earliest`` at which a match that ends there can start.
+
+    A sentence has its own ``bigrams``, and a ``link`` that holds the one across the gap before it.
+    The text is cut into blocks with over ``max_size`` bigrams each. No match reaches across a block,
+    so it starts in the block in which it ends, or in the one before.
+    """
+    kept, max_size = ["text_id", "doc_id", "possible", "max_size"], F.col("max_size")
+
+    def shingled(words: Column, number: Column) -> Column:
+        before = F.element_at(F.get("words", number - 1), -1)
+        link = F.array_compact(F.array(F.concat(before, F.lit(" "), words[0])))
+        # One bigram too many already rules out every run with this sentence.
+        return F.struct(link.alias("link"), F.slice(_bigrams(words), 1, (max_size + 1).cast("int")).alias("bigrams"))
+
+    def extended(block: Column, sentence: Column) -> Column:
+        is_full, added = F.size(block["seen"]) > max_size, F.array_union(sentence["link"], sentence["bigrams"])
+        return F.struct(
+            F.when(is_full, F.array_append(block["cuts"], block["next"])).otherwise(block["cuts"]).alias("cuts"),
+            F.when(is_full, added).otherwise(F.array_union(block["seen"], added)).alias("seen"),
+            (block["next"] + 1).alias("next"),
+        )
+
+    def block_at(cut: Column, number: Column) -> Column:
+        end = F.coalesce(F.get("cuts", number + 1), F.size("sentences"))
+        earliest = F.coalesce(F.get("cuts", number - 1), F.lit(0)).alias("earliest")
+        return F.struct(earliest, cut.alias("cut"), F.slice("sentences", cut + 1, end - cut).alias("block"))
+
+    split = F.transform(F.split("text", _SENTENCE_END), lambda sentence: F.array_remove(_words(sentence), ""))
+    empty = F.expr("named_struct('cuts', array(0), 'seen', CAST(array() AS array<string>), 'next', 0)")
+    return (
+        suspects.repartition("text_id")
+        .select(*kept, _once(F.filter(split, lambda words: F.size(words) > 0)).alias("words"))
+        .select(*kept, _once(F.transform("words", shingled)).alias("sentences"))
+        .withColumn("cuts", _once(F.aggregate("sentences", empty, extended)["cuts"]))
+        .select(*kept, F.inline(F.transform("cuts", block_at)))
+        .select(*kept, "earliest", "cut", F.posexplode("block").alias("place", "sentence"))
+        .selectExpr(*kept, "earliest", "cut + place AS last", "sentence.*")
+    )
+
+
+def _new_bigrams_of_runs(suspects: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Give each bigram that sentence ``last`` adds to the run from ``first`` a row, with the templates that have it."""
+    index = wordings.select("template", F.explode("template_bigrams").alias("bigram"))
+    holders = index.groupBy("bigram").agg(F.collect_list("template").alias("holders"))
+    begun_before = F.lag("begun").over(Window.partitionBy("text_id", "bigram").orderBy("last", "begun"))
+    kept = ["text_id", "doc_id", "max_size", "last"]
+    return (
+        _sentences(suspects)
+        .selectExpr(*kept, "possible", "earliest", "size(link) AS links", "posexplode(concat(link, bigrams))")
+        .selectExpr(*kept, "possible", "earliest", "col AS bigram", "IF(pos < links, last - 1, last) AS begun")
+        .join(F.broadcast(holders), "bigram", "left")
+        .selectExpr(*kept, "earliest", "bigram", "begun", "array_intersect(holders, possible) AS templates")
+        .withColumn("new_from", F.greatest("earliest", begun_before + 1))
+        .where("new_from <= begun")
+        .selectExpr(*kept, "templates", "explode(sequence(new_from, begun)) AS first")
+    )
+
+
+def _compared_runs(new_bigrams: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Compute Dice by running sums. A run whose last sentence adds nothing of a template is closer without it."""
+    start = ["text_id", "doc_id", "first"]
+    sizes = wordings.select("template", "license", F.size("template_bigrams").alias("template_size"))
+    return (
+        new_bigrams.groupBy(*start, "last", "max_size")
+        .agg(F.count("*").alias("added"), F.flatten(F.collect_list("templates")).alias("templates"))
+        .withColumn("size", F.sum("added").over(Window.partitionBy(*start).orderBy("last")))
+        .where("size <= max_size")
+        .select(*start, "last", "size", F.explode("templates").alias("template"))
+        .groupBy(*start, "last", "size", "template")
+        .count()
+        .withColumn("shared", F.sum("count").over(Window.partitionBy(*start, "template").orderBy("last")))
+        .join(F.broadcast(sizes), "template")
+        .withColumn("dice", F.expr("2 * shared / (size + template_size)"))
+    )
+
+
+def _closest_readings(runs: DataFrame) -> DataFrame:
+    """Take runs from the closest down, except those that overlap a taken one of half to twice their size."""
+
+    def take(taken: Column, run: Column) -> Column:
+        def is_rival(other: Column) -> Column:
+            overlaps = (other["first"] <= run["last"]) & (run["first"] <= other["last"])
+            return overlaps & (other["size"] <= 2 * run["size"]) & (run["size"] <= 2 * other["size"])
+
+        return F.when(F.exists(taken, is_rival), taken).otherwise(F.concat(F.array(run), taken))
+
+    ranked = F.expr("struct(-dice AS rank, license, last - first AS length, first, last, size, dice)")
+    by_text = runs.groupBy("text_id", "doc_id").agg(F.sort_array(F.collect_list(ranked)).alias("runs"))
+    readings = by_text.select("doc_id", F.inline(F.aggregate("runs", F.slice("runs", 1, 0), take)))
+    return readings.select("doc_id", "license", "dice")
+
+
 def _closest() -> Column:
     return F.min(F.struct((-F.col("dice")).alias("rank"), "license", "dice")).alias("closest")
 
@@ -105,15 +224,20 @@ def _has_any(words: Column, wanted: list[str]) -> Column:
     return F.exists(words, lambda word: word.isin(wanted))
 
 
-def _bigram_set(text: Column | str) -> Column:
-    """The distinct bigrams as the only element of an array; exploding that computes them just once."""
+def _once(value: Column) -> Column:
+    """Compute a value just once, however many later expressions use it."""
+    return F.explode(F.array(value))
+
 
-    def bigrams(words: Column) -> Column:
-        count = F.greatest(F.size(words) - 1, F.lit(0))
-        pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
-        return F.array_distinct(pairs)
+def _bigrams(words: Column) -> Column:
+    count = F.greatest(F.size(words) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(pairs)
 
-    return F.transform(F.array(F.array_remove(_words(text), "")), bigrams)
+
+def _bigram_set(text: Column | str) -> Column:
+    """The distinct bigrams as the only element of an array; exploding that computes them just once."""
+    return F.transform(F.array(F.array_remove(_words(text), "")), _bigrams)
 
 
 def _wordings(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
