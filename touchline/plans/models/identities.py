@@ -7,12 +7,12 @@ the same team.
 """
 
 import math
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.components import connected_components
+from touchline.operators.containment import containment_join
 from touchline.operators.joins import lookup
 from touchline.operators.ranking import top_n
 from touchline.operators.similarity import edit_distance_join
@@ -86,21 +86,13 @@ def _similar_names(usage: DataFrame) -> DataFrame:
 def synchronous_names(orphans: DataFrame, match_days: DataFrame, names: int) -> DataFrame:
     """Pair each ``name`` with every ``partner`` that played on all days of one of its probes.
 
-    Probes are followed day by day like a tree, so those that begin alike share the work, and names meet
-    teams only at the end. No team is compared with a name merely for sharing a few days with it.
+    No row is made for a team that merely shares a few days with a name.
     """
     probes = materialize(_probes(orphans, match_days, names), "probes")
-    branches = probes.selectExpr("days", "posexplode(days) AS (depth, day)").selectExpr(
-        "depth", "day", "xxhash64(slice(days, 1, depth)) AS parent", "xxhash64(slice(days, 1, depth + 1)) AS node"
-    )
-    branches, played = materialize(branches.distinct(), "branches"), match_days.selectExpr("name AS partner", "day")
-    levels = [materialize(played.join(branches.where("depth = 0"), "day").select("node", "partner"), "followers")]
-    while not levels[-1].isEmpty():
-        onward = levels[-1].withColumnRenamed("node", "parent").join(branches.where(f"depth = {len(levels)}"), "parent")
-        followers = onward.join(played, ["partner", "day"], "left_semi")
-        levels.append(materialize(followers.select("node", "partner"), "followers"))
-    ends = probes.selectExpr("name", "xxhash64(days) AS node")
-    return reduce(DataFrame.union, levels).join(ends, "node").select("name", "partner").distinct()
+    return containment_join(
+        probes.selectExpr("name AS owner", "transform(days, day -> unix_date(day)) AS elements"),
+        match_days.selectExpr("name AS holder", "unix_date(day) AS element"),
+    ).toDF("name", "partner")
 
 
 def _probes(orphans: DataFrame, match_days: DataFrame, names: int) -> DataFrame:
