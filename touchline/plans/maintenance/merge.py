@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from touchline.functions.matches import of_winner
 from touchline.operators.joins import apply_updates, lookup
 from touchline.operators.numbering import highest_number
+from touchline.operators.ranking import top_n
+from touchline.operators.sieve import sift
 from touchline.plans.load.dimensions import (
     delivered_names,
     keyed_ratings,
@@ -23,8 +25,8 @@ from touchline.plans.load.dimensions import (
     new_names,
     with_ids,
 )
-from touchline.plans.load.enrichment import history_by_id, of_playing_teams
-from touchline.plans.load.facts import match_facts, rating_facts
+from touchline.plans.load.enrichment import of_playing_teams
+from touchline.plans.load.facts import loaded_history, match_facts, rating_facts
 from touchline.runtime import in_parallel, materialize
 from touchline.schemas import COUNTRIES, DIMENSIONS, FACTS, MATCHES, RATINGS, TOURNAMENTS, TableSpec
 from touchline.sources.store import Store, Table, years_in
@@ -42,8 +44,11 @@ def stage_updated(store: Store, spec: TableSpec, updates: DataFrame) -> Table:
     if not years:
         return table
     touched = table.of_years(years)
-    rewritten = apply_updates(touched.read(store.spark), updates.drop(spec.date), spec.key)
-    return table - touched + store.stage(spec.name, rewritten, spec.date)
+    # Most rows of a touched year stay as they are, and go from its old folder to its new one unshuffled.
+    affected, unaffected = sift(touched.read(store.spark), updates.select(spec.key))
+    revised = apply_updates(affected, updates.drop(spec.date), spec.key)
+    by_year = revised.withColumn("_year", F.year(spec.date)).hint("rebalance", "_year").drop("_year")
+    return table - touched + store.stage(spec.name, unaffected.unionByName(by_year), spec.date, in_date_order=True)
 
 
 def merge_names(store: Store, results: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -72,7 +77,8 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
     dimensions = _stage_dimensions(store, delivered_names(results), DIMENSIONS)
     countries, tournaments = (lowest_ids(dimensions[spec.name].read(store.spark), spec) for spec in DIMENSIONS)
     teams = ["home_team_id", "away_team_id"]
-    known, unknown = _compare(store, MATCHES, keyed_results(results, countries, tournaments), "match_date", teams)
+    delivery = keyed_results(results, countries, tournaments)
+    known, unknown = _compare(store, MATCHES, delivery, years_in(results, "match_date"), teams)
 
     updates = known.where("home_team_score <> old.home_team_score OR away_team_score <> old.away_team_score").select(
         "old.match_id",
@@ -84,9 +90,9 @@ def merge_results(store: Store, results: DataFrame) -> DataFrame:
 
     def as_facts(rows: DataFrame, highest_id: int) -> DataFrame:
         ratings = of_playing_teams(store.read(RATINGS.name), "country_id", rows, "team_id")
-        return match_facts(rows, history_by_id(ratings), highest_id)
+        return match_facts(rows, loaded_history(ratings), highest_id)
 
-    return _publish_merge(store, MATCHES, dimensions, updates, unknown, as_facts)
+    return _publish_merge(store, MATCHES, dimensions, updates, unknown, as_facts, in_date_order=True)
 
 
 def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
@@ -96,33 +102,34 @@ def merge_ratings(store: Store, ratings: DataFrame) -> DataFrame:
     """
     dimensions = _stage_dimensions(store, delivered_names(ratings=ratings), [COUNTRIES])
     countries = lowest_ids(dimensions[COUNTRIES.name].read(store.spark), COUNTRIES)
-    known, unknown = _compare(store, RATINGS, keyed_ratings(ratings, countries), "rating_date", ["country_id"])
+    delivery = keyed_ratings(ratings, countries)
+    known, unknown = _compare(store, RATINGS, delivery, years_in(ratings, "rating_date"), ["country_id"])
     updates = known.where("rating <> old.rating").select("old.rating_id", "rating_date", "rating")
     return _publish_merge(store, RATINGS, dimensions, updates, unknown, rating_facts)
 
 
 def _compare(
-    store: Store, spec: TableSpec, delivery: DataFrame, date: str, teams: list[str]
+    store: Store, spec: TableSpec, delivery: DataFrame, years: set[int], teams: list[str]
 ) -> tuple[DataFrame, DataFrame]:
     """Split the last delivered row of each date and teams into the known and the unknown.
 
     A known row comes once for every stored copy, whose required columns are attached as ``old``.
     """
-    identity = [date, *teams]
-    latest = [F.max_by(column, "src_seq").alias(column) for column in delivery.columns if column not in identity]
-    delivered, twins = in_parallel(
-        store.spark,
-        lambda: materialize(delivery.groupBy(*identity).agg(*latest), "delivered"),
-        lambda: materialize(_twin_ids(store.read(COUNTRIES.name)), "twin-ids"),
-    )
-    same_years = store.tables[spec.name].of_years(years_in(delivered, date)).read(store.spark)
+    date, identity = spec.date, [spec.date, *teams]
+    twins = materialize(_twin_ids(store.read(COUNTRIES.name)), "twin-ids")
+    same_years = store.tables[spec.name].of_years(years).read(store.spark)
     # Teams are compared by name, and the delivery carries the lowest id of each name.
     stored = same_years.select(*identity, F.struct(*spec.required).alias("old"))
     stored = lookup(stored, twins, "country_id", "lowest_id", **{f"lowest_{team}": team for team in teams})
     stored = stored.select(date, *(F.coalesce(f"lowest_{team}", team).alias(team) for team in teams), "old")
 
-    known = materialize(stored.join(delivered, identity), "known")
-    return known, materialize(delivered.join(known.select("src_seq").distinct(), "src_seq", "left_anti"), "unknown")
+    # Both sides have one row per identity, so the shuffle that picks the last copy serves the join too.
+    latest = top_n(delivery, identity, [F.desc("src_seq")], 1).drop("position")
+    in_store = stored.select(*identity).distinct().withColumn("is_known", F.lit(True))
+    delivered = materialize(latest.join(in_store, identity, "left"), "delivered")
+    repeated, unknown = (delivered.where(test).drop("is_known") for test in ("is_known", "is_known IS NULL"))
+    candidates, _ = sift(stored, repeated.select(*identity))
+    return materialize(candidates.join(repeated, identity), "known"), unknown
 
 
 def _twin_ids(countries: DataFrame) -> DataFrame:
@@ -161,19 +168,22 @@ def _publish_merge(
     updates: DataFrame,
     unknown: DataFrame,
     as_facts: Callable[[DataFrame, int], DataFrame],
+    in_date_order: bool = False,
 ) -> DataFrame:
     """Write the updated and the inserted facts side by side, publish them, and read them back."""
 
     def insert() -> Table:
         if unknown.isEmpty():
             return Table(spec.schema, [])
-        return store.stage(spec.name, as_facts(unknown, highest_number(store.read(spec.name), spec.key)), spec.date)
+        facts = as_facts(unknown, highest_number(store.read(spec.name), spec.key))
+        return store.stage(spec.name, facts, spec.date, in_date_order)
 
     earlier, inserted = in_parallel(store.spark, partial(stage_updated, store, spec, updates), insert)
     store.publish({**dimensions, spec.name: earlier + inserted})
+    affected, unaffected = sift(earlier.read(store.spark), updates.select(spec.key))
     return (
-        earlier.read(store.spark)
-        .join(updates.selectExpr(spec.key, "'updated' AS action"), spec.key, "left")
+        affected.join(updates.selectExpr(spec.key, "'updated' AS action"), spec.key, "left")
+        .unionByName(unaffected, allowMissingColumns=True)
         .fillna({"action": "kept"})
         .unionByName(inserted.read(store.spark).withColumn("action", F.lit("inserted")))
     )
