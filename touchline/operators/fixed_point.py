@@ -48,7 +48,8 @@ def solve_fixed_point(
     for _ in range(max_passes):
         observed = Observation()
         with ScratchScope() as this_pass:
-            stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome").join(state, "node")
+            stepped = step(state.select("node", "value")).selectExpr("node", "value AS outcome")
+            stepped = stepped.hint("shuffle_hash").join(state, "node")
             history = materialize(stepped.select("node", *latest_first).observe(observed, *measures), "iterate")
         last_pass.clear()
         last_pass = this_pass

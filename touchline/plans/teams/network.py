@@ -1,7 +1,7 @@
 """Ranks and pools derived from the network of who played whom.
 
-Matches are folded to one row per pairing first. Every pass then joins those rows to the current
-per-team values and sums on the map side, so a team with very many opponents burdens no single task.
+Matches are folded to one row per pairing first. Every pass then sends the current per-team values to
+those rows and sums on the map side, so a team with very many opponents burdens no single task.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from touchline.functions.matches import has_two_teams, is_draw, of_winner
 from touchline.operators.components import connected_components
 from touchline.operators.fixed_point import solve_fixed_point
 from touchline.operators.joins import lookup
+from touchline.operators.links import resident_links
 from touchline.runtime import materialize
 
 
@@ -32,18 +33,16 @@ def page_rank_of_wins(matches: DataFrame, damping: float = 0.85) -> DataFrame:
     # A share of 0 in itself keeps a team that never won among the receivers.
     shares = (
         lookup(defeats, teams, "node", "losses", "inner", losses="loser")
-        .selectExpr("winner AS node", "loser", "count / losses AS share")
-        .unionByName(teams.selectExpr("node", "node AS loser", "0D AS share"))
+        .selectExpr("winner AS node", "loser AS source", "count / losses AS weight")
+        .unionByName(teams.selectExpr("node", "node AS source", "0D AS weight"))
         .transform(materialize, "shares")
     )
     # Unbeaten teams hand everyone the same amount, as the random jump does. That only scales the
     # solution, so both are replaced by 1 and the scores are normalized at the end.
-    received = F.expr(f"1 + {damping}D * sum(share * score) AS value")
-
-    def hand_on(scores: DataFrame) -> DataFrame:
-        return lookup(shares, scores, "node", "value", "inner", score="loser").groupBy("node").agg(received)
-
-    solution = solve_fixed_point(teams.selectExpr("node", "1D AS value"), hand_on)
+    received = F.expr(f"1 + {damping}D * sum(flow) AS value")
+    with resident_links(shares) as hand_on:
+        start = teams.selectExpr("node", "1D AS value")
+        solution = solve_fixed_point(start, lambda scores: hand_on(scores).groupBy("node").agg(received))
     score = F.col("value") / solution.agg(F.sum("value")).scalar()
     return teams.join(solution, "node").select(F.col("node").alias("team_id"), "wins", "losses", score.alias("score"))
 
