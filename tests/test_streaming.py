@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_matches_sql, day, match, raw_rating, raw_result, rows_of, write_table
+from tests.traffic import record_plans, shuffles
 from touchline.catalog import sql_definition
+from touchline.runtime import compact_writer
 from touchline.schemas import MATCHES, RAW_RATINGS, RAW_RESULTS
 from touchline.sources.store import Store
 from touchline.sources.tables import read_raw
@@ -205,3 +207,20 @@ def test_joins_inside_a_batch_can_use_adaptive_execution(inbox, target):
     raw.receive(raw_result(1))
     write_batches(raw.stream, target, note_setting).awaitTermination()
     assert settings == ["true"]
+
+
+def test_a_batch_rates_and_files_its_matches_in_one_shuffle(spark, inbox, target, monkeypatch):
+    raw_results, raw_ratings = inbox(RAW_RESULTS.schema), inbox(RAW_RATINGS.schema)
+    raw_results.receive(raw_result(1))
+    raw_ratings.receive(raw_rating(1, "2009-01-01", "Alba", 1500))
+    plans = record_plans(monkeypatch)
+    enrichment.enrich_matches(raw_results.stream, raw_ratings.stream, target).awaitTermination()
+    assert [len(shuffles(plan)) for folder, plan in plans if "/enriched_matches/" in folder] == [1]
+
+
+def test_a_table_with_very_many_names_is_written_compactly(spark, tmp_path):
+    rows = spark.range(1_000_000, numPartitions=1).selectExpr("hex(xxhash64(pmod(hash(id), 150000))) AS team")
+    rows.write.parquet(f"{tmp_path}/plain")
+    compact_writer(rows).parquet(f"{tmp_path}/compact")
+    [plain], [compact] = (tmp_path.glob(f"{name}/*.parquet") for name in ("plain", "compact"))
+    assert compact.stat().st_size < plain.stat().st_size / 3

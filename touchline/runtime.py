@@ -8,7 +8,7 @@ from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from touchline.sources.files import TemporaryFolder
 
@@ -25,6 +25,15 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# By default Parquet spells out every name once a column has some 50,000 distinct ones, or once the names of
+# its first small page don't repeat.
+_COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.dictionary.page.size": 8 << 20,
+    "parquet.page.size": 4 << 20,
+    "parquet.page.row.count.limit": 200_000,
+}
+
 _open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 
@@ -78,14 +87,19 @@ class ScratchScope:
             self.folders.pop().remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """Return a writer whose Parquet files stay small when their rows repeat very many different names."""
+    return rows.write.options(**_COMPACT_PARQUET)
+
+
+def materialize(rows: DataFrame, label: str, compact: bool = False) -> DataFrame:
     """Compute ``rows`` once into a shared Parquet table and return a scan of it.
 
     Besides cutting lineage, this gives later joins a measured size to decide a broadcast on.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.mode("append").parquet(folder)
+    (compact_writer(rows) if compact else rows.write).mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

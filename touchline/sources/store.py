@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import decade
-from touchline.runtime import in_parallel, scratch_folder
+from touchline.runtime import compact_writer, in_parallel, scratch_folder
 from touchline.sources.files import Location
 
 # Earlier years hold so few rows that each decade shares a folder, rather than making ten sets of small files.
@@ -102,13 +102,13 @@ class Store:
         folder = f"{self.root.uri}/{name}/{self.version + 1:06d}-{uuid.uuid4().hex[:12]}"
         schema = rows.schema.toNullable().toDDL()
         if date is None:
-            rows.write.parquet(folder)
+            compact_writer(rows).parquet(folder)
             return Table(schema, [folder])
         year = f"year({date})"
         first = F.when(F.expr(year) < FIRST_SINGLE_YEAR, decade(year)).otherwise(F.expr(year))
         dated = rows.withColumn("from_year", first)
         gathered = dated if in_date_order else dated.hint("rebalance", "from_year")
-        gathered.sortWithinPartitions("from_year", date).write.partitionBy("from_year").parquet(folder)
+        compact_writer(gathered.sortWithinPartitions("from_year", date)).partitionBy("from_year").parquet(folder)
         return Table(schema, self._year_folders(folder))
 
     def stage_all(

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from touchline.functions.matches import SIDES
+from touchline.operators.sieve import sift
+from touchline.operators.sweep import Sweep, observations
 from touchline.plans.load.cleaning import typed_ratings, typed_results
-from touchline.plans.load.enrichment import enriched_results, of_playing_teams
+from touchline.plans.load.enrichment import of_playing_teams, sweep_ratings
 from touchline.runtime import in_parallel, materialize
 from touchline.schemas import RAW_RATINGS, RAW_RESULTS
 from touchline.sources.store import Store, Table, years_in, years_of
@@ -21,6 +22,7 @@ RATINGS_SEEN = "ratings_seen"
 
 _FIXTURE = ("src_seq", "match_date", "home_team", "away_team")
 _BOTH_RATINGS = "struct(home_team_rating, away_team_rating)"
+_BOTH_RATINGS_TYPE = "struct<home_team_rating: int, away_team_rating: int>"
 
 ENRICHED_MATCHES = UpsertTable(
     name="enriched_matches",
@@ -31,6 +33,7 @@ ENRICHED_MATCHES = UpsertTable(
         "revision": "max(revision)",
     },
     date="match_date",
+    seldom_repeated="src_seq",
 )
 
 YEAR_END_RATINGS = UpsertTable(name="year_end_ratings", keys=("country", "year"), merge={"last": "max(last)"})
@@ -54,8 +57,8 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
     spark = store.spark
     new_ratings, new_results = in_parallel(
         spark,
-        lambda: materialize(typed_ratings(batch.where("is_rating")), "new-ratings"),
-        lambda: materialize(typed_results(batch.where("NOT is_rating")).select(*_FIXTURE), "new-results"),
+        lambda: materialize(typed_ratings(batch.where("is_rating")), "new-ratings", compact=True),
+        lambda: materialize(typed_results(batch.where("NOT is_rating")).select(*_FIXTURE), "new-results", compact=True),
     )
     by_year = new_ratings.selectExpr("*", "year(rating_date) AS year", "struct(rating_date, src_seq, rating) AS last")
     seen, summarised = in_parallel(
@@ -65,23 +68,29 @@ def _apply_arrivals(store: Store, batch: DataFrame) -> dict[str, Table]:
     )
     year_ends = summarised[YEAR_END_RATINGS.name].read_unfolded(spark).select("country", "last.*")
 
-    pending, affected = new_results.selectExpr("*", "0 AS revision", "NULL AS written"), new_results
+    pending = new_results.selectExpr("*", "0 AS revision", f"CAST(NULL AS {_BOTH_RATINGS_TYPE}) AS written")
     if ENRICHED_MATCHES.name in store.tables:
-        exposed = _exposed_revisions(store, by_year, year_ends)
-        written = ENRICHED_MATCHES.fold(exposed).selectExpr(*_FIXTURE, "revision", f"{_BOTH_RATINGS} AS written")
-        pending, affected = pending.unionByName(written), affected.unionByName(exposed.select(*_FIXTURE))
-
-    history = seen[RATINGS_SEEN].of_years(years_in(affected, "match_date")).read(spark).unionByName(year_ends)
+        revisions = _exposed_revisions(store, by_year, year_ends)
+        exposed = materialize(ENRICHED_MATCHES.fold(revisions), "exposed", compact=True)
+        pending = pending.unionByName(exposed.selectExpr(*_FIXTURE, "revision", f"{_BOTH_RATINGS} AS written"))
+
+    years = sorted(years_in(pending, "match_date"))
+    other_years = year_ends.where(~F.year("rating_date").isin(years))
+    history = seen[RATINGS_SEEN].of_years(years).read(spark).unionByName(other_years)
+    ratings = observations(of_playing_teams(history, "country", pending), "country", "rating_date", "src_seq", "rating")
     changes = (
-        enriched_results(pending, of_playing_teams(history, "country", affected))
+        sweep_ratings(pending, Sweep(pending, "match_date", "src_seq", ratings), "team")
         .where(f"written IS DISTINCT FROM {_BOTH_RATINGS}")
         .withColumn("revision", F.col("revision") + 1)
     )
-    return seen | summarised | ENRICHED_MATCHES.upsert(store, changes)
+    return seen | summarised | ENRICHED_MATCHES.upsert(store, changes, in_date_order=True)
 
 
 def _exposed_revisions(store: Store, new_ratings: DataFrame, year_ends: DataFrame) -> DataFrame:
-    """Find the written rows that a new rating could change: its team's matches until a later rating holds."""
+    """Find the written rows that a new rating could change: its team's matches until a later rating holds.
+
+    Whole years of a team are taken, and some other matches by chance; rating those again changes nothing.
+    """
     matches = store.tables[ENRICHED_MATCHES.name]
     last_year = max((years_of(folder)[-1] for folder in matches.folders), default=1)
     spans = (
@@ -91,14 +100,11 @@ def _exposed_revisions(store: Store, new_ratings: DataFrame, year_ends: DataFram
         .groupBy("team", "year", "since")
         .agg(F.expr(f"least(min(rating_date) - 1, make_date({last_year}, 12, 31)) AS until"))
         .where("since <= until")
-        .withColumn("span_year", F.expr("explode(sequence(year, year(until)))"))
-        .groupBy("team", "span_year")
-        .agg(F.expr("struct(greatest(min(since), make_date(span_year, 1, 1)) AS since, max(until) AS until) AS span"))
+        .selectExpr("team", "explode(sequence(year, year(until))) AS span_year")
+        .selectExpr("team", "make_date(span_year, 1, 1) AS new_year")
         .transform(materialize, "spans")
     )
-    revisions = matches.of_years(years_in(spans, "span.since")).read_unfolded(store.spark)
-    for side in SIDES:
-        own = F.expr(f"team = {side}_team AND span_year = year(match_date)")
-        revisions = revisions.join(spans.withColumnRenamed("span", side), own, "left").drop("team", "span_year")
-    in_a_span = " OR ".join(f"match_date BETWEEN {side}.since AND {side}.until" for side in SIDES)
-    return materialize(revisions.where(in_a_span).drop(*SIDES), "exposed")
+    revisions = matches.of_years(years_in(spans, "new_year")).read_unfolded(store.spark)
+    by_home, others = sift(revisions, spans, "home_team", "trunc(match_date, 'year')")
+    by_away, _ = sift(others, spans, "away_team", "trunc(match_date, 'year')")
+    return by_home.unionByName(by_away)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from touchline.runtime import in_parallel
+from touchline.runtime import compact_writer, in_parallel
 from touchline.sources.files import Location
 from touchline.sources.store import Store
 
@@ -72,7 +72,7 @@ class _Feed:
             self.batches = {end: rest.where(position.between(first, end)) for first, end in zip(firsts, ends)}
 
     def prepare(self, end: int) -> None:
-        self.batches[end].write.parquet(f"{self._pending.uri}/{_BATCH_PREFIX}{end}")
+        compact_writer(self.batches[end]).parquet(f"{self._pending.uri}/{_BATCH_PREFIX}{end}")
 
     def deliver_next(self) -> None:
         if self.batches:

@@ -8,6 +8,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from touchline.operators.sieve import sift
 from touchline.runtime import ScratchScope
 from touchline.sources.files import Location
 from touchline.sources.store import Store, Table, fold, years_of
@@ -96,7 +97,8 @@ class UpsertTable:
 
     Each batch's rows are written beside the earlier ones, by the year of the key ``date`` if one is
     named. Reading and compacting fold the rows of a key by the SQL aggregates in ``merge``, which must
-    not depend on order or grouping.
+    not depend on order or grouping. If a key column is ``seldom_repeated``, reading shuffles only that
+    column and the rows that may share a value of it; ``merge`` must then leave a single row as it is.
     """
 
     name: str
@@ -104,15 +106,20 @@ class UpsertTable:
     merge: Mapping[str, str]
     date: str | None = None
     max_folders: int = MAX_FOLDERS
+    seldom_repeated: str | None = None
 
     def fold(self, rows: DataFrame) -> DataFrame:
         return fold(rows, self.keys, self.merge)
 
     def read(self, store: Store) -> DataFrame:
-        return store.read(self.name)
+        if self.seldom_repeated is None or self.name not in store.tables:
+            return store.read(self.name)
+        rows = store.tables[self.name].read_unfolded(store.spark)
+        repeated, single = sift(rows, rows.groupBy(self.seldom_repeated).count().where("count > 1").drop("count"))
+        return self.fold(repeated).unionByName(single)
 
-    def upsert(self, store: Store, changes: DataFrame) -> dict[str, Table]:
+    def upsert(self, store: Store, changes: DataFrame, in_date_order: bool = False) -> dict[str, Table]:
         """Stage ``changes`` and return the table's new content for publishing."""
-        added = store.stage(self.name, changes.select(*self.keys, *self.merge), self.date)
+        added = store.stage(self.name, changes.select(*self.keys, *self.merge), self.date, in_date_order)
         table = replace(store.extended(self.name, added), keys=self.keys, merge=self.merge)
         return {self.name: compacted(store, self.name, table, self.date, self.max_folders)}
