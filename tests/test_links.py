@@ -4,6 +4,7 @@ from tests.support import match, rows_of
 from tests.traffic import record_plans, shuffles
 from touchline.operators.links import resident_links
 from touchline.plans.teams import jobs
+from touchline.plans.teams.elo import yearly_elo
 
 RING = [match(n, teams=(n % 4, (n + 1) % 4)) for n in range(7)]
 
@@ -23,3 +24,13 @@ def test_ranking_passes_shuffle_only_scores_and_broadcast_nothing(spark, data, m
     passes = [plan for folder, plan in plans if "iterate" in folder]
     assert passes and not any("Broadcast" in plan for plan in passes)
     assert sum("(source" in shuffle and "ENSURE_REQUIREMENTS" in shuffle for shuffle in shuffles(passes[-1])) == 1
+
+
+def test_the_standings_of_many_teams_are_not_broadcast_year_after_year(spark, monkeypatch):
+    matches = spark.range(200_000).selectExpr(
+        *("id AS match_id", "make_date(int(2001 + id % 4), 1, 1) AS match_date"),
+        *("2 * id AS home_team_id", "2 * id + 1 AS away_team_id", "1 AS home_team_score", "0 AS away_team_score"),
+    )
+    plans = record_plans(monkeypatch)
+    assert rows_of(yearly_elo(matches).groupBy("rating").count()) == [(1490.0, 200_000), (1510.0, 200_000)]
+    assert ["Broadcast" in plan for folder, plan in plans if "/standings/" in folder] == [False] * 4

@@ -10,6 +10,9 @@ from touchline.runtime import scratch_folder
 
 _STANDINGS = "team_id bigint, matches bigint, rating double"
 
+# The most rows of standings, over all years together, that may pass through the application to be broadcast.
+_BROADCAST_ROWS = 1_000_000
+
 
 def yearly_elo(matches: DataFrame, full_gain: int = 400, full_season: int = 20) -> DataFrame:
     """Give each team's ``rating`` at the end of every ``year`` in which it played.
@@ -29,6 +32,8 @@ def yearly_elo(matches: DataFrame, full_gain: int = 400, full_season: int = 20)
     )
     pairings.hint("rebalance", "year").write.partitionBy("year").parquet(f"{folder}/pairings")
     pairings = spark.read.schema(pairings.schema).parquet(f"{folder}/pairings")
+    appearances = pairings.selectExpr("year", "explode(array(team_a_id, team_b_id)) AS team_id")
+    teams = appearances.agg(F.approx_count_distinct("team_id")).first()[0]
     years = sorted(row.year for row in pairings.select("year").distinct().collect())
 
     # Built once: for a thin year, building the plan costs as much as running it.
@@ -45,7 +50,8 @@ def yearly_elo(matches: DataFrame, full_gain: int = 400, full_season: int = 20)
     held = reader.parquet().drop("matches")
     for year in years:
         season = pairings.where(f"year = {year}")
-        rated = season.join(held.alias("a"), is_a, "left").join(held.alias("b"), is_b, "left")
+        known = held if teams * len(years) <= _BROADCAST_ROWS else held.hint("shuffle_hash")
+        rated = season.join(known.alias("a"), is_a, "left").join(known.alias("b"), is_b, "left")
         standings = rated.select(sides).unionByName(held, allowMissingColumns=True).groupBy("team_id").agg(*year_end)
         standings.write.parquet(f"{folder}/standings/year={year}")
         held = reader.parquet(f"{folder}/standings/year={year}").drop("matches")
