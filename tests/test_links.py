@@ -34,3 +34,11 @@ def test_the_standings_of_many_teams_are_not_broadcast_year_after_year(spark, mo
     plans = record_plans(monkeypatch)
     assert rows_of(yearly_elo(matches).groupBy("rating").count()) == [(1490.0, 200_000), (1510.0, 200_000)]
     assert ["Broadcast" in plan for folder, plan in plans if "/standings/" in folder] == [False] * 4
+
+
+def test_strength_passes_shuffle_only_values_and_broadcast_nothing(spark, data, monkeypatch):
+    plans = record_plans(monkeypatch)
+    assert jobs.team_strengths(spark, data(stored_matches=RING)).count() == 4
+    passes = [plan for folder, plan in plans if "iterate" in folder]
+    assert passes and not any("Broadcast" in plan for plan in passes)
+    assert sum("(source" in shuffle and "ENSURE_REQUIREMENTS" in shuffle for shuffle in shuffles(passes[-1])) == 1

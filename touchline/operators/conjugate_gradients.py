@@ -1,14 +1,16 @@
 """Solving a linear system on a network of any size, by conjugate gradients with a diagonal preconditioner.
 
-A pass is one Spark job: it joins the edges to the nodes and sums on the map side, so a node with very
+A pass is one Spark job: it sends the nodes' values to the edges and sums on the map side, so a node with very
 many neighbours burdens no single task. In the arrangement of Chronopoulos and Gear (1989) a pass needs
 just two inner products, which are observed while it is written, and applied by the next one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import lookup
+from touchline.operators.links import resident_links
 from touchline.runtime import ScratchScope, materialize
 
 _STATE = ("own", "diagonal", "solution", "residual", "direction", "response")
@@ -21,16 +23,21 @@ def solve_network_system(edges: DataFrame, nodes: DataFrame, accuracy: float) ->
     and ``diagonal``, which is ``own`` plus the weights of the node's edges. The passes go on until the
     residual has shrunk by the factor ``accuracy``, which on such a system it always does.
     """
+    both_ways = edges.selectExpr("stack(2, one, other, other, one) AS (source, node)", "-weight AS weight")
+    with resident_links(both_ways) as send:
+        return _descend(send, nodes, accuracy)
+
+
+def _descend(send: Callable[[DataFrame], DataFrame], nodes: DataFrame, accuracy: float) -> DataFrame:
     state = nodes.selectExpr("*", "target AS residual", "0D AS solution", "0D AS direction", "0D AS response")
     # Built once: for a small network, building the plan costs as much as running it.
-    flows = F.expr("stack(2, one, weight * (a - b), other, weight * (b - a)) AS (node, flow)")
     sums = [F.expr("sum(flow) AS flow"), *(F.expr(f"max({column}) AS {column}") for column in _STATE)]
     products = [F.expr(f"coalesce(sum({name} * residual / diagonal), 0) AS {name}") for name in ("residual", "flow")]
 
     sizes, length, last_pass = [], 1.0, ScratchScope()
     while not sizes or sizes[-1] > accuracy**2 * sizes[0]:
-        held = state.selectExpr("node", *_STATE, "own * residual / diagonal AS flow")
-        passed = lookup(edges, state, "node", "residual / diagonal", "inner", a="one", b="other").select(flows)
+        held = state.selectExpr("node", *_STATE, "residual AS flow")
+        passed = send(state.selectExpr("node", "residual / diagonal AS value"))
         gathered, observed = held.unionByName(passed, allowMissingColumns=True).groupBy("node"), Observation()
         with ScratchScope() as this_pass:
             state = materialize(gathered.agg(*sums).observe(observed, *products), "iterate")

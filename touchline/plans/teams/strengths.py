@@ -66,7 +66,7 @@ def _climb(pairings: DataFrame, start: DataFrame, anchor_draws: int) -> DataFram
             share /= 2
         else:
             step = solve_network_system(edges, nodes, _STEP_ACCURACY)
-            planned = materialize(nodes.select("node", "value").join(step, "node"), "step")
+            planned = materialize(nodes.select("node", "value").join(step.hint("shuffle_hash"), "node"), "step")
             share, best = 1.0, measured["likelihood"]
 
 
