@@ -1,6 +1,8 @@
 """Byte-pair coding and token files, against the tiktoken and tokenizers libraries on whole texts."""
 
+import gc
 import random
+import weakref
 from collections import Counter
 from itertools import accumulate
 from pathlib import Path
@@ -49,6 +51,16 @@ def test_the_leftmost_pair_of_lowest_rank_merges_first(spark):
     assert rows_of(decode_ids(lists, vocabulary)) == [(None, b""), (1, b""), (1, b"abc\xc8")]
 
 
+def test_a_finished_coder_leaves_no_words_in_the_worker(monkeypatch):
+    caches, encode = [], WordCache.encode
+    monkeypatch.setattr(WordCache, "encode", lambda own, *rest: caches.append(weakref.ref(own)) or encode(own, *rest))
+    with open_coder(Vocabulary({bytes([value]): value for value in range(256)})) as coder:
+        assert coder.encode(pa.array(["two words"])).to_pylist() == [list(b"two words")]
+    del coder
+    gc.collect()
+    assert [cache() for cache in caches] == [None]
+
+
 def test_a_full_cache_forgets_words_without_changing_ids():
     def as_code_points(words):
         return pa.array([list(map(ord, word)) for word in words], pa.large_list(pa.uint32()))

@@ -6,7 +6,6 @@ ids to their bytes and aggregates these in order. Nothing is shuffled.
 """
 
 import base64
-import hashlib
 import heapq
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -23,8 +22,8 @@ from pyspark.sql import functions as F
 
 from touchline.llm.documents import ids_and_texts
 from touchline.llm.files import tokenizer_path
-from touchline.llm.tasks import PIECE_BYTES, Batches, even_slices, map_partitions, text_pieces
-from touchline.llm.word_cache import joined_lists, worker_cache
+from touchline.llm.tasks import PIECE_BYTES, Batches, even_slices, map_partitions, release_memory, text_pieces
+from touchline.llm.word_cache import WordCache, joined_lists
 from touchline.llm.words import offsets_of, places_in
 
 # The split pattern that goes with byte-level rank files. No token reaches across two of its matches.
@@ -69,6 +68,7 @@ GROUP BY document
 LONGEST_QUERIED_WORD = 256
 
 _ROWS_PER_QUERY = 200_000
+_CACHED_WORD_BYTES = 32 << 20
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,6 @@ class Vocabulary:
         entries = (line.split() for line in Path(path).read_bytes().splitlines() if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    @cached_property
-    def digest(self) -> str:
-        return hashlib.sha256(repr(self.ranks).encode()).hexdigest()
-
     @cached_property
     def tokens(self) -> pa.Table:
         return pa.table({"token": pa.array(self.ranks.values(), pa.int32()), "hex": [t.hex() for t in self.ranks]})
@@ -126,6 +122,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = F
             for piece in text_pieces(batches, 2 * PIECE_BYTES):
                 encoded = pa.record_batch({"doc_id": piece["doc_id"], "ids": coder.encode(piece["text"])})
                 yield encoded.append_column("decoded", coder.decode(encoded["ids"])) if decode_again else encoded
+                release_memory()
 
     schema = "doc_id long, ids array<int>" + (", decoded binary" if decode_again else "")
     return map_partitions(ids_and_texts(docs), encode, schema)
@@ -148,17 +145,17 @@ def decode_ids(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 class Coder:
-    """A vocabulary's tables in a DuckDB connection."""
+    """A vocabulary's tables in a DuckDB connection, and the words encoded so far. Both end with the task."""
 
     def __init__(self, connection: duckdb.DuckDBPyConnection, vocabulary: Vocabulary):
         self._connection, self._vocabulary = connection, vocabulary
-        self._pattern = regex.compile(SPLIT_PATTERN)
+        self._pattern, self._words = regex.compile(SPLIT_PATTERN), WordCache(_CACHED_WORD_BYTES)
         self._byte_tokens = np.array([vocabulary.ranks[bytes([value])] for value in range(256)], np.int32)
         connection.from_arrow(vocabulary.tokens).create("tokens")
         connection.from_arrow(vocabulary.merges).create("merges")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return worker_cache(self._vocabulary.digest).encode(texts, self._encode_strings).cast(pa.list_(pa.int32()))
+        return self._words.encode(texts, self._encode_strings).cast(pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths, decoded = ids.value_lengths().to_numpy(), [b""] * len(ids)
@@ -219,6 +216,7 @@ def open_coder(vocabulary: Vocabulary) -> Iterator[Coder]:
     settings = {"threads": 1, "temp_directory": "", "disabled_optimizers": "join_order,build_side_probe_side"}
     with duckdb.connect(config=settings) as connection:
         yield Coder(connection, vocabulary)
+    release_memory()
 
 
 def _merge_with_heap(word: bytes, ranks: Mapping[bytes, int]) -> np.ndarray:

@@ -41,6 +41,12 @@ def text_pieces(batches: Iterable[pa.RecordBatch], size: int = PIECE_BYTES) -> B
             yield batch[rows]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would else stay as large as it has ever been."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def even_slices(weights: np.ndarray, size: int) -> list[slice]:
     """Cut a sequence into non-empty slices that weigh at most ``size`` plus their last element."""
     before = np.cumsum(weights, dtype=np.int64) - weights
