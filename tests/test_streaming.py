@@ -224,3 +224,12 @@ def test_a_table_with_very_many_names_is_written_compactly(spark, tmp_path):
     compact_writer(rows).parquet(f"{tmp_path}/compact")
     [plain], [compact] = (tmp_path.glob(f"{name}/*.parquet") for name in ("plain", "compact"))
     assert compact.stat().st_size < plain.stat().st_size / 3
+
+
+def test_a_stateful_stream_starts_from_a_session_with_an_application_setting(spark, tmp_path, target):
+    session = spark.newSession()
+    session._jsparkSession.sessionState().conf().setConfString("spark.checkpoint.dir", str(tmp_path / "shared"))
+    raw = Inbox(session, tmp_path / "ratings", RAW_RATINGS.schema)
+    raw.receive(raw_rating(1, "2009-01-01", "Alba", 1500))
+    write_batches(raw.stream, target, lambda store, batch: {}, state_partitions=1).awaitTermination()
+    assert Store(spark, target).last_batch == 0

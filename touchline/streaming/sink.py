@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -60,7 +61,12 @@ def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame
     shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     own = shared.newSession()
     for key, value in {**shared.conf.getAll, **settings}.items() - own.conf.getAll.items():
-        own.conf.set(key, value)
+        try:
+            own.conf.set(key, value)
+        except AnalysisException as refusal:
+            # A second ``getOrCreate`` can leave settings in a session that only the application may have.
+            if refusal.getCondition() != "CANNOT_MODIFY_CONFIG":
+                raise
     stream.createGlobalTempView(view)
     try:
         return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
