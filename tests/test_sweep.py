@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, day, match, raw_result, rows_of
 from tests.traffic import record_plans, shuffles
 from touchline.operators.sieve import sift
 from touchline.operators.sweep import Sweep, observations
+from touchline.plans.load.jobs import refresh_after_stop
 from touchline.plans.maintenance.jobs import merge_new_results
 
 
@@ -55,3 +56,10 @@ def test_a_merge_shuffles_its_new_matches_once_to_rate_number_and_file_them(spar
     assert rows_of(merge_new_results(spark, source), "match_id", "action") == [(1, "kept"), (2, "inserted")]
     assert not any("numbered" in folder for folder, _ in plans)
     assert [len(shuffles(plan)) for folder, plan in plans if "/matches/" in folder] == [0, 1]
+
+
+def test_a_reload_copies_the_old_matches_unshuffled_and_shuffles_the_new_ones_once(spark, data, monkeypatch):
+    plans = record_plans(monkeypatch)
+    totals = refresh_after_stop(spark, data(stored_matches=[match(1), match(2)], raw_results=[raw_result(1)]))
+    assert ("matches", 1, 1) in rows_of(totals)
+    assert [len(shuffles(plan)) for folder, plan in plans if "/matches/" in folder] == [0, 1]
