@@ -2,7 +2,9 @@
 
 import re
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+
+from touchline.runtime import session_settings
 
 
 def record_plans(monkeypatch) -> list[tuple[str, str]]:
@@ -20,3 +22,20 @@ def record_plans(monkeypatch) -> list[tuple[str, str]]:
 def shuffles(plan: str) -> list[str]:
     """List how each shuffle of a plan deals out its rows."""
     return re.findall(r"\bExchange (.*)", plan)
+
+
+def shuffled_rows(frame: DataFrame, key: str = "") -> int:
+    """Run a frame as if no table could be broadcast, and count the rows that it shuffles, or shuffles by ``key``."""
+
+    def below(node) -> int:
+        children = node.children()
+        count = sum(below(children.apply(index)) for index in range(children.size()))
+        if node.nodeName() == "Exchange" and key in node.outputPartitioning().toString():
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(frame.sparkSession, settings):
+        planned_anew = frame.select("*")
+        planned_anew.collect()
+        return below(planned_anew._jdf.queryExecution().executedPlan())
